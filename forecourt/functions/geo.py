@@ -16,16 +16,16 @@ def is_located() -> Column:
 
 
 def site_id() -> Column:
-    """One number per distinct pair of in-range ``lat`` and ``lon``."""
+    """One number per distinct in-range position."""
     north = ((F.col("lat") + 90) * 1_000_000).cast("long")
-    east = ((F.col("lon") + 180) * 1_000_000).cast("long")
+    east = ((_longitude() + 180) * 1_000_000).cast("long")
     return north * 1_000_000_000 + east
 
 
 def cartesian() -> dict[str, Column]:
     """``lat`` and ``lon`` as kilometres from the earth's centre, which has no seam and no poles."""
     lat = F.radians(F.col("lat").cast("double"))
-    lon = F.radians(F.col("lon").cast("double"))
+    lon = F.radians(_longitude().cast("double"))
     return {
         "x": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon),
         "y": EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon),
@@ -36,3 +36,8 @@ def cartesian() -> dict[str, Column]:
 def chord_km(surface_km: float) -> float:
     """The straight-line distance between points ``surface_km`` apart along a great circle."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+
+
+def _longitude() -> Column:
+    """All longitudes of a pole are one place."""
+    return F.when(F.abs("lat") < 90, F.col("lon")).otherwise(0)

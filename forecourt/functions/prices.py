@@ -48,5 +48,7 @@ def price_summary(count_name: str) -> list[Column]:
 def direction(value: Column, previous: Column) -> Column:
     """``up``, ``down`` or ``flat``; null when there is no previous value."""
     return (
-        F.when(value > previous, "up").when(value < previous, "down").when(value == previous, "flat")
+        F.when(value > previous, "up")
+        .when(value < previous, "down")
+        .when(value == previous, "flat")
     )

@@ -15,9 +15,21 @@ DAY = 24 * HOUR
 SLOT = 3 * HOUR
 
 
+def as_utc(moment: datetime) -> datetime:
+    """The same instant in UTC; a ``moment`` without a zone is taken to be UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a ``moment`` without a zone is taken as UTC."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    """A timestamp literal."""
+    return F.lit(as_utc(moment))
+
+
+def in_period(time: str, start: datetime | None, end: datetime | None) -> Column:
+    """Whether ``time`` is at or after ``start`` and before ``end``; either bound may be open."""
+    from_start = F.col(time) >= instant(start) if start else F.lit(True)
+    before_end = F.col(time) < instant(end) if end else F.lit(True)
+    return from_start & before_end
 
 
 def period_number(time: Column | str, length: int) -> Column:

@@ -45,6 +45,7 @@ def merge_datetimes(
 
 def merge_facts(warehouse: Warehouse, days: Collection[str] | None = None) -> Commit:
     """Correct the prices of stored facts and add the new ones that all dimensions know."""
+    days = warehouse.days(SILVER_PRICES) if days is None else days
     facts = dimensions.keyed_facts(
         warehouse.read(SILVER_PRICES, days),
         warehouse.read(GOLD_STATIONS),

@@ -32,7 +32,7 @@ def ingest_folder(spark: SparkSession, landing: str, root: str, feed: Feed = FUE
 def ingest(warehouse: Warehouse, documents: DataFrame, feed: Feed = FUEL_FEED) -> Ingested:
     """Append the new, valid ``documents`` to RAW; a bad one is logged and stops nothing.
 
-    Documents are judged as narrow rows without their bodies, which are read again only to be
+    Documents are sorted out as narrow rows without their bodies, which are read again only to be
     stored. The log has one row per delivery, however often the job sees that delivery.
     """
     warehouse.create(RAW)

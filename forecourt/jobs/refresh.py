@@ -17,7 +17,7 @@ from forecourt.jobs.writes import side_by_side
 from forecourt.operators.listings import flatten, identified
 from forecourt.sources.scratch import cached
 from forecourt.sources.tables import GOLD, RAW_CAPTURES, SILVER
-from forecourt.sources.warehouse import Warehouse, parts_of
+from forecourt.sources.warehouse import Warehouse
 
 OK = "OK"
 
@@ -47,10 +47,7 @@ def refresh(
     """
     try:
         with logged_refresh(warehouse):
-            warehouse.create((*SILVER, *GOLD))
-            captured = parts_of(RAW_CAPTURES, warehouse.read(RAW_CAPTURES, days))
-            load_silver(warehouse, warehouse.read_for_parsing(RAW_CAPTURES, days), captured, options)
-            refresh_gold(warehouse, days, options.feed, options.zone)
+            _load_layers(warehouse, days, options)
     except Exception as error:
         logger.exception("the refresh of %s failed", warehouse.root)
         return f"{ERROR}: {describe_error(error)}"
@@ -60,7 +57,7 @@ def refresh(
 def load_silver(
     warehouse: Warehouse, captures: DataFrame, days: list[str], options: RefreshOptions
 ) -> None:
-    """Load the stations and prices of ``captures``, which lie within ``days``, parsing them once."""
+    """Load the stations and prices of ``captures``, all within ``days``, parsing them once."""
     load_stations = silver.update_stations if options.update_stations else silver.load_stations
     with cached(identified(flatten(captures, options.feed))) as listings:
         side_by_side(
@@ -68,3 +65,13 @@ def load_silver(
             lambda: load_stations(warehouse, listings),
             lambda: silver.load_prices(warehouse, listings, days, options.feed, options.precedence),
         )
+
+
+def _load_layers(warehouse: Warehouse, days: list[str] | None, options: RefreshOptions) -> None:
+    warehouse.create((*SILVER, *GOLD))
+    if days and options.update_stations:
+        # Without the later days, an old capture would pass for its station's newest description.
+        days = [day for day in warehouse.days(RAW_CAPTURES) if day >= min(days)]
+    captured = warehouse.days(RAW_CAPTURES) if days is None else days
+    load_silver(warehouse, warehouse.read_for_parsing(RAW_CAPTURES, days), captured, options)
+    refresh_gold(warehouse, days, options.feed, options.zone)

@@ -38,7 +38,7 @@ def load_prices(
     feed: Feed = FUEL_FEED,
     precedence: str = "ingestion_id",
 ) -> Commit:
-    """Append the valid, unseen prices of listings captured on ``days``; stored ones never change."""
+    """Append the valid, unseen prices of listings from ``days``; stored ones never change."""
     prices = first_prices(listings, feed, precedence)
     return insert_missing(warehouse, SILVER_PRICES, prices, PRICE_KEY, days)
 

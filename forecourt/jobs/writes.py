@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import ACTION, UPDATED
-from forecourt.operators.merge import apply_changes, pending_changes
+from forecourt.operators.merge import apply_changes, missing_rows, pending_changes
 from forecourt.sources.scratch import cached
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Commit, Warehouse, parts_of
@@ -27,8 +27,7 @@ def insert_missing(
 
     If ``source`` is known to lie within ``days``, the rest of history is not read.
     """
-    stored = warehouse.read(table, days).select(*keys).distinct()
-    return warehouse.append(table, source.join(stored, list(keys), "left_anti"))
+    return warehouse.append(table, missing_rows(warehouse.read(table, days), source, keys))
 
 
 def upsert(

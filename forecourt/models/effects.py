@@ -50,14 +50,16 @@ def fit_effects(
 
 
 def with_expected_price(prices: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add the ``expected_price`` for each row's product, province and brand."""
-    terms = effects.select(F.struct("product", "factor", "name").alias("term"), "effect")
+    """Add the ``expected_price`` for each row; a name that the fit never saw has no effect."""
     expected = prices.withColumn("expected_price", F.lit(0.0))
     for factor in ("mean", "provincia", "rotulo"):
+        terms = effects.where(F.col("factor") == factor).select(
+            F.struct("product", "factor", "name").alias("term"), "effect"
+        )
         total = F.col("expected_price") + F.coalesce("effect", F.lit(0.0))
         expected = (
             expected.withColumn("term", _term(factor))
-            .join(terms, "term", "left")
+            .join(F.broadcast(terms) if factor == "mean" else terms, "term", "left")
             .select(*prices.columns, total.alias("expected_price"))
         )
     return expected

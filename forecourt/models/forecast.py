@@ -1,8 +1,9 @@
 """Forecasts each station's next daily close by the median outcome of similar situations.
 
-The median minimises absolute error and shrugs off keying errors. A situation is a product, whether
-yesterday's close looks like a keying error, how often the station repriced lately, and which way
-the market went yesterday.
+The median minimises absolute error and shrugs off keying errors. A situation is a product, a
+weekday and how often the station repriced lately; a rare one falls back on the product alone.
+Closes that follow a suspected keying error form one further situation, which starts from the
+station's recent median instead of from that error.
 """
 
 from __future__ import annotations
@@ -15,16 +16,15 @@ from forecourt.functions.prices import thousandths
 from forecourt.operators.ordering import quantile, running_counts
 from forecourt.sources.scratch import materialize
 
-# How many of a series' earlier closes describe its recent behaviour.
-MEMORY = 5
+# How many of a series' earlier closes give its recent median, and its rate of repricing.
+LEVEL_MEMORY = 5
+RATE_MEMORY = 14
 
 # A close this far from the recent median, as a share of it, is suspected to be a keying error.
 SUSPECT_SHARE = 0.25
 
-# A situation seen fewer times than this in training learns no drift.
-MIN_EXAMPLES = 100
-
-_SITUATION = ["product", "is_suspect", "activity", "market"]
+# A situation seen on fewer training days than this learns no drift.
+MIN_DAYS = 3
 
 
 def backtest(closes: DataFrame, test_days: int = 7) -> DataFrame:
@@ -35,13 +35,17 @@ def backtest(closes: DataFrame, test_days: int = 7) -> DataFrame:
     """
     days = materialize(_with_history(closes))
     in_test = F.col("fecha") > F.date_sub(days.agg(F.max("fecha")).scalar(), test_days)
-    examples = _with_market(days.where(F.isnotnull("previous_price")))
-    drifts = _learn_drifts(examples.where(~in_test))
-    forecast = F.coalesce(F.col("base") + F.col("drift"), thousandths("previous_price")) / 1000
+    examples = days.where(F.isnotnull("previous_price"))
     # There are a few dozen situations per product.
+    drifts = F.broadcast(_learn_drifts(examples.where(~in_test)))
+    narrow = drifts.where(F.col("days") >= MIN_DAYS).drop("days").toDF("narrow", "narrow_drift")
+    broad = drifts.drop("days").toDF("broad", "broad_drift")
+    learned = F.col("base") + F.coalesce("narrow_drift", "broad_drift")
+    forecast = F.coalesce(learned, thousandths("previous_price")) / 1000
     return (
         examples.where(in_test)
-        .join(F.broadcast(drifts), _SITUATION, "left")
+        .join(narrow, "narrow", "left")
+        .join(broad, "broad", "left")
         .select(
             "ideess",
             "product",
@@ -69,50 +73,60 @@ def scores(forecasts: DataFrame) -> DataFrame:
 def _with_history(closes: DataFrame) -> DataFrame:
     """Describe each close by earlier closes only. A series has one row a day, so it is short."""
     series = Window.partitionBy("ideess", "product").orderBy("fecha")
-    earlier = [F.lag("close", back).over(series) for back in range(1, MEMORY + 1)]
+    earlier = [F.lag("close", back).over(series) for back in range(1, LEVEL_MEMORY + 1)]
     closed_yesterday = F.lag("fecha").over(series) == F.date_sub("fecha", 1)
-    changes = [(newer != older).cast("int") for newer, older in zip(earlier, earlier[1:])]
+    rate = F.avg("changed").over(series.rowsBetween(-RATE_MEMORY, -1))
     last = thousandths("previous_price")
     typical = F.get("recent", F.floor(F.size("recent") / 2).cast("int"))
     is_suspect = (F.size("recent") >= 3) & (F.abs(last - typical) > F.abs(typical) * SUSPECT_SHARE)
+    ordinary = F.concat_ws("/", "product", F.weekday("fecha"), F.rint(F.col("rate") * 4))
     return (
         closes.withColumn("close", thousandths())
+        .withColumns(
+            {
+                "previous_price": F.when(closed_yesterday, F.lag(PRICE).over(series)),
+                "recent": F.sort_array(F.array_compact(F.array(*earlier))),
+                "changed": (F.col("close") != earlier[0]).cast("int"),
+            }
+        )
+        .withColumn("rate", rate)
         .select(
             "ideess",
             "product",
             "fecha",
             PRICE,
-            F.when(closed_yesterday, F.lag(PRICE).over(series)).alias("previous_price"),
-            F.sort_array(F.array_compact(F.array(*earlier))).alias("recent"),
-            sum(F.coalesce(changed, F.lit(0)) for changed in changes).alias("activity"),
+            "previous_price",
+            F.when(~is_suspect, ordinary).alias("narrow"),
+            F.when(is_suspect, "/suspect").otherwise(F.col("product")).alias("broad"),
+            F.when(is_suspect, typical).otherwise(last).alias("base"),
         )
-        .withColumns({"is_suspect": is_suspect, "base": F.when(is_suspect, typical).otherwise(last)})
-        .drop("recent")
     )
 
 
-def _with_market(examples: DataFrame) -> DataFrame:
-    """Add yesterday's ``market``: rises minus cuts as a share of stations, in steps of a fifth."""
-    balance = F.avg(F.signum(F.col(PRICE) - F.col("previous_price")))
-    market = examples.groupBy("product", F.date_add("fecha", 1).alias("fecha")).agg(
-        F.rint(balance * 5).cast("int").alias("market")
-    )
-    # The market has one row per product and calendar day.
-    return examples.join(F.broadcast(market), ["product", "fecha"], "left").fillna({"market": 0})
-
-
 def _learn_drifts(training: DataFrame) -> DataFrame:
-    """The median move from ``base``, for the situations where it beat repeating the last price."""
-    misses = training.groupBy(*_SITUATION, (thousandths() - F.col("base")).alias("miss")).agg(
-        F.count("*").alias("count"),
-        F.sum(F.abs(thousandths() - thousandths("previous_price"))).alias("naive_error"),
+    """Each situation's move from ``base``, unless that base did worse than the previous price.
+
+    All stations of a day follow the same market, so the evidence is counted in days: the drift is
+    the move that the median station made, or exceeded, on nine days out of ten.
+    """
+    day = ["situation", "fecha"]
+    miss = thousandths() - F.col("base")
+    misses = (
+        training.withColumn("situation", F.explode(F.array("narrow", "broad")))
+        .groupBy(*day, miss.alias("miss"))
+        .agg(
+            F.count("*").alias("count"),
+            F.sum(F.abs(thousandths() - thousandths("previous_price")) - F.abs(miss)).alias("gain"),
+        )
     )
-    median_miss = quantile("miss", 50).over(Window.partitionBy(*_SITUATION))
-    model_error = F.abs(F.col("miss") - F.col("drift")) * F.col("count")
+    low, high = F.percentile("move", 0.1), F.percentile("move", 0.9)
+    drift = F.when(F.count("*") < MIN_DAYS, 0).when(low > 0, low).when(high < 0, high).otherwise(0)
     return (
-        running_counts(misses, _SITUATION, "miss")
-        .withColumn("drift", F.when(F.col("total") >= MIN_EXAMPLES, median_miss).otherwise(0))
-        .groupBy(*_SITUATION, "drift")
-        .agg((F.sum(model_error) < F.sum("naive_error")).alias("helps"))
-        .where("helps")
+        running_counts(misses, day, "miss")
+        .groupBy(*day)
+        .agg(quantile("miss", 50).alias("move"), F.sum("gain").alias("gain"))
+        .groupBy("situation")
+        .agg(F.count("*").alias("days"), drift.alias("drift"), F.sum("gain").alias("gain"))
+        .where(F.col("gain") >= 0)
+        .drop("gain")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.columns import PRICE
 from forecourt.functions.prices import mean_price
 
+_LINE = ["product", "provincia"]
 _SCHEMA = (
     "product string, provincia string, start_date date, end_date date, regime string, days int, "
     "start_price double, end_price double, slope_per_day double"
@@ -32,55 +33,76 @@ class RegimeRules:
     max_move: float = 0.25
 
 
-def price_lines(closes: DataFrame, rules: RegimeRules = RegimeRules()) -> DataFrame:
-    """A daily ``level`` per product and province, chained from the moves of its own stations.
+def detect_regimes(closes: DataFrame, rules: RegimeRules = RegimeRules()) -> DataFrame:
+    """One row per product, province and period, from the stations' daily closes.
 
-    Unlike a plain mean, the line does not jump when a cheap or dear station starts or stops
-    reporting. It is shifted so that on average it equals the mean price.
-    """
-    line = ["product", "provincia"]
-    price, previous = F.col(PRICE), F.col("previous_price")
-    station_days = Window.partitionBy("station_key", "product").orderBy("fecha")
-    plausible = F.abs(price - previous) <= F.least(price, previous) * rules.max_move
-    days = (
-        closes.withColumn("previous_price", F.lag(PRICE).over(station_days))
-        .withColumns({"move": F.when(plausible, price - previous), "sound": F.when(plausible, price)})
-        .groupBy(*line, "fecha")
-        .agg(mean_price("move").alias("move"), mean_price("sound").alias("mean"))
-        .fillna({"move": 0.0})
-        .withColumn("moved", F.sum("move").over(Window.partitionBy(*line).orderBy("fecha")))
-    )
-    shift = F.avg(F.col("mean") - F.col("moved")).over(Window.partitionBy(*line))
-    levels = days.select(*line, "fecha", (F.col("moved") + shift).alias("level"))
-    return levels.where(F.isnotnull("level"))
-
-
-def detect_regimes(lines: DataFrame, rules: RegimeRules = RegimeRules()) -> DataFrame:
-    """One row per period. Neighbours share their turning point and differ in ``regime``.
-
-    A line has one row per calendar day, so each fits one task at any volume of prices.
+    Neighbouring periods share their turning point and differ in ``regime``.
     """
 
-    def split(line: pd.DataFrame) -> pd.DataFrame:
-        line = line.sort_values("fecha", ignore_index=True)
-        days = np.array([date.toordinal() for date in line["fecha"]])
-        level = line["level"].rolling(3, center=True).median().fillna(line["level"]).to_numpy()
+    def split(moves: pd.DataFrame) -> pd.DataFrame:
+        line = price_line(moves)
+        days = np.array([date.toordinal() for date in line.index])
+        level = line.rolling(3, center=True).median().fillna(line).to_numpy()
         points = turning_points(days, level, rules)
         regimes = _regimes(np.diff(level[points]) / np.diff(days[points]), rules)
         points = np.delete(points, 1 + np.flatnonzero(regimes[1:] == regimes[:-1]))
         start, end = points[:-1], points[1:]
         slopes = (level[end] - level[start]) / (days[end] - days[start])
-        return line.loc[start, ["product", "provincia"]].assign(
-            start_date=line["fecha"].to_numpy()[start],
-            end_date=line["fecha"].to_numpy()[end],
-            regime=_regimes(slopes, rules),
-            days=days[end] - days[start],
-            start_price=level[start],
-            end_price=level[end],
-            slope_per_day=slopes,
+        return pd.DataFrame(
+            {
+                **moves.iloc[0][_LINE],
+                "start_date": line.index[start],
+                "end_date": line.index[end],
+                "regime": _regimes(slopes, rules),
+                "days": days[end] - days[start],
+                "start_price": level[start],
+                "end_price": level[end],
+                "slope_per_day": slopes,
+            }
+        )
+
+    return station_moves(closes, rules).groupBy(*_LINE).applyInPandas(split, _SCHEMA)
+
+
+def station_moves(closes: DataFrame, rules: RegimeRules) -> DataFrame:
+    """The mean plausible move of a province's stations between two dates on which they closed.
+
+    A line has at most one row per pair of dates, so it fits one task at any volume of prices.
+    """
+    series = Window.partitionBy("station_key", "product").orderBy("fecha")
+    price, previous = F.col(PRICE), F.lag(PRICE).over(series)
+    return (
+        closes.withColumns(
+            {
+                "since": F.lag("fecha").over(series),
+                "move": price - previous,
+                "lower": F.least(price, previous),
+            }
+        )
+        .where(F.abs("move") < F.col("lower") * rules.max_move)
+        .groupBy(*_LINE, "since", "fecha")
+        .agg(
+            F.count("*").alias("stations"),
+            mean_price("move").alias("move"),
+            mean_price().alias("mean"),
         )
+    )
+
 
-    return lines.groupBy("product", "provincia").applyInPandas(split, _SCHEMA)
+def price_line(moves: pd.DataFrame) -> pd.Series:
+    """A level per date, chained from the stations' own moves and shifted to their mean price.
+
+    Unlike a plain mean, it does not jump when a cheap or dear station starts or stops reporting.
+    """
+    dates, positions = np.unique(moves[["since", "fecha"]], return_inverse=True)
+    since, until = positions.reshape(-1, 2).T
+    move, mean, stations = moves[["move", "mean", "stations"]].to_numpy(float).T
+    levels = np.zeros(len(dates))
+    for day in range(1, len(dates)):
+        weights = stations * (until == day)
+        seen = weights.sum()
+        levels[day] = (levels[since] + move) @ weights / seen if seen else levels[day - 1]
+    return pd.Series(levels + np.average(mean - levels[until], weights=stations), dates)
 
 
 def turning_points(days: np.ndarray, level: np.ndarray, rules: RegimeRules) -> np.ndarray:

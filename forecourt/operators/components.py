@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        edges = materialize(_merge_nodes(edges, leaders))
 
     components = passes.pop()
     for leaders in reversed(passes):
@@ -41,7 +41,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_nodes(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("a", "of_a"), "a")
         .join(leaders.toDF("b", "of_b"), "b")

@@ -36,14 +36,17 @@ def lowest_prices(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
     return priced(prices).groupBy(*keys).agg(F.min(PRICE).alias(PRICE))
 
 
-def newest_prices(prices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest non-null price of each key with its time; the lowest price wins a tie."""
-    # Most prices repeat the one before, so a hash aggregate per distinct price leaves few rows
-    # for the second aggregate, which has to sort.
-    last_seen = priced(prices).groupBy(*keys, PRICE).agg(F.max(TIME).alias(TIME))
-    return last_seen.groupBy(*keys).agg(
-        F.max(TIME).alias(TIME), F.max_by(PRICE, F.struct(TIME, -F.col(PRICE))).alias(PRICE)
-    )
+def newest_prices(prices: DataFrame, keys: Sequence[str], long_runs: bool = True) -> DataFrame:
+    """The newest non-null price of each key with its time; the lowest price wins a tie.
+
+    Choosing by time and price needs a sort. Where keys have ``long_runs`` of one price, a hash
+    aggregate per distinct price goes first and leaves little to sort.
+    """
+    candidates = priced(prices)
+    if long_runs:
+        candidates = candidates.groupBy(*keys, PRICE).agg(F.max(TIME).alias(TIME))
+    newest = F.min(F.struct(-F.unix_micros(TIME), PRICE, TIME))
+    return candidates.groupBy(*keys).agg(newest[TIME].alias(TIME), newest[PRICE].alias(PRICE))
 
 
 def _first(columns: Sequence[str], order: Sequence[str]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.columns import PRICE
 from forecourt.functions.geo import cartesian, is_located, site_id
 from forecourt.functions.prices import mean_price, price_summary, thousandths
+from forecourt.operators.partitioning import splittable
 from forecourt.operators.proximity import chained_groups, totals_nearby
 from forecourt.sources.scratch import materialize
 
@@ -33,7 +34,7 @@ def price_bands(current: DataFrame) -> DataFrame:
 
 
 def extremes(current: DataFrame, count: int) -> DataFrame:
-    """The ``count`` cheapest and dearest prices per product; each task forwards only its own best."""
+    """The ``count`` cheapest and dearest prices per product; a task forwards only its best."""
     price = F.when(F.col("side") == "cheapest", F.col(PRICE)).otherwise(-F.col(PRICE))
     best_first = Window.partitionBy("product", "side").orderBy(price, "ideess", "station_key")
     return (
@@ -83,7 +84,7 @@ def cheapest_nearby(current: DataFrame, radius_km: float) -> DataFrame:
     )
     best_here = F.when(F.col("first") == offer, F.col("second")).otherwise(F.col("first"))
     best = F.least("best", best_here)
-    return offers.join(around.hint("rebalance"), at_site).select(
+    return offers.join(splittable(around), at_site).select(
         "station_key",
         "product",
         PRICE,
@@ -105,7 +106,7 @@ def local_markets(current: DataFrame, link_km: float) -> DataFrame:
         F.min(PRICE).alias("market_min_price"),
         mean_price().alias("market_avg_price"),
     )
-    return members.join(markets.hint("rebalance"), "group").drop("group")
+    return members.join(splittable(markets), "group").drop("group")
 
 
 def _placed(current: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""An upsert in two halves: find what would change, then apply it to the rows that it touches."""
+"""Compares new rows with stored ones: what is missing, what would change, and the outcome.
+
+The stored side is as large as the history and compresses so well that its file size understates
+it, so these joins ask for a sort-merge and never broadcast it.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,11 @@ from pyspark.sql import functions as F
 from forecourt.columns import ACTION, INSERTED, KEPT, UPDATED
 
 
+def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose key is not in ``target``."""
+    return source.join(target.select(*keys).distinct().hint("merge"), list(keys), "left_anti")
+
+
 def pending_changes(
     target: DataFrame, source: DataFrame, keys: Sequence[str], updates: Sequence[str]
 ) -> DataFrame:
@@ -34,7 +43,7 @@ def pending_changes(
     )
     action = F.when(F.isnull("_stored"), INSERTED).when(~unchanged, UPDATED)
     return (
-        source.join(stored, list(keys), "left")
+        source.join(stored.hint("merge"), list(keys), "left")
         .select(*source.columns, action.alias(ACTION))
         .where(F.isnotnull(ACTION))
     )

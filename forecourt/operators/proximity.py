@@ -14,11 +14,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import chord_km
 from forecourt.operators.components import connected_components
+from forecourt.operators.partitioning import splittable, spread
 from forecourt.sources.scratch import materialize
 
 # Two cells are compared site by site only if neither holds more sites than this.
@@ -26,12 +27,11 @@ LEAF_SITES = 128
 
 _AXES = ("x", "y", "z")
 _FANOUT = 4
-_SMALLEST_CELL_KM = 1e-9
 _WHOLE, _LEAF, _SPLIT = "whole", "leaf", "split"
 
 
 class _Grid:
-    """Nested cells over ``sites``; all sites of a cell at level 0 are within reach of each other."""
+    """Nested cells over ``sites``; those of one cell at level 0 are within reach of each other."""
 
     def __init__(self, sites: DataFrame, radius_km: float, leaf_sites: int) -> None:
         if radius_km <= 0:
@@ -45,7 +45,7 @@ class _Grid:
         return F.struct(*(F.floor(F.col(axis) / self._side(level)).alias(axis) for axis in _AXES))
 
     def top_pairs(self) -> DataFrame:
-        """Cells ``a`` and ``b`` of level 0 that may be within reach, with their ``verdict``."""
+        """Cells ``a`` and ``b`` of level 0 that may be within reach, with their ``relation``."""
         cells = self._cells(0)
         probes = cells.select(F.col("box").alias("box_a"))
         for axis in _AXES:
@@ -56,7 +56,7 @@ class _Grid:
             cells.withColumnRenamed("box", "box_b"), "parent"
         )
         tops = {"top_a": F.col("box_a.cell"), "top_b": F.col("box_b.cell")}
-        return self._judge(pairs.withColumns(tops), 0)
+        return self._classify(pairs.withColumns(tops), 0)
 
     def finer_pairs(self, pairs: DataFrame, level: int) -> DataFrame:
         """The pairs at ``level`` into which the undecided ``pairs`` of the level above split."""
@@ -64,21 +64,22 @@ class _Grid:
         children = _having(pairs, _SPLIT)
         for side in "ab":
             children = children.join(cells.toDF(side, f"box_{side}"), side)
-        return self._judge(children, level)
+        return self._classify(children, level)
 
     def close_sites(
         self, pairs: DataFrame, level: int, rows: DataFrame, by: Sequence[str] = ()
     ) -> DataFrame:
         """For leaf pairs, each site ``near`` with the ``rows`` of other sites within its reach."""
-        near = F.struct("site", *_AXES).alias("near")
-        # A fixed number of tasks, because few bytes of pairs stand for many comparisons.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # A crowded cell is in no leaf pair. Trimming its rows before the shuffle therefore loses no
+        # match, and keeps them from piling up in one task just to be discarded by the join.
+        place = F.row_number().over(Window.partitionBy("b", *by).orderBy("site"))
+        members = rows.withColumn("b", self.cell(level)).withColumn("place", place)
+        members = members.where(F.col("place") <= self._leaf_sites)
+        near = members.select(F.col("b").alias("a"), F.struct("site", *_AXES).alias("near"), *by)
         distance = _squared_length([F.col(axis) - F.col("near")[axis] for axis in _AXES])
         return (
-            _having(pairs, _LEAF)
-            .repartition(tasks, "a")
-            .join(rows.select(self.cell(level).alias("a"), near, *by), "a")
-            .join(rows.withColumn("b", self.cell(level)), ["b", *by])
+            spread(_having(pairs, _LEAF).join(near, "a"), "b", *by)
+            .join(members, ["b", *by])
             .where((F.col("site") != F.col("near.site")) & (distance <= self._reach**2))
         )
 
@@ -98,7 +99,7 @@ class _Grid:
             .select("parent", "box")
         )
 
-    def _judge(self, pairs: DataFrame, level: int) -> DataFrame:
+    def _classify(self, pairs: DataFrame, level: int) -> DataFrame:
         a, b = F.col("box_a"), F.col("box_b")
         gaps, spans = [], []
         for axis in _AXES:
@@ -106,14 +107,13 @@ class _Grid:
             gaps.append(F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0.0)))
             spans.append(F.greatest(a[high] - b[low], b[high] - a[low]))
         is_whole = (a["cell"] != b["cell"]) & (_squared_length(spans) <= self._reach**2)
-        is_small = F.greatest(a["sites"], b["sites"]) <= self._leaf_sites
-        is_leaf = is_small | F.lit(self._side(level) < _SMALLEST_CELL_KM)
+        is_leaf = F.greatest(a["sites"], b["sites"]) <= self._leaf_sites
         return pairs.where(_squared_length(gaps) <= self._reach**2).select(
             a["cell"].alias("a"),
             b["cell"].alias("b"),
             "top_a",
             "top_b",
-            F.when(is_whole, _WHOLE).when(is_leaf, _LEAF).otherwise(_SPLIT).alias("verdict"),
+            F.when(is_whole, _WHOLE).when(is_leaf, _LEAF).otherwise(_SPLIT).alias("relation"),
         )
 
 
@@ -134,17 +134,17 @@ def totals_nearby(
     found = [rows.select("site", *by, *totals).limit(0)]
     pairs = materialize(grid.top_pairs())
     for level in count():
-        verdicts = _verdicts(pairs)
+        relations = _relations(pairs)
         cell = grid.cell(level)
-        if _WHOLE in verdicts:
+        if _WHOLE in relations:
             of_cells = rows.groupBy(cell.alias("b"), *by).agg(*combine)
             in_reach = _having(pairs, _WHOLE).join(of_cells, "b").groupBy("a", *by).agg(*combine)
             members = rows.select(cell.alias("a"), "site", *by)
-            found.append(members.join(in_reach.hint("rebalance"), ["a", *by]).drop("a"))
-        if _LEAF in verdicts:
+            found.append(members.join(splittable(in_reach), ["a", *by]).drop("a"))
+        if _LEAF in relations:
             close = grid.close_sites(pairs, level, rows, by)
             found.append(close.select("near.site", *by, *totals))
-        if _SPLIT not in verdicts:
+        if _SPLIT not in relations:
             break
         pairs = materialize(grid.finer_pairs(pairs, level + 1))
     return reduce(DataFrame.unionByName, found).groupBy("site", *by).agg(*combine)
@@ -175,12 +175,12 @@ def chained_groups(sites: DataFrame, radius_km: float, leaf_sites: int = LEAF_SI
     )
 
 
-def _having(pairs: DataFrame, verdict: str) -> DataFrame:
-    return pairs.where(F.col("verdict") == verdict)
+def _having(pairs: DataFrame, relation: str) -> DataFrame:
+    return pairs.where(F.col("relation") == relation)
 
 
-def _verdicts(pairs: DataFrame) -> set[str]:
-    return {row.verdict for row in pairs.select("verdict").distinct().collect()}
+def _relations(pairs: DataFrame) -> set[str]:
+    return {row.relation for row in pairs.select("relation").distinct().collect()}
 
 
 def _squared_length(sides: Sequence[Column]) -> Column:

@@ -11,6 +11,7 @@ from forecourt.columns import PRICE
 from forecourt.functions.prices import exact_mean, mean_price, thousandths
 from forecourt.functions.rollups import rollup_level, rollup_sets
 from forecourt.operators.ordering import median, running_counts, with_rank
+from forecourt.operators.partitioning import splittable
 
 # The columns that identify a member of each level; municipality names repeat across provinces.
 LEVELS = {
@@ -120,7 +121,7 @@ def brand_premiums(current: DataFrame) -> DataFrame:
     )
     undercuts = F.when(F.col(PRICE) < F.col("runner_up"), F.col("offers")).otherwise(0)
     local = (
-        offers.join(towns.hint("rebalance"), town)
+        offers.join(splittable(towns), town)
         .groupBy(*town, "rotulo", "town_offers", "town_amount")
         .agg(
             F.sum("offers").alias("offers"),

@@ -14,7 +14,7 @@ _PREVIOUS_PRICE = {"previous_price": PRICE}
 
 
 def variation(observations: DataFrame, timeline: Timeline) -> DataFrame:
-    """Every observation with its ``previous_price``, ``delta`` and ``direction``, across any gap."""
+    """Every observation with its ``previous_price``, ``delta`` and ``direction``."""
     return _with_delta(timeline.look_back(observations, _PREVIOUS_PRICE))
 
 
@@ -119,13 +119,13 @@ def time_weighted_mean(observations: DataFrame, timeline: Timeline) -> DataFrame
 
 def slopes(observations: DataFrame, timeline: Timeline) -> DataFrame:
     """Each series' least-squares trend in euros per day, and the spread of its prices."""
-    # Counting from the series' own start keeps microseconds significant in a double.
-    elapsed = micros_between("series_start", TIME).cast("double")
+    # Counted from the epoch, times microseconds apart would blur in a mean of doubles.
+    elapsed = micros_between("origin", TIME).cast("double")
     price = thousandths().cast("double")
     moves = F.min(PRICE) != F.max(PRICE)
     slope = F.when(moves, F.regr_slope(price, elapsed) * (DAY / 1000)).when(F.count("*") > 1, 0.0)
     return (
-        timeline.with_start(observations)
+        timeline.with_origin(observations)
         .groupBy(*timeline.series)
         .agg(
             F.count("*").alias("observations"),

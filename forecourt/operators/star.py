@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.columns import PRICE, STATION_ATTRIBUTES, TIME
-from forecourt.functions.times import instant
+from forecourt.functions.times import in_period
 from forecourt.operators.dedupe import lookup_table, newest_prices
 
 STATION_SERIES = ["station_key", "product_key"]
@@ -43,7 +43,7 @@ class Selection:
         return _among(products, product=self.products)
 
     def of_stations(self, stations: DataFrame) -> DataFrame:
-        """The chosen stations, one row per key; a repeated key is judged by its first row."""
+        """The chosen stations, one row per key; of a repeated key only the first row counts."""
         return _among(
             lookup_table(stations, "station_key"),
             provincia=self.provinces,
@@ -51,13 +51,9 @@ class Selection:
             rotulo=self.brands,
         )
 
-    def from_start(self, rows: DataFrame, time: str = TIME) -> DataFrame:
-        """The rows at or after the start of the period."""
-        return rows.where(F.col(time) >= instant(self.start)) if self.start else rows
-
-    def before_end(self, rows: DataFrame) -> DataFrame:
-        """The rows before the end of the period."""
-        return rows.where(F.col(TIME) < instant(self.end)) if self.end else rows
+    def of_period(self, rows: DataFrame, time: str = TIME) -> DataFrame:
+        """The rows whose ``time`` lies in the chosen period."""
+        return rows.where(in_period(time, self.start, self.end))
 
 
 EVERYTHING = Selection()

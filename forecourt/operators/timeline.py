@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from forecourt.columns import PRICE, TIME
 from forecourt.functions.times import MINUTE, period_number
 from forecourt.operators.dedupe import lowest_prices, priced
+from forecourt.operators.partitioning import spread
 
 # A station with more rows than this setting allows is hot.
 HOT_ROWS_SETTING = "spark.forecourt.hotStationRows"
 DEFAULT_HOT_ROWS = 100_000
 
-# Bounds the broadcast list of hot stations. Any station beyond it holds less than this fraction's
-# inverse of all rows, and takes the plain timeline.
+# Bounds the broadcast list of hot stations. A station that misses the list has this many busier
+# ones ahead of it, so its share of the rows is tiny, and it takes the plain timeline.
 MAX_HOT_STATIONS = 50_000
 
 CHUNK_LENGTH = 15 * MINUTE
@@ -55,9 +56,9 @@ class Timeline:
         """Add values of the series' next row."""
         return self._shift(rows, columns, F.desc(TIME), F.lit(True))
 
-    def with_start(self, rows: DataFrame) -> DataFrame:
-        """Add the series' earliest time as ``series_start``."""
-        return rows.withColumn("series_start", F.min(TIME).over(Window.partitionBy(*self.series)))
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        """Add an ``origin`` to count time from, the same for a whole series and close to it."""
+        return rows.withColumn("origin", F.min(TIME).over(Window.partitionBy(*self.series)))
 
     def merge_spans(self, spans: DataFrame, label: str, totals: Sequence[str]) -> DataFrame:
         """Merge touching spans that have the same ``label``, adding up their ``totals``.
@@ -83,14 +84,12 @@ class ChunkedTimeline(Timeline):
     def observations(self, prices: DataFrame) -> DataFrame:
         return lowest_prices(prices, [*self.series, TIME])
 
-    def with_start(self, rows: DataFrame) -> DataFrame:
-        starts = rows.groupBy(*self.series).agg(F.min(TIME).alias("series_start"))
-        # Its own exchange lets Spark split the hot side if the starts are too many to broadcast.
-        return rows.join(starts.hint("rebalance"), self.series)
+    def with_origin(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("origin", rows.agg(F.min(TIME)).scalar())
 
     def merge_spans(self, spans: DataFrame, label: str, totals: Sequence[str]) -> DataFrame:
         by_chunk = [*self.series, "_chunk"]
-        pieces = _merge_touching(_chunked(spans), by_chunk, label, totals)
+        pieces = _merge_touching(self._chunked(spans), by_chunk, label, totals)
         chunk = Window.partitionBy(*by_chunk).orderBy(TIME)
         is_inner = F.lag(TIME).over(chunk).isNotNull() & F.lead(TIME).over(chunk).isNotNull()
         edges_together = pieces.withColumn("_chunk", F.when(is_inner, F.col("_chunk")))
@@ -100,7 +99,7 @@ class ChunkedTimeline(Timeline):
         self, rows: DataFrame, columns: Mapping[str, str], order: Column, keep: Column
     ) -> DataFrame:
         chunk = Window.partitionBy(*self.series, "_chunk").orderBy(order)
-        local = _chunked(rows).withColumns(
+        local = self._chunked(rows).withColumns(
             {
                 "_opens": F.lag(TIME).over(chunk).isNull(),
                 "_closes": F.lead(TIME).over(chunk).isNull(),
@@ -111,7 +110,7 @@ class ChunkedTimeline(Timeline):
         edges_together = local.where(is_edge | keep).withColumn(
             "_chunk", F.when(~is_edge, F.col("_chunk"))
         )
-        stitched = edges_together.withColumns(
+        stitched = spread(edges_together, *self.series, "_chunk").withColumns(
             {
                 name: F.when(F.col("_opens"), across_chunks).otherwise(F.col(name))
                 for name, across_chunks in _lags(columns, chunk).items()
@@ -119,6 +118,10 @@ class ChunkedTimeline(Timeline):
         )
         return stitched.where(keep).drop("_chunk", "_opens", "_closes")
 
+    def _chunked(self, rows: DataFrame) -> DataFrame:
+        chunked = rows.withColumn("_chunk", period_number(TIME, CHUNK_LENGTH))
+        return spread(chunked, *self.series, "_chunk")
+
 
 Analysis = Callable[[DataFrame, Timeline], DataFrame]
 
@@ -140,10 +143,6 @@ def hot_stations(rows: DataFrame, station: str) -> DataFrame:
     return crowded.orderBy(F.desc("count"), station).limit(MAX_HOT_STATIONS).select(station)
 
 
-def _chunked(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_chunk", period_number(TIME, CHUNK_LENGTH))
-
-
 def _lags(columns: Mapping[str, str], window: WindowSpec) -> dict[str, Column]:
     return {name: F.lag(source).over(window) for name, source in columns.items()}
 

@@ -32,7 +32,8 @@ def daily_closes(prices: DataFrame, series: list[str]) -> DataFrame:
 
 def slot_closes(prices: DataFrame, series: list[str]) -> DataFrame:
     """Each series' newest price of every three-hour slot in which it has one."""
-    return newest_prices(prices.withColumn("slot_start", slot_start(TIME)), [*series, "slot_start"])
+    slotted = prices.withColumn("slot_start", slot_start(TIME))
+    return newest_prices(slotted, [*series, "slot_start"], long_runs=False)
 
 
 def province_evolution(closes: DataFrame) -> DataFrame:
@@ -170,20 +171,21 @@ def province_spreads(pairs: DataFrame) -> DataFrame:
 
 
 def outliers(observations: DataFrame, reach: int = 3) -> DataFrame:
-    """Observations over ``reach`` interquartile ranges beyond their product's quartiles that day."""
+    """Prices over ``reach`` interquartile ranges beyond their product's quartiles that day."""
     day = ["product_key", "fecha"]
     dated = observations.withColumn("fecha", utc_date(TIME))
-    quartiles = (
+    price, q1, q3 = F.col(PRICE), F.col("q1"), F.col("q3")
+    fences = (
         running_counts(dated.groupBy(*day, PRICE).count(), day, PRICE)
         .groupBy(*day)
         .agg(quantile(PRICE, 25).alias("q1"), quantile(PRICE, 75).alias("q3"))
+        .withColumns({"floor": q1 - (q3 - q1) * reach, "ceiling": q3 + (q3 - q1) * reach})
     )
-    price, q1, q3 = F.col(PRICE), F.col("q1"), F.col("q3")
-    margin = (q3 - q1) * reach
-    # The quartiles have one row per product and calendar day.
+    side = F.when(price < F.col("floor"), "low").when(price > F.col("ceiling"), "high")
+    # The fences have one row per product and calendar day.
     return (
-        dated.join(F.broadcast(quartiles), day)
-        .withColumn("side", F.when(price < q1 - margin, "low").when(price > q3 + margin, "high"))
+        dated.join(F.broadcast(fences), day)
+        .withColumn("side", side)
         .where(F.isnotnull("side"))
         .select(*observations.columns, "q1", "q3", "side")
     )

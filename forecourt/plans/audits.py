@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.columns import TIME
 from forecourt.operators import audits, trends
 from forecourt.operators.dedupe import lowest_prices
+from forecourt.operators.star import of_products
 from forecourt.plans.inputs import ID_SERIES, Gold
 from forecourt.sources import tables
 from forecourt.sources.warehouse import Warehouse
@@ -82,4 +83,5 @@ def approx_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Implausible prices that the load lets through, such as zeros and slipped decimals."""
     gold = Gold(spark, root)
-    return gold.named(trends.outliers(lowest_prices(gold.facts, [*ID_SERIES, TIME])))
+    observations = lowest_prices(of_products(gold.facts, gold.products), [*ID_SERIES, TIME])
+    return gold.named(trends.outliers(observations))

@@ -39,7 +39,7 @@ def report_evolution_page(
     """
     gold = Gold(spark, root, selection)
     closes = gold.described(trends.slot_closes(gold.facts, STATION_SERIES))
-    return selection.from_start(trends.province_evolution(closes), "slot_start")
+    return selection.of_period(trends.province_evolution(closes), "slot_start")
 
 
 def station_drillthrough(
@@ -51,7 +51,7 @@ def station_drillthrough(
     timeline = ChunkedTimeline(STATION_SERIES)
     steps = series.variation(timeline.observations(star.of_stations(gold.facts, station)), timeline)
     description = ["ideess", "rotulo", "direccion", "municipio", "provincia"]
-    return star.describe(selection.from_start(steps), station, gold.products).select(
+    return star.describe(selection.of_period(steps), station, gold.products).select(
         "station_key", "product", TIME, *description, PRICE, "previous_price", "delta", "direction"
     )
 

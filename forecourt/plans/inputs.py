@@ -24,8 +24,13 @@ class Gold:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Facts up to the end of the period; earlier ones stay, as they set the prices within it."""
-        return self._selection.before_end(self._warehouse.read(GOLD_FACTS))
+        """Facts up to the end of the period; earlier ones stay, as their prices still stand."""
+        return self._warehouse.read_period(GOLD_FACTS, None, self._selection.end)
+
+    @cached_property
+    def period_facts(self) -> DataFrame:
+        """Only the facts captured within the period."""
+        return self._warehouse.read_period(GOLD_FACTS, self._selection.start, self._selection.end)
 
     @cached_property
     def stations(self) -> DataFrame:

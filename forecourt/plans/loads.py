@@ -16,7 +16,7 @@ from forecourt.operators.rankings import rank_provinces
 from forecourt.plans.inputs import Gold
 from forecourt.sources import tables
 from forecourt.sources.tables import Table
-from forecourt.sources.warehouse import Commit, Warehouse, parts_of
+from forecourt.sources.warehouse import Commit, Warehouse
 
 _REFRESHED = (tables.RAW_CAPTURES, *tables.SILVER, *tables.GOLD, tables.ETL_LOG)
 
@@ -47,8 +47,7 @@ def silver_station_update(spark: SparkSession, root: str) -> DataFrame:
 def silver_price_load(spark: SparkSession, root: str) -> DataFrame:
     """The valid, unseen prices that the stored captures append to the SILVER history."""
     trial = _fork(spark, root, tables.RAW_CAPTURES, tables.SILVER_PRICES)
-    days = parts_of(tables.RAW_CAPTURES, trial.read(tables.RAW_CAPTURES))
-    return silver.load_prices(trial, _listings(trial), days).written()
+    return silver.load_prices(trial, _listings(trial), trial.days(tables.RAW_CAPTURES)).written()
 
 
 def rejected_prices(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,8 @@ EXTREME_STATIONS = f"WITH {CURRENT}" + "UNION ALL".join(
     f"""
     SELECT product, '{side}' AS side,
            row_number() OVER (
-               PARTITION BY product ORDER BY price_eur_l {order}, ideess, station_key)::INT AS place,
+               PARTITION BY product ORDER BY price_eur_l {order}, ideess, station_key
+           )::INT AS place,
            ideess, rotulo, direccion, municipio, provincia, lat, lon, ingestion_ts, price_eur_l
     FROM current QUALIFY place <= 10
     """

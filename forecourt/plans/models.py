@@ -43,12 +43,16 @@ def expected_price_model(
 
     The fitted effects are written to the table ``price_effects`` under ``model_root``.
     """
-    columns = ["station_key", "product", "provincia", "rotulo", PRICE]
-    current = materialize(Gold(spark, root).current().select(*columns))
+    current = materialize(_placed_prices(spark, root))
     fitted = _models(spark, model_root).replace(PRICE_EFFECTS, effects.fit_effects(current))
     return effects.with_expected_price(current, fitted.written())
 
 
+def price_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each province and each brand adds to a product's mean price, all else being equal."""
+    return effects.fit_effects(_placed_prices(spark, root))
+
+
 def next_day_price_forecast(
     spark: SparkSession, root: str, test_days: int = 7, model_root: str | None = None
 ) -> DataFrame:
@@ -57,22 +61,35 @@ def next_day_price_forecast(
     Its error and that of repeating the previous price are logged, and written to the table
     ``forecast_scores`` under ``model_root``.
     """
-    gold = Gold(spark, root)
-    closes = gold.named(daily_closes(gold.facts, ID_SERIES))
-    forecasts = materialize(forecast.backtest(closes, test_days))
+    forecasts = materialize(_backtest(spark, root, test_days))
     scored = _models(spark, model_root).replace(FORECAST_SCORES, forecast.scores(forecasts))
     if logger.isEnabledFor(logging.INFO):
         logger.info("forecast errors per product: %s", scored.written().collect())
     return forecasts
 
 
+def forecast_accuracy(spark: SparkSession, root: str, test_days: int = 7) -> DataFrame:
+    """Per product, the forecast's error over the last week beside that of repeating the price."""
+    return forecast.scores(_backtest(spark, root, test_days))
+
+
 def trend_regime_detection(
     spark: SparkSession, root: str, rules: regimes.RegimeRules = regimes.RegimeRules()
 ) -> DataFrame:
     """Each province's price line split at its turning points into sustained periods."""
     gold = Gold(spark, root)
     closes = gold.described(daily_closes(gold.facts, STATION_SERIES))
-    return regimes.detect_regimes(regimes.price_lines(closes, rules), rules)
+    return regimes.detect_regimes(closes, rules)
+
+
+def _placed_prices(spark: SparkSession, root: str) -> DataFrame:
+    current = Gold(spark, root).current()
+    return current.select("station_key", "product", "provincia", "rotulo", PRICE)
+
+
+def _backtest(spark: SparkSession, root: str, test_days: int) -> DataFrame:
+    gold = Gold(spark, root)
+    return forecast.backtest(gold.named(daily_closes(gold.facts, ID_SERIES)), test_days)
 
 
 def _models(spark: SparkSession, model_root: str | None) -> Warehouse:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import PRICE, TIME
 from forecourt.feed import DIESEL, PETROL
-from forecourt.functions.times import instant, micros_between
+from forecourt.functions.times import micros_between
 from forecourt.operators import rankings, star
 from forecourt.operators.dedupe import newest_prices
 from forecourt.operators.star import EVERYTHING, Selection
@@ -31,8 +31,7 @@ DEFAULT_CHOICE = Selection(brands=("ZURVANA",))
 def star_view(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The wide table that a report loads: every fact with its three dimensions."""
     gold = Gold(spark, root, selection)
-    facts = selection.from_start(gold.facts)
-    return star.star_view(facts, gold.stations, gold.products, gold.datetimes)
+    return star.star_view(gold.period_facts, gold.stations, gold.products, gold.datetimes)
 
 
 def report_slice(spark: SparkSession, root: str, selection: Selection = DEFAULT_SLICE) -> DataFrame:
@@ -60,8 +59,8 @@ def prices_as_of(
     spark: SparkSession, root: str, moment: datetime = datetime(2025, 1, 15, 12)
 ) -> DataFrame:
     """All prices as they stood at ``moment``, counting those captured at that very instant."""
-    gold = Gold(spark, root)
-    return gold.named(newest_prices(gold.facts.where(F.col(TIME) <= instant(moment)), ID_SERIES))
+    gold = Gold(spark, root, Selection(end=moment + timedelta(microseconds=1)))
+    return gold.named(newest_prices(gold.facts, ID_SERIES))
 
 
 def rank_provinces(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:

@@ -25,7 +25,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with ``SQL_DEFAULTS`` wherever the cluster and ``settings`` are silent."""
-    builder = SparkSession.builder.appName("forecourt").config(map=dict(settings or {}))
+    # Recording the call site of every column expression would double the time to build a plan.
+    builder = SparkSession.builder.appName("forecourt").config(
+        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    )
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

@@ -63,7 +63,8 @@ def write_landing_folder(documents: DataFrame, folder: str) -> int:
     Executors write the files. Each appears whole under its final name, so a retried task only
     writes the same files again.
     """
-    uri = quote(Folder(documents.sparkSession, folder).uri, safe="/:@")
+    hadoop_uri = Folder(documents.sparkSession, folder).uri
+    uri = quote(re.sub("^s3a:", "s3:", hadoop_uri), safe="/:@")
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = pyarrow.fs.FileSystem.from_uri(uri)

@@ -66,7 +66,7 @@ INGESTION_LOG = Table(
     key=("delivery_id",),
 )
 
-SILVER_STATIONS = Table("silver_stations", _STATION, key=("ideess",))
+SILVER_STATIONS = Table("silver_stations", _STATION, key=("ideess",), sort_by=("ideess",))
 SILVER_PRICES = Table(
     "silver_prices",
     _PRICE,
@@ -94,6 +94,7 @@ GOLD_STATIONS = Table(
     {"station_key": "bigint", **_STATION},
     key=("station_key",),
     required=("ideess",),
+    sort_by=("station_key",),
 )
 GOLD_PRODUCTS = Table(
     "gold_products",

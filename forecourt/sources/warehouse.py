@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.columns import ACTION, INSERTED, KEPT, TIME
-from forecourt.functions.times import instant, utc_date
+from forecourt.functions.times import as_utc, in_period, utc_date
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import LAYERS, Table
@@ -101,6 +101,23 @@ class Warehouse:
         """The table with its declared types, or only the given parts of it."""
         return _scan(self.spark, table, self._current(table), parts)
 
+    def read_period(self, table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
+        """A daily table's rows from ``start`` until before ``end``; other days are never listed."""
+        version = self._current(table)
+        first = as_utc(start or datetime.min).date().isoformat()
+        last = as_utc(end or datetime.max).date().isoformat()
+        folders = tuple(folder for folder in version.folders if first <= _part_of(folder) <= last)
+        rows = _scan(self.spark, table, replace(version, folders=folders))
+        return rows.where(in_period(TIME, start, end))
+
+    def days(self, table: Table) -> list[str]:
+        """The days on which a daily table has rows; only imported data is scanned to tell."""
+        version = self._current(table)
+        days = set(map(_part_of, version.folders))
+        if version.imported:
+            days.update(parts_of(table, _scan(self.spark, table, replace(version, folders=()))))
+        return sorted(days)
+
     def read_for_parsing(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """A table of JSON documents, spread over all cores if it has too few file splits.
 
@@ -238,6 +255,5 @@ def _scan(
 def _on_days(days: Collection[str]) -> Column:
     """Whether a row was captured on one of ``days``; the range test reaches the Parquet reader."""
     midnights = sorted(map(datetime.fromisoformat, days))
-    start, end = instant(midnights[0]), instant(midnights[-1] + timedelta(days=1))
     listed = utc_date(TIME).isin([midnight.date() for midnight in midnights])
-    return (F.col(TIME) >= start) & (F.col(TIME) < end) & listed
+    return in_period(TIME, midnights[0], midnights[-1] + timedelta(days=1)) & listed
