@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from forecourt.session import build_session
+from forecourt.sources.scratch import CHECKPOINT_SETTING
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -20,6 +21,8 @@ def spark():
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    if session.conf.get(CHECKPOINT_SETTING, None) is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 

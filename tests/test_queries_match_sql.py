@@ -1,15 +1,49 @@
-"""Every query that has SQL returns what that SQL returns on the sample warehouse."""
+"""Every query that has SQL returns what that SQL returns, on ordinary, awkward and empty tables."""
 
 import pytest
 
+from forecourt.operators.timeline import HOT_ROWS_SETTING
 from forecourt.plans.catalog import named_queries, stated_sql
-from tests.support import assert_same, run_sql
+from tests.awkward import write_awkward_warehouse
+from tests.support import assert_same, run_sql, settings, write_tables
 
 QUERIES = named_queries()
 SQL = stated_sql()
 
+# A session far from UTC in which nothing is small enough to broadcast and some stations are hot.
+UNHELPFUL_SESSION = {
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_ROWS_SETTING: "100",
+}
+
+
+@pytest.fixture(scope="module")
+def awkward(tmp_path_factory):
+    return write_awkward_warehouse(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), gold_products=[])
+
 
 @pytest.mark.parametrize("name", SQL)
 def test_on_the_sample_warehouse(spark, samples, name):
-    root = str(samples / "sf0.01")
+    root = str(samples / "sf0.001")
     assert_same(QUERIES[name](spark, root), run_sql(root, SQL[name]))
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_tables(spark, awkward, name):
+    with settings(spark, UNHELPFUL_SESSION):
+        assert_same(QUERIES[name](spark, awkward), run_sql(awkward, SQL[name]))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty, name):
+    result = QUERIES[name](spark, empty)
+    if name in SQL:
+        assert_same(result, run_sql(empty, SQL[name]))
+    else:
+        assert result.count() == (2 if name == "refresh_failure_recovery" else 0)
