@@ -4,11 +4,14 @@ Landed JSON documents are kept whole in RAW, typed into SILVER and merged into a
 feeds the reports, audits and price models.
 """
 
+import logging
 import sys
 
 from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
+logging.getLogger(__name__).addHandler(logging.NullHandler())
+
 # The few helpers that run inside Python tasks travel with the job, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

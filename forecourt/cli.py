@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -12,18 +13,35 @@ from pyspark.sql import SparkSession
 
 from forecourt.jobs.gold import refresh_gold
 from forecourt.jobs.ingest import ingest_folder
-from forecourt.jobs.refresh import OK, RefreshOptions, refresh
+from forecourt.jobs.refresh import OK, RefreshOptions, refresh, refresh_new
 from forecourt.jobs.silver import quarantine_prices
 from forecourt.operators.star import Selection
 from forecourt.plans.catalog import named_queries
 from forecourt.session import build_session
-from forecourt.sources.tables import LAYERS
+from forecourt.sources.tables import LAYERS, SILVER_PRICES
 from forecourt.sources.warehouse import WHOLE, Warehouse
+from forecourt.streaming import prices
 from forecourt.streaming.documents import REFRESH_INTERVAL, start_refresh
-from forecourt.streaming.runtime import landing_stream
+from forecourt.streaming.runtime import landing_stream, table_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+_LIVE_VIEWS = {
+    "prices": prices.start_current_prices,
+    "changes": prices.start_price_changes,
+    "slots": prices.start_slot_statistics,
+    "ranking": prices.start_province_ranking,
+}
+
+# How a query parameter is read from text, by its annotation.
+_PARSERS = {
+    "str": str,
+    "str | None": str,
+    "int": int,
+    "float": float,
+    "datetime": datetime.fromisoformat,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -32,6 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
+    logging.basicConfig()
+    logging.getLogger("forecourt").setLevel(logging.INFO)
     return options.command(build_session(), options) or 0
 
 
@@ -47,9 +67,13 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Carry the stored captures through SILVER into GOLD."""
+    """Carry the newly stored captures through SILVER into GOLD."""
     choices = RefreshOptions(zone=options.zone, update_stations=options.update_stations)
-    outcome = refresh(Warehouse(spark, options.root), options.days, choices)
+    warehouse = Warehouse(spark, options.root)
+    if options.full or options.days:
+        outcome = refresh(warehouse, options.days, choices)
+    else:
+        outcome = refresh_new(warehouse, choices)
     print(outcome)
     return 0 if outcome == OK else 1
 
@@ -62,10 +86,18 @@ def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep all layers up to date as documents land."""
     documents = landing_stream(spark, options.landing, options.max_files)
-    every = None if options.once else options.every
     warehouse = Warehouse(spark, options.root)
-    query = start_refresh(warehouse, documents, options.checkpoint, every, zone=options.zone)
-    query.awaitTermination()
+    start_refresh(
+        warehouse, documents, options.checkpoint, options.every, zone=options.zone
+    ).awaitTermination()
+
+
+def _live(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep a live view up to date as prices reach SILVER."""
+    warehouse = Warehouse(spark, options.root)
+    start_view = _LIVE_VIEWS[options.view]
+    stream = table_stream(warehouse, SILVER_PRICES)
+    start_view(warehouse, stream, options.checkpoint, options.every).awaitTermination()
 
 
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,13 +117,18 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query; show its first rows, or write all of them as Parquet."""
     query = named_queries()[options.name]
+    parameters = inspect.signature(query).parameters
+    arguments = {}
+    for name, _, text in (setting.partition("=") for setting in options.set):
+        if name not in parameters or parameters[name].annotation not in _PARSERS:
+            raise SystemExit(f"{options.name} has no parameter {name} that can be set here")
+        arguments[name] = _PARSERS[parameters[name].annotation](text)
     filters = {field.name: getattr(options, field.name) for field in fields(Selection)}
-    if not any(filters.values()):
-        result = query(spark, options.root)
-    elif "selection" in inspect.signature(query).parameters:
-        result = query(spark, options.root, selection=Selection(**filters))
-    else:
-        raise SystemExit(f"{options.name} takes no filters")
+    if any(filters.values()):
+        if "selection" not in parameters:
+            raise SystemExit(f"{options.name} takes no filters")
+        arguments["selection"] = Selection(**filters)
+    result = query(spark, options.root, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -111,29 +148,36 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create", _create)
     ingest = add("ingest", _ingest)
-    full = add("refresh", _refresh)
+    load = add("refresh", _refresh)
     gold = add("gold", _gold)
     follow = add("follow", _follow)
+    live = add("live", _live)
     quarantine = add("quarantine", _quarantine)
     compact = add("compact", _compact)
     query = add("query", _query)
 
+    live.add_argument("view", choices=_LIVE_VIEWS)
     for command in (ingest, follow):
         command.add_argument("landing", help="the folder in which documents arrive")
-    for command in (full, gold, follow):
+    for command in (follow, live):
+        command.add_argument("checkpoint", help="a lasting folder for the stream's progress")
+        command.add_argument("--every", default=REFRESH_INTERVAL, help="the time between batches")
+        command.add_argument(
+            "--once", action="store_const", const=None, dest="every", help="catch up, then stop"
+        )
+    for command in (load, gold, follow):
         command.add_argument("--zone", default="UTC", help="the zone of the time dimension")
-    for command in (full, gold, quarantine, compact):
+    for command in (load, gold, quarantine, compact):
         command.add_argument("--days", nargs="+", type=_day, help="only these UTC capture dates")
-    full.add_argument(
+    load.add_argument("--full", action="store_true", help="read all of RAW, to repair the layers")
+    load.add_argument(
         "--update-stations", action="store_true", help="follow stations' newest descriptions"
     )
-    follow.add_argument("checkpoint", help="a lasting folder for the stream's progress")
-    follow.add_argument("--every", default=REFRESH_INTERVAL, help="the time between batches")
-    follow.add_argument("--once", action="store_true", help="load what has landed, then stop")
     follow.add_argument("--max-files", type=int, help="the most files in one batch")
     compact.add_argument("table", choices=[table.name for table in LAYERS])
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="a new folder for the result")
+    query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE")
     for names in ("--products", "--provinces", "--municipalities", "--brands"):
         query.add_argument(names, nargs="+", metavar="NAME")
     for moment in ("--start", "--end"):

@@ -26,8 +26,8 @@ def json_value(text: Column, path: Iterable[str | int], data_type: str) -> Colum
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is one JSON value other than ``null``."""
-    return json_value(text, [], "string").isNotNull()
+    """Whether the text is one JSON value."""
+    return json_value(text, [], "variant").isNotNull()
 
 
 def list_length(text: Column, list_key: str) -> Column:

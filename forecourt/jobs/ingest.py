@@ -7,21 +7,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.columns import SUCCESS
 from forecourt.feed import FUEL_FEED, Feed
 from forecourt.operators.captures import DELIVERY, envelope, validate, with_status
 from forecourt.sources.landing import read_landing_folder
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import staged
 from forecourt.sources.tables import INGESTION_LOG, RAW, RAW_CAPTURES
 from forecourt.sources.warehouse import Commit, Warehouse
 
 
 class Ingested(NamedTuple):
-    """What an ingest wrote, and which of its documents are ``stored`` by now, without bodies."""
+    """What an ingest wrote to the capture table and to the ingestion log."""
 
     captures: Commit
     log: Commit
-    stored: DataFrame
 
 
 def ingest_folder(spark: SparkSession, landing: str, root: str, feed: Feed = FUEL_FEED) -> Ingested:
@@ -36,14 +34,18 @@ def ingest(warehouse: Warehouse, documents: DataFrame, feed: Feed = FUEL_FEED) -
     stored. The log has one row per delivery, however often the job sees that delivery.
     """
     warehouse.create(RAW)
-    validated = validate(documents, feed).drop("body", "source_url")
-    verdicts = materialize(with_status(materialize(validated), warehouse.read(RAW_CAPTURES)))
+    with (
+        staged(validate(documents, feed).drop("body", "source_url")) as validated,
+        staged(with_status(validated, warehouse.read(RAW_CAPTURES))) as statuses,
+    ):
+        accepted = statuses.where("is_new").select(*DELIVERY, "record_count")
+        captures = warehouse.append(RAW_CAPTURES, envelope(documents.join(accepted, DELIVERY)))
+        return Ingested(captures, _log_deliveries(warehouse, statuses))
 
-    accepted = verdicts.where("is_new").select(*DELIVERY, "record_count")
-    captures = warehouse.append(RAW_CAPTURES, envelope(documents.join(accepted, DELIVERY)))
 
+def _log_deliveries(warehouse: Warehouse, statuses: DataFrame) -> Commit:
+    # As a struct, a misnamed file's null delivery id also matches its earlier row.
     delivery = F.struct(*DELIVERY).alias("delivery")
     logged = warehouse.read(INGESTION_LOG).select(delivery)
-    unlogged = verdicts.select("*", delivery).join(logged, "delivery", "left_anti")
-    log = warehouse.append(INGESTION_LOG, unlogged)
-    return Ingested(captures, log, verdicts.where(F.col("status") == SUCCESS))
+    unlogged = statuses.select("*", delivery).join(logged, "delivery", "left_anti")
+    return warehouse.append(INGESTION_LOG, unlogged)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Literal
 
@@ -45,13 +46,20 @@ def refresh(
     Missing tables are created. Every step compares against what is stored, so a run after a failure
     completes the tables, and a run after a success changes only the log.
     """
-    try:
-        with logged_refresh(warehouse):
+    return _answer(warehouse, lambda: _load_layers(warehouse, days, options))
+
+
+def refresh_new(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> str:
+    """Like :func:`refresh`, for the days that gained captures since this last succeeded.
+
+    This is the one to schedule: its work follows what arrived, not the length of the history.
+    """
+
+    def load() -> None:
+        with warehouse.unseen_days(RAW_CAPTURES, reader="refresh") as days:
             _load_layers(warehouse, days, options)
-    except Exception as error:
-        logger.exception("the refresh of %s failed", warehouse.root)
-        return f"{ERROR}: {describe_error(error)}"
-    return OK
+
+    return _answer(warehouse, load)
 
 
 def load_silver(
@@ -67,6 +75,16 @@ def load_silver(
         )
 
 
+def _answer(warehouse: Warehouse, load: Callable[[], None]) -> str:
+    try:
+        with logged_refresh(warehouse):
+            load()
+    except Exception as error:
+        logger.exception("the refresh of %s failed", warehouse.root)
+        return f"{ERROR}: {describe_error(error)}"
+    return OK
+
+
 def _load_layers(warehouse: Warehouse, days: list[str] | None, options: RefreshOptions) -> None:
     warehouse.create((*SILVER, *GOLD))
     if days and options.update_stations:

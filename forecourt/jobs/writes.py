@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import ACTION, UPDATED
 from forecourt.operators.merge import apply_changes, missing_rows, pending_changes
-from forecourt.sources.scratch import cached
+from forecourt.sources.scratch import staged
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Commit, Warehouse, parts_of
 
@@ -42,7 +42,7 @@ def upsert(
 
     Only days on which a stored value really changes are rewritten; new rows are simply appended.
     """
-    with cached(pending_changes(warehouse.read(table, days), source, keys, updates)) as changes:
+    with staged(pending_changes(warehouse.read(table, days), source, keys, updates)) as changes:
         revised = parts_of(table, changes.where(F.col(ACTION) == UPDATED))
         rows = apply_changes(warehouse.read(table, revised), changes, keys, updates)
         return warehouse.replace(table, rows, revised)

@@ -1,7 +1,11 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated random merging (Bögeholz, Brand and Todor, 2020)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +15,8 @@ from forecourt.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column edge list, give every ``node`` with an edge one node of its ``component``.
 
-    In each pass every node joins the member of its neighbourhood with the least hash. That shrinks
-    the graph by a constant factor, so even a long chain takes a logarithmic number of passes.
+    In each pass every node merges into a random leader that it is connected to. That shrinks the
+    graph by a constant factor or more, so even a long chain takes a logarithmic number of passes.
     """
     edges = edges.toDF("a", "b")
     passes = []
@@ -29,15 +33,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered below ``size``, the least one that edges from ``a`` to ``b`` lead to."""
+    roots = np.arange(size)
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in "ab"
-    )
+    """Each node's leader: the node with the least hash that any one batch of edges ties it to."""
+
+    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            hashes = pd.concat([batch.set_index(end)[f"hash_{end}"] for end in "ab"])
+            hashes = hashes[~hashes.index.duplicated()].sort_values()
+            nodes = hashes.index
+            roots = least_connected(*(nodes.get_indexer(batch[end]) for end in "ab"), len(nodes))
+            yield pd.DataFrame({"node": nodes, "hash": hashes.array[roots], "leader": nodes[roots]})
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    # Sorting puts neighbouring edges into the same batch.
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("least"))
+        edges.sortWithinPartitions("a")
+        .withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInPandas(propose, f"node {node_type}, hash bigint, leader {node_type}")
         .groupBy("node")
-        .agg(F.min("least")["node"].alias("leader"))
+        .agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
     )
 
 

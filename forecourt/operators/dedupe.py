@@ -11,9 +11,8 @@ from forecourt.columns import PRICE, TIME
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key by ``order``, ascending with nulls last."""
-    others = [column for column in rows.columns if column not in keys]
-    return rows.groupBy(*keys).agg(_first(others, order)).select(*keys, "first.*")
+    """Each key with the ``order`` columns of its first row by them, ascending with nulls last."""
+    return rows.groupBy(*keys).agg(*_first(order))
 
 
 def lookup_table(dimension: DataFrame, key: str) -> DataFrame:
@@ -22,8 +21,7 @@ def lookup_table(dimension: DataFrame, key: str) -> DataFrame:
     The key is read back from the chosen row instead of from the grouping. A shuffle join then gets
     an exchange of its own on this side, without which Spark cannot split a hot key's partition.
     """
-    columns = dimension.columns
-    return dimension.groupBy(key).agg(_first(columns, columns)).select("first.*")
+    return dimension.groupBy(F.col(key).alias("_key")).agg(*_first(dimension.columns)).drop("_key")
 
 
 def priced(prices: DataFrame) -> DataFrame:
@@ -49,6 +47,7 @@ def newest_prices(prices: DataFrame, keys: Sequence[str], long_runs: bool = True
     return candidates.groupBy(*keys).agg(newest[TIME].alias(TIME), newest[PRICE].alias(PRICE))
 
 
-def _first(columns: Sequence[str], order: Sequence[str]) -> Column:
-    nulls_last = [part for name in order for part in (F.isnull(name), F.col(name))]
-    return F.min_by(F.struct(*columns), F.struct(*nulls_last)).alias("first")
+def _first(order: Sequence[str]) -> list[Column]:
+    """Aggregates: the ``order`` columns of the least row, all taken from one shared minimum."""
+    least = F.min(F.struct(*(part for name in order for part in (F.isnull(name), name))))
+    return [least[name].alias(name) for name in order]

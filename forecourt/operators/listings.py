@@ -15,6 +15,9 @@ from forecourt.operators.timeline import ChunkedTimeline
 STATION_COLUMNS = ["ideess", *STATION_ATTRIBUTES]
 PRICE_KEY = [TIME, "ideess", "product"]
 
+# Decides between listings of one station that have the same capture time.
+_SAME_TIME_ORDER = ["ingestion_id", "pos", *STATION_ATTRIBUTES]
+
 
 def listing_texts(captures: DataFrame, feed: Feed = FUEL_FEED) -> DataFrame:
     """One row per list element: its capture, its ``pos`` and the loaded fields as raw text.
@@ -67,9 +70,8 @@ def first_prices(
     listings: DataFrame, feed: Feed = FUEL_FEED, precedence: str = "ingestion_id"
 ) -> DataFrame:
     """One valid price per time, station and product: the first by ``precedence`` and position."""
-    order = [precedence, "pos", PRICE]
-    quotes = valid_prices(listings, feed).select(*PRICE_KEY, *order)
-    return first_per_key(quotes, PRICE_KEY, order).select(*PRICE_KEY, PRICE)
+    quotes = valid_prices(listings, feed)
+    return first_per_key(quotes, PRICE_KEY, [precedence, "pos", PRICE]).select(*PRICE_KEY, PRICE)
 
 
 def first_stations(listings: DataFrame) -> DataFrame:
@@ -106,10 +108,9 @@ def station_versions(listings: DataFrame) -> DataFrame:
 
 def attribute_history(listings: DataFrame) -> DataFrame:
     """Each station's descriptions as consecutive periods; the last one has no ``valid_to``."""
-    order = ["ingestion_id", "pos", *STATION_ATTRIBUTES]
-    moments = first_per_key(
-        identified(listings).select("ideess", TIME, *order), ["ideess", TIME], order
-    ).select("ideess", TIME, F.struct(*STATION_ATTRIBUTES).alias("description"))
+    moments = first_per_key(identified(listings), ["ideess", TIME], _SAME_TIME_ORDER).select(
+        "ideess", TIME, F.struct(*STATION_ATTRIBUTES).alias("description")
+    )
     # Every station is chunked: finding the hot ones first would mean parsing the payloads again.
     timeline = ChunkedTimeline(["ideess"])
     changed = ~F.col("description").eqNullSafe(F.col("before"))
@@ -136,9 +137,8 @@ def field_profile(captures: DataFrame, feed: Feed = FUEL_FEED) -> DataFrame:
 
 
 def _pick_stations(listings: DataFrame, age: Column) -> DataFrame:
-    order = ["_age", "ingestion_id", "pos", *STATION_ATTRIBUTES]
-    candidates = identified(listings).withColumn("_age", age).select("ideess", *order)
-    return first_per_key(candidates, ["ideess"], order).select(*STATION_COLUMNS)
+    aged = identified(listings).withColumn("age", age)
+    return first_per_key(aged, ["ideess"], ["age", *_SAME_TIME_ORDER]).select(*STATION_COLUMNS)
 
 
 def _first_and_last_seen() -> list[Column]:

@@ -55,7 +55,7 @@ class _Grid:
         pairs = probes.select("box_a", F.struct(*_AXES).alias("parent")).join(
             cells.withColumnRenamed("box", "box_b"), "parent"
         )
-        tops = {"top_a": F.col("box_a.cell"), "top_b": F.col("box_b.cell")}
+        tops = {f"top_{side}": F.col(f"box_{side}.cell").cast("string") for side in "ab"}
         return self._classify(pairs.withColumns(tops), 0)
 
     def finer_pairs(self, pairs: DataFrame, level: int) -> DataFrame:
@@ -169,7 +169,7 @@ def chained_groups(sites: DataFrame, radius_km: float, leaf_sites: int = LEAF_SI
         pairs = materialize(grid.finer_pairs(undecided, level + 1))
     components = connected_components(reduce(DataFrame.union, links))
     return (
-        sites.select("site", grid.cell(0).alias("node"))
+        sites.select("site", grid.cell(0).cast("string").alias("node"))
         .join(components, "node", "left")
         .select("site", F.coalesce("component", "node").alias("group"))
     )

@@ -14,7 +14,7 @@ from forecourt.sources import tables
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import documents, prices
-from forecourt.streaming.runtime import parquet_stream
+from forecourt.streaming.runtime import table_stream
 
 
 def stream_capture_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -54,10 +54,8 @@ def stream_price_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_province_ranking(spark: SparkSession, root: str) -> DataFrame:
     """The ranking of provinces by current price, as a stream of prices last published it."""
-    stations = Warehouse(spark, root).read(tables.SILVER_STATIONS)
-    trial = _drain(
-        spark, root, tables.SILVER_PRICES, prices.start_province_ranking, stations=stations
-    )
+    stored = [tables.SILVER_STATIONS]
+    trial = _drain(spark, root, tables.SILVER_PRICES, prices.start_province_ranking, stored)
     return trial.read(tables.LIVE_RANKING)
 
 
@@ -67,11 +65,10 @@ def _drain(
     source: Table,
     job: Callable[..., StreamingQuery],
     stored: Iterable[Table] = (),
-    **arguments: DataFrame,
 ) -> Warehouse:
-    """Stream the plain Parquet table ``source`` through ``job``, on a fork of ``stored``."""
-    trial = Warehouse(spark, root).fork(stored)
-    stream = parquet_stream(spark, f"{root}/{source.name}.parquet", source)
-    query = job(trial, stream, checkpoint=f"{trial.root}/checkpoint", every=None, **arguments)
+    """Stream the table ``source`` through ``job``, on a fork of ``stored``."""
+    origin = Warehouse(spark, root)
+    trial = origin.fork([source, *stored])
+    query = job(trial, table_stream(origin, source), f"{trial.root}/checkpoint", every=None)
     query.awaitTermination()
     return trial

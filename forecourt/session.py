@@ -6,6 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These take effect only if the session is new.
+STARTUP_SETTINGS = {
+    # Recording the call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let every refresh, also on a stream's own session, reuse the code generated for the last one.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot station's side of a join even when that costs the next step a shuffle.
@@ -25,10 +34,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with ``SQL_DEFAULTS`` wherever the cluster and ``settings`` are silent."""
-    # Recording the call site of every column expression would double the time to build a plan.
-    builder = SparkSession.builder.appName("forecourt").config(
-        map={"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    )
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("forecourt").config(map=startup)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

@@ -23,7 +23,7 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._path(name))
 
-    def list(self, name: str) -> list[str]:
+    def names(self, name: str) -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(name):
             return []
@@ -49,9 +49,16 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by someone else meanwhile")
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(name))
-        self._fs.deleteOnExit(self._path(name))
-        return f"{self.uri}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent``, removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path_class(self.uri))
+        self._fs.deleteOnExit(self._path_class(self.uri))
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path_class(self.uri), True)
+        self._fs.cancelDeleteOnExit(self._path_class(self.uri))

@@ -60,8 +60,8 @@ def documents_of(files: DataFrame) -> DataFrame:
 def write_landing_folder(documents: DataFrame, folder: str) -> int:
     """Land every document that has a body, as when replaying an archive; return how many.
 
-    Executors write the files. Each appears whole under its final name, so a retried task only
-    writes the same files again.
+    Executors write the files. Each appears whole under its final name, and one that is already
+    there is left alone, so a task can be retried.
     """
     hadoop_uri = Folder(documents.sparkSession, folder).uri
     uri = quote(re.sub("^s3a:", "s3:", hadoop_uri), safe="/:@")
@@ -73,6 +73,8 @@ def write_landing_folder(documents: DataFrame, folder: str) -> int:
             for delivery_id, ingestion_id, micros, body in zip(*batch.columns, strict=True):
                 captured_at = _EPOCH + timedelta(microseconds=micros.as_py())
                 name = file_name(delivery_id.as_py(), ingestion_id.as_py(), captured_at)
+                if file_system.get_file_info(f"{path}/{name}").is_file:
+                    continue
                 draft = f"{path}/.draft-{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(body.as_buffer())

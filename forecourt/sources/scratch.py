@@ -9,34 +9,33 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.files import Folder
+from forecourt.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the cluster's shared checkpoint folder, kept until the application ends.
-
-    Only a single-machine session may leave ``spark.checkpoint.dir`` unset.
-    """
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).temporary_child(f"forecourt-{purpose}")
+    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
+    return _new_folder(spark, purpose).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to scratch and read them back.
+    """Write ``rows`` to scratch and read them back, for results that outlive the call.
 
     This cuts their lineage and tells the planner their true size, which it checks before it
     broadcasts them.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` only while a block runs, so that a long-lived job piles nothing up."""
+    folder = _new_folder(rows.sparkSession, "stage")
+    try:
+        yield _write_and_read(rows, folder.uri)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -47,3 +46,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """Only a single-machine session may leave the shared folder unset."""
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return TemporaryFolder(spark, shared, f"forecourt-{purpose}")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -64,6 +64,7 @@ INGESTION_LOG = Table(
     "ingestion_log",
     {**_DELIVERY, "status": "string", "record_count": "bigint", "error_message": "string"},
     key=("delivery_id",),
+    sort_by=("delivery_id",),
 )
 
 SILVER_STATIONS = Table("silver_stations", _STATION, key=("ideess",), sort_by=("ideess",))
@@ -172,8 +173,10 @@ FORECAST_SCORES = Table(
     key=("product",),
 )
 
-# What the live price streams write.
+# What the live price streams write. Each keeps last prices of its own, as they advance separately.
 LIVE_PRICES = Table("live_prices", _PRICE, key=("ideess", "product"))
+LIVE_CHANGE_PRICES = Table("live_change_prices", _PRICE, key=("ideess", "product"))
+LIVE_RANKING_PRICES = Table("live_ranking_prices", _PRICE, key=("ideess", "product"))
 LIVE_CHANGES = Table(
     "live_changes",
     {

@@ -13,12 +13,14 @@ as the table's initial content where it lies. Each table expects one writer at a
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +35,7 @@ from forecourt.sources.tables import LAYERS, Table
 WHOLE = "all"
 
 
-@dataclass(frozen=True)
-class Version:
+class Version(NamedTuple):
     """What a table consists of: written folders, and imported data minus the replaced parts."""
 
     number: int = 0
@@ -46,15 +47,13 @@ class Version:
         """This content with the given parts left out."""
         if WHOLE in parts:
             return Version(self.number)
-        return replace(
-            self,
+        return self._replace(
             folders=tuple(folder for folder in self.folders if _part_of(folder) not in parts),
             replaced=tuple(sorted({*self.replaced, *parts})) if self.imported else (),
         )
 
 
-@dataclass(frozen=True)
-class Commit:
+class Commit(NamedTuple):
     """The outcome of one write, read back from the stored files."""
 
     spark: SparkSession
@@ -68,7 +67,7 @@ class Commit:
 
     def table_after(self) -> DataFrame:
         """The whole table after the write, with the ``action`` that it took on each row."""
-        traced = replace(self.table, columns={**self.table.columns, ACTION: "string"})
+        traced = dataclasses.replace(self.table, columns={**self.table.columns, ACTION: "string"})
         written = _scan(self.spark, traced, Version(folders=self.new_folders))
         kept = _scan(self.spark, self.table, self.untouched).withColumn(ACTION, F.lit(KEPT))
         return kept.unionByName(written)
@@ -94,7 +93,7 @@ class Warehouse:
         """An independent copy of ``tables`` that shares their data files, by default in scratch."""
         fork = Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"))
         for table in tables:
-            fork._publish(table, replace(self._current(table), number=1))
+            fork._publish(table, self._current(table)._replace(number=1))
         return fork
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
@@ -107,7 +106,7 @@ class Warehouse:
         first = as_utc(start or datetime.min).date().isoformat()
         last = as_utc(end or datetime.max).date().isoformat()
         folders = tuple(folder for folder in version.folders if first <= _part_of(folder) <= last)
-        rows = _scan(self.spark, table, replace(version, folders=folders))
+        rows = _scan(self.spark, table, version._replace(folders=folders))
         return rows.where(in_period(TIME, start, end))
 
     def days(self, table: Table) -> list[str]:
@@ -115,9 +114,24 @@ class Warehouse:
         version = self._current(table)
         days = set(map(_part_of, version.folders))
         if version.imported:
-            days.update(parts_of(table, _scan(self.spark, table, replace(version, folders=()))))
+            days.update(parts_of(table, _scan(self.spark, table, version._replace(folders=()))))
         return sorted(days)
 
+    @contextmanager
+    def unseen_days(self, table: Table, reader: str) -> Iterator[list[str] | None]:
+        """The days written since ``reader`` last completed such a block; ``None`` the first time.
+
+        Progress is kept by folder and not by capture time, so late rows are never missed.
+        """
+        bookmark = dataclasses.replace(table, name=f"{table.name}/seen-by-{reader}")
+        seen, current = self._find(bookmark), self._current(table)
+        if seen is None:
+            yield None
+        else:
+            yield sorted({_part_of(folder) for folder in set(current.folders) - set(seen.folders)})
+        if current != seen:
+            self._publish(bookmark, current)
+
     def read_for_parsing(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """A table of JSON documents, spread over all cores if it has too few file splits.
 
@@ -129,6 +143,10 @@ class Warehouse:
             return rows
         return rows.repartition(cores)
 
+    def file_pattern(self, table: Table) -> str:
+        """A glob for all data ever imported into or written to the table under this root."""
+        return f"{self.root}/{{{table.name}.parquet,{table.name}/data/*/part=*}}"
+
     def append(self, table: Table, rows: DataFrame) -> Commit:
         """Add ``rows`` to the table."""
         return self.replace(table, rows, parts=())
@@ -137,14 +155,16 @@ class Warehouse:
         """In one step, take ``parts`` out of the table and add ``rows``, which may read them."""
         if table in self._locked:
             raise PermissionError(f"{table.name} is locked against writes")
+        if not table.daily and set(parts) - {WHOLE}:
+            raise ValueError(f"{table.name} is not stored by day")
         before = self._find(table) or Version()
         home = f"{table.name}/data/{uuid.uuid4().hex}"
         _lay_out(table, rows).write.partitionBy("part").parquet(f"{self.root}/{home}")
         added = self._part_folders(home)
         untouched = before.without(parts)
-        after = replace(untouched, folders=untouched.folders + added)
+        after = untouched._replace(folders=untouched.folders + added)
         if after != before or before == Version():
-            self._publish(table, replace(after, number=before.number + 1))
+            self._publish(table, after._replace(number=before.number + 1))
         return Commit(self.spark, table, untouched, added)
 
     def compact(self, table: Table, parts: Collection[str] = (WHOLE,)) -> Commit:
@@ -160,17 +180,17 @@ class Warehouse:
         old_lists = [f"{self.root}/{name}" for name in self._lists(table)[:-1]]
         return old_lists + [
             folder
-            for write in self._folder.list(f"{table.name}/data")
+            for write in self._folder.names(f"{table.name}/data")
             for folder in self._part_folders(f"{table.name}/data/{write}")
             if folder not in used
         ]
 
     def _lists(self, table: Table) -> list[str]:
-        names = self._folder.list(table.name)
+        names = self._folder.names(table.name)
         return [f"{table.name}/{name}" for name in names if name.endswith(".json")]
 
     def _part_folders(self, write: str) -> tuple[str, ...]:
-        names = self._folder.list(write)
+        names = self._folder.names(write)
         return tuple(f"{self.root}/{write}/{name}" for name in names if name.startswith("part="))
 
     def _current(self, table: Table) -> Version:

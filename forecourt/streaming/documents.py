@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.columns import TIME
 from forecourt.feed import FUEL_FEED, Feed
+from forecourt.functions.times import utc_date
 from forecourt.jobs.gold import refresh_gold
 from forecourt.jobs.ingest import ingest
 from forecourt.jobs.refresh import RefreshOptions, load_silver
 from forecourt.jobs.run_log import logged_refresh, logged_task
 from forecourt.sources.tables import RAW, RAW_CAPTURES
-from forecourt.sources.warehouse import Warehouse, parts_of
+from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.runtime import start
 
 REFRESH_INTERVAL = "3 hours"
@@ -57,11 +59,10 @@ def refresh_batch(warehouse: Warehouse, documents: DataFrame, options: RefreshOp
     one did, so a replay finishes what the failure left undone.
     """
     with logged_task(warehouse), logged_refresh(warehouse):
-        stored = ingest(warehouse, documents, options.feed).stored
-        days = parts_of(RAW_CAPTURES, stored)
-        if not days:
-            return
-        first, last = stored.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        ingest(warehouse, documents, options.feed)
+        days, first, last = documents.agg(
+            F.collect_set(utc_date(TIME).cast("string")), F.min("delivery_id"), F.max("delivery_id")
+        ).first()
         captures = warehouse.read_for_parsing(RAW_CAPTURES, days)
         in_batch = F.col("delivery_id").between(first, last)
         load_silver(warehouse, captures.where(in_batch), days, options)

@@ -1,7 +1,9 @@
-"""Live views over a stream of SILVER prices. Give each stream a warehouse root of its own."""
+"""Live views over a stream of SILVER prices."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,11 +18,15 @@ from forecourt.operators.rankings import rank_provinces
 from forecourt.operators.timeline import by_series
 from forecourt.sources.scratch import cached
 from forecourt.sources.tables import (
+    LIVE_CHANGE_PRICES,
     LIVE_CHANGES,
     LIVE_OBSERVATIONS,
     LIVE_PRICES,
     LIVE_RANKING,
+    LIVE_RANKING_PRICES,
     LIVE_SLOTS,
+    SILVER_STATIONS,
+    Table,
 )
 from forecourt.sources.warehouse import Warehouse, parts_of
 from forecourt.streaming.runtime import start
@@ -33,15 +39,15 @@ def start_current_prices(
 ) -> StreamingQuery:
     """Maintain the last known price of every station and product; prices may come in any order."""
     warehouse.create([LIVE_PRICES])
-    return start(prices, lambda batch: update_current_prices(warehouse, batch), checkpoint, every)
+    return start(prices, partial(update_last_prices, warehouse, LIVE_PRICES), checkpoint, every)
 
 
 def start_price_changes(
     warehouse: Warehouse, prices: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append an event whenever a price differs from the one before; prices come in time order."""
-    warehouse.create([LIVE_PRICES, LIVE_CHANGES])
-    return start(prices, lambda batch: record_price_changes(warehouse, batch), checkpoint, every)
+    warehouse.create([LIVE_CHANGE_PRICES, LIVE_CHANGES])
+    return start(prices, partial(record_price_changes, warehouse), checkpoint, every)
 
 
 def start_slot_statistics(
@@ -49,32 +55,21 @@ def start_slot_statistics(
 ) -> StreamingQuery:
     """Maintain each product's statistics per three-hour slot, revising old slots for late rows."""
     warehouse.create([LIVE_OBSERVATIONS, LIVE_SLOTS])
-    return start(prices, lambda batch: update_slot_statistics(warehouse, batch), checkpoint, every)
+    return start(prices, partial(update_slot_statistics, warehouse), checkpoint, every)
 
 
 def start_province_ranking(
-    warehouse: Warehouse,
-    prices: DataFrame,
-    stations: DataFrame,
-    checkpoint: str,
-    every: str | None = None,
+    warehouse: Warehouse, prices: DataFrame, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the ranking of provinces by current price after every batch."""
-    warehouse.create([LIVE_PRICES, LIVE_RANKING])
-    provinces = lookup_table(stations, "ideess").select("ideess", "provincia")
-
-    def publish(batch: DataFrame) -> None:
-        update_current_prices(warehouse, batch)
-        current = warehouse.read(LIVE_PRICES).join(provinces, "ideess")
-        warehouse.replace(LIVE_RANKING, rank_provinces(current))
+    warehouse.create([LIVE_RANKING_PRICES, LIVE_RANKING])
+    return start(prices, partial(update_ranking, warehouse), checkpoint, every)
 
-    return start(prices, publish, checkpoint, every)
 
-
-def update_current_prices(warehouse: Warehouse, batch: DataFrame) -> None:
+def update_last_prices(warehouse: Warehouse, table: Table, batch: DataFrame) -> None:
     """Merge a batch into the last known prices; the newest wins, so a replay changes nothing."""
-    candidates = warehouse.read(LIVE_PRICES).unionByName(batch.select(*LIVE_PRICES.columns))
-    warehouse.replace(LIVE_PRICES, newest_prices(candidates, _SERIES))
+    candidates = warehouse.read(table).unionByName(batch.select(*table.columns))
+    warehouse.replace(table, newest_prices(candidates, _SERIES))
 
 
 def record_price_changes(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -83,7 +78,7 @@ def record_price_changes(warehouse: Warehouse, batch: DataFrame) -> None:
     A row no newer than its series' last known price has been dealt with, or comes too late to be
     the next observation, and emits nothing.
     """
-    known = warehouse.read(LIVE_PRICES)
+    known = warehouse.read(LIVE_CHANGE_PRICES)
     known_until = known.select(*_SERIES, F.col(TIME).alias("known_until"))
     newer = batch.join(known_until, _SERIES, "left").where(
         F.isnull("known_until") | (F.col(TIME) > F.col("known_until"))
@@ -92,7 +87,7 @@ def record_price_changes(warehouse: Warehouse, batch: DataFrame) -> None:
         events = by_series(prices, _SERIES, series.changes)
         days = parts_of(LIVE_CHANGES, batch)
         insert_missing(warehouse, LIVE_CHANGES, events, LIVE_CHANGES.key, days)
-        update_current_prices(warehouse, prices)
+        update_last_prices(warehouse, LIVE_CHANGE_PRICES, prices)
 
 
 def update_slot_statistics(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -107,3 +102,11 @@ def update_slot_statistics(warehouse: Warehouse, batch: DataFrame) -> None:
     )
     others = warehouse.read(LIVE_SLOTS).where(~utc_date("slot_start").cast("string").isin(days))
     warehouse.replace(LIVE_SLOTS, others.unionByName(revised))
+
+
+def update_ranking(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge a batch into the last known prices, and rank the provinces of the SILVER stations."""
+    update_last_prices(warehouse, LIVE_RANKING_PRICES, batch)
+    stations = lookup_table(warehouse.read(SILVER_STATIONS), "ideess")
+    current = warehouse.read(LIVE_RANKING_PRICES).join(stations, "ideess")
+    warehouse.replace(LIVE_RANKING, rank_provinces(current))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from forecourt.sources.landing import TEXT_OPTIONS, documents_of
 from forecourt.sources.tables import Table
+from forecourt.sources.warehouse import Warehouse
 
 # By default Spark silently skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -20,13 +21,13 @@ def landing_stream(spark: SparkSession, folder: str, max_files: int | None = Non
     return documents_of(files.load(folder))
 
 
-def parquet_stream(
-    spark: SparkSession, path: str, table: Table, max_files: int | None = None
-) -> DataFrame:
-    """The rows of ``table`` in a Parquet file, or in a folder to which such files are added."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    # Spark streams a single file only if a pattern names it.
-    return _reader(spark, max_files).schema(table.ddl).parquet(f"{parent}{slash}{{{name}}}")
+def table_stream(warehouse: Warehouse, table: Table, max_files: int | None = None) -> DataFrame:
+    """The rows of an append-only table, imported or written, and those that it gains later.
+
+    A retried or compacted write delivers its rows again, which all jobs here tolerate.
+    """
+    reader = _reader(warehouse.spark, max_files).schema(table.ddl)
+    return reader.parquet(warehouse.file_pattern(table))
 
 
 def start(

@@ -56,6 +56,8 @@ BROKEN_BODIES = [
     None,
     "",
     "<html>503</html>",
+    "null",
+    '"ListaEESSPrecio"',
     '{"ListaEESSPrecio": [{"IDEESS": "7"}], "Esta',
     '{"ListaEESSPrecio": []} and more',
     '{"ListaEESSPrecio": []}}',

@@ -5,7 +5,9 @@ import pytest
 from forecourt.cli import main
 from forecourt.plans.catalog import named_queries
 from forecourt.sources.landing import file_name
-from tests.support import at, body, tuples
+from forecourt.sources.tables import LIVE_RANKING
+from forecourt.sources.warehouse import Warehouse
+from tests.support import at, body, euros, fact, tuples, write_tables
 
 
 def land(folder, number, province, price):
@@ -24,11 +26,13 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     land(landing, 3, "S", "0,8")
     land(landing, 4, "W", "0,7")
     assert main(["follow", root, str(landing), str(tmp_path / "progress"), "--once"]) == 0
+    assert main(["live", root, "ranking", str(tmp_path / "live"), "--once"]) == 0
     assert main(["gold", root, "--days", "2025-01-10"]) == 0
     assert main(["quarantine", root]) == 0
     assert main(["compact", root, "gold_facts"]) == 0
     assert main(["query", root, "rank_provinces", "--provinces", "N", "S", "--output", report]) == 0
 
+    assert Warehouse(spark, root).read(LIVE_RANKING).count() == 3
     assert "bad_number" in capsys.readouterr().out
     assert tuples(spark.read.parquet(report)) == [
         ("AdBlue", "N", 1, 0.9, 2),
@@ -41,6 +45,15 @@ def test_a_failed_refresh_exits_with_its_reason(spark, tmp_path, capsys):
     assert capsys.readouterr().out.startswith("ERROR: FileNotFoundError")
 
 
+def test_query_parameters_can_be_set(spark, tmp_path):
+    root = write_tables(tmp_path, gold_facts=[fact(1, at(0), 1.4), fact(1, at(2), 1.5)])
+    moment, output = "moment=2025-01-10T02:00+01:00", str(tmp_path / "prices")
+    assert main(["query", root, "prices_as_of", "--set", moment, "--output", output]) == 0
+    assert tuples(spark.read.parquet(output)) == [("1", "Gasoleo A", at(0), euros(1.4))]
+    with pytest.raises(SystemExit, match="no parameter when"):
+        main(["query", root, "prices_as_of", "--set", "when=now"])
+
+
 def test_filters_are_refused_where_they_would_be_ignored(spark, tmp_path):
     with pytest.raises(SystemExit, match="takes no filters"):
         main(["query", str(tmp_path), "capture_span", "--brands", "X"])

@@ -8,7 +8,7 @@ import pytest
 
 from forecourt.feed import FUEL_FEED, Product
 from forecourt.jobs.ingest import ingest
-from forecourt.jobs.refresh import RefreshOptions, refresh
+from forecourt.jobs.refresh import RefreshOptions, refresh, refresh_new
 from forecourt.plans import audits, history, reports
 from forecourt.sources import tables
 from forecourt.sources.warehouse import Warehouse
@@ -170,6 +170,26 @@ def test_a_late_capture_is_loaded_by_refreshing_its_day(refreshed):
     assert brands(warehouse) == {"514": "GAMMA", "20": None, "31": "BETA"}
 
 
+def test_new_days_stay_pending_until_a_refresh_has_loaded_them(spark, ingested):
+    def pending():
+        with pytest.raises(InterruptedError) as stopped:
+            with warehouse.unseen_days(tables.RAW_CAPTURES, "refresh") as days:
+                raise InterruptedError(days)
+        return stopped.value.args[0]
+
+    warehouse = ingested.fork(tables.LAYERS)
+    assert pending() is None
+    assert refresh_new(warehouse) == "OK"
+    late = TIMES[0] - timedelta(days=30)
+    land(warehouse, [(9, "late", late, None, body({"IDEESS": "new", DIESEL: "1"}))])
+    assert refresh_new(Warehouse(spark, warehouse.root, locked=tables.GOLD)).startswith("ERROR")
+    assert pending() == ["2024-12-01"]
+    assert refresh_new(warehouse) == "OK"
+    assert pending() == []
+    assert refresh_new(warehouse) == "OK"
+    assert [row[4] for row in run_log(warehouse)] == [10, None, 11, 11]
+
+
 def test_another_feed_and_zone_can_be_loaded(spark, tmp_path):
     gas = Product(4, "Gas 2.0", "price.lpg", "gas")
     feed = replace(FUEL_FEED, list_key="stations", id_field="id", products=(gas,))

@@ -2,15 +2,27 @@
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import cartesian, site_id
 from forecourt.operators import proximity
-from forecourt.operators.components import connected_components
+from forecourt.operators.components import connected_components, least_connected
 from forecourt.operators.proximity import chained_groups, totals_nearby
 from forecourt.plans import maps, maps_sql
 from forecourt.sources.tables import GOLD_STATIONS
-from tests.support import assert_same, at, fact, frame, run_sql, station, tuples, write_tables
+from tests.support import (
+    assert_same,
+    at,
+    fact,
+    frame,
+    run_sql,
+    settings,
+    station,
+    tuples,
+    write_tables,
+)
 
 
 def scatter(seed, count, lat, lon, spread):
@@ -105,12 +117,19 @@ def test_stations_on_one_spot_are_each_others_neighbours(spark, tmp_path):
     assert_same(maps.cheapest_nearby_station(spark, root), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, batch_size):
     chain = [(node, node + 1) for node in range(999)]
     star = [(2000, leaf) for leaf in range(2001, 2500)]
     edges = spark.createDataFrame([*chain, *star, *chain[:5], (5000, 5000)], "a long, b long")
-    assert partition(connected_components(edges).collect()) == [
-        list(range(1000)),
-        list(range(2000, 2500)),
-        [5000],
-    ]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        components = partition(connected_components(edges).collect())
+    assert components == [list(range(1000)), list(range(2000, 2500)), [5000]]
+
+
+@given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), min_size=1, max_size=25))
+def test_a_batch_of_edges_leads_every_node_to_the_least_of_its_component(edges):
+    a, b = np.array(edges).T
+    links = np.eye(20, dtype=bool)
+    links[a, b] = links[b, a] = True
+    assert list(least_connected(a, b, 20)) == list(np.linalg.matrix_power(links, 20).argmax(axis=1))

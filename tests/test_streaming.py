@@ -14,18 +14,18 @@ from forecourt.sources import tables
 from forecourt.sources.landing import file_name
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import documents, prices
-from forecourt.streaming.runtime import landing_stream, parquet_stream
+from forecourt.streaming.runtime import landing_stream, table_stream
 from tests.awkward import TIMES, write_awkward_warehouse
-from tests.support import assert_same, at, body, euros, frame, run_sql, tuples
+from tests.support import assert_same, at, body, euros, frame, run_sql, tuples, write_tables
 
 
 class Rig:
     """A streaming job over a folder into which the test delivers files one by one."""
 
-    def __init__(self, spark, folder, source, job, **arguments):
-        self.spark, self.source, self.job, self.arguments = spark, source, job, arguments
-        self.inbox, self.checkpoint = folder / "inbox", str(folder / "checkpoint")
-        self.warehouse = Warehouse(spark, str(folder / "tables"))
+    def __init__(self, spark, folder, source, job):
+        self.spark, self.source, self.job = spark, source, job
+        self.inbox, self.checkpoint = folder / f"{source.name}.parquet", str(folder / "checkpoint")
+        self.warehouse = Warehouse(spark, str(folder))
         self.inbox.mkdir()
 
     def deliver(self, rows):
@@ -33,9 +33,8 @@ class Rig:
 
     def run(self, locked=()):
         warehouse = Warehouse(self.spark, self.warehouse.root, locked)
-        stream = parquet_stream(self.spark, str(self.inbox), self.source, max_files=1)
-        arguments = {"checkpoint": self.checkpoint, "every": None, **self.arguments}
-        self.job(warehouse, stream, **arguments).awaitTermination()
+        stream = table_stream(warehouse, self.source, max_files=1)
+        self.job(warehouse, stream, self.checkpoint, every=None).awaitTermination()
 
     def play(self, batches, failing):
         """Restart per batch, break the second at each failing table, then repeat the first."""
@@ -101,12 +100,13 @@ def test_changes_are_found_across_batches_and_emitted_once(spark, stored, tmp_pa
     cuts = [TIMES[0], TIMES[23], TIMES[36], TIMES[-1]]
     batches = [rows.filter((time >= start) & (time < end)) for start, end in zip(cuts, cuts[1:])]
     rig = Rig(spark, tmp_path, tables.SILVER_PRICES, prices.start_price_changes)
-    warehouse = rig.play(batches, failing=[tables.LIVE_CHANGES, tables.LIVE_PRICES])
+    warehouse = rig.play(batches, failing=[tables.LIVE_CHANGES, tables.LIVE_CHANGE_PRICES])
     assert_states(warehouse.read(tables.LIVE_CHANGES), stored, streams_sql.STREAM_PRICE_CHANGES)
 
 
 def test_a_late_row_emits_no_change(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path)).create([tables.LIVE_PRICES, tables.LIVE_CHANGES])
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create([tables.LIVE_CHANGE_PRICES, tables.LIVE_CHANGES])
     for hour, price in [(5, 1.4), (2, 1.9), (6, 1.5)]:
         batch = frame(spark, tables.SILVER_PRICES, [(at(hour), "1", "AdBlue", euros(price))])
         prices.record_price_changes(warehouse, batch)
@@ -124,13 +124,25 @@ def test_old_slots_are_revised_for_late_rows(spark, stored, tmp_path):
 
 
 def test_the_ranking_follows_the_current_prices(spark, stored, tmp_path):
-    stations = Warehouse(spark, stored).read(tables.SILVER_STATIONS)
-    job = prices.start_province_ranking
-    rig = Rig(spark, tmp_path, tables.SILVER_PRICES, job, stations=stations)
+    rig = Rig(spark, tmp_path, tables.SILVER_PRICES, prices.start_province_ranking)
+    Warehouse(spark, stored).fork([tables.SILVER_STATIONS], rig.warehouse.root)
     warehouse = rig.play(unordered_prices(stored), failing=[tables.LIVE_RANKING])
     assert_states(warehouse.read(tables.LIVE_RANKING), stored, streams_sql.STREAM_PROVINCE_RANKING)
 
 
+def test_live_views_follow_the_silver_table_side_by_side(spark, tmp_path):
+    rows = [(at(days=day), "1", "AdBlue", euros(1 + day / 10)) for day in range(4)]
+    warehouse = Warehouse(spark, write_tables(tmp_path, silver_prices=rows[:1]))
+    for appended in (rows[1:3], rows[3:]):
+        warehouse.append(tables.SILVER_PRICES, frame(spark, tables.SILVER_PRICES, appended))
+        for job in (prices.start_current_prices, prices.start_price_changes):
+            stream = table_stream(warehouse, tables.SILVER_PRICES)
+            job(warehouse, stream, str(tmp_path / job.__name__)).awaitTermination()
+        warehouse.compact(tables.SILVER_PRICES)
+    assert tuples(warehouse.read(tables.LIVE_PRICES)) == rows[3:]
+    assert tuples(warehouse.read(tables.LIVE_CHANGES).select("delta")) == [(euros(0.1),)] * 3
+
+
 def test_a_running_stream_picks_up_files_however_old(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs.writes import insert_missing, upsert
 from forecourt.sources.files import Folder
-from forecourt.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from forecourt.sources.tables import LAYERS, SILVER_PRICES, SILVER_STATIONS
+from forecourt.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, staged
+from forecourt.sources.tables import ETL_LOG, LAYERS, SILVER_PRICES, SILVER_STATIONS
 from forecourt.sources.warehouse import Warehouse
 from tests.support import at, euros, frame, tuples, write_tables
 
@@ -137,6 +137,11 @@ def test_a_copy_without_the_unused_paths_is_complete(spark, warehouse, tmp_path)
     assert tuples(copied) == tuples(warehouse.read(SILVER_PRICES))
 
 
+def test_only_a_daily_table_can_be_replaced_by_day(warehouse):
+    with pytest.raises(ValueError, match="not stored by day"):
+        warehouse.compact(ETL_LOG, ["2025-01-10"])
+
+
 def test_a_fork_and_its_origin_do_not_see_each_other(warehouse):
     fork = warehouse.fork([SILVER_PRICES])
     correct(fork, ROWS[2])
@@ -160,6 +165,13 @@ def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
     assert tuples(stored) == [(0,), (1,), (2,)]
 
 
+def test_staged_rows_are_removed_after_their_block(spark):
+    with staged(spark.range(3)) as rows:
+        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+        assert rows.count() == 3
+    assert not folder.exists("")
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
