@@ -9,8 +9,9 @@ from collections.abc import Collection
 
 from forecourt.columns import PRICE, STATION_ATTRIBUTES, TIME
 from forecourt.feed import FUEL_FEED, Feed
-from forecourt.jobs.writes import insert_missing, side_by_side, upsert
+from forecourt.jobs.writes import commit_changes, insert_missing, side_by_side, upsert
 from forecourt.operators import dimensions
+from forecourt.operators.merge import pending_changes
 from forecourt.sources.tables import (
     GOLD_DATETIMES,
     GOLD_FACTS,
@@ -46,13 +47,12 @@ def merge_datetimes(
 def merge_facts(warehouse: Warehouse, days: Collection[str] | None = None) -> Commit:
     """Correct the prices of stored facts and add the new ones that all dimensions know."""
     days = warehouse.days(SILVER_PRICES) if days is None else days
-    facts = dimensions.keyed_facts(
-        warehouse.read(SILVER_PRICES, days),
-        warehouse.read(GOLD_STATIONS),
-        warehouse.read(GOLD_PRODUCTS),
-        warehouse.read(GOLD_DATETIMES, days),
-    )
-    return upsert(warehouse, GOLD_FACTS, facts, GOLD_FACTS.key, [PRICE], days)
+    read, key = warehouse.read, GOLD_FACTS.key
+    prices = dimensions.fact_prices(read(SILVER_PRICES, days), read(GOLD_PRODUCTS))
+    changes = pending_changes(read(GOLD_FACTS, days), prices, key, [PRICE])
+    # Most prices are stored already, so only the changes go through the two growing dimensions.
+    keyed = dimensions.with_dimension_keys(changes, read(GOLD_STATIONS), read(GOLD_DATETIMES, days))
+    return commit_changes(warehouse, GOLD_FACTS, keyed, key, [PRICE])
 
 
 def refresh_gold(

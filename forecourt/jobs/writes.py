@@ -36,15 +36,23 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     updates: Sequence[str],
-    days: Collection[str] | None = None,
 ) -> Commit:
-    """Overwrite ``updates`` in the stored rows that ``source`` matches, and insert its other rows.
+    """Overwrite ``updates`` in the stored rows that ``source`` matches, and insert its others."""
+    changes = pending_changes(warehouse.read(table), source, keys, updates)
+    return commit_changes(warehouse, table, changes, keys, updates)
 
-    Only days on which a stored value really changes are rewritten; new rows are simply appended.
-    """
-    with staged(pending_changes(warehouse.read(table, days), source, keys, updates)) as changes:
-        revised = parts_of(table, changes.where(F.col(ACTION) == UPDATED))
-        rows = apply_changes(warehouse.read(table, revised), changes, keys, updates)
+
+def commit_changes(
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    keys: Sequence[str],
+    updates: Sequence[str],
+) -> Commit:
+    """Store pending changes: rewrite the days that have an update, and append the other rows."""
+    with staged(changes) as pending:
+        revised = parts_of(table, pending.where(F.col(ACTION) == UPDATED))
+        rows = apply_changes(warehouse.read(table, revised), pending, keys, updates)
         return warehouse.replace(table, rows, revised)
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.columns import PRICE, TIME
+from forecourt.columns import TIME
 from forecourt.feed import FUEL_FEED, Feed
 from forecourt.functions.keys import datetime_key, station_key
 from forecourt.functions.times import calendar_parts
-from forecourt.operators.dedupe import lookup_table, priced
+from forecourt.operators.dedupe import lookup_table, lowest_prices
 
 
 def station_members(stations: DataFrame) -> DataFrame:
@@ -39,22 +39,16 @@ def datetime_members(times: DataFrame, zone: str = "UTC") -> DataFrame:
     return keyed.withColumns(calendar_parts(TIME, zone))
 
 
-def keyed_facts(
-    prices: DataFrame, stations: DataFrame, products: DataFrame, datetimes: DataFrame
-) -> DataFrame:
-    """One fact per station, product and time that all dimensions know, with its lowest price.
-
-    The result is partitioned by the fact's key, so a merge joins it without another shuffle.
-    """
-    return (
-        priced(prices)
-        .join(F.broadcast(_keys(products, "product", "product_key")), "product")
-        .join(_keys(stations, "ideess", "station_key"), "ideess")
-        .join(_keys(datetimes, TIME, "datetime_key"), TIME)
-        .groupBy("ideess", "product_key", TIME)
-        .agg(*(F.min(name).alias(name) for name in ("station_key", "datetime_key", PRICE)))
-        .select("station_key", "product_key", "datetime_key", "ideess", TIME, PRICE)
-    )
+def fact_prices(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """SILVER prices at the grain of the facts: the lowest per station, known product and time."""
+    keyed = prices.join(F.broadcast(_keys(products, "product", "product_key")), "product")
+    return lowest_prices(keyed, ["ideess", "product_key", TIME])
+
+
+def with_dimension_keys(prices: DataFrame, stations: DataFrame, datetimes: DataFrame) -> DataFrame:
+    """Add the station and time keys, the lowest if several; rows that lack either drop out."""
+    placed = prices.join(_keys(stations, "ideess", "station_key"), "ideess")
+    return placed.join(_keys(datetimes, TIME, "datetime_key"), TIME)
 
 
 def _keys(dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:

@@ -65,39 +65,45 @@ def grid_cells(current: DataFrame, zooms: Sequence[int]) -> DataFrame:
 
 def cheapest_nearby(current: DataFrame, radius_km: float) -> DataFrame:
     """For each located price, the number of other stations within the radius and their cheapest."""
-    offer = F.struct(PRICE, "station_key")
-    offers = _placed(current)
+    # Numbering the offers from the cheapest lets the search compare one number instead of a pair.
+    cheapest_first = _placed(current).orderBy(PRICE, "station_key", "product")
+    offers = materialize(cheapest_first.withColumn("offer", F.monotonically_increasing_id()))
     at_site = ["site", "product"]
     sites = materialize(
         offers.groupBy(*_SITE, "product").agg(
-            F.count("*").alias("stations"), F.min(offer).alias("best")
+            F.count("*").alias("stations"), F.min("offer").alias("best")
         )
     )
     elsewhere = totals_nearby(sites, radius_km, ["product"], {"stations": F.sum, "best": F.min})
     # A site's cheapest station is not its own neighbour; the runner-up stands in for it.
-    place = F.row_number().over(Window.partitionBy(*at_site).orderBy(PRICE, "station_key"))
+    place = F.row_number().over(Window.partitionBy(*at_site).orderBy("offer"))
     runners_up = offers.withColumn("place", place).where("place = 2")
     around = (
         sites.select(*at_site, F.col("stations").alias("here"), F.col("best").alias("first"))
-        .join(runners_up.select(*at_site, offer.alias("second")), at_site, "left")
+        .join(runners_up.select(*at_site, F.col("offer").alias("second")), at_site, "left")
         .join(elsewhere, at_site, "left")
     )
-    best_here = F.when(F.col("first") == offer, F.col("second")).otherwise(F.col("first"))
-    best = F.least("best", best_here)
-    return offers.join(splittable(around), at_site).select(
-        "station_key",
-        "product",
-        PRICE,
-        (F.col("here") - 1 + F.coalesce("stations", F.lit(0))).alias("neighbours"),
-        best["station_key"].alias("best_station_key"),
-        best[PRICE].alias("best_price"),
-        (F.col(PRICE) - best[PRICE]).alias("saving"),
+    best_here = F.coalesce(F.nullif("first", "offer"), "second")
+    named = offers.select("offer", "station_key", PRICE)
+    return (
+        offers.join(splittable(around), at_site)
+        .withColumn("best", F.least("best", best_here))
+        .join(named.toDF("best", "best_station_key", "best_price"), "best", "left")
+        .select(
+            "station_key",
+            "product",
+            PRICE,
+            (F.col("here") - 1 + F.coalesce("stations", F.lit(0))).alias("neighbours"),
+            "best_station_key",
+            "best_price",
+            (F.col(PRICE) - F.col("best_price")).alias("saving"),
+        )
     )
 
 
 def local_markets(current: DataFrame, link_km: float) -> DataFrame:
     """Each located price of one product beside its market, the stations chained to it by links."""
-    offers = _placed(current)
+    offers = materialize(_placed(current))
     groups = chained_groups(offers.select(*_SITE).distinct(), link_km)
     members = materialize(offers.join(groups, "site").select("station_key", PRICE, "group"))
     markets = members.groupBy("group").agg(
@@ -110,6 +116,6 @@ def local_markets(current: DataFrame, link_km: float) -> DataFrame:
 
 
 def _placed(current: DataFrame) -> DataFrame:
-    """Located prices with their site, stored because a search reads them many times."""
+    """Located prices with their site."""
     placed = current.where(is_located()).withColumns({"site": site_id(), **cartesian()})
-    return materialize(placed.select("station_key", "product", PRICE, *_SITE))
+    return placed.select("station_key", "product", PRICE, *_SITE)

@@ -26,7 +26,9 @@ from forecourt.sources.scratch import materialize
 LEAF_SITES = 128
 
 _AXES = ("x", "y", "z")
+# How many parts each side of a cell splits into, and a little over a unit cube's diagonal.
 _FANOUT = 4
+_DIAGONAL = 1.7321
 _WHOLE, _LEAF, _SPLIT = "whole", "leaf", "split"
 
 
@@ -70,21 +72,29 @@ class _Grid:
         self, pairs: DataFrame, level: int, rows: DataFrame, by: Sequence[str] = ()
     ) -> DataFrame:
         """For leaf pairs, each site ``near`` with the ``rows`` of other sites within its reach."""
-        # A crowded cell is in no leaf pair. Trimming its rows before the shuffle therefore loses no
-        # match, and keeps them from piling up in one task just to be discarded by the join.
-        place = F.row_number().over(Window.partitionBy("b", *by).orderBy("site"))
-        members = rows.withColumn("b", self.cell(level)).withColumn("place", place)
-        members = members.where(F.col("place") <= self._leaf_sites)
-        near = members.select(F.col("b").alias("a"), F.struct("site", *_AXES).alias("near"), *by)
+        # A crowded cell is in no leaf pair. Trimming its rows therefore loses no match, and bounds
+        # both the shuffle and the lists of members.
+        place = F.row_number().over(Window.partitionBy("cell", *by).orderBy("site"))
+        member = F.struct(*(name for name in rows.columns if name not in by))
+        leaves = (
+            rows.withColumn("cell", self.cell(level))
+            .withColumn("place", place)
+            .where(F.col("place") <= self._leaf_sites)
+            .groupBy("cell", *by)
+            .agg(F.collect_list(member))
+        )
+        with_far_side = _having(pairs, _LEAF).join(leaves.toDF("b", *by, "far_side"), "b")
         distance = _squared_length([F.col(axis) - F.col("near")[axis] for axis in _AXES])
         return (
-            spread(_having(pairs, _LEAF).join(near, "a"), "b", *by)
-            .join(members, ["b", *by])
+            spread(with_far_side, "a", *by)
+            .join(leaves.toDF("a", *by, "near_side"), ["a", *by])
+            .withColumn("near", F.explode("near_side"))
+            .select("top_a", "top_b", *by, "near", F.inline("far_side"))
             .where((F.col("site") != F.col("near.site")) & (distance <= self._reach**2))
         )
 
     def _side(self, level: int) -> float:
-        return self._reach / 1.7321 / _FANOUT**level
+        return self._reach / _DIAGONAL / _FANOUT**level
 
     def _cells(self, level: int) -> DataFrame:
         bounds = [

@@ -106,10 +106,12 @@ def brand_premiums(current: DataFrame) -> DataFrame:
     undercuts them if it is cheaper than the best price of the town's second-cheapest brand.
     """
     town = ["product", "provincia", "municipio"]
+    brand_in_town = Window.partitionBy(*town, "rotulo")
     offers = (
         current.dropna(subset=["provincia", "municipio", "rotulo"])
         .groupBy(*town, "rotulo", PRICE)
-        .agg(F.count("*").alias("offers"), F.sum(thousandths()).alias("amount"))
+        .agg(F.count("*").alias("offers"))
+        .withColumn("amount", thousandths() * F.col("offers"))
     )
     brands = offers.groupBy(*town, "rotulo").agg(F.min(PRICE).alias("runner_up"))
     place = F.row_number().over(Window.partitionBy(*town).orderBy("runner_up"))
@@ -119,23 +121,21 @@ def brand_premiums(current: DataFrame) -> DataFrame:
         .agg(F.sum("offers").alias("town_offers"), F.sum("amount").alias("town_amount"))
         .join(runners_up, town)
     )
+    own = {f"own_{name}": F.sum(name).over(brand_in_town) for name in ("offers", "amount")}
+    rivals = F.col("town_offers") - F.col("own_offers")
+    rival_mean = (F.col("town_amount") - F.col("own_amount")) / rivals
     undercuts = F.when(F.col(PRICE) < F.col("runner_up"), F.col("offers")).otherwise(0)
-    local = (
-        offers.join(splittable(towns), town)
-        .groupBy(*town, "rotulo", "town_offers", "town_amount")
+    return (
+        offers.withColumns(own)
+        .join(splittable(towns), town)
+        .groupBy("product", "rotulo")
         .agg(
-            F.sum("offers").alias("offers"),
-            F.sum("amount").alias("amount"),
-            F.sum(undercuts).alias("undercuts"),
+            F.sum("offers").alias("stations"),
+            (F.sum("amount") / (F.sum("offers") * 1000)).alias("avg_price"),
+            (F.sum(rival_mean * F.col("offers")) / (F.sum("offers") * 1000)).alias("rival_price"),
+            F.sum(undercuts).alias("undercutting"),
         )
     )
-    rival_mean = (F.col("town_amount") - F.col("amount")) / (F.col("town_offers") - F.col("offers"))
-    return local.groupBy("product", "rotulo").agg(
-        F.sum("offers").alias("stations"),
-        (F.sum("amount") / (F.sum("offers") * 1000)).alias("avg_price"),
-        (F.sum(rival_mean * F.col("offers")) / (F.sum("offers") * 1000)).alias("rival_price"),
-        F.sum("undercuts").alias("undercutting"),
-    )
 
 
 def _means(prices: DataFrame, group: Sequence[str]) -> DataFrame:

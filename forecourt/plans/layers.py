@@ -65,8 +65,10 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_key_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The SILVER prices that all three stored dimensions know, as facts with their keys."""
-    stored = map(Warehouse(spark, root).read, tables.DIMENSIONS.values())
-    return dimensions.keyed_facts(_prices(spark, root), *stored)
+    stations, products, datetimes = map(Warehouse(spark, root).read, tables.DIMENSIONS.values())
+    prices = dimensions.fact_prices(_prices(spark, root), products)
+    facts = dimensions.with_dimension_keys(prices, stations, datetimes)
+    return facts.select(*tables.GOLD_FACTS.columns)
 
 
 def gold_table_counts(spark: SparkSession, root: str) -> DataFrame:

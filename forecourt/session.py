@@ -25,19 +25,26 @@ SQL_DEFAULTS = {
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
-    # Without this a document that repeats a JSON key counts as unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Without this, one repeated JSON key makes a whole document unreadable. As the only setting that
+# changes results, it is also applied to any other session that opens a warehouse.
+FEED_DEFAULTS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with ``SQL_DEFAULTS`` wherever the cluster and ``settings`` are silent."""
+    """Return a session with the defaults above wherever the cluster and ``settings`` are silent."""
     startup = {**STARTUP_SETTINGS, **(settings or {})}
     builder = SparkSession.builder.appName("forecourt").config(map=startup)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    return with_defaults(spark, {**SQL_DEFAULTS, **FEED_DEFAULTS})
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """Give the session those of ``defaults`` that nobody has set."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import ACTION, INSERTED, KEPT, TIME
 from forecourt.functions.times import as_utc, in_period, utc_date
+from forecourt.session import FEED_DEFAULTS, with_defaults
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import scratch_folder
 from forecourt.sources.tables import LAYERS, Table
@@ -34,6 +35,9 @@ from forecourt.sources.tables import LAYERS, Table
 # The parts of a daily table are ISO dates; any other table has this single part.
 WHOLE = "all"
 
+# Enough shuffle buckets that two days of one write seldom have to share a task.
+_PART_BUCKETS = 1000
+
 
 class Version(NamedTuple):
     """What a table consists of: written folders, and imported data minus the replaced parts."""
@@ -77,7 +81,7 @@ class Warehouse:
     """The tables under ``root``. Writing to one of the ``locked`` tables raises an error."""
 
     def __init__(self, spark: SparkSession, root: str, locked: Collection[Table] = ()) -> None:
-        self.spark = spark
+        self.spark = with_defaults(spark, FEED_DEFAULTS)
         self._folder = Folder(spark, root)
         self._locked = locked
         self.root = self._folder.uri
@@ -250,7 +254,8 @@ def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
     if not table.sort_by:
         return rows
     # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-    return rows.hint("rebalance", "part").sortWithinPartitions("part", *table.sort_by)
+    balanced = rows.hint("rebalance", _PART_BUCKETS, "part")
+    return balanced.sortWithinPartitions("part", *table.sort_by)
 
 
 def _scan(

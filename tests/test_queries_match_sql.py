@@ -1,5 +1,8 @@
 """Every query that has SQL returns what that SQL returns, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from forecourt.operators.timeline import HOT_ROWS_SETTING
@@ -18,32 +21,64 @@ UNHELPFUL_SESSION = {
 }
 
 
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return write_awkward_warehouse(tmp_path_factory.mktemp("awkward"), seed=1)
+@contextmanager
+def outcomes(request, session, root):
+    """Start the queries of the requesting tests a few at a time, as each leaves most cores idle.
+
+    Yields a function that returns a query's result and that of its SQL, if it has any.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name](session, root).toArrow(), name in SQL and run_sql(root, SQL[name])
+
+    with ThreadPoolExecutor(4) as pool:
+        running = {name: pool.submit(run, name) for name in names}
+        yield lambda name: running[name].result()
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, samples):
+    with outcomes(request, spark, str(samples / "sf0.001")) as outcome:
+        yield outcome
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, tmp_path_factory):
+    root = write_awkward_warehouse(tmp_path_factory.mktemp("awkward"), seed=1)
+    with settings(spark, UNHELPFUL_SESSION), outcomes(request, spark, root) as outcome:
+        yield outcome
+
 
+@pytest.fixture(scope="class")
+def on_empty(request, spark, tmp_path_factory):
+    root = write_tables(tmp_path_factory.mktemp("empty"), gold_products=[])
+    with outcomes(request, spark, root) as outcome:
+        yield outcome
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), gold_products=[])
 
+class TestSampleWarehouse:
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_its_sql(self, on_sample, name):
+        assert_same(*on_sample(name))
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_warehouse(spark, samples, name):
-    root = str(samples / "sf0.001")
-    assert_same(QUERIES[name](spark, root), run_sql(root, SQL[name]))
 
+class TestAwkwardTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_its_sql(self, on_awkward, name):
+        result, expected = on_awkward(name)
+        assert expected.num_rows > 0
+        assert_same(result, expected)
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_awkward_tables(spark, awkward, name):
-    with settings(spark, UNHELPFUL_SESSION):
-        assert_same(QUERIES[name](spark, awkward), run_sql(awkward, SQL[name]))
 
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", SQL)
+    def test_matches_its_sql(self, on_empty, name):
+        assert_same(*on_empty(name))
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    if name in SQL:
-        assert_same(result, run_sql(empty, SQL[name]))
-    else:
-        assert result.count() == (2 if name == "refresh_failure_recovery" else 0)
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+    def test_runs_without_sql(self, on_empty, name):
+        result, _ = on_empty(name)
+        assert result.num_rows == (2 if name == "refresh_failure_recovery" else 0)

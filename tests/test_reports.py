@@ -133,6 +133,13 @@ def test_the_first_station_of_the_newest_capture(spark, tmp_path, payload, idees
     assert json.loads(row.station_json or "null") == element
 
 
+def test_a_repeated_json_key_loses_no_capture_in_any_session(spark, tmp_path):
+    payload = '{"ListaEESSPrecio": [{"IDEESS": "1", "IDEESS": "2"}, {"IDEESS": "3"}]}'
+    root = write_tables(tmp_path, raw_captures=[("a", at(), 2, payload)])
+    listings = raw.station_flatten(spark.newSession(), root)
+    assert tuples(listings.select("ideess")) == [("2",), ("3",)]
+
+
 def test_the_constraint_audit_counts_nulls(spark, tmp_path):
     root = write_tables(tmp_path, gold_stations=[(None, "1"), (None, None), (3, "")])
     assert tuples(audits.key_constraint_audit(spark, root).where("violations > 0")) == [
