@@ -87,6 +87,8 @@ def _answer(warehouse: Warehouse, load: Callable[[], None]) -> str:
 
 def _load_layers(warehouse: Warehouse, days: list[str] | None, options: RefreshOptions) -> None:
     warehouse.create((*SILVER, *GOLD))
+    if days == []:
+        return
     if days and options.update_stations:
         # Without the later days, an old capture would pass for its station's newest description.
         days = [day for day in warehouse.days(RAW_CAPTURES) if day >= min(days)]

@@ -43,8 +43,8 @@ def segment_stations(features: DataFrame, segments: int = 4, seed: int = 0) -> D
     cells = _grid_summary(points)
     if not len(cells):
         return points.select(*features.columns, F.lit(1).alias("segment"))
-    centres = _refine(points, _best_start(cells, segments, seed), segments)
-    return points.select(*features.columns, (_nearest(sorted(centres)) + 1).alias("segment"))
+    centres = _refine(points, sorted(_best_start(cells, segments, seed)), segments)
+    return points.select(*features.columns, (_nearest(centres) + 1).alias("segment"))
 
 
 def _standardise(features: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _refine(
             moves = (_nearest(centres) != _nearest(means)).cast("int")
             if points.agg(F.avg(moves)).first()[0] <= SETTLED_SHARE:
                 break
-        centres = means
+        centres = sorted(means)
     return centres
 
 

@@ -94,8 +94,9 @@ def star_view(
 ) -> DataFrame:
     """Every fact that all three dimensions know, with their columns."""
     calendar = ["fecha", "hora", "dia", "mes", "ano"]
-    dated = facts.join(datetimes.select("datetime_key", *calendar), "datetime_key")
-    return describe(dated, stations.drop("ideess"), products).select(
+    # The dimensions that carry the report's filters go first, leaving less for the last join.
+    described = describe(facts, stations.drop("ideess"), products)
+    return described.join(datetimes.select("datetime_key", *calendar), "datetime_key").select(
         "station_key", "product", TIME, PRICE, "ideess", *STATION_ATTRIBUTES, *calendar
     )
 

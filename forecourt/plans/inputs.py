@@ -25,7 +25,8 @@ class Gold:
     @cached_property
     def facts(self) -> DataFrame:
         """Facts up to the end of the period; earlier ones stay, as their prices still stand."""
-        return self._warehouse.read_period(GOLD_FACTS, None, self._selection.end)
+        facts = self._warehouse.read_period(GOLD_FACTS, None, self._selection.end)
+        return facts if self._selection.products is None else star.of_products(facts, self.products)
 
     @cached_property
     def period_facts(self) -> DataFrame:

@@ -10,7 +10,7 @@ from forecourt.columns import PRICE
 from forecourt.feed import DIESEL
 from forecourt.models import bands, effects, forecast, regimes, segments
 from forecourt.operators.dedupe import newest_prices
-from forecourt.operators.star import STATION_SERIES, Selection, of_products
+from forecourt.operators.star import STATION_SERIES, Selection
 from forecourt.operators.trends import daily_closes
 from forecourt.plans.inputs import ID_SERIES, Gold
 from forecourt.sources.scratch import materialize, scratch_folder
@@ -32,7 +32,7 @@ def station_pricing_segments(
 ) -> DataFrame:
     """Stations in segments by how cheap they usually are and how often they reprice."""
     gold = Gold(spark, root, Selection(products=[product]))
-    closes = daily_closes(of_products(gold.facts, gold.products), ["ideess"])
+    closes = daily_closes(gold.facts, ["ideess"])
     return segments.segment_stations(segments.pricing_features(closes), count)
 
 

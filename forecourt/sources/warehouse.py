@@ -137,15 +137,8 @@ class Warehouse:
             self._publish(bookmark, current)
 
     def read_for_parsing(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
-        """A table of JSON documents, spread over all cores if it has too few file splits.
-
-        Documents compress some twenty times, so even one small file can be minutes of parsing.
-        """
-        rows = self.read(table, parts)
-        cores = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() * 2 > cores:
-            return rows
-        return rows.repartition(cores)
+        """A table of JSON documents, in enough partitions to keep all cores busy."""
+        return across_cores(self.read(table, parts))
 
     def file_pattern(self, table: Table) -> str:
         """A glob for all data ever imported into or written to the table under this root."""
@@ -233,6 +226,16 @@ class Warehouse:
         return self.root + path.removeprefix(".") if path.startswith("./") else path
 
 
+def across_cores(documents: DataFrame) -> DataFrame:
+    """Spread freshly read JSON documents over all cores, if their files have too few splits.
+
+    Documents compress some twenty times, so even one small file can be minutes of parsing.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    has_enough = documents.rdd.getNumPartitions() * 2 > cores
+    return documents if has_enough else documents.repartition(cores)
+
+
 def parts_of(table: Table, rows: DataFrame) -> list[str]:
     """The parts of ``table`` that ``rows`` fall into: at most one per calendar day."""
     return sorted(str(row.part) for row in rows.select(_part(table)).distinct().collect())

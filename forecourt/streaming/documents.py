@@ -14,7 +14,7 @@ from forecourt.jobs.ingest import ingest
 from forecourt.jobs.refresh import RefreshOptions, load_silver
 from forecourt.jobs.run_log import logged_refresh, logged_task
 from forecourt.sources.tables import RAW, RAW_CAPTURES
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.warehouse import Warehouse, across_cores
 from forecourt.streaming.runtime import start
 
 REFRESH_INTERVAL = "3 hours"
@@ -29,7 +29,9 @@ def start_ingest(
 ) -> StreamingQuery:
     """Store each arriving capture id once, and log every document."""
     warehouse.create(RAW)
-    return start(documents, lambda batch: ingest(warehouse, batch, feed), checkpoint, every)
+    return start(
+        documents, lambda batch: ingest(warehouse, across_cores(batch), feed), checkpoint, every
+    )
 
 
 def start_refresh(
@@ -59,7 +61,7 @@ def refresh_batch(warehouse: Warehouse, documents: DataFrame, options: RefreshOp
     one did, so a replay finishes what the failure left undone.
     """
     with logged_task(warehouse), logged_refresh(warehouse):
-        ingest(warehouse, documents, options.feed)
+        ingest(warehouse, across_cores(documents), options.feed)
         days, first, last = documents.agg(
             F.collect_set(utc_date(TIME).cast("string")), F.min("delivery_id"), F.max("delivery_id")
         ).first()

@@ -16,7 +16,6 @@ from forecourt.operators import series
 from forecourt.operators.dedupe import lookup_table, newest_prices, priced
 from forecourt.operators.rankings import rank_provinces
 from forecourt.operators.timeline import by_series
-from forecourt.sources.scratch import cached
 from forecourt.sources.tables import (
     LIVE_CHANGE_PRICES,
     LIVE_CHANGES,
@@ -80,14 +79,13 @@ def record_price_changes(warehouse: Warehouse, batch: DataFrame) -> None:
     """
     known = warehouse.read(LIVE_CHANGE_PRICES)
     known_until = known.select(*_SERIES, F.col(TIME).alias("known_until"))
-    newer = batch.join(known_until, _SERIES, "left").where(
-        F.isnull("known_until") | (F.col(TIME) > F.col("known_until"))
+    events = (
+        by_series(known.unionByName(batch.select(*known.columns)), _SERIES, series.changes)
+        .join(known_until, _SERIES, "left")
+        .where(F.isnull("known_until") | (F.col(TIME) > F.col("known_until")))
     )
-    with cached(known.unionByName(newer.select(*known.columns))) as prices:
-        events = by_series(prices, _SERIES, series.changes)
-        days = parts_of(LIVE_CHANGES, batch)
-        insert_missing(warehouse, LIVE_CHANGES, events, LIVE_CHANGES.key, days)
-        update_last_prices(warehouse, LIVE_CHANGE_PRICES, prices)
+    insert_missing(warehouse, LIVE_CHANGES, events, LIVE_CHANGES.key, parts_of(LIVE_CHANGES, batch))
+    update_last_prices(warehouse, LIVE_CHANGE_PRICES, batch)
 
 
 def update_slot_statistics(warehouse: Warehouse, batch: DataFrame) -> None:
