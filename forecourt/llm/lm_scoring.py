@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import budget_slices, offsets_of, owners
-from forecourt.llm.batches import text_slices, utf8, with_results
+from forecourt.llm.batches import SLICE_BYTES, text_slices, utf8, with_results
 from forecourt.llm.learning import Adam
 from forecourt.llm.recurrent import END, Network, log_likelihoods, train
-from forecourt.llm.words import Words, count_words, most_frequent, split_words
+from forecourt.llm.words import Words, count_words, look_up, most_frequent, split_words
 from forecourt.sources.scratch import materialize
 
 # Words without a symbol of their own are grouped by their last two bytes, modulo this prime.
@@ -32,11 +33,12 @@ ENDINGS = 251
 class Lexicon:
     """The common words by falling count, and the symbols of the first of them and of endings.
 
+    ``log_counts`` holds the log10 of each word's count plus one, and a last zero for all others.
     A symbol's mass is the sum of count plus one over the tokens that it stands for.
     """
 
     words: pa.Array
-    counts: np.ndarray
+    log_counts: np.ndarray
     word_symbols: np.ndarray
     ending_symbols: np.ndarray
     masses: np.ndarray
@@ -119,15 +121,16 @@ def score_likelihood(
     network, lexicon, window = model.network, model.lexicon, model.window
 
     def score(texts: list[bytes]) -> tuple:
-        parts = budget_slices([len(text) for text in texts], 3 << 20)
-        *numbers, rare = zip(*(_read(texts[part], lexicon) for part in parts))
+        slices = budget_slices([len(text) for text in texts], SLICE_BYTES)
+        parts = [split_words(texts[part]) for part in slices]
+        *numbers, rare = zip(*map(partial(_read, lexicon), parts, look_up(parts, lexicon.words)))
         symbols, lengths, log_masses, log_counts = map(np.concatenate, numbers)
         log_chances = log_likelihoods(network, symbols, lengths, window) / math.log(10)
         return lengths, log_chances - log_masses, log_counts, pa.concat_arrays(rare)
 
     rows = docs.select(id_column, text_column).toDF("id", "text")
     schema = "n_tokens bigint, log_rates double, log_counts double, rare array<binary>"
-    scored = with_results(rows, score, schema, "text", slice_bytes=24 << 20)
+    scored = with_results(rows, score, schema, "text", slice_bytes=40 * SLICE_BYTES)
     scored = materialize(
         scored.drop("text").withColumns(
             {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
@@ -154,18 +157,17 @@ def score_likelihood(
     )
 
 
-def _read(texts: list[bytes], lexicon: Lexicon) -> tuple:
+def _read(lexicon: Lexicon, words: Words, places: np.ndarray) -> tuple:
     """The texts' symbols; and per text its length, log masses, log common counts and rare words."""
-    words = split_words(texts)
-    places, owner = words.looked_up(lexicon.words), owners(words.counts)
+    owner = owners(words.counts)
     symbols, lengths = lexicon.encode(words, places), words.counts + 1
     log_masses = np.add.reduceat(np.log10(lexicon.masses)[symbols], offsets_of(lengths)[:-1])
-    log_counts = np.append(np.log10(lexicon.counts + 1), 0)[places]
+    log_counts = np.bincount(owner, lexicon.log_counts[places], len(lengths))
     rare = pa.ListArray.from_arrays(
-        offsets_of(np.bincount(owner[places < 0], minlength=len(texts))),
+        offsets_of(np.bincount(owner[places < 0], minlength=len(lengths))),
         words.tokens.filter(places < 0).cast(pa.binary()),
     )
-    return symbols, lengths, log_masses, np.bincount(owner, log_counts, len(texts)), rare
+    return symbols, lengths, log_masses, log_counts, rare
 
 
 def _endings(words: Words) -> np.ndarray:
@@ -186,14 +188,16 @@ def _lexicon(common: pa.Table, ending_masses: np.ndarray, texts: int, symbols: i
     # Symbols that a small vocabulary leaves unused get next to no probability.
     masses = np.full(symbols, 1e-12)
     masses[END], masses[numbers] = texts + 1, unordered
-    return Lexicon(words, counts, numbers[:listed], numbers[listed:], masses)
+    log_counts = np.append(np.log10(counts + 1), 0)
+    return Lexicon(words, log_counts, numbers[:listed], numbers[listed:], masses)
 
 
 def _train_round(
     texts: DataFrame, network: Network, lexicon: Lexicon, window: int, rate: float
 ) -> Network:
-    listed = np.arange(len(lexicon.word_symbols))
-    lexicon = replace(lexicon, words=lexicon.words.take(listed), counts=lexicon.counts[listed])
+    # Training needs only the words that have symbols of their own.
+    listed = lexicon.words.take(np.arange(len(lexicon.word_symbols)))
+    lexicon = replace(lexicon, words=listed, log_counts=np.zeros(0))
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copy = replace(network, values=network.values.copy())

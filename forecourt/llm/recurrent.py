@@ -1,7 +1,7 @@
 """A gated recurrent unit (Cho et al., 2014) under a class-factored softmax (Goodman, 2001).
 
 Texts are arrays of symbols that finish with ``END``. A symbol's class is its number divided by the
-class size. Arrays put the parallel lanes last, so that every operation runs along long rows.
+class size. Many lanes of text advance together, so that every step is a few array operations.
 """
 
 from __future__ import annotations
@@ -40,16 +40,18 @@ class Network:
         for matrix in (w.embedding, w.input, w.recurrent):
             matrix[:] = random.normal(0, 0.5 / math.sqrt(hidden), matrix.shape)
         # Update gates start with memories from two steps to about fifty.
-        w.gate_bias[hidden : 2 * hidden, 0] = np.linspace(0, 2, hidden)
+        w.gate_bias[1] = np.linspace(0, 2, hidden)
         w.class_bias[:, 0] = np.log(masses.sum(axis=1) / masses.sum())
         w.member_bias[:, :, 0] = np.log(masses / masses.sum(axis=1, keepdims=True))
         return network
 
     def named(self, vector: np.ndarray) -> SimpleNamespace:
         """Views of a vector of parameters, or of their gradients, by name."""
-        shapes = _shapes(self.hidden, self.classes, self.class_size)
-        parts = np.split(vector, np.cumsum([math.prod(shape) for shape in shapes.values()]))
-        return SimpleNamespace(**{k: part.reshape(shapes[k]) for k, part in zip(shapes, parts)})
+        views = {}
+        for name, shape in _shapes(self.hidden, self.classes, self.class_size).items():
+            size = math.prod(shape)
+            views[name], vector = vector[:size].reshape(shape), vector[size:]
+        return SimpleNamespace(**views)
 
 
 def log_likelihoods(
@@ -61,7 +63,7 @@ def log_likelihoods(
     longest_first = np.argsort(-lengths, kind="stable")
     for first in range(0, len(lengths), MAX_LANES):
         lanes, done = longest_first[first : first + MAX_LANES], 0
-        state = np.zeros((network.hidden, len(lanes)), network.values.dtype)
+        state = np.zeros((len(lanes), network.hidden), network.values.dtype)
         while len(lanes):
             # As texts finish, the windows of the others lengthen to keep the arrays as large.
             stop = min(done + window * (MAX_LANES // len(lanes)), lengths[lanes[0]])
@@ -72,7 +74,7 @@ def log_likelihoods(
             output = _predict(w, trace.after, targets)
             totals[lanes] += np.bincount(output.cells % len(lanes), output.log_chances, len(lanes))
             lanes, done = lanes[lengths[lanes] > stop], stop
-            state = trace.after[-1, :, : len(lanes)]
+            state = trace.after[-1, : len(lanes)]
     return totals
 
 
@@ -82,7 +84,7 @@ def train(network: Network, optimiser: Adam, symbols: np.ndarray, window: int, r
     padding = (0, -len(symbols) % lanes)
     inputs = np.pad(np.roll(symbols, 1), padding, constant_values=END).reshape(lanes, -1).T
     targets = np.pad(symbols, padding, constant_values=PADDING).reshape(lanes, -1).T
-    state = np.zeros((network.hidden, lanes), network.values.dtype)
+    state = np.zeros((lanes, network.hidden), network.values.dtype)
     for start in range(0, len(inputs), window):
         part = slice(start, start + window)
         gradient, state = window_gradient(network, inputs[part].copy(), targets[part], state)
@@ -97,19 +99,17 @@ def window_gradient(
     w, g = network.named(network.values), network.named(gradient)
     trace = _unroll(w, inputs, state)
     output = _predict(w, trace.after, targets)
-    state_errors = np.zeros((inputs.size, network.hidden), gradient.dtype)
-    state_errors[output.cells] = _output_backward(w, g, output)
-    _unroll_backward(w, g, trace, inputs, state_errors.reshape(*inputs.shape, -1))
+    _unroll_backward(w, g, trace, inputs, _output_backward(w, g, output, inputs.shape))
     return gradient, trace.after[-1]
 
 
 def _shapes(hidden: int, classes: int, class_size: int) -> dict[str, tuple[int, ...]]:
-    """Gate rows hold the reset gate, the update gate and the candidate state, in that order."""
+    """The three gates are the reset gate, the update gate and the candidate state."""
     return {
         "embedding": (classes * class_size, hidden),
-        "input": (3 * hidden, hidden),
-        "recurrent": (3 * hidden, hidden),
-        "gate_bias": (3 * hidden, 1),
+        "input": (3, hidden, hidden),
+        "recurrent": (3, hidden, hidden),
+        "gate_bias": (3, 1, hidden),
         "class_weights": (classes, hidden),
         "class_bias": (classes, 1),
         "member_weights": (classes, class_size, hidden),
@@ -119,29 +119,30 @@ def _shapes(hidden: int, classes: int, class_size: int) -> dict[str, tuple[int,
 
 def _unroll(w: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
     """Run the unit over steps by lanes of symbols. Reading ``END`` starts a new text afresh."""
-    size = len(state)
-    embedded = w.embedding.take(inputs, axis=0)
-    gates = w.input @ embedded.transpose(0, 2, 1)
-    gates += w.gate_bias
-    carried = (inputs != END).astype(state.dtype)
-    before, recalled, after = np.empty((3, len(inputs), *state.shape), state.dtype)
-    for step, gate in enumerate(gates):
-        previous = np.multiply(state, carried[step], out=before[step])
-        fed_back = w.recurrent @ previous
-        switches, candidate = gate[: 2 * size], gate[2 * size :]
-        switches += fed_back[: 2 * size]
+    # There are far fewer symbols than tokens, so their share of each gate is computed once.
+    from_symbol = w.embedding @ w.input + w.gate_bias
+    gates = np.empty((len(inputs), 3, *state.shape), state.dtype)
+    recalled, after = np.empty((2, len(inputs), *state.shape), state.dtype)
+    fresh, before = inputs == END, []
+    one, half = np.array([1, 0.5], state.dtype)
+    for step, restarts in enumerate(fresh.any(axis=1)):
+        if restarts:
+            state = state.copy()
+            state[fresh[step]] = 0
+        before.append(state)
+        gate = from_symbol.take(inputs[step], axis=1, out=gates[step], mode="clip")
+        switches, candidate, fed_back = gate[:2], gate[2], state @ w.recurrent
+        switches += fed_back[:2]
         # (1 + tanh x) / 2 is the logistic function of 2x, and cannot overflow.
         np.tanh(switches, out=switches)
-        switches += 1
-        switches *= 0.5
-        candidate += np.multiply(switches[:size], fed_back[2 * size :], out=recalled[step])
+        switches += one
+        switches *= half
+        candidate += np.multiply(gate[0], fed_back[2], out=recalled[step])
         np.tanh(candidate, out=candidate)
-        state = np.subtract(previous, candidate, out=after[step])
-        state *= switches[size:]
+        state = np.subtract(state, candidate, out=after[step])
+        state *= gate[1]
         state += candidate
-    return SimpleNamespace(
-        embedded=embedded, gates=gates, carried=carried, before=before, recalled=recalled, after=after
-    )
+    return SimpleNamespace(gates=gates, fresh=fresh, before=before, recalled=recalled, after=after)
 
 
 def _unroll_backward(
@@ -151,71 +152,82 @@ def _unroll_backward(
     inputs: np.ndarray,
     state_errors: np.ndarray,
 ) -> None:
-    later = np.zeros_like(trace.after[0])
-    errors = np.empty_like(trace.gates[0])
-    at_reset, at_update, at_candidate = errors.reshape(3, *later.shape)
-    at_embedding = np.empty((len(later), *inputs.shape), later.dtype)
-    lanes = np.ones((inputs.shape[1], 1), later.dtype)
+    """Walk back through the window, overwriting each gate of the trace with its error."""
+    later, backwards = np.zeros_like(trace.after[0]), w.recurrent.transpose(0, 2, 1).copy()
     for step in reversed(range(len(inputs))):
-        reset, update, candidate = trace.gates[step].reshape(3, *later.shape)
-        later += state_errors[step].T
+        reset, update, candidate = errors = trace.gates[step]
+        later += state_errors[step]
         kept = later * update
         later -= kept
-        np.multiply(later, 1 - candidate * candidate, out=at_candidate)
-        np.multiply(later, trace.after[step] - candidate, out=at_update)
-        np.multiply(at_candidate * trace.recalled[step], 1 - reset, out=at_reset)
-        errors[: 2 * len(later)] *= 2
-        g.input += errors @ trace.embedded[step]
-        g.gate_bias += errors @ lanes
-        at_embedding[:, step] = w.input.T @ errors
-        at_candidate *= reset
-        g.recurrent += errors @ trace.before[step].T
-        later = (kept + w.recurrent.T @ errors) * trace.carried[step]
-    symbols = inputs.ravel().astype(np.intp)
-    for unit, values in enumerate(at_embedding):
-        g.embedding[:, unit] = np.bincount(symbols, values.ravel(), len(g.embedding))
+        at_candidate = later * (1 - candidate * candidate)
+        np.multiply(later, trace.after[step] - candidate, out=update)
+        np.multiply(at_candidate, reset, out=candidate)
+        np.multiply(at_candidate - candidate, trace.recalled[step], out=reset)
+        errors[:2] *= 2
+        g.recurrent += trace.before[step].T @ errors
+        for through_gate in errors @ backwards:
+            kept += through_gate
+        later, errors[2] = kept, at_candidate
+        later[trace.fresh[step]] = 0
+
+    steps, lanes = np.divmod(np.argsort(inputs, axis=None, kind="stable"), inputs.shape[1])
+    uses = np.bincount(inputs.ravel(), minlength=len(g.embedding))
+    rows, firsts = 3 * inputs.shape[1] * steps + lanes, offsets_of(uses)[:-1][uses > 0]
+    flat, by_symbol = trace.gates.reshape(3 * inputs.size, -1), np.zeros_like(g.embedding)
+    for gate in range(3):
+        by_symbol[uses > 0] = np.add.reduceat(flat.take(rows + gate * inputs.shape[1], 0), firsts)
+        g.gate_bias[gate] = by_symbol.sum(axis=0)
+        g.input[gate] = w.embedding.T @ by_symbol
+        g.embedding += by_symbol @ w.input[gate].T
 
 
 def _predict(w: SimpleNamespace, after: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
     """Score each target's class, then the target among the members of that class alone."""
-    flat = targets.ravel()
+    flat, (n_classes, class_size, _) = targets.ravel(), w.member_weights.shape
     cells = np.argsort(flat, kind="stable")[np.count_nonzero(flat == PADDING) :]
-    classes, members = np.divmod(flat[cells], w.member_bias.shape[1])
-    states = after.transpose(0, 2, 1).reshape(len(flat), -1).take(cells, axis=0)
-    bounds = np.searchsorted(classes, np.arange(len(w.class_bias) + 1))
+    symbols = flat.take(cells)
+    classes = symbols // class_size
+    states = after.reshape(len(flat), -1).take(cells, axis=0)
+    bounds = np.searchsorted(classes, np.arange(n_classes + 1, dtype=classes.dtype)).tolist()
     runs = [(n, slice(a, b)) for n, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
 
-    class_logits = w.class_weights @ states.T
-    class_logits += w.class_bias
-    member_logits = np.empty((w.member_bias.shape[1], len(cells)), states.dtype)
+    members = np.empty((class_size, len(cells)), states.dtype)
     for n, run in runs:
-        np.add(w.member_weights[n] @ states[run].T, w.member_bias[n], out=member_logits[:, run])
-    levels = _Softmax(class_logits, classes), _Softmax(member_logits, members)
+        np.add(w.member_weights[n] @ states[run].T, w.member_bias[n], out=members[:, run])
+    groups = w.class_weights @ states.T
+    groups += w.class_bias
+    levels = _Softmax(groups, classes), _Softmax(members, symbols - classes * class_size)
     log_chances = levels[0].log_chances + levels[1].log_chances
     return SimpleNamespace(
         cells=cells, states=states, runs=runs, levels=levels, log_chances=log_chances
     )
 
 
-def _output_backward(w: SimpleNamespace, g: SimpleNamespace, output: SimpleNamespace) -> np.ndarray:
+def _output_backward(
+    w: SimpleNamespace, g: SimpleNamespace, output: SimpleNamespace, shape: tuple[int, int]
+) -> np.ndarray:
+    """The errors of the states by step and lane; padding reads a last row of zeros."""
     class_errors, member_errors = (level.errors() for level in output.levels)
-    g.class_weights[:] = class_errors @ output.states
-    g.class_bias[:, 0] = class_errors.sum(axis=1)
-    state_errors = class_errors.T @ w.class_weights
+    errors = np.zeros((len(output.cells) + 1, w.embedding.shape[1]), class_errors.dtype)
+    np.dot(class_errors, output.states, out=g.class_weights)
+    class_errors.sum(axis=1, keepdims=True, out=g.class_bias)
+    np.dot(class_errors.T, w.class_weights, out=errors[:-1])
     for n, run in output.runs:
-        g.member_weights[n] = member_errors[:, run] @ output.states[run]
-        g.member_bias[n, :, 0] = member_errors[:, run].sum(axis=1)
-        state_errors[run] += member_errors[:, run].T @ w.member_weights[n]
-    return state_errors
+        np.matmul(member_errors[:, run], output.states[run], out=g.member_weights[n])
+        member_errors[:, run].sum(axis=1, keepdims=True, out=g.member_bias[n])
+        errors[run] += member_errors[:, run].T @ w.member_weights[n]
+    places = np.full(math.prod(shape), len(output.cells))
+    places[output.cells] = np.arange(len(output.cells))
+    return errors.take(places.reshape(shape), axis=0)
 
 
 class _Softmax:
     """A softmax down each column of ``logits``, which it overwrites, with one target per column."""
 
     def __init__(self, logits: np.ndarray, targets: np.ndarray) -> None:
-        self._targets = targets, np.arange(len(targets))
         logits -= logits.max(axis=0)
-        chosen = logits[self._targets]
+        self._targets = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
+        chosen = logits.take(self._targets)
         self._odds = np.exp(logits, out=logits)
         self._totals = self._odds.sum(axis=0)
         self.log_chances = chosen - np.log(self._totals)
@@ -223,5 +235,5 @@ class _Softmax:
     def errors(self) -> np.ndarray:
         """The gradient of the negative log chances for the logits; it can be taken once."""
         self._odds *= 1 / self._totals
-        self._odds[self._targets] -= 1
+        self._odds.ravel()[self._targets] -= 1
         return self._odds

@@ -42,7 +42,14 @@ class Words:
 
     def looked_up(self, vocabulary: pa.Array) -> np.ndarray:
         """Each word's place in ``vocabulary``, or -1."""
-        return pc.index_in(self.tokens, vocabulary).fill_null(-1).to_numpy()
+        return look_up([self], vocabulary)[0]
+
+
+def look_up(parts: Sequence[Words], vocabulary: pa.Array) -> list[np.ndarray]:
+    """Look up several parts at once, so that a large vocabulary is hashed only once."""
+    places = pc.index_in(pa.chunked_array([part.tokens for part in parts]), vocabulary)
+    bounds = np.cumsum([part.counts.sum() for part in parts])
+    return np.split(places.fill_null(-1).to_numpy(), bounds[:-1])
 
 
 def split_words(texts: Sequence[bytes], alphabet: str = NON_SPACE, lower: bool = True) -> Words:
@@ -76,12 +83,11 @@ def count_words(rows: DataFrame, text: str | Column, alphabet: str = NON_SPACE)
     """
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0)
-            for part in text_slices(texts, 8 << 20):
-                found = split_words(texts[part].to_pylist(), alphabet).tokens.value_counts()
-                words = found.field("values").cast(texts.type)
-                yield pa.record_batch({"word": words, "count": found.field("counts")})
+        for texts in (batch.column(0) for batch in batches if batch.num_rows):
+            parts = (split_words(texts[part].to_pylist(), alphabet) for part in text_slices(texts))
+            found = pa.chunked_array([part.tokens for part in parts]).value_counts()
+            words = found.field("values").cast(texts.type)
+            yield pa.record_batch({"word": words, "count": found.field("counts")})
 
     partial = rows.select(utf8(text).alias("text")).mapInArrow(
         count_batches, "word binary, count bigint"

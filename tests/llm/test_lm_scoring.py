@@ -21,8 +21,7 @@ def network():
 def stepwise_log_likelihood(network, text):
     w, state, total = network.named(network.values), np.zeros(network.hidden), 0.0
     for previous, symbol in zip([END, *text], text):
-        given = np.split(w.input @ w.embedding[previous] + w.gate_bias[:, 0], 3)
-        recalled = np.split(w.recurrent @ state, 3)
+        given, recalled = w.embedding[previous] @ w.input + w.gate_bias[:, 0], state @ w.recurrent
         reset, update = (1 / (1 + np.exp(-2 * (given[n] + recalled[n]))) for n in (0, 1))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
         group, member = divmod(symbol, network.class_size)
@@ -43,10 +42,17 @@ def test_state_is_carried_through_whole_texts(network):
     assert np.allclose(found, [stepwise_log_likelihood(network, text) for text in texts])
 
 
+def test_huge_logits_do_not_overflow(network):
+    sharp = replace(network, values=network.values.astype(np.float32))
+    sharp.named(sharp.values).class_weights[:] *= 100
+    (found,) = log_likelihoods(sharp, np.array([3, 7, 11, END]), np.array([4]), window=2)
+    assert found == pytest.approx(stepwise_log_likelihood(sharp, [3, 7, 11, END]), rel=1e-4)
+
+
 def test_backpropagation_matches_finite_differences(network):
     texts = [[3, 7, END], [11, END], [5, 5, 1, 9, END]]
     targets = np.concatenate(texts).reshape(2, 5).T
-    gradient, _ = window_gradient(network, np.roll(targets, 1, 0), targets, np.zeros((5, 2)))
+    gradient, _ = window_gradient(network, np.roll(targets, 1, 0), targets, np.zeros((2, 5)))
 
     def loss(values):
         return -sum(stepwise_log_likelihood(replace(network, values=values), t) for t in texts)
