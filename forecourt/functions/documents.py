@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -9,6 +10,20 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# A parsed document may take up to 128 MiB, which no text of a quarter of that can exceed.
+ALWAYS_PARSED_BYTES = 32 << 20
+TOO_LARGE = "the document is too large to parse: the limit is 128 MiB"
+
+# Drawn anew by every process, so that no document can contain it.
+_END_MARK = uuid.uuid4().hex
+
+# The closing quote of a key and a number that parsing might reprint: any but a short integer. A
+# quote after a backslash is inside a string, and one after a separator or white space opens one.
+_FRAGILE_NUMBER = (
+    r'"(?<![\\{\[,:\s]")(\s*+:\s*+)(?!(?:0|-?[1-9]\d{0,17})[\s,}])'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?)(?=[\s,}])"
+)
+
 
 def without_byte_order_mark(text: Column) -> Column:
     """Drop one leading byte-order mark."""
@@ -16,13 +31,30 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.when(marked, F.substr(text, F.lit(2))).otherwise(text)
 
 
-def json_value(text: Column, path: Iterable[str | int], data_type: str) -> Column:
-    """The value at ``path``; null if the text is not JSON or has no such value of that type."""
-    # The parser stops after the first complete value. Nesting the text makes it read to the end,
-    # so a document followed by anything else is rejected.
-    nested = F.try_parse_json(F.concat(F.lit('[{"document":'), text, F.lit("}]")))
+def json_value(
+    text: Column, path: Iterable[str | int], data_type: str, unparsed: Column | None = None
+) -> Column:
+    """The value at ``path``, or null if there is none of that type; ``unparsed`` if not JSON."""
     steps = "".join(f"[{step}]" if isinstance(step, int) else f'["{step}"]' for step in path)
-    return F.try_variant_get(nested, f"$[0].document{steps}", data_type)
+
+    def read(pair: Column) -> Column:
+        is_one_value = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        value = F.try_variant_get(pair, f"$[0]{steps}", data_type)
+        return F.when(is_one_value, value).otherwise(unparsed)
+
+    # The parser ignores whatever follows the first complete value. So the text is put into a list,
+    # and is one whole value exactly if the end mark comes second. The transform parses it once.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return F.transform(F.array(pair), read)[0]
+
+
+def json_text(text: Column, path: Iterable[str | int], data_type: str = "string") -> Column:
+    """Like :func:`json_value` for types made of strings, with numeric fields as they are written.
+
+    A document that is too large to parse raises an error instead of reading as empty.
+    """
+    quoted = F.regexp_replace(text, _FRAGILE_NUMBER, '"$1"$2"')
+    return json_value(quoted, path, data_type, F.when(is_too_large(text), F.raise_error(TOO_LARGE)))
 
 
 def is_json(text: Column) -> Column:
@@ -30,6 +62,12 @@ def is_json(text: Column) -> Column:
     return json_value(text, [], "variant").isNotNull()
 
 
+def is_too_large(text: Column) -> Column:
+    """For a text that could not be parsed: whether it is a JSON object, only too large."""
+    is_large = F.octet_length(text) > ALWAYS_PARSED_BYTES
+    return F.when(is_large, F.json_object_keys(text).isNotNull())
+
+
 def list_length(text: Column, list_key: str) -> Column:
     """The length of the top-level array ``list_key``; null if there is no such array."""
     # Elements that aren't booleans become nulls, which counts them without copying any.

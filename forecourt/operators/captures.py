@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import DUPLICATE, ERROR, SUCCESS, TIME
 from forecourt.feed import FUEL_FEED, Feed
-from forecourt.functions.documents import is_json, list_length, without_byte_order_mark
+from forecourt.functions.documents import (
+    TOO_LARGE,
+    is_json,
+    is_too_large,
+    list_length,
+    without_byte_order_mark,
+)
 
 DELIVERY = ["delivery_id", "ingestion_id"]
 
@@ -21,8 +27,9 @@ def validate(documents: DataFrame, feed: Feed = FUEL_FEED) -> DataFrame:
     identified = F.isnotnull("delivery_id") & F.isnotnull(TIME)
     problem = (
         F.when(~identified, "the document has no delivery id or capture time")
-        .when(~is_json(body), "the body is not readable JSON")
-        .otherwise(f"the document has no {feed.list_key} array")
+        .when(is_json(body), f"the document has no {feed.list_key} array")
+        .when(is_too_large(body), TOO_LARGE)
+        .otherwise("the body is not readable JSON")
     )
     return documents.withColumn(
         "record_count", F.when(identified, list_length(body, feed.list_key))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import COORDINATE_TYPE, PRICE, PRICE_TYPE, STATION_ATTRIBUTES, TIME
 from forecourt.feed import FUEL_FEED, Feed
-from forecourt.functions.documents import json_value, text_struct
+from forecourt.functions.documents import json_text, text_struct
 from forecourt.functions.prices import decimal_comma
 from forecourt.operators.dedupe import first_per_key, priced
 from forecourt.operators.timeline import ChunkedTimeline
@@ -25,7 +25,7 @@ def listing_texts(captures: DataFrame, feed: Feed = FUEL_FEED) -> DataFrame:
     Each payload is parsed once and dropped. An element that is not an object has null fields.
     """
     element_type = text_struct(feed.fields.values())
-    elements = json_value(F.col("payload"), [feed.list_key], f"array<{element_type}>")
+    elements = json_text(F.col("payload"), [feed.list_key], f"array<{element_type}>")
     capture = [name for name in ("delivery_id", "ingestion_id", TIME) if name in captures.columns]
     return captures.select(*capture, F.posexplode(elements).alias("pos", "element")).select(
         *capture, "pos", *(F.col("element")[key].alias(name) for name, key in feed.fields.items())
@@ -122,7 +122,7 @@ def attribute_history(listings: DataFrame) -> DataFrame:
 
 def field_profile(captures: DataFrame, feed: Feed = FUEL_FEED) -> DataFrame:
     """For every key that a list element carries: its use, its blanks and whether it is loaded."""
-    elements = json_value(F.col("payload"), [feed.list_key], "array<map<string, string>>")
+    elements = json_text(F.col("payload"), [feed.list_key], "array<map<string, string>>")
     return (
         captures.select(TIME, F.explode(elements).alias("element"))
         .select(TIME, F.explode("element").alias("field_name", "text"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import PRICE, TIME
 from forecourt.feed import FUEL_FEED
-from forecourt.functions.documents import json_value, list_length
+from forecourt.functions.documents import json_text, json_value, list_length
 from forecourt.functions.prices import decimal_comma
 from forecourt.operators import captures, listings
 from forecourt.sources.tables import FEED_DOCUMENTS, RAW_CAPTURES
@@ -63,7 +63,7 @@ def latest_first_station(spark: SparkSession, root: str) -> DataFrame:
     return captures.newest_captures(_captures(spark, root), 1).select(
         "ingestion_id",
         TIME,
-        json_value(payload, [*first, FUEL_FEED.id_field], "string").alias("ideess"),
+        json_text(payload, [*first, FUEL_FEED.id_field]).alias("ideess"),
         F.nullif(element, F.lit("null")).alias("station_json"),
     )
 
@@ -73,7 +73,7 @@ def payload_field_recent(
 ) -> DataFrame:
     """Top-level payload fields of the newest captures as text, given as ``{column: JSON key}``."""
     values = (
-        json_value(F.col("payload"), [key], "string").alias(name)
+        json_text(F.col("payload"), [key]).alias(name)
         for name, key in (fields or PAYLOAD_FIELDS).items()
     )
     newest = captures.newest_captures(_captures(spark, root), count)

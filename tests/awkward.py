@@ -61,6 +61,9 @@ BROKEN_BODIES = [
     '{"ListaEESSPrecio": [{"IDEESS": "7"}], "Esta',
     '{"ListaEESSPrecio": []} and more',
     '{"ListaEESSPrecio": []}}',
+    '{"ListaEESSPrecio": []}}]',
+    '{"ListaEESSPrecio": []}]<html>',
+    '{"ListaEESSPrecio": []},"Estado":"OK"',
     '{"ListaEESSPrecio": null}',
     '{"ListaEESSPrecio": {"IDEESS": "7"}}',
     '{"ListaEESSPrecio": "[1]"}',

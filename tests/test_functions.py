@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.columns import PRICE_TYPE
-from forecourt.functions.documents import is_json, list_length, without_byte_order_mark
+from forecourt.functions.documents import is_json, json_text, list_length, without_byte_order_mark
 from forecourt.functions.keys import station_key
 from forecourt.functions.prices import decimal_comma, exact_mean, thousandths
 from forecourt.functions.times import calendar_parts, instant, slot_start
@@ -60,10 +60,24 @@ def test_list_length_needs_one_whole_object_with_an_array(spark):
         '{"L": [{"a": 1, "a": 2}]}': 1,
         **dict.fromkeys(['{"l": [1]}', '{"L": {}}', '{"L": "[1]"}', '[{"L": [1]}]', '{"L": [1]']),
         **dict.fromkeys(['{"L": [1]}}', '{"L": [1]} {"L": [1]}', '{"L": [1]},', "", None]),
+        **dict.fromkeys('{"L": [1]}' + rest for rest in ("]", "}]", "}]<html>", ',"a":"b"', ',"a"]')),
+        '1,"document":{"L": [1]}': None,
     }
     assert evaluate(spark, list_length(F.col("value"), "L"), cases) == list(cases.values())
 
 
+def test_numbers_are_read_as_they_are_written(spark):
+    numbers = ["514.0", "1.50", "1e12", "1E+2", "-0", "0", "-7", "0.000", "9" * 50]
+    cases = {
+        **{f'{{"a": 1.0, "V" : {number}\n}}': number for number in numbers},
+        '{"V":": 1.50, "}': ": 1.50, ",
+        '{"V": ": 1.50, "}': ": 1.50, ",
+        r'{"V": "{\"a\": 1.50}"}': '{"a": 1.50}',
+        **dict.fromkeys(['{"V": 01.5}', '{"V": 1.}', '{"V": 1.5x}', '{"V": null}', None]),
+    }
+    assert evaluate(spark, json_text(F.col("value"), ["V"]), cases) == list(cases.values())
+
+
 def test_only_one_byte_order_mark_is_dropped(spark):
     mark = "\N{BYTE ORDER MARK}"
     readable = is_json(without_byte_order_mark(F.col("value")))
