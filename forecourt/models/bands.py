@@ -9,34 +9,32 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.prices import thousandths
 
-# With up to this many distinct prices per product each has its own bin, and the bands are optimal.
-# With more, neighbouring prices share a bin, so that the histogram always fits one task.
-MAX_BINS = 1_000_000
 
-
-def learn_bands(prices: DataFrame, bands: int = 3, max_bins: int = MAX_BINS) -> DataFrame:
+def learn_bands(prices: DataFrame, bands: int = 3) -> DataFrame:
     """Add each price's ``band``, numbered from 1 for the cheapest, and its ``band_mean``.
 
-    Per product, the bands minimise the squared distances of prices to their band's mean.
+    Per product, the bands minimise the squared distances of prices to their band's mean. The search
+    sees only a count per distinct price, of which there are at most a thousand per euro.
     """
 
-    def split(bins: pd.DataFrame) -> pd.DataFrame:
-        bins = bins.sort_values("low")
-        weights, totals = bins["count"].to_numpy(float), bins["total"].to_numpy(float)
-        starts = optimal_starts(totals / weights, weights, min(bands, len(bins)))
-        means = np.add.reduceat(totals, starts) / np.add.reduceat(weights, starts)
+    def split(counts: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values("value")
+        values, weights = counts["value"].to_numpy(), counts["count"].to_numpy(float)
+        starts = optimal_starts(values.astype(float), weights, min(bands, len(values)))
+        means = np.add.reduceat(values * weights, starts) / np.add.reduceat(weights, starts)
         return pd.DataFrame(
             {
-                "product": bins["product"].iloc[0],
+                "product": counts["product"].iloc[0],
                 "band": np.arange(1, len(starts) + 1),
-                "low": bins["low"].to_numpy()[starts],
-                "high": np.maximum.reduceat(bins["high"].to_numpy(), starts),
+                "low": values[starts],
+                "high": np.maximum.reduceat(values, starts),
                 "band_mean": means / 1000,
             }
         )
 
     limits = (
-        _histogram(prices, max_bins)
+        prices.groupBy("product", thousandths().alias("value"))
+        .count()
         .groupBy("product")
         .applyInPandas(split, "product string, band int, low bigint, high bigint, band_mean double")
     )
@@ -80,21 +78,3 @@ def optimal_starts(values: np.ndarray, weights: np.ndarray, groups: int) -> list
     for start_of in reversed(layers):
         bounds.append(int(start_of[bounds[-1]]))
     return [0, *reversed(bounds[1:])]
-
-
-def _histogram(prices: DataFrame, max_bins: int) -> DataFrame:
-    counts = prices.groupBy("product", thousandths().alias("value")).count()
-    coarse = F.ceil((F.max("value") - F.min("value")) / max_bins)
-    widths = counts.groupBy("product").agg(
-        F.when(F.count("*") <= max_bins, 1).otherwise(coarse).alias("width")
-    )
-    return (
-        counts.join(F.broadcast(widths), "product")
-        .groupBy("product", F.floor(F.col("value") / F.col("width")).alias("bin"))
-        .agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.sum("count").alias("count"),
-            F.sum(F.col("value") * F.col("count")).alias("total"),
-        )
-    )

@@ -6,26 +6,21 @@ the same province and brand are interchangeable, so the fit only ever sees total
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.prices import thousandths
-from forecourt.sources.scratch import materialize
-
-# Up to this many provinces, counted over all products, are solved as one dense system.
-MAX_DIRECT_PROVINCES = 1000
+from forecourt.operators.partitioning import splittable
+from forecourt.sources.scratch import materialize, stepper
 
+# The fit ends when no province's effect is off balance by this many euros.
 _TOLERANCE = 1e-12
 _MAX_ITERATIONS = 1000
 
 
-def fit_effects(
-    prices: DataFrame, penalty: float = 1.0, max_direct: int = MAX_DIRECT_PROVINCES
-) -> DataFrame:
+def fit_effects(prices: DataFrame, penalty: float = 1.0) -> DataFrame:
     """One ``effect`` per product, ``factor`` (mean, provincia or rotulo) and ``name``."""
     totals = prices.groupBy("product", "provincia", "rotulo").agg(
         F.count("*").alias("stations"), F.sum(thousandths()).alias("amount")
@@ -41,11 +36,8 @@ def fit_effects(
             (F.col("amount") / 1000 - F.col("effect") * F.col("stations")).alias("excess"),
         )
     )
-    provinces = _margin(cells, "province", penalty).limit(max_direct + 1).toArrow()
-    if provinces.num_rows <= max_direct:
-        effects = _solve_directly(cells, provinces, penalty)
-    else:
-        effects = _solve_iteratively(cells, penalty)
+    provinces = _province_effects(cells, penalty)
+    effects = provinces.union(_brand_effects(cells, provinces, penalty)).toDF("term", "effect")
     return effects.union(means.select(_term("mean"), "effect")).select("term.*", "effect")
 
 
@@ -71,86 +63,50 @@ def _term(factor: str) -> Column:
     return F.struct("product", F.lit(factor).alias("factor"), name.alias("name"))
 
 
-def _margin(cells: DataFrame, side: str, penalty: float) -> DataFrame:
-    """Each term's diagonal ``weight`` and right-hand side in the normal equations."""
-    return cells.groupBy(F.col(side).alias("term")).agg(
-        (F.sum("stations") + float(penalty)).alias("weight"), F.sum("excess").alias("excess")
-    )
+def _brand_effects(cells: DataFrame, provinces: DataFrame, penalty: float) -> DataFrame:
+    """The best ``effect`` of each brand, given one for each province."""
+    unexplained = F.sum(F.col("excess") - F.col("stations") * F.col("effect"))
+    best = unexplained / (F.sum("stations") + float(penalty))
+    return cells.join(provinces, "province").groupBy("brand").agg(best.alias("effect"))
 
 
-def _solve_directly(cells: DataFrame, provinces: pa.Table, penalty: float) -> DataFrame:
-    """Eliminate the brands, which may be countless, and solve the small system that remains."""
-    spark, size = cells.sparkSession, provinces.num_rows
-
-    def eliminate(brands: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        absorbed = np.zeros((size, size + 1))
-        for batch in brands:
-            outlets = batch["outlets"].flatten()
-            brand = batch["outlets"].value_parent_indices()
-            profiles = np.zeros((batch.num_rows, size + 1))
-            profiles[brand, outlets.field("index")] = outlets.field("stations")
-            profiles[:, size] = batch["excess"]
-            absorbed += (profiles[:, :size].T / batch["weight"].to_numpy()) @ profiles
-        row, column = absorbed.nonzero()
-        yield pa.record_batch({"row": row, "column": column, "value": absorbed[row, column]})
-
-    def with_provinces(name: str, values: np.ndarray) -> DataFrame:
-        table = spark.createDataFrame(pa.table({"province": provinces["term"], name: values}))
-        return cells.join(F.broadcast(table), "province")
-
-    weight = F.sum("stations") + float(penalty)
-    absorbed = (
-        with_provinces("index", np.arange(size))
-        .groupBy("brand")
-        .agg(
-            F.collect_list(F.struct("index", "stations")).alias("outlets"),
-            weight.alias("weight"),
-            F.sum("excess").alias("excess"),
-        )
-        .mapInArrow(eliminate, "row bigint, column bigint, value double")
-        .groupBy("row", "column")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    system = np.column_stack([np.diag(provinces["weight"]), provinces["excess"]])
-    row, column, value = (absorbed[name].to_numpy() for name in ("row", "column", "value"))
-    system[row, column] -= value
-    solved = with_provinces("effect", np.linalg.solve(system[:, :size], system[:, size]))
+def _absorbed(cells: DataFrame, provinces: DataFrame, penalty: float) -> DataFrame:
+    """Per province, the total over its stations of the brand effects that suit ``provinces``."""
+    brands = splittable(_brand_effects(cells, provinces, penalty))
+    total = F.sum(F.col("stations") * F.col("effect")).alias("absorbed")
+    return cells.join(brands, "brand").groupBy("province").agg(total)
 
-    unexplained = F.sum(F.col("excess") - F.col("stations") * F.col("effect"))
-    of_brands = solved.groupBy("brand").agg(unexplained / weight)
-    return solved.select("province", "effect").distinct().union(of_brands).toDF("term", "effect")
-
-
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients with every vector kept as a DataFrame."""
-    links = cells.select("province", "brand", "stations").toDF("term", "other", "stations")
-    links = links.union(links.select("other", "term", "stations"))
-    residual, direction, weight = F.col("residual"), F.col("direction"), F.col("weight")
-    state = (
-        _margin(cells, "province", penalty)
-        .union(_margin(cells, "brand", penalty))
-        .withColumnRenamed("excess", "residual")
-        .withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+
+def _province_effects(cells: DataFrame, penalty: float) -> DataFrame:
+    """Solve the normal equations, with the brands eliminated, by conjugate gradients.
+
+    Every vector is a DataFrame, so provinces and brands may both be countless. This arrangement
+    (Chronopoulos and Gear, 1989) needs one stored step and one row of sums per iteration.
+    """
+    residual, weight = F.col("residual"), F.col("weight")
+    guess = residual / weight
+    state = cells.groupBy("province").agg(
+        (F.sum("stations") + float(penalty)).alias("weight"),
+        F.sum("excess").alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("effect", "direction", "image")),
     )
-    previous_norm = 1.0
+    advance = stepper()
+    state = state.join(_absorbed(cells, state.select("province", "effect"), penalty), "province")
+    state = advance(state.withColumn("residual", residual - F.col("absorbed")).drop("absorbed"))
+    links = cells.withColumn("excess", F.lit(0.0))
+    previous_norm = step = math.inf
     for _ in range(_MAX_ITERATIONS):
-        norm, largest_move = state.agg(
-            F.sum(residual * residual / weight), F.max(F.abs(residual / weight))
+        pulls = _absorbed(links, state.select("province", guess.alias("effect")), penalty)
+        state = advance(state.join(pulls, "province"))
+        response = residual + F.col("absorbed")
+        norm, curvature, largest = state.agg(
+            F.sum(residual * guess), F.sum(response * guess), F.max(F.abs(guess))
         ).first()
-        if largest_move < _TOLERANCE:
-            return state.select("term", "effect")
-        state = state.withColumn("direction", residual / weight + direction * norm / previous_norm)
-        pull = (
-            links.join(state.select(F.col("term").alias("other"), direction), "other")
-            .groupBy("term")
-            .agg(F.sum(F.col("stations") * direction).alias("pull"))
-        )
-        state = materialize(state.join(pull, "term"))
-        image = weight * direction + F.col("pull")
-        step = norm / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).drop("pull")
-        previous_norm = norm
+        if (largest or 0) < _TOLERANCE:
+            return state.select("province", "effect")
+        turn = norm / previous_norm
+        previous_norm, step = norm, norm / (curvature - turn * norm / step)
+        direction, image = guess + turn * F.col("direction"), response + turn * F.col("image")
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+        state = state.withColumns({"direction": direction, "image": image, **moved}).drop("absorbed")
     raise RuntimeError(f"the price effects did not converge in {_MAX_ITERATIONS} iterations")

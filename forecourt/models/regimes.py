@@ -6,11 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.columns import PRICE
-from forecourt.functions.prices import mean_price
+from forecourt.functions.prices import thousandths
 
 _LINE = ["product", "provincia"]
 _SCHEMA = (
@@ -23,14 +22,12 @@ _SCHEMA = (
 class RegimeRules:
     """What counts as a regime. Prices are in euros per litre."""
 
-    # The shortest period, unless the whole line is shorter.
+    # How long a price must hold to count, and the shortest period unless the line is shorter.
     min_days: int = 3
     # A period is stable if its price moves less than this per day.
     stable_slope: float = 0.001
     # Wiggles below this size never justify a turning point, however smooth the line is.
     noise_floor: float = 0.002
-    # A station's move by more than this share of its price is taken for a keying error.
-    max_move: float = 0.25
 
 
 def detect_regimes(closes: DataFrame, rules: RegimeRules = RegimeRules()) -> DataFrame:
@@ -42,7 +39,7 @@ def detect_regimes(closes: DataFrame, rules: RegimeRules = RegimeRules()) -> Dat
     def split(moves: pd.DataFrame) -> pd.DataFrame:
         line = price_line(moves)
         days = np.array([date.toordinal() for date in line.index])
-        level = line.rolling(3, center=True).median().fillna(line).to_numpy()
+        level = line.to_numpy()
         points = turning_points(days, level, rules)
         regimes = _regimes(np.diff(level[points]) / np.diff(days[points]), rules)
         points = np.delete(points, 1 + np.flatnonzero(regimes[1:] == regimes[:-1]))
@@ -65,30 +62,47 @@ def detect_regimes(closes: DataFrame, rules: RegimeRules = RegimeRules()) -> Dat
 
 
 def station_moves(closes: DataFrame, rules: RegimeRules) -> DataFrame:
-    """The mean plausible move of a province's stations between two dates on which they closed.
+    """The mean lasting move of a province's stations between two dates on which they closed.
 
     A line has at most one row per pair of dates, so it fits one task at any volume of prices.
     """
     series = Window.partitionBy("station_key", "product").orderBy("fecha")
-    price, previous = F.col(PRICE), F.lag(PRICE).over(series)
+    reach = rules.min_days - 1
+    around = F.array(*(F.lead("close", n).over(series) for n in range(-2 * reach, 2 * reach + 1)))
     return (
-        closes.withColumns(
-            {
-                "since": F.lag("fecha").over(series),
-                "move": price - previous,
-                "lower": F.least(price, previous),
-            }
-        )
-        .where(F.abs("move") < F.col("lower") * rules.max_move)
+        closes.withColumn("close", thousandths())
+        .withColumn("around", around)
+        .withColumn("level", _lasting_price(F.col("around"), reach))
+        .withColumn("since", F.lag("fecha").over(series))
+        .withColumn("move", F.col("level") - F.lag("level").over(series))
+        .where(F.isnotnull("since"))
         .groupBy(*_LINE, "since", "fecha")
         .agg(
             F.count("*").alias("stations"),
-            mean_price("move").alias("move"),
-            mean_price().alias("mean"),
+            (F.avg("move") / 1000).alias("move"),
+            (F.avg("level") / 1000).alias("mean"),
         )
     )
 
 
+def _lasting_price(around: Column, reach: int) -> Column:
+    """The running median of the middle close of ``around`` and ``reach`` closes on either side.
+
+    A step or a ramp of any size passes unchanged, and anything that reverts within ``reach`` closes
+    vanishes, be it a blip or a keying error. At the ends of a series the window shifts inwards, and
+    a close counts only as far as it continues the trend of that window (Tukey's end rule).
+    """
+
+    def missing(first: int) -> Column:
+        return reach - F.size(F.array_compact(F.slice(around, first, reach)))
+
+    shift = missing(reach + 1) - missing(2 * reach + 2)
+    window = F.sort_array(F.array_compact(F.slice(around, shift + reach + 1, 2 * reach + 1)))
+    median = F.get(window, F.shiftright(F.size(window) - 1, 1))
+    continued = F.coalesce(2 * median - F.get(around, 2 * (shift + reach)), median)
+    return F.sort_array(F.array(around[2 * reach], median, continued))[1]
+
+
 def price_line(moves: pd.DataFrame) -> pd.Series:
     """A level per date, chained from the stations' own moves and shifted to their mean price.
 

@@ -123,9 +123,9 @@ def _refine(
         elif len(means) == len(centres):
             moves = (_nearest(centres) != _nearest(means)).cast("int")
             if points.agg(F.avg(moves)).first()[0] <= SETTLED_SHARE:
-                break
+                return centres
         centres = sorted(means)
-    return centres
+    raise RuntimeError(f"the segments did not settle in {_MAX_PASSES} passes")
 
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:

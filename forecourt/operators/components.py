@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, stepper
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph by a constant factor or more, so even a long chain takes a logarithmic number of passes.
     """
     edges = edges.toDF("a", "b")
-    passes = []
+    passes, advance = [], stepper()
     while not passes or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_merge_nodes(edges, leaders))
+        edges = advance(_merge_nodes(edges, leaders))
 
     components = passes.pop()
     for leaders in reversed(passes):

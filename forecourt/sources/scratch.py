@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,20 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def stepper() -> Callable[[DataFrame], DataFrame]:
+    """A :func:`materialize` for the state of a loop: each call frees the files of the one before."""
+    folders: list[TemporaryFolder] = []
+
+    def advance(rows: DataFrame) -> DataFrame:
+        folders.append(_new_folder(rows.sparkSession, "step"))
+        stored = _write_and_read(rows, folders[-1].uri)
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return stored
+
+    return advance
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` while a block runs; lost partitions are recomputed from their lineage."""

@@ -77,13 +77,13 @@ def test_learned_bands_are_ordered_and_optimal(spark, root):
         assert scatter_of(bands) == pytest.approx(least_scatter(np.concatenate(bands)))
 
 
-def test_bands_stay_close_to_optimal_when_prices_share_bins(spark):
-    prices = np.random.default_rng(1).normal(1.5, 0.1, 150).round(3)
+def test_an_outlier_leaves_the_other_bands_optimal(spark):
+    prices = [*np.random.default_rng(1).normal(1.5, 0.1, 150).round(3), 9000.0]
     rows = [("AdBlue", euros(price)) for price in prices]
     current = spark.createDataFrame(rows, "product string, price_eur_l decimal(10,3)")
-    banded = learn_bands(current, max_bins=40).toPandas()
+    banded = learn_bands(current).toPandas()
     assert len(banded) == len(prices)
-    assert scatter_of(banded_prices(banded)) <= 1.02 * least_scatter(prices)
+    assert scatter_of(banded_prices(banded)) == pytest.approx(least_scatter(prices))
 
 
 def assert_good_segments(rows):
@@ -126,6 +126,13 @@ def test_segments_of_degenerate_stations(spark, points):
     assert_good_segments(segment_stations(features).toPandas())
 
 
+def test_unsettled_segments_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.models.segments._MAX_PASSES", 0)
+    features = spark.createDataFrame([(1.4, 0.1)], "typical_price double, change_rate double")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segment_stations(features)
+
+
 def assert_is_ridge_solution(expected_prices):
     for _, rows in expected_prices.toPandas().groupby("product"):
         prices = rows["price_eur_l"].to_numpy(float)
@@ -146,15 +153,15 @@ def test_expected_prices_solve_the_ridge_problem(spark, root, tmp_path):
     assert_same(written, models.price_effects(spark, root))
 
 
-def test_too_many_provinces_for_one_matrix_give_the_same_solution(spark):
+def test_thousands_of_provinces_give_the_ridge_solution(spark):
     rng = random.Random(2)
     rows = [
-        ("AdBlue", rng.choice(["N", "S", None]), rng.choice(["A", "", None]), euros(rng.random()))
-        for _ in range(60)
+        ("AdBlue", str(rng.randrange(2000)), rng.choice(["A", "", None]), euros(rng.random()))
+        for _ in range(2500)
     ]
     schema = "product string, provincia string, rotulo string, price_eur_l decimal(10,3)"
     prices = spark.createDataFrame(rows, schema)
-    assert_is_ridge_solution(with_expected_price(prices, fit_effects(prices, max_direct=1)))
+    assert_is_ridge_solution(with_expected_price(prices, fit_effects(prices)))
 
 
 def test_forecasts_cover_the_last_week_and_report_their_error(spark, root, tmp_path):
@@ -234,6 +241,33 @@ def test_regimes_follow_planted_turns_through_noise(spark, tmp_path):
     assert turns == pytest.approx([12, 24, 35], abs=1)
 
 
+def test_only_a_level_that_holds_makes_a_turn(spark, tmp_path):
+    def flat_but(price, *days):
+        return [price if day in days else 1.4 for day in range(30)]
+
+    lines = {
+        "lasting rise": [0.8] * 15 + [1.05] * 15,
+        "spike on the last day": flat_but(1.45, 29),
+        "blip": flat_but(1.45, 14, 15),
+        "blip at the start": flat_but(1.45, 0, 1),
+        "tenfold slips": flat_but(14, 0, 9, 29),
+    }
+    stations = [station(key, provincia=name) for key, name in enumerate(lines)]
+    facts = [
+        fact(key, at(days=day), price)
+        for key, prices in enumerate(lines.values())
+        for day, price in enumerate(prices)
+    ]
+    root = write_tables(tmp_path, gold_facts=facts, gold_stations=stations)
+    periods = tuples(models.trend_regime_detection(spark, root))
+    found = {
+        name: [(row[4], round(row[6], 6), round(row[7], 6)) for row in periods if row[1] == name]
+        for name in lines
+    }
+    steps = [("stable", 0.8, 0.8), ("rising", 0.8, 1.05), ("stable", 1.05, 1.05)]
+    assert found == {**dict.fromkeys(lines, [("stable", 1.4, 1.4)]), "lasting rise": steps}
+
+
 def test_regimes_tile_each_line(spark, root):
     periods = models.trend_regime_detection(spark, root).toPandas().sort_values("start_date")
     assert len(periods)
