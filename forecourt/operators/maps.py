@@ -74,7 +74,7 @@ def cheapest_nearby(current: DataFrame, radius_km: float) -> DataFrame:
             F.count("*").alias("stations"), F.min("offer").alias("best")
         )
     )
-    elsewhere = totals_nearby(sites, radius_km, ["product"], {"stations": F.sum, "best": F.min})
+    elsewhere = totals_nearby(sites, radius_km, ["product"], {"stations": "sum", "best": "min"})
     # A site's cheapest station is not its own neighbour; the runner-up stands in for it.
     place = F.row_number().over(Window.partitionBy(*at_site).orderBy("offer"))
     runners_up = offers.withColumn("place", place).where("place = 2")

@@ -2,59 +2,65 @@
 
 Sites are grouped into cubic cells, and cells are compared by their bounding boxes, in the manner of
 dual-tree algorithms (Gray and Moore, 2000). Two cells are either out of reach, wholly within reach,
-small enough to compare site by site, or split into finer cells and compared again. A crowd is thus
-handled through totals, and only sites near the rim of a radius are ever measured.
+small enough to compare site by site or strip by strip, or split into finer cells and compared
+again. A crowd is thus handled through totals, and only sites at the rim of a radius are measured.
 
 A site is a distinct position: a row with ``site``, ``x``, ``y`` and ``z``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.geo import chord_km
 from forecourt.operators.components import connected_components
 from forecourt.operators.partitioning import splittable, spread
-from forecourt.sources.scratch import materialize
+from forecourt.operators.strips import AXES, strip_totals
+from forecourt.sources.scratch import materialize, stepper
 
 # Two cells are compared site by site only if neither holds more sites than this.
 LEAF_SITES = 128
+# Totals between larger cells come from sorted strips, if neither is more than this many leaves.
+BLOCK_LEAVES = 32
 
-_AXES = ("x", "y", "z")
 # How many parts each side of a cell splits into, and a little over a unit cube's diagonal.
 _FANOUT = 4
 _DIAGONAL = 1.7321
-_WHOLE, _LEAF, _SPLIT = "whole", "leaf", "split"
+_WHOLE, _LEAF, _BLOCK, _SPLIT = "whole", "leaf", "block", "split"
 
 
 class _Grid:
     """Nested cells over ``sites``; those of one cell at level 0 are within reach of each other."""
 
-    def __init__(self, sites: DataFrame, radius_km: float, leaf_sites: int) -> None:
+    def __init__(
+        self, sites: DataFrame, radius_km: float, leaf_sites: int, block_sites: int = 0
+    ) -> None:
         if radius_km <= 0:
             raise ValueError("the radius must be positive")
         self._sites = sites
         self._reach = chord_km(radius_km)
-        self._leaf_sites = leaf_sites
+        self._most_sites = {_LEAF: leaf_sites, _BLOCK: block_sites}
 
     def cell(self, level: int) -> Column:
         """The cell of a site."""
-        return F.struct(*(F.floor(F.col(axis) / self._side(level)).alias(axis) for axis in _AXES))
+        return F.struct(*(F.floor(F.col(axis) / self._side(level)).alias(axis) for axis in AXES))
 
     def top_pairs(self) -> DataFrame:
         """Cells ``a`` and ``b`` of level 0 that may be within reach, with their ``relation``."""
         cells = self._cells(0)
         probes = cells.select(F.col("box").alias("box_a"))
-        for axis in _AXES:
+        for axis in AXES:
             first = F.floor((F.col(f"box_a.min_{axis}") - self._reach) / self._side(-1))
             last = F.floor((F.col(f"box_a.max_{axis}") + self._reach) / self._side(-1))
             probes = probes.withColumn(axis, F.explode(F.sequence(first, last)))
-        pairs = probes.select("box_a", F.struct(*_AXES).alias("parent")).join(
+        pairs = probes.select("box_a", F.struct(*AXES).alias("parent")).join(
             cells.withColumnRenamed("box", "box_b"), "parent"
         )
         tops = {f"top_{side}": F.col(f"box_{side}.cell").cast("string") for side in "ab"}
@@ -72,26 +78,54 @@ class _Grid:
         self, pairs: DataFrame, level: int, rows: DataFrame, by: Sequence[str] = ()
     ) -> DataFrame:
         """For leaf pairs, each site ``near`` with the ``rows`` of other sites within its reach."""
-        # A crowded cell is in no leaf pair. Trimming its rows therefore loses no match, and bounds
-        # both the shuffle and the lists of members.
+        distance = _squared_length([F.col(axis) - F.col("near")[axis] for axis in AXES])
+        return (
+            self._with_members(pairs, _LEAF, level, rows, by)
+            .withColumn("near", F.explode("near_side"))
+            .select("top_a", "top_b", *by, "near", F.inline("far_side"))
+            .where((F.col("site") != F.col("near.site")) & (distance <= self._reach**2))
+        )
+
+    def block_totals(
+        self,
+        pairs: DataFrame,
+        level: int,
+        rows: DataFrame,
+        by: Sequence[str],
+        totals: Mapping[str, str],
+    ) -> DataFrame:
+        """For block pairs, each near site with its totals over the far sites within its reach."""
+        reach, names = self._reach, ["site", *totals]
+
+        def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (batch for batch in batches if batch.num_rows):
+                sides = zip(map(_arrays, batch["near_side"]), map(_arrays, batch["far_side"]))
+                found = [strip_totals(near, far, reach, totals) for near, far in sides]
+                origins = np.repeat(np.arange(len(found)), [len(each["site"]) for each in found])
+                columns = {name: np.hstack([each[name] for each in found]) for name in names}
+                yield pa.record_batch({name: batch[name].take(origins) for name in by} | columns)
+
+        blocks = self._with_members(pairs, _BLOCK, level, rows, by)
+        schema = rows.select(*by, *(F.col(name).cast("long") for name in names)).schema
+        return blocks.select(*by, "near_side", "far_side").mapInArrow(sweep, schema)
+
+    def _with_members(
+        self, pairs: DataFrame, relation: str, level: int, rows: DataFrame, by: Sequence[str]
+    ) -> DataFrame:
+        """The pairs in one relation, with the ``rows`` of their cells as two lists."""
+        # A more crowded cell is in no such pair. Trimming its rows therefore loses no match, and
+        # bounds both the shuffle and the lists of members.
         place = F.row_number().over(Window.partitionBy("cell", *by).orderBy("site"))
         member = F.struct(*(name for name in rows.columns if name not in by))
-        leaves = (
+        members = (
             rows.withColumn("cell", self.cell(level))
             .withColumn("place", place)
-            .where(F.col("place") <= self._leaf_sites)
+            .where(F.col("place") <= self._most_sites[relation])
             .groupBy("cell", *by)
             .agg(F.collect_list(member))
         )
-        with_far_side = _having(pairs, _LEAF).join(leaves.toDF("b", *by, "far_side"), "b")
-        distance = _squared_length([F.col(axis) - F.col("near")[axis] for axis in _AXES])
-        return (
-            spread(with_far_side, "a", *by)
-            .join(leaves.toDF("a", *by, "near_side"), ["a", *by])
-            .withColumn("near", F.explode("near_side"))
-            .select("top_a", "top_b", *by, "near", F.inline("far_side"))
-            .where((F.col("site") != F.col("near.site")) & (distance <= self._reach**2))
-        )
+        with_far_side = _having(pairs, relation).join(members.toDF("b", *by, "far_side"), "b")
+        return spread(with_far_side, "a", *by).join(members.toDF("a", *by, "near_side"), ["a", *by])
 
     def _side(self, level: int) -> float:
         return self._reach / _DIAGONAL / _FANOUT**level
@@ -99,7 +133,7 @@ class _Grid:
     def _cells(self, level: int) -> DataFrame:
         bounds = [
             bound(axis).alias(f"{name}_{axis}")
-            for axis in _AXES
+            for axis in AXES
             for name, bound in (("min", F.min), ("max", F.max))
         ]
         return (
@@ -112,18 +146,20 @@ class _Grid:
     def _classify(self, pairs: DataFrame, level: int) -> DataFrame:
         a, b = F.col("box_a"), F.col("box_b")
         gaps, spans = [], []
-        for axis in _AXES:
+        for axis in AXES:
             low, high = f"min_{axis}", f"max_{axis}"
             gaps.append(F.greatest(a[low] - b[high], b[low] - a[high], F.lit(0.0)))
             spans.append(F.greatest(a[high] - b[low], b[high] - a[low]))
         is_whole = (a["cell"] != b["cell"]) & (_squared_length(spans) <= self._reach**2)
-        is_leaf = F.greatest(a["sites"], b["sites"]) <= self._leaf_sites
+        relation = F.when(is_whole, _WHOLE)
+        for name, most_sites in self._most_sites.items():
+            relation = relation.when(F.greatest(a["sites"], b["sites"]) <= most_sites, name)
         return pairs.where(_squared_length(gaps) <= self._reach**2).select(
             a["cell"].alias("a"),
             b["cell"].alias("b"),
             "top_a",
             "top_b",
-            F.when(is_whole, _WHOLE).when(is_leaf, _LEAF).otherwise(_SPLIT).alias("relation"),
+            relation.otherwise(_SPLIT).alias("relation"),
         )
 
 
@@ -131,16 +167,17 @@ def totals_nearby(
     rows: DataFrame,
     radius_km: float,
     by: Sequence[str],
-    totals: Mapping[str, Callable[[str], Column]],
+    totals: Mapping[str, str],
     leaf_sites: int = LEAF_SITES,
 ) -> DataFrame:
     """Combine, per site and ``by``, the rows of all other sites within the radius.
 
-    ``rows`` has one row per site and ``by``. ``totals`` maps a column to an aggregate that may be
-    applied to its own results, such as a sum or a minimum. A site with nothing nearby has no row.
+    ``rows`` has one row per site and ``by``. ``totals`` maps a column of whole numbers to ``sum`` or
+    ``min``. A site with nothing nearby has no row.
     """
-    grid = _Grid(rows.select("site", *_AXES).distinct(), radius_km, leaf_sites)
-    combine = [aggregate(name).alias(name) for name, aggregate in totals.items()]
+    sites = rows.select("site", *AXES).distinct()
+    grid = _Grid(sites, radius_km, leaf_sites, BLOCK_LEAVES * leaf_sites)
+    combine = [F.call_function(how, F.col(name)).alias(name) for name, how in totals.items()]
     found = [rows.select("site", *by, *totals).limit(0)]
     pairs = materialize(grid.top_pairs())
     for level in count():
@@ -154,6 +191,8 @@ def totals_nearby(
         if _LEAF in relations:
             close = grid.close_sites(pairs, level, rows, by)
             found.append(close.select("near.site", *by, *totals))
+        if _BLOCK in relations:
+            found.append(grid.block_totals(pairs, level, rows, by, totals))
         if _SPLIT not in relations:
             break
         pairs = materialize(grid.finer_pairs(pairs, level + 1))
@@ -167,8 +206,8 @@ def chained_groups(sites: DataFrame, radius_km: float, leaf_sites: int = LEAF_SI
     the search between two cells stops at their first link.
     """
     grid = _Grid(sites, radius_km, leaf_sites)
-    tops = ["top_a", "top_b"]
-    pairs = materialize(grid.top_pairs().where(F.col("a") < F.col("b")))
+    tops, advance = ["top_a", "top_b"], stepper()
+    pairs = advance(grid.top_pairs().where(F.col("a") < F.col("b")))
     links = []
     for level in count():
         close = grid.close_sites(pairs, level, sites).select(*tops)
@@ -176,7 +215,7 @@ def chained_groups(sites: DataFrame, radius_km: float, leaf_sites: int = LEAF_SI
         undecided = _having(pairs, _SPLIT).join(links[-1], tops, "left_anti")
         if undecided.isEmpty():
             break
-        pairs = materialize(grid.finer_pairs(undecided, level + 1))
+        pairs = advance(grid.finer_pairs(undecided, level + 1))
     components = connected_components(reduce(DataFrame.union, links))
     return (
         sites.select("site", grid.cell(0).cast("string").alias("node"))
@@ -185,6 +224,10 @@ def chained_groups(sites: DataFrame, radius_km: float, leaf_sites: int = LEAF_SI
     )
 
 
+def _arrays(members: pa.ListScalar) -> dict[str, np.ndarray]:
+    return {field.name: members.values.field(field.name).to_numpy() for field in members.values.type}
+
+
 def _having(pairs: DataFrame, relation: str) -> DataFrame:
     return pairs.where(F.col("relation") == relation)
 

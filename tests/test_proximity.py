@@ -10,6 +10,7 @@ from forecourt.functions.geo import cartesian, site_id
 from forecourt.operators import proximity
 from forecourt.operators.components import connected_components, least_connected
 from forecourt.operators.proximity import chained_groups, totals_nearby
+from forecourt.operators.strips import strip_totals
 from forecourt.plans import maps, maps_sql
 from forecourt.sources.tables import GOLD_STATIONS
 from tests.support import (
@@ -70,7 +71,7 @@ def partition(labelled):
 @pytest.mark.parametrize("leaf_sites", [3, 1000])
 def test_totals_count_every_other_site_in_reach_once(spark, leaf_sites):
     sites = as_sites(spark, PLACES).withColumn("keys", F.col("station_key"))
-    totals = totals_nearby(sites, 5, [], {"stations": F.sum, "keys": F.sum}, leaf_sites)
+    totals = totals_nearby(sites, 5, [], {"stations": "sum", "keys": "sum"}, leaf_sites)
     found = totals.join(sites.select("site", "station_key"), "site")
     others = within(5) & ~np.eye(len(PLACES), dtype=bool)
     assert tuples(found.select("station_key", "stations", "keys")) == [
@@ -101,10 +102,21 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark, monkeypatch):
 
     monkeypatch.setattr(proximity._Grid, "close_sites", counting)
     places = sorted(set(scatter(7, 10_000, 40, -3, 0.03)))
-    totals = totals_nearby(as_sites(spark, places), 5, [], {"stations": F.sum})
+    totals = totals_nearby(as_sites(spark, places), 5, [], {"stations": "sum"})
     assert sum(measured) < totals.agg(F.sum("stations")).first()[0] / 5
 
 
+@given(st.integers(1, 300), st.integers(0, 12), st.integers(0, 99))
+def test_strips_give_the_totals_of_all_pairs_in_reach(size, reach, seed):
+    points = np.random.default_rng(seed).integers(0, [15, 15, 2], (size, 3)).astype(float)
+    numbers = np.arange(size)
+    sites = {"site": numbers, "all": numbers, "least": numbers, **dict(zip("xyz", points.T))}
+    found = strip_totals(sites, sites, reach, {"all": "sum", "least": "min"})
+    close = (((points - points[:, None]) ** 2).sum(axis=2) <= reach**2) & ~np.eye(size, dtype=bool)
+    expected = [(n, sum(numbers[row]), min(numbers[row])) for n, row in enumerate(close) if any(row)]
+    assert list(zip(*found.values())) == expected
+
+
 def test_stations_on_one_spot_are_each_others_neighbours(spark, tmp_path):
     places = [(40, -3)] * 150 + [(90, lon) for lon in range(150)] + scatter(8, 400, 40, -3, 0.004)
     places += [(41, -3), (42, -3), (42, -3), (None, 1), (91, 1)]
