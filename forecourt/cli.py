@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 
 from forecourt.jobs.gold import refresh_gold
 from forecourt.jobs.ingest import ingest_folder
-from forecourt.jobs.refresh import OK, RefreshOptions, refresh, refresh_new
+from forecourt.jobs.refresh import NEW_DAYS, OK, RefreshOptions, refresh_task
+from forecourt.jobs.repair import repair_star
 from forecourt.jobs.silver import quarantine_prices
 from forecourt.operators.star import Selection
 from forecourt.plans.catalog import named_queries
 from forecourt.session import build_session
-from forecourt.sources.tables import LAYERS, SILVER_PRICES
+from forecourt.sources.tables import SILVER_PRICES
 from forecourt.sources.warehouse import WHOLE, Warehouse
 from forecourt.streaming import prices
 from forecourt.streaming.documents import REFRESH_INTERVAL, start_refresh
@@ -69,11 +70,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Carry the newly stored captures through SILVER into GOLD."""
     choices = RefreshOptions(zone=options.zone, update_stations=options.update_stations)
-    warehouse = Warehouse(spark, options.root)
-    if options.full or options.days:
-        outcome = refresh(warehouse, options.days, choices)
-    else:
-        outcome = refresh_new(warehouse, choices)
+    days = options.days if options.full or options.days else NEW_DAYS
+    outcome = refresh_task(Warehouse(spark, options.root), days, choices, options.due)
     print(outcome)
     return 0 if outcome == OK else 1
 
@@ -106,12 +104,9 @@ def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
     rejected.groupBy("reason").count().orderBy("reason").show()
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a table in few files, and print the paths that it no longer needs."""
-    warehouse = Warehouse(spark, options.root)
-    table = next(table for table in LAYERS if table.name == options.table)
-    warehouse.compact(table, options.days or [WHOLE])
-    print(*warehouse.unused_paths(table), sep="\n")
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move the rows that break the star's keys to quarantine tables."""
+    repair_star(Warehouse(spark, options.root))
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,6 +123,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         if "selection" not in parameters:
             raise SystemExit(f"{options.name} takes no filters")
         arguments["selection"] = Selection(**filters)
+    for name, parameter in list(parameters.items())[2:]:
+        if name not in arguments and parameter.default is parameter.empty:
+            raise SystemExit(f"{options.name} needs --set {name}=VALUE")
     result = query(spark, options.root, **arguments)
     if options.output:
         result.write.parquet(options.output)
@@ -153,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow)
     live = add("live", _live)
     quarantine = add("quarantine", _quarantine)
-    compact = add("compact", _compact)
+    add("repair", _repair)
     query = add("query", _query)
 
     live.add_argument("view", choices=_LIVE_VIEWS)
@@ -167,18 +165,18 @@ def _parser() -> argparse.ArgumentParser:
         )
     for command in (load, gold, follow):
         command.add_argument("--zone", default="UTC", help="the zone of the time dimension")
-    for command in (load, gold, quarantine, compact):
+    for command in (load, gold, quarantine):
         command.add_argument("--days", nargs="+", type=_day, help="only these UTC capture dates")
     load.add_argument("--full", action="store_true", help="read all of RAW, to repair the layers")
     load.add_argument(
         "--update-stations", action="store_true", help="follow stations' newest descriptions"
     )
+    load.add_argument("--due", type=datetime.fromisoformat, help="when this run was scheduled")
     follow.add_argument("--max-files", type=int, help="the most files in one batch")
-    compact.add_argument("table", choices=[table.name for table in LAYERS])
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--output", help="a new folder for the result")
     query.add_argument("--set", nargs="+", default=[], metavar="PARAMETER=VALUE")
-    for names in ("--products", "--provinces", "--municipalities", "--brands"):
+    for names in ("--products", "--provinces", "--municipalities", "--brands", "--stations"):
         query.add_argument(names, nargs="+", metavar="NAME")
     for moment in ("--start", "--end"):
         query.add_argument(moment, type=datetime.fromisoformat, help="UTC unless it has an offset")

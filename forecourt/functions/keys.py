@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forecourt.functions.times import DAY, instant
+
 _PLAIN_NUMBER = r"\A[1-9][0-9]{0,17}\z"
 _FIRST_NUMBERED_KEY = 2 * 10**18
 
@@ -23,3 +28,9 @@ def station_key(station_id: Column) -> Column:
 def datetime_key(time: Column | str) -> Column:
     """The key of a new capture time: its epoch microseconds, which sort and never collide."""
     return F.unix_micros(time)
+
+
+def datetime_key_range(days: Collection[str]) -> tuple[Column, Column]:
+    """Bounds on the keys of new capture times within some UTC dates."""
+    first, last = (instant(datetime.fromisoformat(day)) for day in (min(days), max(days)))
+    return datetime_key(first), datetime_key(last) + DAY

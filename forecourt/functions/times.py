@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Durations in microseconds.
@@ -14,6 +14,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 SLOT = 3 * HOUR
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
 
 def as_utc(moment: datetime) -> datetime:
     """The same instant in UTC; a ``moment`` without a zone is taken to be UTC already."""
@@ -25,6 +27,12 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def newest_time(rows: DataFrame, time: str) -> datetime | None:
+    """Fetch the greatest ``time`` of the rows, in UTC; ``None`` if there is none."""
+    (micros,) = rows.agg(F.unix_micros(F.max(time))).first()
+    return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+
 def in_period(time: str, start: datetime | None, end: datetime | None) -> Column:
     """Whether ``time`` is at or after ``start`` and before ``end``; either bound may be open."""
     from_start = F.col(time) >= instant(start) if start else F.lit(True)
@@ -58,6 +66,12 @@ def slot_start(time: Column | str) -> Column:
     return F.timestamp_micros(period_number(time, SLOT) * SLOT)
 
 
+def slot_floor(moment: datetime) -> datetime:
+    """The start of the capture slot that holds one ``moment``."""
+    moment = as_utc(moment)
+    return moment - (moment - EPOCH) % timedelta(microseconds=SLOT)
+
+
 def calendar_parts(time: Column | str, zone: str = "UTC") -> dict[str, Column]:
     """Date, time of day, day of month, month and year of an instant on the clocks of ``zone``."""
     local = F.from_utc_timestamp(time, zone)

@@ -1,17 +1,22 @@
 """Merges stored SILVER into the GOLD star. Stored keys are kept and nothing is deleted.
 
-Each merge covers all of SILVER, or only the given ``days`` of its prices.
+Each merge covers all of SILVER, or only the given ``days`` of its prices. If a new member would get
+a key that is in use, its merge fails and writes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
 
-from forecourt.columns import PRICE, STATION_ATTRIBUTES, TIME
+from pyspark.sql import functions as F
+
+from forecourt.columns import ACTION, INSERTED, PRICE, STATION_ATTRIBUTES, TIME
 from forecourt.feed import FUEL_FEED, Feed
-from forecourt.jobs.writes import commit_changes, insert_missing, side_by_side, upsert
+from forecourt.functions.keys import datetime_key_range
+from forecourt.jobs.writes import insert_missing, side_by_side, store_changes
 from forecourt.operators import dimensions
-from forecourt.operators.merge import pending_changes
+from forecourt.operators.merge import missing_rows, pending_changes, with_free_keys
+from forecourt.operators.star import of_stations
 from forecourt.sources.tables import (
     GOLD_DATETIMES,
     GOLD_FACTS,
@@ -20,16 +25,26 @@ from forecourt.sources.tables import (
     SILVER_PRICES,
     SILVER_STATIONS,
 )
-from forecourt.sources.warehouse import Commit, Warehouse
+from forecourt.sources.warehouse import Load, Warehouse, parts_of
 
 
-def merge_stations(warehouse: Warehouse) -> Commit:
+def merge_stations(warehouse: Warehouse) -> Load:
     """Overwrite the attributes of known stations, even with null, and add the new ones."""
     members = dimensions.station_members(warehouse.read(SILVER_STATIONS))
-    return upsert(warehouse, GOLD_STATIONS, members, ["ideess"], STATION_ATTRIBUTES)
+    stored = warehouse.read(GOLD_STATIONS)
+    changes = pending_changes(stored, members, ["ideess"], STATION_ATTRIBUTES)
+    changes = with_free_keys(changes, stored, "station_key")
+    return store_changes(warehouse, GOLD_STATIONS, changes, ["ideess"], STATION_ATTRIBUTES)
+
+
+def days_of_newcomers(warehouse: Warehouse) -> list[str]:
+    """The days with SILVER prices of stations that the dimension is about to gain."""
+    read = warehouse.read
+    newcomers = read(SILVER_STATIONS).join(read(GOLD_STATIONS), "ideess", "left_anti")
+    return parts_of(SILVER_PRICES, of_stations(read(SILVER_PRICES), newcomers, "ideess"))
 
 
-def merge_products(warehouse: Warehouse, feed: Feed = FUEL_FEED) -> Commit:
+def merge_products(warehouse: Warehouse, feed: Feed = FUEL_FEED) -> Load:
     """Add those of the feed's products that the dimension lacks."""
     members = dimensions.product_members(warehouse.spark, feed)
     return insert_missing(warehouse, GOLD_PRODUCTS, members, ["product"])
@@ -37,14 +52,18 @@ def merge_products(warehouse: Warehouse, feed: Feed = FUEL_FEED) -> Commit:
 
 def merge_datetimes(
     warehouse: Warehouse, days: Collection[str] | None = None, zone: str = "UTC"
-) -> Commit:
+) -> Load:
     """Add the capture times that the dimension lacks, with their calendar parts in ``zone``."""
     times = dimensions.capture_times(warehouse.read(SILVER_PRICES, days))
-    members = dimensions.datetime_members(times, zone)
-    return insert_missing(warehouse, GOLD_DATETIMES, members, [TIME], days)
+    unseen = missing_rows(warehouse.read(GOLD_DATETIMES, days), times, [TIME])
+    members = dimensions.datetime_members(unseen, zone).withColumn(ACTION, F.lit(INSERTED))
+    stored = warehouse.read(GOLD_DATETIMES)
+    if days:
+        stored = stored.where(F.col("datetime_key").between(*datetime_key_range(days)))
+    return warehouse.append(GOLD_DATETIMES, with_free_keys(members, stored, "datetime_key"))
 
 
-def merge_facts(warehouse: Warehouse, days: Collection[str] | None = None) -> Commit:
+def merge_facts(warehouse: Warehouse, days: Collection[str] | None = None) -> Load:
     """Correct the prices of stored facts and add the new ones that all dimensions know."""
     days = warehouse.days(SILVER_PRICES) if days is None else days
     read, key = warehouse.read, GOLD_FACTS.key
@@ -52,7 +71,7 @@ def merge_facts(warehouse: Warehouse, days: Collection[str] | None = None) -> Co
     changes = pending_changes(read(GOLD_FACTS, days), prices, key, [PRICE])
     # Most prices are stored already, so only the changes go through the two growing dimensions.
     keyed = dimensions.with_dimension_keys(changes, read(GOLD_STATIONS), read(GOLD_DATETIMES, days))
-    return commit_changes(warehouse, GOLD_FACTS, keyed, key, [PRICE])
+    return store_changes(warehouse, GOLD_FACTS, keyed, key, [PRICE])
 
 
 def refresh_gold(
@@ -60,12 +79,12 @@ def refresh_gold(
     days: Collection[str] | None = None,
     feed: Feed = FUEL_FEED,
     zone: str = "UTC",
-) -> list[Commit]:
+) -> list[Load]:
     """Merge the three dimensions and then the facts, so that no fact is stored before its keys."""
-    commits = side_by_side(
+    loads = side_by_side(
         warehouse,
         lambda: merge_stations(warehouse),
         lambda: merge_products(warehouse, feed),
         lambda: merge_datetimes(warehouse, days, zone),
     )
-    return [*commits, merge_facts(warehouse, days)]
+    return [*loads, merge_facts(warehouse, days)]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed import FUEL_FEED, Feed
@@ -12,14 +14,17 @@ from forecourt.operators.captures import DELIVERY, envelope, validate, with_stat
 from forecourt.sources.landing import read_landing_folder
 from forecourt.sources.scratch import staged
 from forecourt.sources.tables import INGESTION_LOG, RAW, RAW_CAPTURES
-from forecourt.sources.warehouse import Commit, Warehouse
+from forecourt.sources.warehouse import Load, Warehouse, across_cores, new_load_id
+
+# Deliveries that are stored together. This bounds the lists of ids that an ingest broadcasts.
+BATCH_DELIVERIES = 100_000
 
 
 class Ingested(NamedTuple):
     """What an ingest wrote to the capture table and to the ingestion log."""
 
-    captures: Commit
-    log: Commit
+    captures: Load
+    log: Load
 
 
 def ingest_folder(spark: SparkSession, landing: str, root: str, feed: Feed = FUEL_FEED) -> Ingested:
@@ -27,25 +32,54 @@ def ingest_folder(spark: SparkSession, landing: str, root: str, feed: Feed = FUE
     return ingest(Warehouse(spark, root), read_landing_folder(spark, landing), feed)
 
 
-def ingest(warehouse: Warehouse, documents: DataFrame, feed: Feed = FUEL_FEED) -> Ingested:
+def ingest(
+    warehouse: Warehouse,
+    documents: DataFrame,
+    feed: Feed = FUEL_FEED,
+    batch_size: int = BATCH_DELIVERIES,
+) -> Ingested:
     """Append the new, valid ``documents`` to RAW; a bad one is logged and stops nothing.
 
-    Documents are sorted out as narrow rows without their bodies, which are read again only to be
-    stored. The log has one row per delivery, however often the job sees that delivery.
+    Deliveries that are logged already are recognised by their ids, before any body is read. The
+    others are taken in delivery order, ``batch_size`` at a time, so a long backfill that stops
+    keeps what it has done. Bodies never pass through a join's shuffle.
     """
     warehouse.create(RAW)
+    load_id, taken = new_load_id(), batch_size
+    while taken == batch_size:
+        waiting = unlogged(warehouse, documents).orderBy(*DELIVERY).limit(batch_size).toArrow()
+        if taken := waiting.num_rows:
+            _store(warehouse, documents, waiting, feed, load_id)
+    return Ingested(Load(warehouse, RAW_CAPTURES, load_id), Load(warehouse, INGESTION_LOG, load_id))
+
+
+def unlogged(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+    """The ids of those ``documents`` that the ingestion log has no row for."""
+    logged = warehouse.read(INGESTION_LOG).select(_delivery())
+    return documents.select(_delivery()).join(logged, "delivery", "left_anti").select("delivery.*")
+
+
+def _store(
+    warehouse: Warehouse, documents: DataFrame, waiting: pa.Table, feed: Feed, load_id: str
+) -> None:
+    # The range reaches the scan, which then leaves older files and row groups closed.
+    span = pc.min_max(waiting["delivery_id"]).as_py()
+    in_span = documents.where(
+        F.isnull("delivery_id") | F.col("delivery_id").between(span["min"], span["max"])
+    )
+    ids = F.broadcast(warehouse.spark.createDataFrame(waiting))
+    batch = across_cores(in_span).select("*", _delivery())
+    batch = batch.join(ids.select(_delivery()), "delivery", "left_semi")
+    namesakes = warehouse.read(RAW_CAPTURES).join(ids, "ingestion_id", "left_semi")
     with (
-        staged(validate(documents, feed).drop("body", "source_url")) as validated,
-        staged(with_status(validated, warehouse.read(RAW_CAPTURES))) as statuses,
+        staged(validate(batch, feed).drop("delivery", "body", "source_url")) as validated,
+        staged(with_status(validated, namesakes)) as statuses,
     ):
-        accepted = statuses.where("is_new").select(*DELIVERY, "record_count")
-        captures = warehouse.append(RAW_CAPTURES, envelope(documents.join(accepted, DELIVERY)))
-        return Ingested(captures, _log_deliveries(warehouse, statuses))
+        accepted = F.broadcast(statuses.where("is_new").select(*DELIVERY, "record_count"))
+        warehouse.append(RAW_CAPTURES, envelope(in_span.join(accepted, DELIVERY)), load_id)
+        warehouse.append(INGESTION_LOG, statuses, load_id)
 
 
-def _log_deliveries(warehouse: Warehouse, statuses: DataFrame) -> Commit:
-    # As a struct, a misnamed file's null delivery id also matches its earlier row.
-    delivery = F.struct(*DELIVERY).alias("delivery")
-    logged = warehouse.read(INGESTION_LOG).select(delivery)
-    unlogged = statuses.select("*", delivery).join(logged, "delivery", "left_anti")
-    return warehouse.append(INGESTION_LOG, unlogged)
+def _delivery() -> Column:
+    """As a struct, a misnamed file's null delivery id also matches itself."""
+    return F.struct(*DELIVERY).alias("delivery")

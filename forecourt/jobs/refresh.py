@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -12,16 +13,21 @@ from pyspark.sql import DataFrame
 from forecourt.columns import ERROR
 from forecourt.feed import FUEL_FEED, Feed
 from forecourt.jobs import silver
-from forecourt.jobs.gold import refresh_gold
-from forecourt.jobs.run_log import describe_error, logged_refresh
+from forecourt.jobs.gold import days_of_newcomers, refresh_gold
+from forecourt.jobs.progress import Progress
+from forecourt.jobs.run_log import Clock, describe_error, logged_refresh, logged_task, real_clock
 from forecourt.jobs.writes import side_by_side
 from forecourt.operators.listings import flatten, identified
 from forecourt.sources.scratch import cached
-from forecourt.sources.tables import GOLD, RAW_CAPTURES, SILVER
-from forecourt.sources.warehouse import Warehouse
+from forecourt.sources.tables import GOLD, RAW_CAPTURES, SILVER, SILVER_PRICES
+from forecourt.sources.warehouse import DAY, Warehouse
 
 OK = "OK"
 
+# What a refresh reads: the listed days, the days that gained captures, or all of RAW for None.
+NEW_DAYS = "new"
+Days = list[str] | Literal["new"] | None
+
 logger = logging.getLogger(__name__)
 
 
@@ -39,27 +45,29 @@ class RefreshOptions:
 
 
 def refresh(
-    warehouse: Warehouse, days: list[str] | None = None, options: RefreshOptions = RefreshOptions()
+    warehouse: Warehouse, days: Days = None, options: RefreshOptions = RefreshOptions()
 ) -> str:
     """Load all of RAW, or its given ``days``, and log the run; answer ``OK`` or ``ERROR: reason``.
 
     Missing tables are created. Every step compares against what is stored, so a run after a failure
     completes the tables, and a run after a success changes only the log.
     """
-    return _answer(warehouse, lambda: _load_layers(warehouse, days, options))
+    return _answer(warehouse, days, options, nullcontext())
 
 
-def refresh_new(warehouse: Warehouse, options: RefreshOptions = RefreshOptions()) -> str:
-    """Like :func:`refresh`, for the days that gained captures since this last succeeded.
+def refresh_task(
+    warehouse: Warehouse,
+    days: Days = NEW_DAYS,
+    options: RefreshOptions = RefreshOptions(),
+    due: datetime | None = None,
+    clock: Clock = real_clock,
+) -> str:
+    """Run :func:`refresh` as the task that is ``due``, or on demand, and add it to the history.
 
-    This is the one to schedule: its work follows what arrived, not the length of the history.
+    This is the one to schedule. By default it parses only the days that gained captures since the
+    last success, however late those came, and ends with the same tables as a full refresh.
     """
-
-    def load() -> None:
-        with warehouse.unseen_days(RAW_CAPTURES, reader="refresh") as days:
-            _load_layers(warehouse, days, options)
-
-    return _answer(warehouse, load)
+    return _answer(warehouse, days, options, logged_task(warehouse, due, clock))
 
 
 def load_silver(
@@ -75,23 +83,55 @@ def load_silver(
         )
 
 
-def _answer(warehouse: Warehouse, load: Callable[[], None]) -> str:
+def load_gold(
+    warehouse: Warehouse, days: list[str] | None, options: RefreshOptions, progress: Progress
+) -> None:
+    """Merge ``days`` into GOLD, with the older prices of stations that only now become known.
+
+    Once a station is in the dimension it no longer looks new, so the days that are owed to the
+    facts are stored before GOLD changes.
+    """
+    if days is not None:
+        progress.owed.update(days_of_newcomers(warehouse))
+        days = sorted(progress.owed.union(days))
+    elif progress.loaded:
+        progress.owed.update(warehouse.days(SILVER_PRICES))
+    progress.save()
+    refresh_gold(warehouse, days, options.feed, options.zone)
+    progress.owed.clear()
+
+
+def _answer(
+    warehouse: Warehouse, days: Days, options: RefreshOptions, task: AbstractContextManager
+) -> str:
     try:
-        with logged_refresh(warehouse):
-            load()
+        with task, logged_refresh(warehouse):
+            _load_layers(warehouse, days, options)
     except Exception as error:
         logger.exception("the refresh of %s failed", warehouse.root)
         return f"{ERROR}: {describe_error(error)}"
     return OK
 
 
-def _load_layers(warehouse: Warehouse, days: list[str] | None, options: RefreshOptions) -> None:
-    warehouse.create((*SILVER, *GOLD))
-    if days == []:
-        return
+def _load_layers(warehouse: Warehouse, days: Days, options: RefreshOptions) -> None:
+    progress = Progress(warehouse.create((*SILVER, *GOLD)))
+    per_day = warehouse.scan(RAW_CAPTURES).groupBy(DAY).count()
+    captures = {day.isoformat(): count for day, count in per_day.collect()}
+    if days == NEW_DAYS:
+        done = progress.described if options.update_stations else progress.loaded
+        gained = [day for day, count in captures.items() if count != done.get(day)]
+        days = gained if progress.loaded else None
     if days and options.update_stations:
         # Without the later days, an old capture would pass for its station's newest description.
-        days = [day for day in warehouse.days(RAW_CAPTURES) if day >= min(days)]
-    captured = warehouse.days(RAW_CAPTURES) if days is None else days
-    load_silver(warehouse, warehouse.read_for_parsing(RAW_CAPTURES, days), captured, options)
-    refresh_gold(warehouse, days, options.feed, options.zone)
+        days = [day for day in captures if day >= min(days)]
+    covered = {day: count for day, count in captures.items() if days is None or day in days}
+
+    if covered:
+        load_silver(warehouse, warehouse.read_for_parsing(RAW_CAPTURES, days), [*covered], options)
+    if days != [] or progress.owed:
+        load_gold(warehouse, days, options, progress)
+    # Progress begins with a full refresh, which alone also merges SILVER days without captures.
+    if days is None or progress.loaded:
+        progress.loaded |= covered
+        progress.described |= covered if options.update_stations else {}
+    progress.save()

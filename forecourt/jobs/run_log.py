@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forecourt.columns import ERROR, SUCCESS, TIME
-from forecourt.functions.times import instant
+from forecourt.functions.times import instant, newest_time
 from forecourt.sources.tables import (
     ETL_LOG,
     GOLD_FACTS,
@@ -34,6 +34,8 @@ COUNTED_TABLES = {
     "gold_count": GOLD_FACTS,
 }
 
+Clock = Callable[[], datetime]
+
 logger = logging.getLogger(__name__)
 
 
@@ -49,23 +51,42 @@ def logged_refresh(warehouse: Warehouse) -> Iterator[None]:
         raise
 
 
+def real_clock() -> datetime:
+    """The present moment."""
+    return datetime.now(UTC)
+
+
 @contextmanager
-def logged_task(warehouse: Warehouse, name: str = REFRESH_TASK) -> Iterator[None]:
-    """Add the block to the task history, with its state, its times and any error."""
-    started = instant(datetime.now(UTC))
-    run = {
-        "name": F.lit(name),
-        "scheduled_time": started,
-        "query_start_time": started,
-        "completed_time": F.current_timestamp(),
-    }
+def logged_task(
+    warehouse: Warehouse,
+    due: datetime | None = None,
+    clock: Clock = real_clock,
+    name: str = REFRESH_TASK,
+) -> Iterator[None]:
+    """Add the block to the task history, with its state, its times and any error.
+
+    A run on demand has no ``due`` time, and counts as due when it starts.
+    """
+    started = clock()
+
+    def record(state: str, error_message: str | None = None) -> None:
+        _append_row(
+            warehouse,
+            TASK_RUNS,
+            name=F.lit(name),
+            state=F.lit(state),
+            scheduled_time=instant(due or started),
+            query_start_time=instant(started),
+            completed_time=instant(clock()),
+            error_message=F.lit(error_message),
+        )
+
     try:
         yield
     except Exception as error:
-        reason = F.lit(describe_error(error))
-        _append_row(warehouse, TASK_RUNS, state=F.lit("FAILED"), error_message=reason, **run)
+        record("FAILED", describe_error(error))
         raise
-    _append_row(warehouse, TASK_RUNS, state=F.lit("SUCCEEDED"), **run)
+    record("SUCCEEDED")
 
 
 def layer_counts(warehouse: Warehouse) -> dict[str, Column]:
@@ -98,11 +119,12 @@ def _log_refresh(warehouse: Warehouse, status: str, message: str, **counts: Colu
 def _newest_capture_time(warehouse: Warehouse) -> Column:
     """Null if RAW is empty, or unreadable, which may be the very failure that is being logged."""
     try:
-        micros = warehouse.read(RAW_CAPTURES).agg(F.unix_micros(F.max(TIME))).first()[0]
+        days = warehouse.written_days(RAW_CAPTURES)
+        last_day = datetime.fromisoformat(days[-1]) if days else None
+        return F.lit(newest_time(warehouse.read_period(RAW_CAPTURES, last_day, None), TIME))
     except Exception:
         logger.warning("could not read the newest capture time", exc_info=True)
-        micros = None
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+        return F.lit(None)
 
 
 def _append_row(warehouse: Warehouse, table: Table, **values: Column) -> None:

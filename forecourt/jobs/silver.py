@@ -17,15 +17,15 @@ from forecourt.operators.listings import (
     rejected_prices,
 )
 from forecourt.sources.tables import RAW_CAPTURES, REJECTED_PRICES, SILVER_PRICES, SILVER_STATIONS
-from forecourt.sources.warehouse import WHOLE, Commit, Warehouse
+from forecourt.sources.warehouse import WHOLE, Load, Warehouse
 
 
-def load_stations(warehouse: Warehouse, listings: DataFrame) -> Commit:
+def load_stations(warehouse: Warehouse, listings: DataFrame) -> Load:
     """Add the stations never seen before; known ones stay as they were first loaded."""
     return insert_missing(warehouse, SILVER_STATIONS, first_stations(listings), ["ideess"])
 
 
-def update_stations(warehouse: Warehouse, listings: DataFrame) -> Commit:
+def update_stations(warehouse: Warehouse, listings: DataFrame) -> Load:
     """Add new stations and bring known ones up to their newest description."""
     stations = newest_stations(listings)
     return upsert(warehouse, SILVER_STATIONS, stations, ["ideess"], STATION_ATTRIBUTES)
@@ -37,7 +37,7 @@ def load_prices(
     days: Collection[str] | None = None,
     feed: Feed = FUEL_FEED,
     precedence: str = "ingestion_id",
-) -> Commit:
+) -> Load:
     """Append the valid, unseen prices of listings from ``days``; stored ones never change."""
     prices = first_prices(listings, feed, precedence)
     return insert_missing(warehouse, SILVER_PRICES, prices, PRICE_KEY, days)
@@ -45,7 +45,7 @@ def load_prices(
 
 def quarantine_prices(
     warehouse: Warehouse, days: Collection[str] = (WHOLE,), feed: Feed = FUEL_FEED
-) -> Commit:
+) -> Load:
     """Rebuild, for ``days`` or for all of RAW, the table of prices that the load has to drop."""
     rejected = rejected_prices(warehouse.read_for_parsing(RAW_CAPTURES, days), feed)
     return warehouse.replace(REJECTED_PRICES, rejected, days)

@@ -13,7 +13,7 @@ from forecourt.columns import ACTION, UPDATED
 from forecourt.operators.merge import apply_changes, missing_rows, pending_changes
 from forecourt.sources.scratch import staged
 from forecourt.sources.tables import Table
-from forecourt.sources.warehouse import Commit, Warehouse, parts_of
+from forecourt.sources.warehouse import Load, Warehouse, parts_of
 
 
 def insert_missing(
@@ -22,7 +22,7 @@ def insert_missing(
     source: DataFrame,
     keys: Sequence[str],
     days: Collection[str] | None = None,
-) -> Commit:
+) -> Load:
     """Append the rows of ``source``, which has one per key, whose key is not stored yet.
 
     If ``source`` is known to lie within ``days``, the rest of history is not read.
@@ -36,19 +36,19 @@ def upsert(
     source: DataFrame,
     keys: Sequence[str],
     updates: Sequence[str],
-) -> Commit:
+) -> Load:
     """Overwrite ``updates`` in the stored rows that ``source`` matches, and insert its others."""
     changes = pending_changes(warehouse.read(table), source, keys, updates)
-    return commit_changes(warehouse, table, changes, keys, updates)
+    return store_changes(warehouse, table, changes, keys, updates)
 
 
-def commit_changes(
+def store_changes(
     warehouse: Warehouse,
     table: Table,
     changes: DataFrame,
     keys: Sequence[str],
     updates: Sequence[str],
-) -> Commit:
+) -> Load:
     """Store pending changes: rewrite the days that have an update, and append the other rows."""
     with staged(changes) as pending:
         revised = parts_of(table, pending.where(F.col(ACTION) == UPDATED))
@@ -56,7 +56,7 @@ def commit_changes(
         return warehouse.replace(table, rows, revised)
 
 
-def side_by_side(warehouse: Warehouse, *writes: Callable[[], Commit]) -> list[Commit]:
+def side_by_side(warehouse: Warehouse, *writes: Callable[[], Load]) -> list[Load]:
     """Run writes to different tables concurrently, so that a small one leaves no cores idle.
 
     All of them finish before the first failure, if any, is raised.

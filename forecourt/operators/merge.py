@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.columns import ACTION, INSERTED, KEPT, UPDATED
@@ -73,6 +73,20 @@ def apply_changes(
     return revised.unionByName(changes.where(F.col(ACTION) == INSERTED))
 
 
+def with_free_keys(changes: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``changes``, but failing when computed if an inserted row's ``key`` is not its own."""
+    inserted = F.col(ACTION) == INSERTED
+    is_shared = F.count_if(inserted).over(Window.partitionBy(key)) > 1
+    taken = stored.select(key, F.lit(True).alias("_taken")).distinct()
+    clash = F.raise_error(F.concat(F.lit(f"a new member's {key} is already in use: "), key))
+    return (
+        changes.join(taken, key, "left")
+        .withColumn("_clashes", inserted & (F.col("_taken") | is_shared))
+        .withColumn(key, F.when(F.col("_clashes"), clash).otherwise(F.col(key)))
+        .select(*changes.columns)
+    )
+
+
 def _is_uniform(name: str) -> Column:
     """Aggregate: whether all rows hold the same value, null included."""
     all_present = F.count(name) == F.count("*")

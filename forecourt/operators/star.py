@@ -28,7 +28,8 @@ MAX_LISTED_KEYS = 1000
 class Selection:
     """The report's filters. All must hold; one that is ``None`` passes everything.
 
-    Names compare exactly. The period includes ``start`` and excludes ``end``, in UTC unless zoned.
+    Names and station ids compare exactly. The period includes ``start`` and excludes ``end``, in
+    UTC unless zoned.
     """
 
     products: Sequence[str] | None = None
@@ -37,6 +38,13 @@ class Selection:
     brands: Sequence[str] | None = None
     start: datetime | None = None
     end: datetime | None = None
+    stations: Sequence[str] | None = None
+
+    @property
+    def narrows_stations(self) -> bool:
+        """Whether any filter on stations is set."""
+        filters = (self.provinces, self.municipalities, self.brands, self.stations)
+        return any(names is not None for names in filters)
 
     def of_products(self, products: DataFrame) -> DataFrame:
         """The chosen rows of the product dimension."""
@@ -49,11 +57,12 @@ class Selection:
             provincia=self.provinces,
             municipio=self.municipalities,
             rotulo=self.brands,
+            ideess=self.stations,
         )
 
-    def of_period(self, rows: DataFrame, time: str = TIME) -> DataFrame:
-        """The rows whose ``time`` lies in the chosen period."""
-        return rows.where(in_period(time, self.start, self.end))
+    def of_period(self, rows: DataFrame) -> DataFrame:
+        """The rows captured in the chosen period."""
+        return rows.where(in_period(TIME, self.start, self.end))
 
 
 EVERYTHING = Selection()
@@ -70,13 +79,13 @@ def of_products(facts: DataFrame, products: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(products), "product_key", "left_semi")
 
 
-def of_stations(facts: DataFrame, stations: DataFrame) -> DataFrame:
-    """The facts about one of ``stations``; for a few, the scan skips everything else."""
-    keys = stations.select("station_key")
-    listed = [row.station_key for row in keys.take(MAX_LISTED_KEYS + 1)]
+def of_stations(rows: DataFrame, stations: DataFrame, key: str = "station_key") -> DataFrame:
+    """The rows about one of ``stations``; for a few, the scan skips everything else."""
+    keys = stations.select(key)
+    listed = [row[key] for row in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) <= MAX_LISTED_KEYS:
-        return facts.where(F.col("station_key").isin(listed))
-    return facts.join(keys, "station_key", "left_semi")
+        return rows.where(F.col(key).isin(listed))
+    return rows.join(keys, key, "left_semi")
 
 
 def describe(rows: DataFrame, stations: DataFrame, products: DataFrame) -> DataFrame:

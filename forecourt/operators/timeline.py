@@ -17,6 +17,7 @@ from forecourt.columns import PRICE, TIME
 from forecourt.functions.times import MINUTE, period_number
 from forecourt.operators.dedupe import lowest_prices, priced
 from forecourt.operators.partitioning import spread
+from forecourt.operators.star import of_stations
 
 # A station with more rows than this setting allows is hot.
 HOT_ROWS_SETTING = "spark.forecourt.hotStationRows"
@@ -127,12 +128,19 @@ Analysis = Callable[[DataFrame, Timeline], DataFrame]
 
 
 def by_series(prices: DataFrame, series: Sequence[str], analysis: Analysis) -> DataFrame:
-    """Apply ``analysis`` to the observations of every series; ``series[0]`` names the station."""
+    """Apply ``analysis`` to the observations of every series; ``series[0]`` names the station.
+
+    The prices are scanned in full once. Hot stations are found from one column, and their own rows
+    are fetched by a filter that reaches the scan.
+    """
     station = series[0]
-    hot = F.broadcast(hot_stations(prices, station))
     plain, chunked = Timeline(series), ChunkedTimeline(series)
+    listed = hot_stations(prices, station).toArrow()
+    if not listed.num_rows:
+        return analysis(plain.observations(prices), plain)
+    hot = F.broadcast(prices.sparkSession.createDataFrame(listed))
     ordinary = analysis(plain.observations(prices.join(hot, station, "left_anti")), plain)
-    busy = analysis(chunked.observations(prices.join(hot, station, "left_semi")), chunked)
+    busy = analysis(chunked.observations(of_stations(prices, hot, station)), chunked)
     return ordinary.unionByName(busy)
 
 

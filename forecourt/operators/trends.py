@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,15 @@ from forecourt.functions.prices import (
     thousandths,
 )
 from forecourt.functions.rollups import rollup_level, rollup_sets
-from forecourt.functions.times import HOUR, SECOND, micros_between, slot_start, utc_date, utc_hour
+from forecourt.functions.times import (
+    HOUR,
+    MINUTE,
+    in_period,
+    micros_between,
+    slot_start,
+    utc_date,
+    utc_hour,
+)
 from forecourt.operators.dedupe import lowest_prices, newest_prices, priced
 from forecourt.operators.ordering import median, quantile, running_counts
 
@@ -36,19 +46,37 @@ def slot_closes(prices: DataFrame, series: list[str]) -> DataFrame:
     return newest_prices(slotted, [*series, "slot_start"], long_runs=False)
 
 
-def province_evolution(closes: DataFrame) -> DataFrame:
-    """Each province's price line over its slots, with the change from its previous slot."""
+def province_evolution(closes: DataFrame, start: datetime | None = None) -> DataFrame:
+    """Each province's price line over its slots, with the change from its previous slot.
+
+    Closes before ``start`` are not shown. They only give the first slot something to compare with.
+    """
     line = ["product", "provincia"]
     mean, previous = F.col("mean"), F.col("previous_mean")
+    in_order = Window.partitionBy(*line).orderBy("slot_start", "shown")
+    slot_goes_on = F.lead("slot_start").over(in_order).eqNullSafe(F.col("slot_start"))
     return (
-        closes.groupBy(*line, "slot_start")
+        closes.groupBy(*line, "slot_start", in_period(TIME, start, None).alias("shown"))
         .agg(*price_summary("stations"), exact_mean().alias("mean"))
-        .withColumn(
-            "previous_mean", F.lag("mean").over(Window.partitionBy(*line).orderBy("slot_start"))
-        )
+        .withColumn("superseded", slot_goes_on)
+        .where(~F.col("superseded"))
+        .withColumn("previous_mean", F.lag("mean").over(in_order))
+        .where("shown")
         .withColumn("delta", (mean - previous).cast("double") / 1000)
         .withColumn("direction", direction(mean, previous))
-        .drop("mean", "previous_mean")
+        .drop("mean", "previous_mean", "shown", "superseded")
+    )
+
+
+def capture_moves(steps: DataFrame) -> DataFrame:
+    """Per product and capture time: the level of the prices, and how they moved to get there."""
+    delta = F.col("delta")
+    return steps.groupBy("product_key", TIME).agg(
+        *price_summary("stations"),
+        F.count_if(delta > 0).alias("rises"),
+        F.count_if(delta < 0).alias("cuts"),
+        F.count_if(delta == 0).alias("unchanged"),
+        mean_price("delta").alias("avg_delta"),
     )
 
 
@@ -124,9 +152,9 @@ def repricing_profile(settings: DataFrame) -> DataFrame:
         F.sum(F.when(moved > 0, moved)).alias("risen"),
         F.sum(F.when(moved < 0, -moved)).alias("fallen"),
     )
-    second = F.floor(F.col("hold") / SECOND)
+    minute = F.floor(F.col("hold") / MINUTE)
     return (
-        running_counts(by_hold, brand, "hold", bucket=second)
+        running_counts(by_hold, brand, "hold", bucket=minute)
         .groupBy(*brand)
         .agg(
             F.sum("starts").alias("stations"),

@@ -3,22 +3,34 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 from importlib.util import find_spec
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from forecourt.plans import audits, history, layers, loads, maps, models, raw, reports, streams
+from forecourt.plans import (
+    audits,
+    examples,
+    history,
+    layers,
+    loads,
+    maps,
+    models,
+    raw,
+    reports,
+    streams,
+)
 
 MODULES = (loads, streams, raw, layers, audits, reports, history, maps, models)
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(modules: Iterable[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the query modules, by name."""
     return {
         name: member
-        for module in MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
@@ -26,11 +38,16 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def ready_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The named queries, with an example in the place of each that needs more than a root."""
+    return named_queries([*MODULES, examples])
+
+
 def stated_sql() -> dict[str, str]:
     """The DuckDB SQL of each query that has some: its name in capitals, in the module beside it."""
     statements = {
         name: getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
-        for name, query in named_queries().items()
+        for name, query in ready_queries().items()
         if find_spec(f"{query.__module__}_sql")
     }
     return {name: sql for name, sql in statements.items() if sql}

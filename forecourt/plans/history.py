@@ -1,86 +1,107 @@
 """How prices moved over time.
 
 An observation is a station's lowest non-null price for a product at one capture time. A series is
-its observations in time order, and a step leads from one to the next, across any gap.
+its observations in time order, and a step leads from one to the next, across any gap. Under a
+selection with a period, the first step of a series still leads from its last price before.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.columns import PRICE, TIME
 from forecourt.functions.prices import price_summary
-from forecourt.functions.times import DAY
-from forecourt.operators import rankings, series, star, trends
-from forecourt.operators.dedupe import lowest_prices, priced
+from forecourt.functions.times import HOUR, slot_floor
+from forecourt.operators import rankings, rivals, series, trends
+from forecourt.operators.dedupe import lowest_prices
 from forecourt.operators.star import EVERYTHING, STATION_SERIES, Selection
 from forecourt.operators.timeline import Analysis, ChunkedTimeline, by_series
 from forecourt.plans.inputs import ID_SERIES, Gold
 
-DEFAULT_PERIOD = Selection(start=datetime(2025, 1, 6), end=datetime(2025, 1, 27))
 
-
-def price_trend(spark: SparkSession, root: str) -> DataFrame:
+def price_trend(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each product's mean, lowest and highest price at every capture time."""
-    gold = Gold(spark, root)
-    observations = lowest_prices(gold.facts, [*ID_SERIES, TIME])
+    gold = Gold(spark, root, selection)
+    observations = lowest_prices(gold.period_facts, [*ID_SERIES, TIME])
     return gold.named(observations.groupBy("product_key", TIME).agg(*price_summary("stations")))
 
 
+def report_selection_history(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """The selected stations' price level at every capture time, and how many rose, fell or held."""
+    gold = Gold(spark, root, selection)
+    prices = gold.facts_from(selection.start, STATION_SERIES)
+    steps = selection.of_period(by_series(prices, STATION_SERIES, series.variation))
+    return gold.named(trends.capture_moves(steps.join(gold.stations, "station_key", "left_semi")))
+
+
 def report_evolution_page(
     spark: SparkSession, root: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Every province's price line per three-hour slot, with the change from its previous slot.
 
-    The period's start is applied last, so that its first slot still has its change.
+    A slot that the period cuts shows the observations inside the period.
     """
     gold = Gold(spark, root, selection)
-    closes = gold.described(trends.slot_closes(gold.facts, STATION_SERIES))
-    return selection.of_period(trends.province_evolution(closes), "slot_start")
+    prices = gold.facts_from(selection.start and slot_floor(selection.start), STATION_SERIES)
+    closes = gold.described(trends.slot_closes(prices, STATION_SERIES))
+    return trends.province_evolution(closes, selection.start)
 
 
 def station_drillthrough(
-    spark: SparkSession, root: str, ideess: str = "514", selection: Selection = DEFAULT_PERIOD
+    spark: SparkSession, root: str, ideess: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """One station's description, prices and changes over a period."""
-    gold = Gold(spark, root, selection)
-    station = gold.stations.where(F.col("ideess") == ideess)
+    gold = Gold(spark, root, replace(selection, stations=[ideess]))
     timeline = ChunkedTimeline(STATION_SERIES)
-    steps = series.variation(timeline.observations(star.of_stations(gold.facts, station)), timeline)
+    observations = timeline.observations(gold.facts_from(selection.start, STATION_SERIES))
     description = ["ideess", "rotulo", "direccion", "municipio", "provincia"]
-    return star.describe(selection.of_period(steps), station, gold.products).select(
+    return gold.described(selection.of_period(series.variation(observations, timeline))).select(
         "station_key", "product", TIME, *description, PRICE, "previous_price", "delta", "direction"
     )
 
 
-def price_variation(spark: SparkSession, root: str) -> DataFrame:
+def price_variation(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Every observation with its difference from the one before, and the direction."""
-    return _per_series(Gold(spark, root), series.variation)
+    gold = Gold(spark, root, selection)
+    return selection.of_period(_per_series(gold, series.variation, selection.start))
 
 
-def price_change_events(spark: SparkSession, root: str) -> DataFrame:
+def price_change_events(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING
+) -> DataFrame:
     """When each price changed, by how much, and since when the old price had stood."""
+    # The old price may have been set at any time, so this one needs the history before a period.
     return (
-        _per_series(Gold(spark, root), series.price_settings)
+        selection.of_period(_per_series(Gold(spark, root, selection), series.price_settings))
         .where(F.isnotnull("previous_price"))
         .select("ideess", "product", TIME, "previous_price", PRICE, "delta", "previous_since")
     )
 
 
-def price_runs(spark: SparkSession, root: str) -> DataFrame:
+def price_runs(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Each series split into unbroken rising, falling and stable runs."""
-    return _per_series(Gold(spark, root), series.runs)
+    return _per_series(Gold(spark, root, selection), series.runs, selection.start)
 
 
-def recent_price_summary(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def recent_price_summary(
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING, days: int = 7
+) -> DataFrame:
     """How each series behaved over the last ``days``, counted back from the newest observation."""
+    gold = Gold(spark, root, selection)
+    return gold.named(by_series(gold.recent_facts(timedelta(days)), ID_SERIES, series.summary))
+
+
+def rival_price_response(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """How often each brand moves first, and how often and how fast its local rivals follow."""
     gold = Gold(spark, root)
-    prices = star.of_products(priced(gold.facts), gold.products)
-    cutoff = prices.agg(F.timestamp_micros(F.unix_micros(F.max(TIME)) - days * DAY)).scalar()
-    return gold.named(by_series(gold.facts.where(F.col(TIME) >= cutoff), ID_SERIES, series.summary))
+    changes = gold.described(by_series(gold.facts, STATION_SERIES, series.changes))
+    return rivals.rival_responses(changes, hours * HOUR)
 
 
 def daily_price_states(spark: SparkSession, root: str) -> DataFrame:
@@ -138,5 +159,5 @@ def petrol_diesel_spread(spark: SparkSession, root: str) -> DataFrame:
     return trends.province_spreads(pairs.join(gold.stations, "station_key"))
 
 
-def _per_series(gold: Gold, analysis: Analysis) -> DataFrame:
-    return gold.named(by_series(gold.facts, ID_SERIES, analysis))
+def _per_series(gold: Gold, analysis: Analysis, start: datetime | None = None) -> DataFrame:
+    return gold.named(by_series(gold.facts_from(start, ID_SERIES), ID_SERIES, analysis))

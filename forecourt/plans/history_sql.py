@@ -28,18 +28,6 @@ slots AS (
 SELECT *, {DIRECTION} AS direction FROM slots
 """
 
-STATION_DRILLTHROUGH = f"""
-WITH {CURRENT},
-steps AS (
-    SELECT station_key, product, ingestion_ts, ideess, rotulo, direccion, municipio, provincia,
-           price_eur_l, lag(price_eur_l) OVER {_BY_KEY} AS previous_price,
-           price_eur_l - previous_price AS delta
-    FROM described WHERE ideess = '514'
-)
-SELECT *, {DIRECTION} AS direction FROM steps
-WHERE ingestion_ts >= '2025-01-06 00:00:00+00' AND ingestion_ts < '2025-01-27 00:00:00+00'
-"""
-
 PRICE_VARIATION = f"""
 WITH {STEPS}
 SELECT * EXCLUDE (previous_ts), {DIRECTION} AS direction FROM steps
@@ -188,3 +176,27 @@ SELECT provincia, fecha, count(*) AS stations, avg(petrol) AS avg_petrol, avg(di
        count(*) FILTER (petrol < diesel) AS diesel_dearer
 FROM pairs GROUP BY ALL
 """
+
+RIVAL_PRICE_RESPONSE = f"""
+WITH {CURRENT},
+changes AS (
+    SELECT *, price_eur_l - lag(price_eur_l) OVER {_BY_KEY} AS delta FROM described
+    WHERE rotulo IS NOT NULL AND provincia IS NOT NULL AND municipio IS NOT NULL
+    QUALIFY delta <> 0
+),
+moves AS (SELECT *, {DIRECTION} AS direction, epoch_us(ingestion_ts) AS micros FROM changes),
+responses AS (
+    SELECT product, own.rotulo, direction, count(*) FILTER (rival.micros <= own.micros) AS earlier,
+           min(rival.micros - own.micros) FILTER (rival.micros > own.micros) / 3.6e9 AS hours
+    FROM moves own LEFT JOIN (
+        SELECT product AS fuel, direction AS way, provincia, municipio, rotulo, micros FROM moves
+    ) rival
+      ON product = fuel AND direction = way AND own.provincia = rival.provincia
+     AND own.municipio = rival.municipio AND own.rotulo <> rival.rotulo
+     AND abs(rival.micros - own.micros) <= 86400000000
+    GROUP BY product, own.rotulo, direction, station_key, own.micros
+)
+SELECT product, rotulo, direction, count(*) AS changes, count(*) FILTER (earlier = 0) AS leads,
+       count(hours) AS answered, avg(hours) AS avg_answer_hours
+FROM responses GROUP BY ALL
+"""

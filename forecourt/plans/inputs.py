@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.columns import PRICE, TIME
+from forecourt.functions.times import newest_time
 from forecourt.operators import star
+from forecourt.operators.dedupe import newest_prices, priced
 from forecourt.operators.star import EVERYTHING, Selection
 from forecourt.sources.tables import GOLD_DATETIMES, GOLD_FACTS, GOLD_PRODUCTS, GOLD_STATIONS
 from forecourt.sources.warehouse import Warehouse
@@ -25,13 +29,35 @@ class Gold:
     @cached_property
     def facts(self) -> DataFrame:
         """Facts up to the end of the period; earlier ones stay, as their prices still stand."""
-        facts = self._warehouse.read_period(GOLD_FACTS, None, self._selection.end)
-        return facts if self._selection.products is None else star.of_products(facts, self.products)
+        return self._facts(None, self._selection.end)
 
     @cached_property
     def period_facts(self) -> DataFrame:
         """Only the facts captured within the period."""
-        return self._warehouse.read_period(GOLD_FACTS, self._selection.start, self._selection.end)
+        return self._facts(self._selection.start, self._selection.end)
+
+    def facts_from(self, start: datetime | None, series: list[str]) -> DataFrame:
+        """Prices from ``start`` to the end of the period, after each series' last one before.
+
+        Earlier history is reduced by an aggregate as it is scanned, and is never sorted.
+        """
+        prices = self._facts(start, self._selection.end).select(*series, TIME, PRICE)
+        if start is None:
+            return prices
+        return prices.unionByName(newest_prices(self._facts(None, start), series))
+
+    def recent_facts(self, span: timedelta) -> DataFrame:
+        """The period's facts from ``span`` before its newest price of a known product.
+
+        That price is sought from the newest day backwards, in steps that double.
+        """
+        days, end = self._warehouse.written_days(GOLD_FACTS), self._selection.end
+        starts = [datetime.fromisoformat(days[-(2**n)]) for n in range(len(days).bit_length())]
+        for start in [*starts, None]:
+            prices = star.of_products(priced(self._facts(start, end)), self.products)
+            if newest := newest_time(prices, TIME):
+                return self._selection.of_period(self._facts(newest - span, end))
+        return self.facts.limit(0)
 
     @cached_property
     def stations(self) -> DataFrame:
@@ -59,3 +85,10 @@ class Gold:
     def described(self, rows: DataFrame) -> DataFrame:
         """``rows`` about selected products and stations, with their descriptions."""
         return star.describe(rows, self.stations, self.products)
+
+    def _facts(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """Every filter is applied at the scan, before anything is shuffled."""
+        facts = self._warehouse.read_period(GOLD_FACTS, start, end)
+        if self._selection.narrows_stations:
+            facts = star.of_stations(facts, self.stations)
+        return facts if self._selection.products is None else star.of_products(facts, self.products)

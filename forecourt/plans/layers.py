@@ -16,12 +16,12 @@ from forecourt.sources import tables
 from forecourt.sources.warehouse import Warehouse
 
 
-def station_price_history(spark: SparkSession, root: str, ideess: str = "514") -> DataFrame:
+def station_price_history(spark: SparkSession, root: str, ideess: str) -> DataFrame:
     """The whole SILVER price history of one station, by product and then time."""
     return _prices(spark, root).where(F.col("ideess") == ideess).orderBy("product", TIME)
 
 
-def stations_in_municipality(spark: SparkSession, root: str, name: str = "Outes") -> DataFrame:
+def stations_in_municipality(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The SILVER stations of the municipalities with exactly this name, in any province."""
     return Warehouse(spark, root).read(tables.SILVER_STATIONS).where(F.col("municipio") == name)
 

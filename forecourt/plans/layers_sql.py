@@ -2,10 +2,6 @@
 
 from forecourt.plans.shared_sql import KEYED_FACTS, STATION_KEY
 
-STATION_PRICE_HISTORY = "FROM silver_prices WHERE ideess = '514' ORDER BY product, ingestion_ts"
-
-STATIONS_IN_MUNICIPALITY = "FROM silver_stations WHERE municipio = 'Outes'"
-
 ROWS_PER_PRODUCT = """
 SELECT product, count(*) AS num_registros FROM silver_prices GROUP BY ALL ORDER BY ALL
 """

@@ -1,25 +1,32 @@
-"""Trial runs of the batch jobs: each runs on a fork of the stored tables and shows the outcome."""
+"""Trial runs of the batch jobs: each reads the stored tables and writes to scratch space."""
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.columns import ACTION, INSERTED, PRICE, TIME, UPDATED
+from forecourt.columns import ACTION, INSERTED, KEPT, PRICE, TIME, UPDATED
+from forecourt.functions.times import SECOND, instant, micros_between, newest_time
 from forecourt.jobs import gold, silver
 from forecourt.jobs.ingest import Ingested, ingest
-from forecourt.jobs.refresh import OK, refresh
+from forecourt.jobs.refresh import OK, refresh, refresh_task
+from forecourt.jobs.repair import repair_star
+from forecourt.jobs.run_log import REFRESH_TASK
 from forecourt.operators.listings import flatten
 from forecourt.operators.rankings import rank_provinces
 from forecourt.plans.inputs import Gold
 from forecourt.sources import tables
 from forecourt.sources.tables import Table
-from forecourt.sources.warehouse import Commit, Warehouse
+from forecourt.sources.warehouse import Load, Warehouse
 
 _REFRESHED = (tables.RAW_CAPTURES, *tables.SILVER, *tables.GOLD, tables.ETL_LOG)
 
+# Where a rehearsed schedule begins if the task has never been scheduled.
+_SCHEDULE_ORIGIN = datetime(2025, 1, 1, tzinfo=UTC)
+
 
 def capture_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The capture table, without payloads, after the new and valid documents are appended."""
@@ -34,67 +41,107 @@ def ingestion_status_log(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_station_load(spark: SparkSession, root: str) -> DataFrame:
     """The SILVER stations after the unseen ones are added, which ``is_new`` marks."""
-    trial = _fork(spark, root, tables.RAW_CAPTURES, tables.SILVER_STATIONS)
+    trial = _trial(spark, root, tables.RAW_CAPTURES, tables.SILVER_STATIONS)
     return _with_is_new(silver.load_stations(trial, _listings(trial)))
 
 
 def silver_station_update(spark: SparkSession, root: str) -> DataFrame:
     """The SILVER stations brought up to their newest description, with the action on each."""
-    trial = _fork(spark, root, tables.RAW_CAPTURES, tables.SILVER_STATIONS)
+    trial = _trial(spark, root, tables.RAW_CAPTURES, tables.SILVER_STATIONS)
     return silver.update_stations(trial, _listings(trial)).table_after()
 
 
 def silver_price_load(spark: SparkSession, root: str) -> DataFrame:
     """The valid, unseen prices that the stored captures append to the SILVER history."""
-    trial = _fork(spark, root, tables.RAW_CAPTURES, tables.SILVER_PRICES)
+    trial = _trial(spark, root, tables.RAW_CAPTURES, tables.SILVER_PRICES)
     return silver.load_prices(trial, _listings(trial), trial.days(tables.RAW_CAPTURES)).written()
 
 
 def rejected_prices(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine table: quoted prices without a station id or a readable number."""
-    return silver.quarantine_prices(_fork(spark, root, tables.RAW_CAPTURES)).written()
+    return silver.quarantine_prices(_trial(spark, root, tables.RAW_CAPTURES)).written()
 
 
 def gold_station_merge(spark: SparkSession, root: str) -> DataFrame:
     """The station dimension after SILVER is merged into it, with the action on each row."""
-    trial = _fork(spark, root, tables.SILVER_STATIONS, tables.GOLD_STATIONS)
+    trial = _trial(spark, root, tables.SILVER_STATIONS, tables.GOLD_STATIONS)
     return gold.merge_stations(trial).table_after()
 
 
 def gold_datetime_merge(spark: SparkSession, root: str) -> DataFrame:
     """The time dimension after SILVER's unseen capture times are added, which ``is_new`` marks."""
-    trial = _fork(spark, root, tables.SILVER_PRICES, tables.GOLD_DATETIMES)
+    trial = _trial(spark, root, tables.SILVER_PRICES, tables.GOLD_DATETIMES)
     return _with_is_new(gold.merge_datetimes(trial))
 
 
 def gold_fact_merge(spark: SparkSession, root: str) -> DataFrame:
     """The facts after SILVER is merged against the dimensions as stored, with each action."""
-    return gold.merge_facts(_fork(spark, root, tables.SILVER_PRICES, *tables.GOLD)).table_after()
+    return gold.merge_facts(_trial(spark, root, tables.SILVER_PRICES, *tables.GOLD)).table_after()
 
 
 def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
     """How many rows each of the four GOLD merges inserts and changes, and the totals after."""
-    commits = gold.refresh_gold(_fork(spark, root, *tables.SILVER, *tables.GOLD))
+    loads = gold.refresh_gold(_trial(spark, root, *tables.SILVER, *tables.GOLD))
     reports = (
-        commit.table_after().agg(
-            F.lit(commit.table.name).alias("table_name"),
+        load.table_after().agg(
+            F.lit(load.table.name).alias("table_name"),
             F.count_if(F.col(ACTION) == INSERTED).alias("inserted"),
             F.count_if(F.col(ACTION) == UPDATED).alias("changed"),
             F.count("*").alias("row_count"),
         )
-        for commit in commits
+        for load in loads
     )
     return reduce(DataFrame.unionByName, reports)
 
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The fact table after all stored captures are carried through SILVER into GOLD."""
-    return _refreshed(_fork(spark, root, *_REFRESHED)).read(tables.GOLD_FACTS)
+    return _refreshed(_trial(spark, root, *_REFRESHED)).read(tables.GOLD_FACTS)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The facts after a refresh, an ingest and the three-hourly task, whose additions are new."""
+    trial = _refreshed(_trial(spark, root, *_REFRESHED, tables.TASK_RUNS))
+    key = list(tables.GOLD_FACTS.key)
+    earlier = trial.read(tables.GOLD_FACTS).select(*key, F.lit(True).alias("known")).distinct()
+    ingest(trial, Warehouse(spark, root).read(tables.FEED_DOCUMENTS))
+    _expect_success(refresh_task(trial))
+    facts = trial.read(tables.GOLD_FACTS).join(earlier.hint("merge"), key, "left")
+    return facts.select(*tables.GOLD_FACTS.columns, F.isnull("known").alias("is_new"))
+
+
+def scheduled_task_history(spark: SparkSession, root: str) -> DataFrame:
+    """The task history after a drill of the next two runs, the first of which cannot write GOLD."""
+    trial = _trial(spark, root, *_REFRESHED, tables.TASK_RUNS)
+    of_task = F.col("name") == REFRESH_TASK
+    last = newest_time(trial.read(tables.TASK_RUNS).where(of_task), "scheduled_time")
+    last = last or _SCHEDULE_ORIGIN
+
+    def rehearse(warehouse: Warehouse, due: datetime) -> str:
+        readings = iter([due + timedelta(minutes=2), due + timedelta(minutes=7)])
+        return refresh_task(warehouse, days=None, due=due, clock=lambda: next(readings))
+
+    rehearse(trial.locking(tables.GOLD), last + timedelta(hours=3))
+    _expect_success(rehearse(trial, last + timedelta(hours=6)))
+    return trial.read(tables.TASK_RUNS).withColumns(
+        {
+            "delay_seconds": micros_between("scheduled_time", "query_start_time") / SECOND,
+            "is_new": of_task & (F.col("scheduled_time") > instant(last)),
+        }
+    )
+
+
+def star_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact after a repair of the star: kept, or quarantined with the reason."""
+    trial = _trial(spark, root, *tables.GOLD)
+    repair_star(trial)
+    kept = trial.read(tables.GOLD_FACTS).withColumn("outcome", F.lit(KEPT))
+    return kept.unionByName(trial.read(tables.QUARANTINED_FACTS).select(*kept.columns))
 
 
 def warehouse_initial_load(spark: SparkSession, root: str) -> DataFrame:
     """The star that the capture history alone builds in newly created tables."""
-    built = Gold(spark, _refreshed(_fork(spark, root, tables.RAW_CAPTURES).create()).root)
+    built = Gold(spark, _refreshed(_trial(spark, root, tables.RAW_CAPTURES).create()).root)
     stations = built.stations.select("station_key", "rotulo", "municipio", "provincia")
     return (
         built.facts.join(F.broadcast(built.products), "product_key")
@@ -116,13 +163,13 @@ def warehouse_initial_load(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_run_log(spark: SparkSession, root: str) -> DataFrame:
     """The row that a refresh logs: the newest capture time and the size of each layer."""
-    return _last_logged(_refreshed(_fork(spark, root, *_REFRESHED)))
+    return _last_logged(_refreshed(_trial(spark, root, *_REFRESHED)))
 
 
 def refresh_failure_recovery(spark: SparkSession, root: str) -> DataFrame:
     """A recovery drill: the log rows of a refresh that cannot write GOLD, and of the next one."""
-    trial = _fork(spark, root, *_REFRESHED)
-    refresh(Warehouse(spark, trial.root, locked=tables.GOLD))
+    trial = _trial(spark, root, *_REFRESHED)
+    refresh(trial.locking(tables.GOLD))
     failed = _last_logged(trial).select(F.lit(1).alias("attempt"), "*")
     repaired = _last_logged(_refreshed(trial)).select(F.lit(2).alias("attempt"), "*")
     return failed.unionByName(repaired)
@@ -130,25 +177,25 @@ def refresh_failure_recovery(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_to_province_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Provinces by current price, from landed documents alone, by way of a new warehouse."""
-    trial = _fork(spark, root)
-    ingest(trial, Warehouse(spark, root).read_for_parsing(tables.FEED_DOCUMENTS))
+    trial = _trial(spark, root)
+    ingest(trial, Warehouse(spark, root).read(tables.FEED_DOCUMENTS))
     return rank_provinces(Gold(spark, _refreshed(trial).root).current())
 
 
 def layer_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """The SILVER prices after they are rewritten in the warehouse's own daily, sorted layout."""
-    trial = _fork(spark, root, tables.SILVER_PRICES)
-    return trial.compact(tables.SILVER_PRICES).written()
+    """The SILVER prices, written as Parquet partitioned by day and read back with their types."""
+    prices = Warehouse(spark, root).read(tables.SILVER_PRICES)
+    return _trial(spark, root).append(tables.SILVER_PRICES, prices).written()
 
 
-def _fork(spark: SparkSession, root: str, *stored: Table) -> Warehouse:
-    return Warehouse(spark, root).fork(stored)
+def _trial(spark: SparkSession, root: str, *stored: Table) -> Warehouse:
+    return Warehouse(spark, root).trial(stored)
 
 
 def _ingest(spark: SparkSession, root: str) -> Ingested:
     stored = Warehouse(spark, root)
-    documents = stored.read_for_parsing(tables.FEED_DOCUMENTS)
-    return ingest(stored.fork([tables.RAW_CAPTURES]), documents)
+    documents = stored.read(tables.FEED_DOCUMENTS)
+    return ingest(stored.trial([tables.RAW_CAPTURES]), documents)
 
 
 def _listings(warehouse: Warehouse) -> DataFrame:
@@ -156,15 +203,18 @@ def _listings(warehouse: Warehouse) -> DataFrame:
 
 
 def _refreshed(warehouse: Warehouse) -> Warehouse:
-    outcome = refresh(warehouse)
-    if outcome != OK:
-        raise RuntimeError(outcome)
+    _expect_success(refresh(warehouse))
     return warehouse
 
 
+def _expect_success(answer: str) -> None:
+    if answer != OK:
+        raise RuntimeError(answer)
+
+
 def _last_logged(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(tables.ETL_LOG).orderBy(F.desc("log_id")).limit(1).drop("load_ts")
 
 
-def _with_is_new(commit: Commit) -> DataFrame:
-    return commit.table_after().withColumn("is_new", F.col(ACTION) == INSERTED).drop(ACTION)
+def _with_is_new(load: Load) -> DataFrame:
+    return load.table_after().withColumn("is_new", F.col(ACTION) == INSERTED).drop(ACTION)

@@ -187,6 +187,72 @@ FROM merged_facts
 
 WAREHOUSE_REFRESH = f"WITH {_REFRESHED} SELECT * EXCLUDE (action) FROM merged_facts"
 
+INCREMENTAL_REFRESH = f"""
+WITH earlier_facts AS ({WAREHOUSE_REFRESH}),
+earlier_prices AS (WITH {_REFRESHED} SELECT * FROM all_prices)
+SELECT * FROM (
+    WITH {DOCUMENTS},
+    captures AS (
+        SELECT ingestion_id, ingestion_ts, payload FROM raw_captures
+        UNION ALL
+        SELECT ingestion_id, ingestion_ts, payload
+        FROM first_valid ANTI JOIN raw_captures USING (ingestion_id)
+    ),
+    {LISTINGS_OF_CAPTURES}, {_FIRST_LISTED},
+    all_prices AS (
+        SELECT * FROM earlier_prices
+        UNION ALL
+        SELECT * FROM first_prices ANTI JOIN earlier_prices USING (ingestion_ts, ideess, product)
+    ),
+    all_ids AS (SELECT ideess FROM silver_stations UNION SELECT ideess FROM first_stations),
+    {_REFRESHED_FACTS}
+    SELECT merged_facts.* EXCLUDE (action), known IS NULL AS is_new
+    FROM merged_facts LEFT JOIN (
+        SELECT DISTINCT ideess, product_key, ingestion_ts, true AS known FROM earlier_facts
+    ) USING (ideess, product_key, ingestion_ts)
+)
+"""
+
+SCHEDULED_TASK_HISTORY = """
+WITH last AS (
+    SELECT coalesce(max(scheduled_time), '2025-01-01 00:00:00+00') AS due
+    FROM task_runs WHERE name = 'TASK_REFRESH_FUEL_DATA'
+),
+rehearsed AS (
+    SELECT unnest([due + INTERVAL 3 HOUR, due + INTERVAL 6 HOUR]) AS due,
+           unnest(['FAILED', 'SUCCEEDED']) AS state,
+           unnest(['PermissionError: gold_stations is locked against writes', NULL]) AS message
+    FROM last
+),
+runs AS (
+    SELECT *, false AS is_new FROM task_runs
+    UNION ALL
+    SELECT 'TASK_REFRESH_FUEL_DATA', state, due, due + INTERVAL 2 MINUTE, due + INTERVAL 7 MINUTE,
+           message, true
+    FROM rehearsed
+)
+SELECT * EXCLUDE (is_new),
+       (epoch_us(query_start_time) - epoch_us(scheduled_time)) / 1e6 AS delay_seconds, is_new
+FROM runs
+"""
+
+STAR_REPAIR = """
+WITH checked AS (
+    SELECT *, CASE WHEN station_key NOT IN (SELECT station_key FROM gold_stations) THEN 'no_station'
+                   WHEN product_key NOT IN (SELECT product_key FROM gold_products) THEN 'no_product'
+                   WHEN datetime_key NOT IN (SELECT datetime_key FROM gold_datetimes)
+                   THEN 'no_datetime'
+                   WHEN price_eur_l IS NULL THEN 'no_price' END AS fault
+    FROM gold_facts
+)
+SELECT * EXCLUDE (fault),
+       coalesce(fault, if(row_number() OVER rivals = 1, 'kept', 'duplicate')) AS outcome
+FROM checked
+WINDOW rivals AS (
+    PARTITION BY ideess, product_key, ingestion_ts, fault
+    ORDER BY price_eur_l, station_key, datetime_key)
+"""
+
 WAREHOUSE_INITIAL_LOAD = f"""
 WITH {LISTINGS}, {_FIRST_LISTED}
 SELECT ideess, product, ingestion_ts, {STATION_KEY} AS station_key,

@@ -11,22 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.columns import PRICE, TIME
-from forecourt.feed import DIESEL, PETROL
 from forecourt.functions.times import micros_between
 from forecourt.operators import rankings, star
 from forecourt.operators.dedupe import newest_prices
 from forecourt.operators.star import EVERYTHING, Selection
 from forecourt.plans.inputs import ID_SERIES, Gold
 
-DEFAULT_SLICE = Selection(
-    products=(DIESEL.name, PETROL.name),
-    provinces=("VALDRAMIRA",),
-    brands=("ZURVANA", "OLMEXIA"),
-    start=datetime(2025, 1, 6),
-    end=datetime(2025, 1, 27),
-)
-DEFAULT_CHOICE = Selection(brands=("ZURVANA",))
-
 
 def star_view(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The wide table that a report loads: every fact with its three dimensions."""
@@ -34,7 +24,7 @@ def star_view(spark: SparkSession, root: str, selection: Selection = EVERYTHING)
     return star.star_view(gold.period_facts, gold.stations, gold.products, gold.datetimes)
 
 
-def report_slice(spark: SparkSession, root: str, selection: Selection = DEFAULT_SLICE) -> DataFrame:
+def report_slice(spark: SparkSession, root: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The facts chosen by the product, province, municipality, brand and time filters."""
     return star_view(spark, root, selection).select(
         "ideess", "product", TIME, "fecha", PRICE, "rotulo", "municipio", "provincia"
@@ -55,9 +45,7 @@ def current_prices(
     ).withColumn("is_stale", age > max_age // timedelta(microseconds=1))
 
 
-def prices_as_of(
-    spark: SparkSession, root: str, moment: datetime = datetime(2025, 1, 15, 12)
-) -> DataFrame:
+def prices_as_of(spark: SparkSession, root: str, moment: datetime) -> DataFrame:
     """All prices as they stood at ``moment``, counting those captured at that very instant."""
     gold = Gold(spark, root, Selection(end=moment + timedelta(microseconds=1)))
     return gold.named(newest_prices(gold.facts, ID_SERIES))
@@ -82,7 +70,7 @@ def rank_brands(spark: SparkSession, root: str, selection: Selection = EVERYTHIN
 
 
 def cross_filtered_rankings(
-    spark: SparkSession, root: str, selection: Selection = DEFAULT_CHOICE
+    spark: SparkSession, root: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The province, municipality and brand rankings within one choice of the report's reader."""
     return rankings.rank_levels(Gold(spark, root, selection).current())

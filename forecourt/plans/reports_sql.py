@@ -1,13 +1,6 @@
 """The star, current prices and rankings, stated in DuckDB SQL."""
 
-from forecourt.plans.shared_sql import (
-    ATTRIBUTES,
-    CURRENT,
-    EXACT_MEAN,
-    PROVINCE_RANKING,
-    STATIONS,
-    STEPS,
-)
+from forecourt.plans.shared_sql import ATTRIBUTES, CURRENT, EXACT_MEAN, PROVINCE_RANKING, STATIONS
 
 _MEAN = "count(*) AS stations, avg(price_eur_l) AS avg_price"
 
@@ -21,14 +14,6 @@ JOIN gold_products USING (product_key)
 JOIN gold_datetimes USING (datetime_key)
 """
 
-REPORT_SLICE = f"""
-SELECT ideess, product, ingestion_ts, fecha, price_eur_l, rotulo, municipio, provincia
-FROM ({STAR_VIEW})
-WHERE product IN ('Gasoleo A', 'Gasolina 95') AND provincia = 'VALDRAMIRA'
-  AND rotulo IN ('ZURVANA', 'OLMEXIA')
-  AND ingestion_ts >= '2025-01-06 00:00:00+00' AND ingestion_ts < '2025-01-27 00:00:00+00'
-"""
-
 CURRENT_PRICES = f"""
 WITH {CURRENT}
 SELECT station_key, product, ideess, rotulo, municipio, provincia, ingestion_ts, price_eur_l,
@@ -36,12 +21,6 @@ SELECT station_key, product, ideess, rotulo, municipio, provincia, ingestion_ts,
 FROM current
 """
 
-PRICES_AS_OF = f"""
-WITH {STEPS}
-SELECT * FROM observations WHERE ingestion_ts <= '2025-01-15 12:00:00+00'
-QUALIFY row_number() OVER (PARTITION BY ideess, product ORDER BY ingestion_ts DESC) = 1
-"""
-
 RANK_PROVINCES = f"WITH {CURRENT} {PROVINCE_RANKING}"
 
 RANK_MUNICIPALITIES = f"""
@@ -58,20 +37,6 @@ SELECT product, rotulo, {_MEAN},
 FROM current GROUP BY product, rotulo
 """
 
-CROSS_FILTERED_RANKINGS = f"""
-WITH {CURRENT},
-members AS (
-    SELECT product,
-           CASE 0 WHEN grouping(rotulo) THEN 'rotulo' WHEN grouping(municipio) THEN 'municipio'
-                  ELSE 'provincia' END AS level,
-           provincia, municipio, rotulo, {_MEAN}, {EXACT_MEAN} AS mean
-    FROM current WHERE rotulo = 'ZURVANA'
-    GROUP BY product, GROUPING SETS ((provincia), (provincia, municipio), (rotulo))
-)
-SELECT * EXCLUDE (mean), rank() OVER (PARTITION BY product, level ORDER BY mean)::INT AS price_rank
-FROM members
-"""
-
 # Each linked ranking with the columns of its selection and the further columns of its members.
 _LINKED_RANKINGS = {
     "rotulo_in_municipio": ("provincia, municipio", "rotulo"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +64,11 @@ def _drain(
     root: str,
     source: Table,
     job: Callable[..., StreamingQuery],
-    stored: Iterable[Table] = (),
+    stored: Collection[Table] = (),
 ) -> Warehouse:
-    """Stream the table ``source`` through ``job``, on a fork of ``stored``."""
+    """Stream the table ``source`` through ``job``, in a trial that starts with ``stored``."""
     origin = Warehouse(spark, root)
-    trial = origin.fork([source, *stored])
+    trial = origin.trial(stored)
     query = job(trial, table_stream(origin, source), f"{trial.root}/checkpoint", every=None)
     query.awaitTermination()
     return trial

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,8 @@ class Folder:
     """A folder; every method takes a name relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(path))
         self._fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._fs.makeQualified(root).toString()
@@ -23,31 +25,23 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._fs.exists(self._path(name))
 
-    def names(self, name: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        if not self.exists(name):
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match a pattern with stars, fetched from the JVM in one piece."""
+        matches = self._fs.globStatus(self._path(pattern))
+        if not matches:
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(name)))
-
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._fs.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all; fail if the name is taken."""
-        parent = name.rpartition("/")[0]
-        draft = self._path(f"{parent}/.draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name} was written by someone else meanwhile")
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        name = "[^/,]*".join(map(re.escape, pattern.split("*")))
+        return sorted(set(re.findall(f"/({name})(?=,|}}$)", listed)))
+
+    def make_folder(self, name: str) -> None:
+        """Create a folder unless it exists."""
+        self._fs.mkdirs(self._path(name))
+
+    def touch(self, name: str) -> None:
+        """Create an empty file; fail if the name is taken."""
+        self._fs.create(self._path(name), False).close()
 
 
 class TemporaryFolder(Folder):

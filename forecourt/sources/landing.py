@@ -20,12 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.columns import TIME
+from forecourt.functions.times import EPOCH
 from forecourt.sources.files import Folder
 
-TEXT_OPTIONS = {"wholetext": "true", "pathGlobFilter": "*.json"}
+# Unlike the text source, this one opens a file only if its content is asked for.
+FILE_SOURCE = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "pathGlobFilter": "*.json",
+}
 
 _FILE_NAME = r"^(-?\d+)_(\d{8}T\d{6}\.\d{6}Z)_([\w.~-]*)\.json$"
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def file_name(delivery_id: int, ingestion_id: str, captured_at: datetime) -> str:
@@ -36,11 +41,11 @@ def file_name(delivery_id: int, ingestion_id: str, captured_at: datetime) -> str
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One document per non-empty ``.json`` file of ``folder``."""
-    return documents_of(spark.read.format("text").options(**TEXT_OPTIONS).load(folder))
+    return documents_of(spark.read.load(folder, **FILE_SOURCE))
 
 
 def documents_of(files: DataFrame) -> DataFrame:
-    """Turn a batch or stream of whole text files into documents.
+    """Turn a batch or stream of whole files into documents.
 
     A file whose name does not follow the pattern keeps its row, with the name as its id and no
     capture time, so that the ingest logs it as an error.
@@ -53,7 +58,7 @@ def documents_of(files: DataFrame) -> DataFrame:
         F.coalesce(ingestion_id, name).alias("ingestion_id"),
         F.try_to_timestamp(time, F.lit("yyyyMMdd'T'HHmmss.SSSSSSX")).alias(TIME),
         F.col("_metadata.file_path").alias("source_url"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -71,7 +76,7 @@ def write_landing_folder(documents: DataFrame, folder: str) -> int:
         file_system.create_dir(path)
         for batch in batches:
             for delivery_id, ingestion_id, micros, body in zip(*batch.columns, strict=True):
-                captured_at = _EPOCH + timedelta(microseconds=micros.as_py())
+                captured_at = EPOCH + timedelta(microseconds=micros.as_py())
                 name = file_name(delivery_id.as_py(), ingestion_id.as_py(), captured_at)
                 if file_system.get_file_info(f"{path}/{name}").is_file:
                     continue

@@ -13,8 +13,9 @@ class Table:
     """A table's declaration.
 
     Parquet enforces neither ``key`` nor ``required``; the audits count violations instead.
-    A ``daily`` table is stored by the UTC day of its capture time. ``sort_by`` orders the rows of
-    each file, which helps compression and lets lookups skip row groups.
+    A ``daily`` table is stored by the UTC day of its capture time. Only a ``revisable`` one can have
+    rows changed or taken out. ``sort_by`` orders the rows of each file, which helps compression and
+    lets lookups skip row groups.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     daily: bool = False
+    revisable: bool = False
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -32,6 +34,7 @@ class Table:
 
 _DELIVERY = {"delivery_id": "bigint", "ingestion_id": "string", TIME: "timestamp"}
 _PRICE = {TIME: "timestamp", "ideess": "string", "product": "string", PRICE: PRICE_TYPE}
+_SERIES = ("ideess", "product")
 _STATION = {
     "ideess": "string",
     "rotulo": "string",
@@ -67,7 +70,9 @@ INGESTION_LOG = Table(
     sort_by=("delivery_id",),
 )
 
-SILVER_STATIONS = Table("silver_stations", _STATION, key=("ideess",), sort_by=("ideess",))
+SILVER_STATIONS = Table(
+    "silver_stations", _STATION, key=("ideess",), revisable=True, sort_by=("ideess",)
+)
 SILVER_PRICES = Table(
     "silver_prices",
     _PRICE,
@@ -88,6 +93,7 @@ REJECTED_PRICES = Table(
     },
     daily=True,
     sort_by=(TIME,),
+    revisable=True,
 )
 
 GOLD_STATIONS = Table(
@@ -96,12 +102,14 @@ GOLD_STATIONS = Table(
     key=("station_key",),
     required=("ideess",),
     sort_by=("station_key",),
+    revisable=True,
 )
 GOLD_PRODUCTS = Table(
     "gold_products",
     {"product_key": "bigint", "product": "string"},
     key=("product_key",),
     required=("product",),
+    revisable=True,
 )
 GOLD_DATETIMES = Table(
     "gold_datetimes",
@@ -133,8 +141,22 @@ GOLD_FACTS = Table(
     required=("station_key", "datetime_key"),
     daily=True,
     sort_by=("station_key", "product_key", TIME),
+    revisable=True,
+)
+
+# What a repair takes out of the star: each row, why it went, and which revision it was in.
+_REMOVAL = {"outcome": "string", "from_revision": "int"}
+QUARANTINED_STATIONS = Table("quarantined_stations", {**GOLD_STATIONS.columns, **_REMOVAL})
+QUARANTINED_FACTS = Table(
+    "quarantined_facts", {**GOLD_FACTS.columns, **_REMOVAL}, daily=True, sort_by=(TIME,)
 )
 
+REFRESH_PROGRESS = Table(
+    "refresh_progress",
+    {"capture_day": "string", "loaded": "bigint", "described": "bigint", "owed": "boolean"},
+    key=("capture_day",),
+    revisable=True,
+)
 ETL_LOG = Table(
     "etl_log",
     {
@@ -166,17 +188,19 @@ PRICE_EFFECTS = Table(
     "price_effects",
     {"product": "string", "factor": "string", "name": "string", "effect": "double"},
     key=("product", "factor", "name"),
+    revisable=True,
 )
 FORECAST_SCORES = Table(
     "forecast_scores",
     {"product": "string", "forecasts": "bigint", "model_mae": "double", "naive_mae": "double"},
     key=("product",),
+    revisable=True,
 )
 
 # What the live price streams write. Each keeps last prices of its own, as they advance separately.
-LIVE_PRICES = Table("live_prices", _PRICE, key=("ideess", "product"))
-LIVE_CHANGE_PRICES = Table("live_change_prices", _PRICE, key=("ideess", "product"))
-LIVE_RANKING_PRICES = Table("live_ranking_prices", _PRICE, key=("ideess", "product"))
+LIVE_PRICES = Table("live_prices", _PRICE, key=_SERIES, revisable=True)
+LIVE_CHANGE_PRICES = Table("live_change_prices", _PRICE, key=_SERIES, revisable=True)
+LIVE_RANKING_PRICES = Table("live_ranking_prices", _PRICE, key=_SERIES, revisable=True)
 LIVE_CHANGES = Table(
     "live_changes",
     {
@@ -206,6 +230,7 @@ LIVE_SLOTS = Table(
         "max_price": PRICE_TYPE,
     },
     key=("product", "slot_start"),
+    revisable=True,
 )
 LIVE_RANKING = Table(
     "live_ranking",
@@ -217,6 +242,7 @@ LIVE_RANKING = Table(
         "price_rank": "int",
     },
     key=("product", "provincia"),
+    revisable=True,
 )
 
 RAW = (RAW_CAPTURES, INGESTION_LOG)

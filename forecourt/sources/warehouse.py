@@ -1,24 +1,26 @@
-"""Parquet tables under one root folder, changed by adding files and never by overwriting them.
+"""Parquet tables under one root folder, written by Spark's ordinary partitioned appends.
 
-A write is an ordinary Spark write into a new folder, followed by a small JSON file that lists the
-folders now making up the table::
+Most tables only grow, and are plain folders, partitioned by capture day if they are large. A table
+whose rows can change has one more partition column::
 
-    <root>/gold_facts/data/<write id>/part=2025-01-31/*.parquet
-    <root>/gold_facts/00000007.json
+    <root>/silver_prices/day=2025-01-31/*.parquet
+    <root>/gold_facts/day=2025-01-31/revision=0/*.parquet
 
-Readers follow the newest list, so a job that stops half way changes nothing, and a report that is
-running keeps the files it started with. A plain ``<root>/<table>.parquet`` file or folder is taken
-as the table's initial content where it lies. Each table expects one writer at a time.
+Overwriting a day in place would lose it if the job stopped half way. A corrected day is therefore
+written as its next revision, which counts once it is marked complete. Nothing is ever deleted here;
+a revision below a complete one may be expired at leisure.
+
+A plain ``<root>/<table>.parquet`` file or folder is the table's initial content and is only read.
+Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import json
+import secrets
 import uuid
-from collections.abc import Collection, Iterable, Iterator
-from contextlib import contextmanager
-from datetime import datetime, timedelta
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime, timedelta
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,195 +37,191 @@ from forecourt.sources.tables import LAYERS, Table
 # The parts of a daily table are ISO dates; any other table has this single part.
 WHOLE = "all"
 
-# Enough shuffle buckets that two days of one write seldom have to share a task.
-_PART_BUCKETS = 1000
-
-
-class Version(NamedTuple):
-    """What a table consists of: written folders, and imported data minus the replaced parts."""
-
-    number: int = 0
-    folders: tuple[str, ...] = ()
-    imported: str | None = None
-    replaced: tuple[str, ...] = ()
+# What is stored beside a table's own columns: where a row lies, and which load did what to it.
+DAY, REVISION, LOAD_ID = "day", "revision", "load_id"
+_BOOKKEEPING = {ACTION: "string", LOAD_ID: "string", DAY: "date", REVISION: "int"}
+_COMPLETE = "_COMPLETE"
 
-    def without(self, parts: Collection[str]) -> Version:
-        """This content with the given parts left out."""
-        if WHOLE in parts:
-            return Version(self.number)
-        return self._replace(
-            folders=tuple(folder for folder in self.folders if _part_of(folder) not in parts),
-            replaced=tuple(sorted({*self.replaced, *parts})) if self.imported else (),
-        )
+# Enough shuffle buckets that two days of one write seldom have to share a task.
+_DAY_BUCKETS = 1000
 
 
-class Commit(NamedTuple):
-    """The outcome of one write, read back from the stored files."""
+class Load(NamedTuple):
+    """The outcome of writing to a table, read back from the stored files."""
 
-    spark: SparkSession
+    warehouse: Warehouse
     table: Table
-    untouched: Version
-    new_folders: tuple[str, ...]
+    load_id: str
 
     def written(self) -> DataFrame:
-        """The rows that the write stored."""
-        return _scan(self.spark, self.table, Version(folders=self.new_folders))
+        """The rows that the load stored."""
+        rows = self.warehouse.scan(self.table)
+        return rows.where(F.col(LOAD_ID) == self.load_id).select(*self.table.columns)
 
     def table_after(self) -> DataFrame:
-        """The whole table after the write, with the ``action`` that it took on each row."""
-        traced = dataclasses.replace(self.table, columns={**self.table.columns, ACTION: "string"})
-        written = _scan(self.spark, traced, Version(folders=self.new_folders))
-        kept = _scan(self.spark, self.table, self.untouched).withColumn(ACTION, F.lit(KEPT))
-        return kept.unionByName(written)
+        """The whole table, with the ``action`` that the load took on each row."""
+        action = F.when(F.col(LOAD_ID) == self.load_id, F.col(ACTION)).otherwise(KEPT)
+        return self.warehouse.scan(self.table).select(*self.table.columns, action.alias(ACTION))
 
 
+@dataclass
 class Warehouse:
-    """The tables under ``root``. Writing to one of the ``locked`` tables raises an error."""
+    """The tables under ``root``, on top of any ``initial`` rows; ``locked`` ones refuse writes."""
+
+    spark: SparkSession
+    root: str
+    locked: Collection[Table] = ()
+    initial: Mapping[Table, DataFrame] = field(default_factory=dict)
 
-    def __init__(self, spark: SparkSession, root: str, locked: Collection[Table] = ()) -> None:
-        self.spark = with_defaults(spark, FEED_DEFAULTS)
-        self._folder = Folder(spark, root)
-        self._locked = locked
+    def __post_init__(self) -> None:
+        self._folder = Folder(with_defaults(self.spark, FEED_DEFAULTS), self.root)
         self.root = self._folder.uri
 
     def create(self, tables: Iterable[Table] = LAYERS) -> Warehouse:
         """Create those of ``tables`` that are missing; a new table reads as empty."""
         for table in tables:
-            if self._find(table) is None:
-                self._publish(table, Version(1))
+            self._folder.make_folder(table.name)
         return self
 
-    def fork(self, tables: Iterable[Table], root: str | None = None) -> Warehouse:
-        """An independent copy of ``tables`` that shares their data files, by default in scratch."""
-        fork = Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"))
-        for table in tables:
-            fork._publish(table, self._current(table)._replace(number=1))
-        return fork
+    def trial(self, tables: Collection[Table]) -> Warehouse:
+        """A warehouse in scratch space whose initial content is ``tables`` as they are now."""
+        initial = {table: self.read(table) for table in tables}
+        folder = scratch_folder(self.spark, "warehouse")
+        return Warehouse(self.spark, folder, initial=initial).create(tables)
+
+    def locking(self, tables: Collection[Table]) -> Warehouse:
+        """The same warehouse with ``tables`` locked, to rehearse a failure."""
+        return replace(self, locked=tables)
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """The table with its declared types, or only the given parts of it."""
-        return _scan(self.spark, table, self._current(table), parts)
+        if parts is None or WHOLE in parts:
+            return self.scan(table).drop(*_BOOKKEEPING)
+        if not parts:
+            return _empty(self.spark, table.columns)
+        midnights = sorted(map(datetime.fromisoformat, parts))
+        rows = self.scan(table, lambda day: day in parts).where(
+            F.col(DAY).isin([midnight.date() for midnight in midnights])
+            # The range of times also lets unpartitioned initial content skip row groups.
+            & in_period(TIME, midnights[0], midnights[-1] + timedelta(days=1))
+        )
+        return rows.drop(*_BOOKKEEPING)
 
     def read_period(self, table: Table, start: datetime | None, end: datetime | None) -> DataFrame:
-        """A daily table's rows from ``start`` until before ``end``; other days are never listed."""
-        version = self._current(table)
-        first = as_utc(start or datetime.min).date().isoformat()
-        last = as_utc(end or datetime.max).date().isoformat()
-        folders = tuple(folder for folder in version.folders if first <= _part_of(folder) <= last)
-        rows = _scan(self.spark, table, version._replace(folders=folders))
-        return rows.where(in_period(TIME, start, end))
-
-    def days(self, table: Table) -> list[str]:
-        """The days on which a daily table has rows; only imported data is scanned to tell."""
-        version = self._current(table)
-        days = set(map(_part_of, version.folders))
-        if version.imported:
-            days.update(parts_of(table, _scan(self.spark, table, version._replace(folders=()))))
-        return sorted(days)
-
-    @contextmanager
-    def unseen_days(self, table: Table, reader: str) -> Iterator[list[str] | None]:
-        """The days written since ``reader`` last completed such a block; ``None`` the first time.
-
-        Progress is kept by folder and not by capture time, so late rows are never missed.
-        """
-        bookmark = dataclasses.replace(table, name=f"{table.name}/seen-by-{reader}")
-        seen, current = self._find(bookmark), self._current(table)
-        if seen is None:
-            yield None
-        else:
-            yield sorted({_part_of(folder) for folder in set(current.folders) - set(seen.folders)})
-        if current != seen:
-            self._publish(bookmark, current)
+        """A daily table's rows from ``start`` until before ``end``; other days are never opened."""
+        if not start and not end:
+            return self.read(table)
+        first, last = as_utc(start or datetime.min).date(), as_utc(end or datetime.max).date()
+        rows = self.scan(table, lambda day: first.isoformat() <= day <= last.isoformat())
+        on_days = F.col(DAY).between(first.isoformat(), last.isoformat())
+        return rows.where(on_days & in_period(TIME, start, end)).drop(*_BOOKKEEPING)
 
     def read_for_parsing(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """A table of JSON documents, in enough partitions to keep all cores busy."""
         return across_cores(self.read(table, parts))
 
-    def file_pattern(self, table: Table) -> str:
-        """A glob for all data ever imported into or written to the table under this root."""
-        return f"{self.root}/{{{table.name}.parquet,{table.name}/data/*/part=*}}"
+    def scan(self, table: Table, wanted: Callable[[str], bool] = lambda part: True) -> DataFrame:
+        """The initial content and the ``wanted`` written parts, with the bookkeeping columns."""
+        initial = self._initial(table)
+        if initial is None and not self._folder.exists(table.name):
+            raise FileNotFoundError(f"there is no table {table.name} under {self.root}")
+        columns, revisions = {**table.columns, **_BOOKKEEPING}, self._revisions(table, wanted)
+        pieces = []
+        if revisions:
+            schema = ", ".join(map(" ".join, columns.items()))
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+            folders = (f"{self.root}/{_folder_of(table, *each)}" for each in revisions.items())
+            pieces.append(reader.parquet(*folders))
+        rewritten = [part for part, revision in revisions.items() if revision]
+        if initial is not None and WHOLE not in rewritten:
+            if rewritten:
+                initial = initial.where(~utc_date(TIME).isin([*map(date.fromisoformat, rewritten)]))
+            pieces.append(_as_stored(table, initial))
+        return reduce(DataFrame.unionByName, pieces) if pieces else _empty(self.spark, columns)
+
+    def written_days(self, table: Table) -> list[str]:
+        """The days for which a daily table has a folder, oldest first; no rows are read."""
+        return [name.rpartition("=")[2] for name in self._folder.glob(f"{table.name}/{DAY}=*")]
 
-    def append(self, table: Table, rows: DataFrame) -> Commit:
-        """Add ``rows`` to the table."""
-        return self.replace(table, rows, parts=())
+    def days(self, table: Table) -> list[str]:
+        """The days on which a daily table may have rows; only initial content is read to tell."""
+        initial = self._initial(table)
+        imported = () if initial is None else parts_of(table, initial)
+        return sorted({*self.written_days(table), *imported})
 
-    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] = (WHOLE,)) -> Commit:
-        """In one step, take ``parts`` out of the table and add ``rows``, which may read them."""
-        if table in self._locked:
-            raise PermissionError(f"{table.name} is locked against writes")
-        if not table.daily and set(parts) - {WHOLE}:
-            raise ValueError(f"{table.name} is not stored by day")
-        before = self._find(table) or Version()
-        home = f"{table.name}/data/{uuid.uuid4().hex}"
-        _lay_out(table, rows).write.partitionBy("part").parquet(f"{self.root}/{home}")
-        added = self._part_folders(home)
-        untouched = before.without(parts)
-        after = untouched._replace(folders=untouched.folders + added)
-        if after != before or before == Version():
-            self._publish(table, after._replace(number=before.number + 1))
-        return Commit(self.spark, table, untouched, added)
-
-    def compact(self, table: Table, parts: Collection[str] = (WHOLE,)) -> Commit:
-        """Rewrite ``parts`` as one folder each, to undo many small appends or lay out an import."""
-        return self.replace(table, self.read(table, parts).withColumn(ACTION, F.lit(KEPT)), parts)
-
-    def unused_paths(self, table: Table) -> list[str]:
-        """Old lists and data folders that the table no longer needs; nothing is removed here.
-
-        They may be expired once no write is under way and no reader or fork still uses them.
-        """
-        used = set(self._current(table).folders)
-        old_lists = [f"{self.root}/{name}" for name in self._lists(table)[:-1]]
-        return old_lists + [
-            folder
-            for write in self._folder.names(f"{table.name}/data")
-            for folder in self._part_folders(f"{table.name}/data/{write}")
-            if folder not in used
-        ]
-
-    def _lists(self, table: Table) -> list[str]:
-        names = self._folder.names(table.name)
-        return [f"{table.name}/{name}" for name in names if name.endswith(".json")]
-
-    def _part_folders(self, write: str) -> tuple[str, ...]:
-        names = self._folder.names(write)
-        return tuple(f"{self.root}/{write}/{name}" for name in names if name.startswith("part="))
-
-    def _current(self, table: Table) -> Version:
-        version = self._find(table)
-        if version is None:
-            raise FileNotFoundError(f"there is no table {table.name} under {self.root}")
-        return version
-
-    def _find(self, table: Table) -> Version | None:
-        lists = self._lists(table)
-        if not lists:
-            plain = f"{table.name}.parquet"
-            return Version(imported=f"{self.root}/{plain}") if self._folder.exists(plain) else None
-        stored = json.loads(self._folder.read_text(lists[-1]))
-        return Version(
-            number=stored["number"],
-            folders=tuple(map(self._absolute, stored["folders"])),
-            imported=stored["imported"] and self._absolute(stored["imported"]),
-            replaced=tuple(stored["replaced"]),
-        )
+    def file_pattern(self, table: Table) -> str:
+        """A glob for the files of a table that only grows: the same ones that a read opens."""
+        if table.revisable:
+            raise ValueError(f"{table.name} can be rewritten, so its files are not its content")
+        return f"{self.root}/{{{table.name}.parquet,{_folder_of(table, '*', 0)}}}"
 
-    def _publish(self, table: Table, version: Version) -> None:
-        stored = {
-            "number": version.number,
-            "folders": [self._relative(folder) for folder in version.folders],
-            "imported": version.imported and self._relative(version.imported),
-            "replaced": version.replaced,
-        }
-        self._folder.publish_text(f"{table.name}/{version.number:08d}.json", json.dumps(stored))
+    def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> Load:
+        """Add ``rows`` to the table; several appends can count as one load by sharing its id."""
+        return self._write(table, rows, self._revisions(table), load_id or new_load_id())
 
-    def _relative(self, path: str) -> str:
-        """Paths under the root are stored relative to it, so that a warehouse can be moved."""
-        return "." + path.removeprefix(self.root) if path.startswith(f"{self.root}/") else path
+    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] = (WHOLE,)) -> Load:
+        """Take ``parts`` out of the table and add ``rows``, which may read them.
 
-    def _absolute(self, path: str) -> str:
-        return self.root + path.removeprefix(".") if path.startswith("./") else path
+        A stop at any moment leaves each part either as it was or as it should become.
+        """
+        if parts and not table.revisable or not table.daily and set(parts) - {WHOLE}:
+            raise ValueError(f"{', '.join(parts)} of {table.name} cannot be replaced")
+        if table.daily and WHOLE in parts:
+            parts = self.days(table)
+        revisions = self._revisions(table)
+        for part in parts:
+            revisions[part] = revisions.get(part, 0) + 1
+            while self._folder.exists(_folder_of(table, part, revisions[part])):
+                revisions[part] += 1
+        load = self._write(table, rows, revisions, new_load_id())
+        for part in parts:
+            self._folder.touch(f"{_folder_of(table, part, revisions[part])}/{_COMPLETE}")
+        return load
+
+    def _initial(self, table: Table) -> DataFrame | None:
+        if table in self.initial or not self._folder.exists(f"{table.name}.parquet"):
+            return self.initial.get(table)
+        reader = self.spark.read.schema(table.ddl)
+        return reader.parquet(f"{self.root}/{table.name}.parquet").selectExpr(*table.columns)
+
+    def _revisions(
+        self, table: Table, wanted: Callable[[str], bool] = lambda part: True
+    ) -> dict[str, int]:
+        """The revision that counts for each written part: its highest complete one, or else 0."""
+        found = []
+        for name in self._folder.glob(_folder_of(table, "*", "*")):
+            values = dict(level.split("=") for level in name.split("/")[1:])
+            found.append((int(values.get(REVISION, 0)), values.get(DAY, WHOLE), name))
+        current: dict[str, int] = {}
+        for revision, part, name in sorted(found, reverse=True):
+            if part not in current and wanted(part):
+                if revision == 0 or self._folder.exists(f"{name}/{_COMPLETE}"):
+                    current[part] = revision
+        return current
+
+    def _write(
+        self, table: Table, rows: DataFrame, revisions: Mapping[str, int], load_id: str
+    ) -> Load:
+        if table in self.locked:
+            raise PermissionError(f"{table.name} is locked against writes")
+        action = F.col(ACTION) if ACTION in rows.columns else F.lit(INSERTED)
+        declared = (F.col(name).cast(data_type) for name, data_type in table.columns.items())
+        partitions = _partition_values(table, revisions)
+        rows = rows.select(*declared, action.alias(ACTION), F.lit(load_id).alias(LOAD_ID))
+        rows = rows.withColumns(partitions)
+        if table.sort_by:
+            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", *([_DAY_BUCKETS, DAY] if table.daily else []))
+            rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
+        # Under an attempt number of its own, a write never adopts the files of one that crashed.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(*partitions).parquet(f"{self.root}/{table.name}")
+        return Load(self, table, load_id)
+
+
+def new_load_id() -> str:
+    """A name for the rows that one run of a job stores."""
+    return uuid.uuid4().hex
 
 
 def across_cores(documents: DataFrame) -> DataFrame:
@@ -236,52 +234,36 @@ def across_cores(documents: DataFrame) -> DataFrame:
     return documents if has_enough else documents.repartition(cores)
 
 
+def part_of(table: Table) -> Column:
+    """The part of ``table`` that a row falls into."""
+    return utc_date(TIME).cast("string") if table.daily else F.lit(WHOLE)
+
+
 def parts_of(table: Table, rows: DataFrame) -> list[str]:
     """The parts of ``table`` that ``rows`` fall into: at most one per calendar day."""
-    return sorted(str(row.part) for row in rows.select(_part(table)).distinct().collect())
-
-
-def _part(table: Table) -> Column:
-    return (utc_date(TIME) if table.daily else F.lit(WHOLE)).alias("part")
-
-
-def _part_of(folder: str) -> str:
-    return folder.rpartition("part=")[2]
-
-
-def _lay_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Cast rows to the declared types and arrange them for writing."""
-    action = F.col(ACTION) if ACTION in rows.columns else F.lit(INSERTED)
-    declared = (F.col(name).cast(data_type) for name, data_type in table.columns.items())
-    rows = rows.select(*declared, action.alias(ACTION), _part(table))
-    if not table.sort_by:
-        return rows
-    # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-    balanced = rows.hint("rebalance", _PART_BUCKETS, "part")
-    return balanced.sortWithinPartitions("part", *table.sort_by)
-
-
-def _scan(
-    spark: SparkSession, table: Table, version: Version, parts: Collection[str] | None = None
-) -> DataFrame:
-    everything = parts is None or WHOLE in parts
-    folders = [folder for folder in version.folders if everything or _part_of(folder) in parts]
-    pieces = [spark.read.schema(table.ddl).parquet(*folders)] if folders else []
-    if version.imported and (everything or parts):
-        imported = spark.read.schema(table.ddl).parquet(version.imported).select(*table.columns)
-        if not everything:
-            imported = imported.where(_on_days(parts))
-        if version.replaced:
-            imported = imported.where(~_on_days(version.replaced))
-        pieces.append(imported)
-    if not pieces:
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-        return spark.range(0).select(*nulls).limit(0)
-    return reduce(DataFrame.unionByName, pieces)
-
-
-def _on_days(days: Collection[str]) -> Column:
-    """Whether a row was captured on one of ``days``; the range test reaches the Parquet reader."""
-    midnights = sorted(map(datetime.fromisoformat, days))
-    listed = utc_date(TIME).isin([midnight.date() for midnight in midnights])
-    return in_period(TIME, midnights[0], midnights[-1] + timedelta(days=1)) & listed
+    part = utc_date(TIME) if table.daily else F.lit(WHOLE)
+    return sorted(str(row[0]) for row in rows.select(part).distinct().collect())
+
+
+def _folder_of(table: Table, part: str, revision: int | str) -> str:
+    day = f"/{DAY}={part}" if table.daily else ""
+    return f"{table.name}{day}/{REVISION}={revision}" if table.revisable else table.name + day
+
+
+def _partition_values(table: Table, revisions: Mapping[str, int]) -> dict[str, Column]:
+    values = {DAY: utc_date(TIME)} if table.daily else {}
+    if table.revisable:
+        later = [F.lit(value) for entry in revisions.items() if entry[1] for value in entry]
+        values[REVISION] = F.zeroifnull(F.create_map(*later)[part_of(table)]) if later else F.lit(0)
+    return values
+
+
+def _as_stored(table: Table, initial: DataFrame) -> DataFrame:
+    unloaded = (f"string(NULL) AS {name}" for name in (ACTION, LOAD_ID))
+    day = utc_date(TIME) if table.daily else F.lit(None).cast("date")
+    return initial.selectExpr("*", *unloaded, f"0 AS {REVISION}").withColumn(DAY, day)
+
+
+def _empty(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in columns.items())
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -9,34 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.columns import TIME
 from forecourt.feed import FUEL_FEED, Feed
 from forecourt.functions.times import utc_date
-from forecourt.jobs.gold import refresh_gold
-from forecourt.jobs.ingest import ingest
-from forecourt.jobs.refresh import RefreshOptions, load_silver
+from forecourt.jobs.ingest import ingest, unlogged
+from forecourt.jobs.progress import Progress
+from forecourt.jobs.refresh import RefreshOptions, load_gold, load_silver
 from forecourt.jobs.run_log import logged_refresh, logged_task
 from forecourt.sources.tables import RAW, RAW_CAPTURES
-from forecourt.sources.warehouse import Warehouse, across_cores
-from forecourt.streaming.runtime import start
+from forecourt.sources.warehouse import Warehouse
+from forecourt.streaming.runtime import FileSource, start
 
 REFRESH_INTERVAL = "3 hours"
 
 
 def start_ingest(
     warehouse: Warehouse,
-    documents: DataFrame,
+    documents: FileSource,
     checkpoint: str,
     every: str | None = None,
     feed: Feed = FUEL_FEED,
 ) -> StreamingQuery:
     """Store each arriving capture id once, and log every document."""
+
+    def handle(batch: DataFrame) -> None:
+        (last,) = batch.agg(F.max("delivery_id")).first()
+        _ingest_in_order(warehouse, documents, batch, last, feed)
+
     warehouse.create(RAW)
-    return start(
-        documents, lambda batch: ingest(warehouse, across_cores(batch), feed), checkpoint, every
-    )
+    return start(documents, handle, checkpoint, every)
 
 
 def start_refresh(
     warehouse: Warehouse,
-    documents: DataFrame,
+    documents: FileSource,
     checkpoint: str,
     every: str | None = REFRESH_INTERVAL,
     feed: Feed = FUEL_FEED,
@@ -47,25 +50,45 @@ def start_refresh(
     A stored price is never replaced, so the earlier delivery wins within a batch too, and batch
     boundaries do not change the prices.
     """
+
+    def handle(batch: DataFrame) -> None:
+        options = RefreshOptions(feed, zone, precedence="delivery_id")
+        with logged_task(warehouse), logged_refresh(warehouse):
+            _refresh_batch(warehouse, documents, batch, options)
+
     warehouse.create()
-    options = RefreshOptions(feed, zone, precedence="delivery_id")
-    return start(
-        documents, lambda batch: refresh_batch(warehouse, batch, options), checkpoint, every
-    )
+    return start(documents, handle, checkpoint, every)
+
+
+def _ingest_in_order(
+    warehouse: Warehouse, documents: FileSource, batch: DataFrame, last: int | None, feed: Feed
+) -> None:
+    """Ingest a batch that ends with delivery ``last``, and any landed delivery that it overtook.
+
+    Spark takes files by modification time, which need not be the order of their deliveries.
+    """
+    due = documents.landed().where(F.isnull("delivery_id") | (F.col("delivery_id") <= last))
+    overtaken = unlogged(warehouse, due).join(batch, "delivery_id", "left_anti")
+    ingest(warehouse, batch if overtaken.isEmpty() else due, feed)
 
 
-def refresh_batch(warehouse: Warehouse, documents: DataFrame, options: RefreshOptions) -> None:
-    """Carry one batch of documents into GOLD, reading only the days that it touches.
+def _refresh_batch(
+    warehouse: Warehouse, documents: FileSource, batch: DataFrame, options: RefreshOptions
+) -> None:
+    """Carry one batch into GOLD, reading only the days that it touches.
 
-    The batch's captures are read back from RAW whether this attempt stored them or an interrupted
-    one did, so a replay finishes what the failure left undone.
+    Captures are read back from RAW whether this attempt stored them or an interrupted one did, so a
+    replay finishes what a failure left undone. Earlier deliveries of the same times are read with
+    them, since those have the first say on a price.
     """
-    with logged_task(warehouse), logged_refresh(warehouse):
-        ingest(warehouse, across_cores(documents), options.feed)
-        days, first, last = documents.agg(
-            F.collect_set(utc_date(TIME).cast("string")), F.min("delivery_id"), F.max("delivery_id")
-        ).first()
-        captures = warehouse.read_for_parsing(RAW_CAPTURES, days)
-        in_batch = F.col("delivery_id").between(first, last)
-        load_silver(warehouse, captures.where(in_batch), days, options)
-        refresh_gold(warehouse, days, options.feed, options.zone)
+    micros, day = F.unix_micros(TIME), utc_date(TIME).cast("string")
+    last, days, oldest, newest = batch.agg(
+        F.max("delivery_id"), F.collect_set(day), F.min(micros), F.max(micros)
+    ).first()
+    _ingest_in_order(warehouse, documents, batch, last, options.feed)
+    captures = warehouse.read_for_parsing(RAW_CAPTURES, days)
+    captures = captures.where((F.col("delivery_id") <= last) & micros.between(oldest, newest))
+    load_silver(warehouse, captures, days, options)
+    progress = Progress(warehouse)
+    load_gold(warehouse, days, options, progress)
+    progress.save()

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.columns import PRICE, TIME
 from forecourt.functions.prices import price_summary
-from forecourt.functions.times import slot_start, utc_date
+from forecourt.functions.times import newest_time, slot_start, utc_date
 from forecourt.jobs.writes import insert_missing
 from forecourt.operators import series
 from forecourt.operators.dedupe import lookup_table, newest_prices, priced
@@ -28,13 +28,13 @@ from forecourt.sources.tables import (
     Table,
 )
 from forecourt.sources.warehouse import Warehouse, parts_of
-from forecourt.streaming.runtime import start
+from forecourt.streaming.runtime import FileSource, start
 
 _SERIES = ["ideess", "product"]
 
 
 def start_current_prices(
-    warehouse: Warehouse, prices: DataFrame, checkpoint: str, every: str | None = None
+    warehouse: Warehouse, prices: FileSource, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain the last known price of every station and product; prices may come in any order."""
     warehouse.create([LIVE_PRICES])
@@ -42,15 +42,25 @@ def start_current_prices(
 
 
 def start_price_changes(
-    warehouse: Warehouse, prices: DataFrame, checkpoint: str, every: str | None = None
+    warehouse: Warehouse, prices: FileSource, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append an event whenever a price differs from the one before; prices come in time order."""
+    """Append an event whenever a price differs from the one before.
+
+    Prices are taken in time order: a batch brings along the landed rows that it has overtaken.
+    """
+
+    def handle(batch: DataFrame) -> None:
+        reached = newest_time(warehouse.read(LIVE_CHANGE_PRICES), TIME)
+        due = prices.landed(reached).where(F.col(TIME) <= F.lit(newest_time(batch, TIME)))
+        late = batch.where(F.col(TIME) < F.lit(reached)).select(*due.columns)
+        record_price_changes(warehouse, due.unionByName(late))
+
     warehouse.create([LIVE_CHANGE_PRICES, LIVE_CHANGES])
-    return start(prices, partial(record_price_changes, warehouse), checkpoint, every)
+    return start(prices, handle, checkpoint, every)
 
 
 def start_slot_statistics(
-    warehouse: Warehouse, prices: DataFrame, checkpoint: str, every: str | None = None
+    warehouse: Warehouse, prices: FileSource, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Maintain each product's statistics per three-hour slot, revising old slots for late rows."""
     warehouse.create([LIVE_OBSERVATIONS, LIVE_SLOTS])
@@ -58,7 +68,7 @@ def start_slot_statistics(
 
 
 def start_province_ranking(
-    warehouse: Warehouse, prices: DataFrame, checkpoint: str, every: str | None = None
+    warehouse: Warehouse, prices: FileSource, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the ranking of provinces by current price after every batch."""
     warehouse.create([LIVE_RANKING_PRICES, LIVE_RANKING])

@@ -3,35 +3,49 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from forecourt.sources.landing import TEXT_OPTIONS, documents_of
+from forecourt.sources.landing import FILE_SOURCE, documents_of, read_landing_folder
 from forecourt.sources.tables import Table
 from forecourt.sources.warehouse import Warehouse
 
 # By default Spark silently skips files that are a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
+# The most that a batch reads, unless one file is larger, so that a backfill saves its progress.
+MAX_BATCH_BYTES = 16 << 30
 
-def landing_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+
+class FileSource(NamedTuple):
+    """Arriving files as a stream, and a way to read all that have landed, whatever their turn."""
+
+    stream: DataFrame
+    landed: Callable[..., DataFrame]
+
+
+def landing_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> FileSource:
     """The documents that arrive in a landing folder, at most ``max_files`` to a batch."""
-    files = _reader(spark, max_files).format("text").schema("value string").options(**TEXT_OPTIONS)
-    return documents_of(files.load(folder))
+    files = _reader(spark, max_files).load(folder, **FILE_SOURCE)
+    return FileSource(documents_of(files), lambda: read_landing_folder(spark, folder))
 
 
-def table_stream(warehouse: Warehouse, table: Table, max_files: int | None = None) -> DataFrame:
-    """The rows of an append-only table, imported or written, and those that it gains later.
+def table_stream(warehouse: Warehouse, table: Table, max_files: int | None = None) -> FileSource:
+    """The rows of a table that only grows, and those that it gains later.
 
-    A retried or compacted write delivers its rows again, which all jobs here tolerate.
+    For a daily table, ``landed`` accepts the time from which to read.
     """
-    reader = _reader(warehouse.spark, max_files).schema(table.ddl)
-    return reader.parquet(warehouse.file_pattern(table))
+    rows = _reader(warehouse.spark, max_files).schema(table.ddl)
+    return FileSource(
+        rows.parquet(warehouse.file_pattern(table)),
+        lambda since=None: warehouse.read_period(table, since, None),
+    )
 
 
 def start(
-    stream: DataFrame, handle: Callable[[DataFrame], object], checkpoint: str, every: str | None
+    source: FileSource, handle: Callable[[DataFrame], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
     """Pass each batch to ``handle``, at the interval ``every``, or else until nothing is left.
 
@@ -40,7 +54,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+        source.stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -49,4 +63,6 @@ def start(
 
 def _reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+    if max_files:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)

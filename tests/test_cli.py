@@ -29,7 +29,7 @@ def test_from_landed_files_to_a_report(spark, tmp_path, capsys):
     assert main(["live", root, "ranking", str(tmp_path / "live"), "--once"]) == 0
     assert main(["gold", root, "--days", "2025-01-10"]) == 0
     assert main(["quarantine", root]) == 0
-    assert main(["compact", root, "gold_facts"]) == 0
+    assert main(["repair", root]) == 0
     assert main(["query", root, "rank_provinces", "--provinces", "N", "S", "--output", report]) == 0
 
     assert Warehouse(spark, root).read(LIVE_RANKING).count() == 3
@@ -52,6 +52,8 @@ def test_query_parameters_can_be_set(spark, tmp_path):
     assert tuples(spark.read.parquet(output)) == [("1", "Gasoleo A", at(0), euros(1.4))]
     with pytest.raises(SystemExit, match="no parameter when"):
         main(["query", root, "prices_as_of", "--set", "when=now"])
+    with pytest.raises(SystemExit, match="needs --set moment"):
+        main(["query", root, "prices_as_of"])
 
 
 def test_filters_are_refused_where_they_would_be_ignored(spark, tmp_path):

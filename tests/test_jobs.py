@@ -7,12 +7,14 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from forecourt.feed import FUEL_FEED, Product
+from forecourt.functions.times import EPOCH
+from forecourt.jobs import gold
 from forecourt.jobs.ingest import ingest
-from forecourt.jobs.refresh import RefreshOptions, refresh, refresh_new
+from forecourt.jobs.refresh import RefreshOptions, refresh, refresh_task
 from forecourt.plans import audits, history, reports
 from forecourt.sources import tables
 from forecourt.sources.warehouse import Warehouse
-from tests.support import body, euros, frame, records, tuples
+from tests.support import body, euros, frame, records, settings, tuples, write_tables
 
 DIESEL, PETROL, ADBLUE = "Precio Gasoleo A", "Precio Gasolina 95 E5", "Precio AdBlue"
 CORUNA, MADRID = {"Provincia": "CORUÑA"}, {"Provincia": "MADRID"}
@@ -69,7 +71,7 @@ def ingested(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def refreshed(ingested):
-    warehouse = ingested.fork(tables.LAYERS)
+    warehouse = ingested.trial(tables.LAYERS)
     assert refresh(warehouse) == "OK"
     return warehouse
 
@@ -83,7 +85,7 @@ def test_the_ingest_stores_whole_payloads_and_logs_every_document(ingested):
 
 
 def test_ingesting_again_changes_nothing(ingested):
-    again = ingested.fork(tables.RAW)
+    again = ingested.trial(tables.RAW)
     land(again, DOCUMENTS)
     assert contents(again, tables.RAW) == contents(ingested, tables.RAW)
 
@@ -98,10 +100,25 @@ def test_an_interrupted_ingest_is_completed_by_the_next(spark, ingested, tmp_pat
 
 
 def test_an_invalid_document_does_not_use_up_its_id(ingested):
-    retried = land(ingested.fork(tables.RAW), [(9, "c5", TIMES[5], None, body())])
+    retried = land(ingested.trial(tables.RAW), [(9, "c5", TIMES[5], None, body())])
     assert tuples(retried.captures.written().select("ingestion_id")) == [("c5",)]
 
 
+def test_small_batches_store_the_same_and_shuffle_no_body(spark, ingested, tmp_path, monkeypatch):
+    def append(self, table, rows, *more):
+        plans.append((table, rows._jdf.queryExecution().executedPlan().toString()))
+        return plain_append(self, table, rows, *more)
+
+    plans, plain_append, warehouse = [], Warehouse.append, Warehouse(spark, str(tmp_path))
+    monkeypatch.setattr(Warehouse, "append", append)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        done = ingest(warehouse, frame(spark, tables.FEED_DOCUMENTS, DOCUMENTS[::-1]), batch_size=3)
+    assert contents(warehouse, tables.RAW) == contents(ingested, tables.RAW)
+    assert done.log.written().count() == len(DOCUMENTS)
+    storing = [plan for table, plan in plans if table is tables.RAW_CAPTURES]
+    assert len(storing) == 2 and not any("- Exchange" in plan for plan in storing)
+
+
 def test_the_refresh_builds_the_star(spark, refreshed):
     assert brands(refreshed) == {"514": "ALFA", "20": "BETA", "31": "BETA"}
     assert [row[1] for row in tuples(refreshed.read(tables.GOLD_DATETIMES))] == TIMES[:3]
@@ -129,7 +146,7 @@ def test_the_reports_read_the_refreshed_star(spark, refreshed):
 
 
 def test_refreshing_again_changes_only_the_log(refreshed):
-    again = refreshed.fork(tables.LAYERS)
+    again = refreshed.trial(tables.LAYERS)
     assert refresh(again) == "OK"
     for table in LOADED:
         assert set(again.read(table).inputFiles()) == set(refreshed.read(table).inputFiles())
@@ -138,8 +155,8 @@ def test_refreshing_again_changes_only_the_log(refreshed):
 
 @pytest.mark.parametrize("broken", LOADED, ids=lambda table: table.name)
 def test_a_failure_at_any_table_is_logged_and_repaired(spark, ingested, refreshed, broken):
-    warehouse = ingested.fork(tables.LAYERS)
-    outcome = refresh(Warehouse(spark, warehouse.root, locked=[broken]))
+    warehouse = ingested.trial(tables.LAYERS)
+    outcome = refresh(warehouse.locking([broken]))
     assert outcome == f"ERROR: PermissionError: {broken.name} is locked against writes"
     assert warehouse.read(tables.GOLD_FACTS).isEmpty()
 
@@ -161,7 +178,7 @@ def test_unreadable_captures_are_logged_as_an_error(spark, tmp_path):
 
 
 def test_a_late_capture_is_loaded_by_refreshing_its_day(refreshed):
-    warehouse = refreshed.fork(tables.LAYERS)
+    warehouse = refreshed.trial(tables.LAYERS)
     late = TIMES[0] - timedelta(days=30)
     document = body({"IDEESS": "514", "Rótulo": "OLD", DIESEL: "1"})
     land(warehouse, [(9, "late", late, None, document)])
@@ -170,24 +187,48 @@ def test_a_late_capture_is_loaded_by_refreshing_its_day(refreshed):
     assert brands(warehouse) == {"514": "GAMMA", "20": None, "31": "BETA"}
 
 
-def test_new_days_stay_pending_until_a_refresh_has_loaded_them(spark, ingested):
-    def pending():
-        with pytest.raises(InterruptedError) as stopped:
-            with warehouse.unseen_days(tables.RAW_CAPTURES, "refresh") as days:
-                raise InterruptedError(days)
-        return stopped.value.args[0]
+def test_the_task_parses_only_days_with_new_captures_until_it_succeeds(spark, refreshed, monkeypatch):
+    def read_for_parsing(self, table, days):
+        parsed.append(days)
+        return self.read(table, days)
 
-    warehouse = ingested.fork(tables.LAYERS)
-    assert pending() is None
-    assert refresh_new(warehouse) == "OK"
-    late = TIMES[0] - timedelta(days=30)
+    parsed, warehouse = [], refreshed.trial([*tables.LAYERS, tables.REFRESH_PROGRESS])
+    monkeypatch.setattr(Warehouse, "read_for_parsing", read_for_parsing)
+    late, long_ago = (TIMES[0] - timedelta(days=days) for days in (30, 90))
+    waiting = [(long_ago, "new", "AdBlue", euros(1))]
+    warehouse.append(tables.SILVER_PRICES, frame(spark, tables.SILVER_PRICES, waiting))
     land(warehouse, [(9, "late", late, None, body({"IDEESS": "new", DIESEL: "1"}))])
-    assert refresh_new(Warehouse(spark, warehouse.root, locked=tables.GOLD)).startswith("ERROR")
-    assert pending() == ["2024-12-01"]
-    assert refresh_new(warehouse) == "OK"
-    assert pending() == []
-    assert refresh_new(warehouse) == "OK"
-    assert [row[4] for row in run_log(warehouse)] == [10, None, 11, 11]
+
+    assert refresh_task(warehouse.locking([tables.GOLD_FACTS]), due=TIMES[0]).startswith("ERROR")
+    assert [refresh_task(warehouse), refresh_task(warehouse.locking(LOADED))] == ["OK", "OK"]
+    assert parsed == [["2024-12-01"]] * 2
+    assert [row[4] for row in run_log(warehouse)] == [10, None, 12, 12]
+    failed, *others = records(warehouse.read(tables.TASK_RUNS).orderBy("query_start_time"))
+    assert (failed["state"], failed["scheduled_time"]) == ("FAILED", TIMES[0])
+    assert [run["state"] for run in others] == ["SUCCEEDED"] * 2
+
+
+def test_stations_can_be_updated_after_a_plain_refresh(refreshed):
+    warehouse = refreshed.trial([*tables.LAYERS, tables.REFRESH_PROGRESS])
+    assert refresh_task(warehouse, options=RefreshOptions(update_stations=True)) == "OK"
+    assert brands(warehouse)["514"] == "GAMMA"
+
+
+def test_a_new_key_that_is_in_use_stops_its_merge(spark, tmp_path):
+    root = write_tables(
+        tmp_path,
+        silver_stations=[("7",)],
+        silver_prices=[(TIMES[0], "7", "AdBlue", None)],
+        gold_stations=[(2 * 10**18 + 7, "another")],
+        gold_datetimes=[((TIMES[0] - EPOCH) // timedelta(microseconds=1), TIMES[5])],
+    )
+    warehouse = Warehouse(spark, root)
+    before = contents(warehouse)
+    with pytest.raises(Exception, match="station_key is already in use"):
+        gold.merge_stations(warehouse)
+    with pytest.raises(Exception, match="datetime_key is already in use"):
+        gold.merge_datetimes(warehouse, ["2024-12-31"])
+    assert contents(warehouse) == before
 
 
 def test_another_feed_and_zone_can_be_loaded(spark, tmp_path):

@@ -5,7 +5,7 @@ from datetime import timedelta, timezone
 from forecourt.jobs.ingest import ingest_folder
 from forecourt.sources.landing import file_name, read_landing_folder, write_landing_folder
 from forecourt.sources.tables import FEED_DOCUMENTS
-from tests.support import at, body, frame, tuples
+from tests.support import at, body, frame, settings, tuples
 
 
 def test_a_file_name_is_readable_and_in_utc():
@@ -45,3 +45,15 @@ def test_a_misnamed_file_is_logged_once_and_stops_nothing(spark, tmp_path):
         ("x", "ERROR"),
     ]
     assert second.log.written().isEmpty()
+
+
+def test_a_logged_file_is_never_opened_again(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "tables")
+    landing.mkdir()
+    (landing / file_name(1, "large", at())).write_text(body(*range(1000)))
+    ingest_folder(spark, str(landing), root)
+    (landing / file_name(2, "small", at())).write_text(body())
+    # With this limit, reading the first file's content would raise an error.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        stored = ingest_folder(spark, str(landing), root).captures.written()
+    assert tuples(stored.select("ingestion_id")) == [("small",)]

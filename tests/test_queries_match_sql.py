@@ -6,11 +6,11 @@ from contextlib import contextmanager
 import pytest
 
 from forecourt.operators.timeline import HOT_ROWS_SETTING
-from forecourt.plans.catalog import named_queries, stated_sql
+from forecourt.plans.catalog import ready_queries, stated_sql
 from tests.awkward import write_awkward_warehouse
 from tests.support import assert_same, run_sql, settings, write_tables
 
-QUERIES = named_queries()
+QUERIES = ready_queries()
 SQL = stated_sql()
 
 # A session far from UTC in which nothing is small enough to broadcast and some stations are hot.

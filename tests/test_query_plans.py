@@ -5,16 +5,17 @@ import re
 import pytest
 
 from forecourt.operators.star import Selection
+from forecourt.operators.timeline import HOT_ROWS_SETTING
 from forecourt.plans import audits, history, layers, raw, reports
-from forecourt.plans.catalog import named_queries
+from forecourt.plans.catalog import named_queries, ready_queries
 from forecourt.sources.tables import GOLD, GOLD_FACTS
 from forecourt.sources.warehouse import Warehouse
-from tests.support import at, settings
+from tests.support import assert_same, at, settings
 
-QUERIES = named_queries()
+QUERIES = ready_queries()
 DECLARATIVE = [
     name
-    for name, query in QUERIES.items()
+    for name, query in named_queries().items()
     if query.__module__ in {module.__name__ for module in (audits, history, layers, raw, reports)}
 ]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -105,16 +106,38 @@ def test_counts_never_read_payloads(spark, root, name):
     ],
 )
 def test_filters_reach_the_scan(spark, root, name, table, pushed):
-    (scan,) = scans(plan_of(QUERIES[name](spark, root)), table)
-    assert pushed in scan
+    read = scans(plan_of(QUERIES[name](spark, root)), table)
+    assert read and all(pushed in scan for scan in read)
 
 
-def test_a_period_opens_only_its_own_days(spark, root):
-    warehouse = Warehouse(spark, root).fork(GOLD)
-    warehouse.compact(GOLD_FACTS)
+@pytest.mark.parametrize(
+    "query",
+    [history.report_evolution_page, history.price_trend, history.price_runs, reports.rank_brands],
+)
+def test_a_selection_of_stations_reaches_every_fact_scan(spark, root, query):
+    selection = Selection(provinces=["VALDRAMIRA"], start=at())
+    read = scans(plan_of(query(spark, root, selection)), "gold_facts")
+    assert read and all("In(station_key" in scan for scan in read)
+
+
+def test_periods_open_only_their_own_days(spark, root, tmp_path):
+    def opened_days(rows):
+        return sorted(set(re.findall("gold_facts/day=([0-9-]+)", " ".join(rows.inputFiles()))))
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    for table in GOLD:
+        warehouse.append(table, Warehouse(spark, root).read(table))
     chosen = reports.star_view(spark, warehouse.root, Selection(start=at(1), end=at(30)))
-    days = set(re.findall("part=([0-9-]+)", " ".join(chosen.inputFiles())))
-    assert days == {"2025-01-10", "2025-01-11"}
+    assert opened_days(chosen) == ["2025-01-10", "2025-01-11"]
+    recent = history.recent_price_summary(spark, warehouse.root)
+    assert opened_days(recent) == warehouse.days(GOLD_FACTS)[-8:]
+    assert_same(recent, history.recent_price_summary(spark, root))
+
+
+def test_hot_stations_cost_no_second_full_scan(spark, root):
+    with settings(spark, {HOT_ROWS_SETTING: "5000"}):
+        read = scans(plan_of(history.price_variation(spark, root)), "gold_facts")
+    assert ["EqualTo(ideess," in scan for scan in read] == [False, True]
 
 
 def test_without_hot_stations_the_chunked_timeline_is_never_run(spark, root):

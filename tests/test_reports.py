@@ -6,10 +6,23 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from forecourt.functions.documents import TOO_LARGE
 from forecourt.operators import star
+from forecourt.operators.captures import validate
+from forecourt.operators.listings import flatten
 from forecourt.operators.star import Selection
-from forecourt.plans import audits, history, history_sql, loads, loads_sql, maps, raw, reports
-from forecourt.plans.catalog import named_queries, stated_sql
+from forecourt.plans import (
+    audits,
+    examples,
+    examples_sql,
+    history,
+    loads,
+    loads_sql,
+    maps,
+    raw,
+    reports,
+)
+from forecourt.plans.catalog import ready_queries, stated_sql
 from forecourt.plans.shared_sql import UTC_DATE
 from tests.support import (
     assert_same,
@@ -58,7 +71,7 @@ def town(tmp_path_factory):
     ],
 )
 def test_sorted_queries_keep_their_order(spark, sample, name, order):
-    found = named_queries()[name](spark, sample).toArrow()
+    found = ready_queries()[name](spark, sample).toArrow()
     expected = run_sql(sample, stated_sql()[name])
     assert records(found.select(order)) == records(expected.select(order))
 
@@ -93,6 +106,60 @@ def test_the_first_slot_of_a_period_keeps_its_change(spark, town):
     assert tuples(page.select("slot_start", "delta", "direction")) == [(at(3), 0.01, "up")]
 
 
+def test_a_start_inside_a_slot_keeps_the_observations_after_it(spark, tmp_path):
+    facts = [fact(1, at(-30), 1.0), fact(2, at(-30), 1.2), fact(2, at(0), 9), fact(1, at(2), 1.5)]
+    root = write_tables(tmp_path, gold_stations=[station(1), station(2)], gold_facts=facts)
+    page = history.report_evolution_page(spark, root, Selection(start=at(1)))
+    assert tuples(page.select("slot_start", "stations", "delta")) == [(at(0), 1, 0.4)]
+
+
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        (history.price_trend, "avg_price", 1.11),
+        (history.price_variation, "delta", euros(0.01)),
+        (history.price_change_events, "previous_since", at(0)),
+        (history.price_runs, "start_ts", at(0)),
+        (history.recent_price_summary, "observations", 1),
+        (history.report_selection_history, "rises", 1),
+    ],
+)
+def test_history_follows_a_selection(spark, town, query, column, expected):
+    selection = Selection(provinces=["N"], stations=["1", "2"], start=at(1), end=at(6))
+    assert tuples(query(spark, town, selection).select(column)) == [(expected,)]
+
+
+def test_no_filter_is_set_unless_asked_for(spark, town):
+    assert history.station_drillthrough(spark, town, "0").count() == 4
+    assert history.report_selection_history(spark, town).count() == 4
+
+
+def test_a_rival_answers_across_midnight_and_past_a_brands_own_moves(spark, tmp_path):
+    rises = {0: ("A", [20, 21]), 1: ("A", [22]), 2: ("B", [45]), 3: ("C", [45, 69, 94])}
+    root = write_tables(
+        tmp_path,
+        gold_stations=[station(n, rotulo=b, provincia="P", municipio="M") for n, (b, _) in rises.items()],
+        gold_facts=[fact(n, at(hour), hour) for n, (_, hours) in rises.items() for hour in [0, *hours]],
+    )
+    assert tuples(history.rival_price_response(spark, root).drop("product", "direction")) == [
+        ("A", 3, 3, 2, 23.5),
+        ("B", 1, 0, 1, 24.0),
+        ("C", 3, 1, 0, None),
+    ]
+
+
+def test_a_document_too_large_to_parse_has_its_own_error(spark):
+    elements = """repeat(concat('"', space(999999), '",'), int(id))"""
+    documents = spark.range(140, 141, numPartitions=1).selectExpr(
+        "id AS delivery_id",
+        "now() AS ingestion_ts",
+        f"""concat('{{"ListaEESSPrecio": [', {elements}, '1]}}') AS body""",
+    )
+    assert validate(documents).select("error_message").first()[0] == TOO_LARGE
+    with pytest.raises(Exception, match=TOO_LARGE):
+        flatten(documents.withColumnRenamed("body", "payload")).count()
+
+
 def test_prices_as_of_include_the_moment_itself(spark, town):
     def price_at(moment):
         return reports.prices_as_of(spark, town, moment).where("ideess = '1'").first().price_eur_l
@@ -108,8 +175,8 @@ def test_a_gap_must_exceed_the_limit(spark, town):
 
 def test_a_station_with_too_many_keys_to_list_is_joined(spark, sample, monkeypatch):
     monkeypatch.setattr(star, "MAX_LISTED_KEYS", 0)
-    expected = run_sql(sample, history_sql.STATION_DRILLTHROUGH)
-    assert_same(history.station_drillthrough(spark, sample), expected)
+    expected = run_sql(sample, examples_sql.STATION_DRILLTHROUGH)
+    assert_same(examples.station_drillthrough(spark, sample), expected)
 
 
 @pytest.mark.parametrize(

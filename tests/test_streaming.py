@@ -1,6 +1,7 @@
 """Streams end with the same tables whatever their batches, stops, failures and replays."""
 
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -16,7 +17,17 @@ from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import documents, prices
 from forecourt.streaming.runtime import landing_stream, table_stream
 from tests.awkward import TIMES, write_awkward_warehouse
-from tests.support import assert_same, at, body, euros, frame, run_sql, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same,
+    at,
+    body,
+    euros,
+    frame,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 class Rig:
@@ -72,7 +83,7 @@ def assert_states(rows, stored, sql):
 
 def test_the_ingest_stores_each_id_once(spark, stored, tmp_path):
     rig = Rig(spark, tmp_path, tables.FEED_DOCUMENTS, documents.start_ingest)
-    Warehouse(spark, stored).fork([tables.RAW_CAPTURES], rig.warehouse.root)
+    shutil.copy(f"{stored}/raw_captures.parquet", tmp_path)
     warehouse = rig.play(deliveries(stored), failing=tables.RAW)
     appended = warehouse.read(tables.RAW_CAPTURES).where("delivery_id IS NOT NULL")
     assert_states(appended, stored, streams_sql.STREAM_CAPTURE_INGEST)
@@ -125,7 +136,7 @@ def test_old_slots_are_revised_for_late_rows(spark, stored, tmp_path):
 
 def test_the_ranking_follows_the_current_prices(spark, stored, tmp_path):
     rig = Rig(spark, tmp_path, tables.SILVER_PRICES, prices.start_province_ranking)
-    Warehouse(spark, stored).fork([tables.SILVER_STATIONS], rig.warehouse.root)
+    shutil.copy(f"{stored}/silver_stations.parquet", tmp_path)
     warehouse = rig.play(unordered_prices(stored), failing=[tables.LIVE_RANKING])
     assert_states(warehouse.read(tables.LIVE_RANKING), stored, streams_sql.STREAM_PROVINCE_RANKING)
 
@@ -135,14 +146,41 @@ def test_live_views_follow_the_silver_table_side_by_side(spark, tmp_path):
     warehouse = Warehouse(spark, write_tables(tmp_path, silver_prices=rows[:1]))
     for appended in (rows[1:3], rows[3:]):
         warehouse.append(tables.SILVER_PRICES, frame(spark, tables.SILVER_PRICES, appended))
+        unfinished = tmp_path / "silver_prices/_temporary/7/task_1/day=2025-02-01"
+        unfinished.mkdir(parents=True)
+        stray = arrow_table(tables.SILVER_PRICES, [(at(days=22), "1", "AdBlue", euros(9))])
+        pq.write_table(stray, unfinished / "part.parquet")
         for job in (prices.start_current_prices, prices.start_price_changes):
             stream = table_stream(warehouse, tables.SILVER_PRICES)
             job(warehouse, stream, str(tmp_path / job.__name__)).awaitTermination()
-        warehouse.compact(tables.SILVER_PRICES)
     assert tuples(warehouse.read(tables.LIVE_PRICES)) == rows[3:]
     assert tuples(warehouse.read(tables.LIVE_CHANGES).select("delta")) == [(euros(0.1),)] * 3
 
 
+@pytest.mark.parametrize("max_files", [1, 3, None])
+def test_the_first_delivery_wins_whatever_the_age_of_its_file(spark, tmp_path, max_files):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for age, (number, name, hour) in enumerate([(2, "b", 0), (4, "c", 1), (1, "z", 0), (3, "c", 2)]):
+        path = landing / file_name(number, name, at(hour))
+        path.write_text(body({"IDEESS": "7", "Precio AdBlue": str(number)}))
+        os.utime(path, (1_000_000_000 + age,) * 2)
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    source = landing_stream(spark, str(landing), max_files)
+    documents.start_refresh(warehouse, source, str(tmp_path / "progress"), None).awaitTermination()
+    assert tuples(warehouse.read(tables.RAW_CAPTURES).select("delivery_id")) == [(1,), (2,), (3,)]
+    facts = warehouse.read(tables.GOLD_FACTS).select("ingestion_ts", "price_eur_l")
+    assert tuples(facts) == [(at(0), euros(1)), (at(2), euros(3))]
+
+
+def test_changes_do_not_depend_on_the_order_of_landed_files(spark, tmp_path):
+    rig = Rig(spark, tmp_path, tables.SILVER_PRICES, prices.start_price_changes)
+    for hour in (1, 0, 2):
+        rig.deliver(arrow_table(tables.SILVER_PRICES, [(at(hour), "1", "AdBlue", euros(hour))]))
+    rig.run()
+    assert tuples(rig.warehouse.read(tables.LIVE_CHANGES).select("delta")) == [(euros(1),)] * 2
+
+
 def test_a_running_stream_picks_up_files_however_old(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -1,6 +1,8 @@
-"""Stored tables: declared types, atomic writes, forks and imported files."""
+"""Stored tables: declared types, atomic writes, trials and imported files."""
 
+import re
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +11,18 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs.writes import insert_missing, upsert
 from forecourt.sources.files import Folder
-from forecourt.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, staged
-from forecourt.sources.tables import ETL_LOG, LAYERS, SILVER_PRICES, SILVER_STATIONS
+from forecourt.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    staged,
+    stepper,
+)
+from forecourt.sources.tables import LAYERS, SILVER_PRICES, SILVER_STATIONS
 from forecourt.sources.warehouse import Warehouse
 from tests.support import at, euros, frame, tuples, write_tables
 
+PRICES = replace(SILVER_PRICES, revisable=True)
 ROWS = [
     (at(0), "1", "Gasoleo A", euros(1.4)),
     (at(24, microseconds=-1), "1", "Gasoleo A", None),
@@ -30,13 +39,13 @@ def warehouse(request, spark, tmp_path):
     if request.param == "imported":
         return Warehouse(spark, write_tables(root, silver_prices=ROWS))
     written = Warehouse(spark, str(root)).create()
-    written.append(SILVER_PRICES, frame(spark, SILVER_PRICES, ROWS))
+    written.append(PRICES, frame(spark, PRICES, ROWS))
     return written
 
 
 def correct(warehouse, *rows):
-    source = frame(warehouse.spark, SILVER_PRICES, rows)
-    return upsert(warehouse, SILVER_PRICES, source, SILVER_PRICES.key, ["price_eur_l"])
+    source = frame(warehouse.spark, PRICES, rows)
+    return upsert(warehouse, PRICES, source, PRICES.key, ["price_eur_l"])
 
 
 def files_under(folder):
@@ -52,26 +61,26 @@ def test_new_tables_are_empty_and_typed(spark, tmp_path):
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="silver_prices"):
-        Warehouse(spark, str(tmp_path)).read(SILVER_PRICES)
+        Warehouse(spark, str(tmp_path)).read(PRICES)
 
 
 def test_creating_again_keeps_the_rows(warehouse):
-    assert tuples(warehouse.create().read(SILVER_PRICES)) == ROWS
+    assert tuples(warehouse.create().read(PRICES)) == ROWS
 
 
 def test_days_and_periods_can_be_read_alone(warehouse):
-    assert warehouse.days(SILVER_PRICES) == ["2025-01-10", "2025-01-11", "2025-01-12"]
-    outer_days = warehouse.read(SILVER_PRICES, ["2025-01-10", "2025-01-12"])
+    assert warehouse.days(PRICES) == ["2025-01-10", "2025-01-11", "2025-01-12"]
+    outer_days = warehouse.read(PRICES, ["2025-01-10", "2025-01-12"])
     assert tuples(outer_days) == ROWS[:2] + ROWS[4:]
-    assert tuples(warehouse.read(SILVER_PRICES, [])) == []
-    assert tuples(warehouse.read_period(SILVER_PRICES, at(1), at(48))) == ROWS[1:4]
+    assert tuples(warehouse.read(PRICES, [])) == []
+    assert tuples(warehouse.read_period(PRICES, at(1), at(48))) == ROWS[1:4]
 
 
 def test_an_upsert_rewrites_only_the_days_with_a_correction(warehouse):
     late = (at(1), "3", "AdBlue", euros(0.9))
-    commit = correct(warehouse, ROWS[0], ROWS[2], late)
-    assert tuples(commit.written()) == [late, ROWS[2], ROWS[2]]
-    assert tuples(commit.table_after()) == [
+    load = correct(warehouse, ROWS[0], ROWS[2], late)
+    assert tuples(load.written()) == [late, ROWS[2], ROWS[2]]
+    assert tuples(load.table_after()) == [
         (*ROWS[0], "kept"),
         (*late, "inserted"),
         (*ROWS[1], "kept"),
@@ -79,8 +88,8 @@ def test_an_upsert_rewrites_only_the_days_with_a_correction(warehouse):
         (*ROWS[2], "updated"),
         (*ROWS[4], "kept"),
     ]
-    assert tuples(warehouse.read(SILVER_PRICES)) == tuples(commit.table_after().drop("action"))
-    assert correct(warehouse, ROWS[0], ROWS[2], late).new_folders == ()
+    assert tuples(warehouse.read(PRICES)) == tuples(load.table_after().drop("action"))
+    assert correct(warehouse, ROWS[0], ROWS[2], late).written().isEmpty()
 
 
 def test_an_upsert_can_set_a_value_to_null(spark, warehouse):
@@ -91,71 +100,87 @@ def test_an_upsert_can_set_a_value_to_null(spark, warehouse):
 
 
 def test_a_stored_key_blocks_an_insert_whatever_its_price(spark, warehouse):
-    source = frame(spark, SILVER_PRICES, [(*ROWS[1][:3], euros(9))])
-    assert insert_missing(warehouse, SILVER_PRICES, source, SILVER_PRICES.key).written().isEmpty()
+    source = frame(spark, PRICES, [(*ROWS[1][:3], euros(9))])
+    assert insert_missing(warehouse, PRICES, source, PRICES.key).written().isEmpty()
 
 
 def test_a_write_that_fails_in_a_task_changes_nothing(warehouse):
     failing = F.when(F.col("ideess") == "2", F.raise_error("lost")).otherwise(F.col("product"))
-    rows = warehouse.read(SILVER_PRICES).withColumn("product", failing)
+    rows = warehouse.read(PRICES).withColumn("product", failing)
     with pytest.raises(Exception, match="lost"):
-        warehouse.replace(SILVER_PRICES, rows)
-    assert tuples(warehouse.read(SILVER_PRICES)) == ROWS
+        warehouse.replace(PRICES, rows)
+    assert tuples(warehouse.read(PRICES)) == ROWS
 
 
-def test_a_stop_before_publishing_changes_nothing(warehouse, monkeypatch):
+def test_a_stop_before_a_revision_is_complete_changes_nothing(warehouse, monkeypatch):
     def stop(*_):
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Folder, "publish_text", stop)
+        patch.setattr(Folder, "touch", stop)
         correct(warehouse, ROWS[2])
+    assert tuples(warehouse.read(PRICES)) == ROWS
+    correct(warehouse, ROWS[3])
+    assert tuples(warehouse.read(PRICES)) == [*ROWS[:2], ROWS[3], *ROWS[3:]]
+
+
+def test_the_finished_tasks_of_a_crashed_write_are_never_adopted(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.append(SILVER_PRICES, frame(spark, SILVER_PRICES, ROWS[:1]))
+    table, day = tmp_path / SILVER_PRICES.name, "day=2025-01-10"
+    left_over = table / "_temporary/0/task_202501100000_0001_m_000000" / day
+    left_over.mkdir(parents=True)
+    shutil.copy(next((table / day).glob("*.parquet")), left_over / "part-crashed.parquet")
+    warehouse.append(SILVER_PRICES, frame(spark, SILVER_PRICES, ROWS[1:]))
     assert tuples(warehouse.read(SILVER_PRICES)) == ROWS
-    assert any(path.endswith("part=2025-01-11") for path in warehouse.unused_paths(SILVER_PRICES))
 
 
 def test_writes_leave_old_files_to_their_readers(warehouse, tmp_path):
-    reader, before = warehouse.read(SILVER_PRICES), files_under(tmp_path)
+    reader, before = warehouse.read(PRICES), files_under(tmp_path)
     correct(warehouse, ROWS[2])
-    warehouse.compact(SILVER_PRICES)
+    warehouse.replace(PRICES, reader.limit(0))
     assert before.items() <= files_under(tmp_path).items()
     assert tuples(reader) == ROWS
+    assert warehouse.read(PRICES).isEmpty()
 
 
-def test_a_copy_without_the_unused_paths_is_complete(spark, warehouse, tmp_path):
-    correct(warehouse, ROWS[2])
-    warehouse.compact(SILVER_PRICES, ["2025-01-11"])
-    unused = {path.removeprefix("file:") for path in warehouse.unused_paths(SILVER_PRICES)}
-    shutil.copytree(
-        tmp_path / "a warehouse",
-        tmp_path / "copy",
-        ignore=lambda folder, names: [name for name in names if f"{folder}/{name}" in unused],
-    )
-    copied = Warehouse(spark, str(tmp_path / "copy")).read(SILVER_PRICES)
-    assert unused
-    assert all("/copy/" in path for path in copied.inputFiles())
-    assert tuples(copied) == tuples(warehouse.read(SILVER_PRICES))
-
-
-def test_only_a_daily_table_can_be_replaced_by_day(warehouse):
-    with pytest.raises(ValueError, match="not stored by day"):
-        warehouse.compact(ETL_LOG, ["2025-01-10"])
-
-
-def test_a_fork_and_its_origin_do_not_see_each_other(warehouse):
-    fork = warehouse.fork([SILVER_PRICES])
-    correct(fork, ROWS[2])
+def test_a_growing_table_is_plain_partitioned_parquet(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.append(SILVER_PRICES, frame(spark, SILVER_PRICES, ROWS))
+    plain = spark.read.parquet(str(tmp_path / SILVER_PRICES.name))
+    assert tuples(plain.select(*SILVER_PRICES.columns)) == ROWS
+    period = warehouse.read_period(SILVER_PRICES, at(24), None)
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2025-01-11", plan)
+
+
+def test_files_are_sorted(spark, warehouse):
+    rows = [(at(-24), str(number * 7 % 10), "AdBlue", None) for number in range(10)]
+    warehouse.append(PRICES, frame(spark, PRICES, rows))
+    stored = warehouse.read(PRICES, ["2025-01-09"]).collect()
+    assert [row.ideess for row in stored] == list("0123456789")
+
+
+def test_only_a_revisable_daily_table_can_be_replaced_by_day(warehouse):
+    for table in (SILVER_STATIONS, SILVER_PRICES):
+        with pytest.raises(ValueError, match="cannot be replaced"):
+            warehouse.replace(table, warehouse.read(table, []), ["2025-01-10"])
+
+
+def test_a_trial_and_its_origin_do_not_see_each_other(warehouse):
+    trial = warehouse.trial([PRICES])
+    correct(trial, ROWS[2])
     correct(warehouse, ROWS[3])
-    assert tuples(fork.read(SILVER_PRICES))[2:4] == [ROWS[2]] * 2
-    assert tuples(warehouse.read(SILVER_PRICES))[2:4] == [ROWS[3]] * 2
+    assert tuples(trial.read(PRICES))[2:4] == [ROWS[2]] * 2
+    assert tuples(warehouse.read(PRICES))[2:4] == [ROWS[3]] * 2
 
 
-def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    folder.publish_text("table/1.json", "first")
-    with pytest.raises(FileExistsError):
-        folder.publish_text("table/1.json", "second")
-    assert folder.read_text("table/1.json") == "first"
+def test_each_step_of_a_loop_frees_the_one_before(spark):
+    advance = stepper()
+    first = advance(spark.range(3))
+    folder = Folder(spark, first.inputFiles()[0].rpartition("/")[0])
+    assert advance(first.where("id > 0")).count() == 2
+    assert not folder.exists("")
 
 
 def test_scratch_lies_in_the_shared_checkpoint_folder(spark):
