@@ -231,12 +231,14 @@ def _select(laid_out: DataFrame, quotas: DataFrame, max_repeats: int) -> DataFra
     origin = F.col("repeat") * F.col("source_size") + F.col("below")
     touched = F.sequence(F.floor(origin / block_words), F.floor((origin + size - 1) / block_words))
     blocks = F.sequence("first", F.col("first") + F.col("blocks") - 1)
+    # The planner sizes the blocks by their few quotas, and would broadcast far too many.
+    chosen = quotas.select("party", "shard", F.explode(blocks).alias("block")).hint("merge")
     block_start = F.col("block") * block_words - origin
     return (
         laid_out.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
         .where(origin < F.col("bids") * block_words)
         .withColumn("block", F.explode(touched))
-        .join(quotas.select("party", "shard", F.explode(blocks).alias("block")), ["party", "block"])
+        .join(chosen, ["party", "block"])
         .select(
             *("row", "repeat", "shard"),
             F.greatest(block_start, F.lit(0)).alias("start"),
