@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import with_results
-from forecourt.llm.html_blocks import ARTICLE, HEADINGS, MAIN, Block, Element, read_blocks
+from forecourt.llm.html_blocks import ARTICLE, HEADINGS, MAIN, UNMARKED, Block, Element, read_blocks
 from forecourt.llm.min_cut import source_side
 
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
@@ -29,13 +29,16 @@ PRIOR_SHAPE_WEIGHTS = (-1.5, 0.5, -2.0, 0.7, 0.7)
 
 # Log odds for a block's place on the page.
 IN_FURNITURE = -14.0
-IN_ARTICLE = 6.0
+IN_ARTICLE = 5.5
 IN_MAIN_AREA = 1.0
 OUTSIDE_MARKED_AREA = -4.0
-IN_DENSEST_ELEMENT = 1.5
-OUTSIDE_DENSEST_ELEMENT = -3.5
+IN_DENSEST_ELEMENT = 2.0
+OUTSIDE_DENSEST_ELEMENT = -4.0
 HEADLINE = 12.0
 
+# How many times prose counts if it stands beside a headline.
+HEADED_WEIGHT = 4
+
 # The cost of separating two neighbouring sibling blocks, and the resolution of all capacities.
 SMOOTHNESS = 2.0
 UNITS = 20
@@ -123,16 +126,19 @@ def _self_labelled(blocks: list[Block]) -> list[tuple[int, ...]]:
 def _place_odds(blocks: list[Block]) -> list[float]:
     """What the markup and the distribution of prose say about each block."""
     prose = [b for b in blocks if not b.element.furniture and b.link_share < 0.5]
-    firmest = max((block.element.marked for block in prose), default=0)
-    dense = _densest([block for block in prose if block.element.marked == firmest], blocks)
-    inside = IN_ARTICLE if firmest == ARTICLE else IN_MAIN_AREA if firmest else 0.0
-    odds = [
-        IN_FURNITURE
-        if block.element.furniture
-        else (inside if block.element.marked == firmest else OUTSIDE_MARKED_AREA)
-        + (IN_DENSEST_ELEMENT if is_dense else OUTSIDE_DENSEST_ELEMENT)
-        for block, is_dense in zip(blocks, dense)
-    ]
+    mark = _trusted_mark(prose)
+    dense = _within(_densest([block for block in prose if block.element.marked >= mark]), blocks)
+
+    def place_odds(element: Element, is_dense: bool) -> float:
+        if element.furniture:
+            return IN_FURNITURE
+        if element.marked < mark:
+            area = OUTSIDE_MARKED_AREA
+        else:
+            area = IN_ARTICLE if mark == ARTICLE and is_dense else IN_MAIN_AREA if mark else 0.0
+        return area + (IN_DENSEST_ELEMENT if is_dense else OUTSIDE_DENSEST_ELEMENT)
+
+    odds = [place_odds(block.element, is_dense) for block, is_dense in zip(blocks, dense)]
     # The headline often stands apart, just before the element that holds the paragraphs.
     body = dense.index(True) if any(dense) else -1
     for place in range(body, max(body - 4, -1), -1):
@@ -143,8 +149,23 @@ def _place_odds(blocks: list[Block]) -> list[float]:
     return odds
 
 
-def _densest(prose: list[Block], blocks: list[Block]) -> list[bool]:
-    """Which ``blocks`` lie in the element whose children and grandchildren hold most ``prose``.
+def _trusted_mark(prose: list[Block]) -> int:
+    """The firmest mark of the page, unless it is only on teasers or comments beside the article."""
+    firmest = max((block.element.marked for block in prose), default=UNMARKED)
+    marked = sum(len(block.text) for block in prose if block.element.marked == firmest)
+    headlines = (block.element for block in prose if block.element.tag == "h1")
+    if headline := max(headlines, key=lambda element: element.marked, default=None):
+        beside = (b for b in prose if b.element.parent is headline.parent and b.element.tag == "p")
+        if HEADED_WEIGHT * sum(len(block.text) for block in beside) > marked:
+            return headline.marked
+        if headline.marked == firmest:
+            return firmest
+    is_stray_name = firmest < MAIN and 10 * marked < sum(len(block.text) for block in prose)
+    return UNMARKED if is_stray_name else firmest
+
+
+def _densest(prose: list[Block]) -> Element | None:
+    """The element whose children and grandchildren hold most ``prose``, or its whole article.
 
     Prose beside a headline counts several times, since a discussion can outweigh its article.
     """
@@ -155,10 +176,17 @@ def _densest(prose: list[Block], blocks: list[Block]) -> list[bool]:
         own = block.element
         holder = own if lines[own] > 1 or own.parent is None else own.parent
         weight = len(block.text) * (1 - block.link_share) + 25
-        weights[holder] += weight * (4 if holder in headed and own.tag != "h1" else 1)
+        weights[holder] += weight * (HEADED_WEIGHT if holder in headed and own.tag != "h1" else 1)
         if holder.parent:
             weights[holder.parent] += weight / 2
-    within = {None: False, **{element: True for element, _ in weights.most_common(1)}}
+    densest = max(weights, key=weights.get, default=None)
+    while densest and densest.parent and densest.parent.marked == ARTICLE:
+        densest = densest.parent
+    return densest
+
+
+def _within(ancestor: Element | None, blocks: list[Block]) -> list[bool]:
+    within = {ancestor: True, None: False}
     for block in blocks:
         trail = [block.element]
         while trail[-1] not in within:

@@ -14,7 +14,9 @@ BLOCK_TAGS = HEADINGS | frozenset(
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSEEN_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
@@ -108,8 +110,11 @@ class _BlockReader(HTMLParser):
         if tag in VOID_TAGS:
             return
         element = _describe(tag, dict(attrs), self._open[-1])
-        if not self._article_began and (tag == "main" or tag == "h1"):
+        if not self._article_began and tag in ("main", "h1"):
             self._pardon_wrappers(element)
+        elif self._article_began and tag == "article":
+            # By the HTML standard, articles within an article are the comments on it.
+            element.furniture |= self._open_tags[tag] > 0
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -155,10 +160,13 @@ class _BlockReader(HTMLParser):
 
         So is a form around a headline, since some sites wrap the whole page in one.
         """
-        self._article_began = lead.marked >= MAIN
-        for element in self._open[:32]:
-            if element.tag == "form" or self._article_began and element.marked < lead.marked:
-                element.furniture = element.tag == "aside"
+        is_marked = lead.marked >= MAIN
+        if self._open_tags["aside"] or not (is_marked or self._open_tags["form"]):
+            return
+        self._article_began = is_marked and lead.tag == "h1"
+        for element in self._open:
+            if element.tag == "form" or is_marked and element.marked < lead.marked:
+                element.furniture = False
 
 
 def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
@@ -173,9 +181,10 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> E
             names |= words & FURNITURE_WORDS
             marked = max(marked, NAMED if words & ARTICLE_WORDS else UNMARKED)
         marked = max(marked, MAIN if attributes.get("role") == "main" else UNMARKED)
-        unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-    if parent.marked == ARTICLE:
+        style = attributes.get("style") or ""
+        unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(style))
+    if parent.marked:
         names -= {"header"}
     link = parent.link or tag == "a" and "href" in attributes
-    furniture = bool(names) and tag != "main"
-    return Element(tag, parent, parent.depth + 1, max(marked, parent.marked), furniture, unseen, link)
+    marked, furniture = max(marked, parent.marked), bool(names) and tag != "main"
+    return Element(tag, parent, parent.depth + 1, marked, furniture, unseen, link)

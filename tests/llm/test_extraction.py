@@ -40,6 +40,12 @@ LAYOUTS = {
     f"<section class='comments'><article>{BLURB}</article></section></article>",
     "sections": f"<article><section>{BODY.replace('</p>', '</p></section><section>')}</article>",
     "teasers": f"<article>{BODY}</article><div><article><h2><a href='/'>More</a></h2></article></div>",
+    "comments as articles": f"<div>{BODY}</div><div>{f'<article>{BLURB}</article>' * 5}</div>",
+    "several articles": f"<main><article>{BODY}<article>{BLURB}</article></article>"
+    f"<section>{f'<article>{BLURB}</article>' * 5}</section></main>",
+    "header of a post": f"<header><h1>Site</h1></header><div class='post'><header><h1>{LINES[0]}"
+    f"</h1></header><div>{PARAGRAPHS}</div></div><div>{REMARKS}</div>",
+    "stray name": f"<div>{BODY.replace('h1', 'h2')}</div><div class='content'>Imprint</div>",
     "wrapped in a form": f"<form>{MENU}<div>{BODY}</div></form>",
     "unclosed menu": f"<div class='nav'>{MENU}<article>{BODY}",
     "no frame": BODY,
