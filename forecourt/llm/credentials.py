@@ -23,16 +23,21 @@ SECRET, IDENTIFIER, ENDPOINT, BOUNDARY = "secret", "identifier", "endpoint", "bo
 
 @dataclass(frozen=True)
 class Part:
-    """A kind of span: the leftmost non-overlapping matches of a pattern that pass a ``check``."""
+    """A kind of span, taken from the leftmost non-overlapping matches of ``pattern``.
+
+    The span is the match without its leading ``label``, and counts if it passes the ``check``.
+    """
 
     kind: str
     role: str
     pattern: str
     strong: bool = False
-    check: str | None = None
+    label: str = ""
+    check: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
+_LABEL = rf"[A-Za-z_ ]+{_IS}"
 _BASE64 = "[A-Za-z0-9+/]"
 _URL_USER = r"[^\s:/@]{1,64}"
 _URL_PASSWORD = r"[^\s/@]{1,128}"
@@ -44,7 +49,8 @@ PARTS = (
         SECRET,
         rf"(?i)(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
         strong=True,
-        check=rf"^[A-Za-z_]+{_IS}[A-Za-z0-9+/_.=-]{{12}}",
+        label=_LABEL,
+        check="^.{12}",
     ),
     Part("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True),
     Part("hex", SECRET, "[0-9a-f]{16,}", strong=True),
@@ -53,8 +59,9 @@ PARTS = (
         SECRET,
         r"(?i)(?:p(?:assword|asswd|assphrase|wd|rivate_?key)|secret(?:_?key)?|token"
         rf"""|a(?:pi|ccess|ccount)_?key){_IS}[^\s"',;]{{4,}}""",
+        label=_LABEL,
     ),
-    Part("url_password", SECRET, rf":(?<=://{_URL_USER}:){_URL_PASSWORD}@"),
+    Part("url_password", SECRET, rf":(?<=://{_URL_USER}:){_URL_PASSWORD}(?=@)", label=":"),
     Part(
         "key",
         SECRET,
@@ -66,12 +73,14 @@ PARTS = (
         IDENTIFIER,
         r"(?i)(?<![a-z])(?:user(?:[_ ]?(?:name|id))?|login|uid|account(?:_?(?:name|id))?"
         rf"|(?:client|app|key)_?id){_IS}[A-Za-z0-9_.@+-]{{2,}}",
+        label=_LABEL,
     ),
     Part(
         "endpoint",
         ENDPOINT,
         r"""(?i)(?<![a-z])(?:[a-z][a-z0-9+]{1,15}://[^\s"'<>]+"""
         rf"""|(?:host(?:name)?|server|endpoint){_IS}[^\s"'<>,;]{{2,}})""",
+        label=rf"[A-Za-z]+(?!://){_IS}",
     ),
     Part("boundary", BOUNDARY, r"\n(?=[\x20\t\r]*\n|\[[^\]\n]{1,80}\]\r?\n)"),
 )
@@ -86,7 +95,7 @@ def find_credentials(
 
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether
     it is ``strong`` and whether it is ``linked`` to a complementary part at most ``reach``
-    characters away. An assignment spans its keyword and its value. Null and empty texts have no
+    characters away. The span of an assignment is its value alone. Null and empty texts have no
     findings. Every row is scanned by itself, whatever its id, and no text is shuffled.
     """
     suspect_text = F.when(_is_suspect(text_column), F.col(text_column).cast("string"))
@@ -205,17 +214,19 @@ def _matches(part: Part) -> Column:
     pieces = F.arrays_zip(found, F.split("text", part.pattern).alias("gap"))
 
     def measured(piece: Column, place: Column) -> Column:
+        label = F.length(F.regexp_extract(piece["match"], f"^(?:{part.label})", 0))
+        span = F.substr(piece["match"], label + 1)
         fields = {
             "kind": F.lit(part.kind),
             "rank": F.lit(PARTS.index(part)),
             "role": F.lit(part.role),
             "strong": F.lit(part.strong),
             "place": place,
-            "gap": F.length(piece["gap"]),
-            "length": F.length(piece["match"]),
-            "byte_gap": F.octet_length(piece["gap"]),
-            "byte_length": F.octet_length(piece["match"]),
-            "passes": piece["match"].rlike(part.check) if part.check else F.lit(True),
+            "gap": F.length(piece["gap"]) + label,
+            "length": F.length(span),
+            "byte_gap": F.octet_length(piece["gap"]) + label,
+            "byte_length": F.octet_length(span),
+            "passes": span.rlike(part.check),
         }
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 

@@ -19,7 +19,7 @@ def strong_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     )
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -49,14 +49,15 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
         f"see {KEY}": [],
         "user=ada host=db.example.net": [],
         "pwd=hunter2 passphrase=another": [],
-        "user=ada\npwd=hunter2": ["user=ada", "pwd=hunter2"],
+        "user=ada\npwd=hunter2": ["ada", "hunter2"],
+        'Server="db.example";Pwd="hunter2"': ["db.example", "hunter2"],
         "user=ada\n \npwd=hunter2": [],
         "user=ada\n[other]\npwd=hunter2": [],
-        f"user=ada{' ' * 256}pwd=hunter2": ["user=ada", "pwd=hunter2"],
-        f"user=ada{' ' * 257}pwd=hunter2": [],
+        f"user=ada{' ' * 252}pwd=hunter2": ["ada", "hunter2"],
+        f"user=ada{' ' * 253}pwd=hunter2": [],
         f"😀 {ACCESS}, {KEY}": [ACCESS, KEY],
-        "token=made-up-value at https://a.example/x": ["token=made-up-value", "https://a.example/x"],
-        "db://ada:hunter2@db.example": ["db://ada:hunter2@db.example", ":hunter2@"],
+        "token=made-up-value at https://a.example/x": ["made-up-value", "https://a.example/x"],
+        "db://ada:hunter2@db.example": ["db://ada:hunter2@db.example", "hunter2"],
         f"https://example.net/{KEY}": [],
     }
     found = by_id(find_credentials(documents(spark, cases)))
@@ -74,10 +75,10 @@ def test_rows_with_the_same_or_no_id_are_scanned_apart(spark):
 
 def test_redaction_replaces_each_run_of_spans_and_nothing_else(spark):
     cases = {
-        f'é😀 token = "{HEX}" and {ACCESS}{HEX}, done': 'é😀 [REDACTED]" and [REDACTED], done',
+        f'é😀 token = "{HEX}" and {ACCESS}{HEX}!': 'é😀 token = "[REDACTED]" and [REDACTED]!',
         HEX: "[REDACTED]",
         "pwd=hunter2": "pwd=hunter2",
-        "user=ada pwd=hünter2 ü": "[REDACTED] [REDACTED] ü",
+        "user=ada pwd=hünter2 ü": "user=[REDACTED] pwd=[REDACTED] ü",
         f"é {HEX} " * 5_000: "é [REDACTED] " * 5_000,
         **{text: text for text in ODD_TEXTS},
     }

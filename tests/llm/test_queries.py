@@ -88,7 +88,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert ids[0] == sorted([*range(60), 3, 90, 91, 92])
     assert ids[1] == [*range(60), 91, 92]
     assert ids[2] == ids[3] == [*range(60), 92]
-    cleaned = f"{prose(92)} [REDACTED]"
+    cleaned = f"{prose(92)} token=[REDACTED]"
     assert list(map(tuple, outputs[3])) == [*good, (92, cleaned, None, None, len(cleaned))]
     assert ids[4].count(92) == 3 and set(ids[4]) < set(ids[3])
 
