@@ -66,9 +66,12 @@ def drop_near_duplicates(
     It is the row with the least id, null last. Of rows that repeat an id and a text, one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, id_column, text_column)
-    leaders = materialize(grouped.where(F.col("row") == F.col("leader")).select("row"))
+    # As text, the key has the same type on both sides, so the documents are shuffled only once.
+    key = F.col("row").cast("string").alias("key")
+    leaders = materialize(grouped.where(F.col("row") == F.col("leader")).select(key).distinct())
     keyed = docs.select(_row_key(id_column, text_column), F.struct("*").alias("document"))
-    return keyed.join(leaders, "row", "semi").dropDuplicates(["row"]).select("document.*")
+    distinct = keyed.select(key, "document").dropDuplicates(["key"])
+    return distinct.join(leaders, "key").select("document.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
