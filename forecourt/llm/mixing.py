@@ -112,9 +112,14 @@ def mixed_documents(
     Adds the words ``taken`` in that repeat and the ``shard`` in which it begins. The text of a
     repeat that is cut short ends with its last taken word. Texts are shuffled once.
     """
+
+    def key(digest: Column) -> Column:
+        # As text it has the same type on both sides, so the join can reuse the grouping's shuffle.
+        return F.struct(id_column, digest).cast("string").alias("key")
+
     repeats = (
         mix.documents.select(
-            F.struct(F.col(id_column).alias("id"), "digest").alias("key"),
+            key(F.col("digest")),
             F.explode(F.array_distinct("pieces.repeat")).alias("repeat"),
             "pieces",
             "size",
@@ -123,10 +128,7 @@ def mixed_documents(
         .select("key", "size", "repeat", F.array_max("own.end"), F.array_min("own.shard"))
         .toDF("key", "size", "repeat", "taken", "shard")
     )
-    digest = F.xxhash64(source_column, text_column).alias("digest")
-    keyed = docs.select(
-        F.struct(F.col(id_column).alias("id"), digest).alias("key"), F.struct("*").alias("row")
-    )
+    keyed = docs.select(key(F.xxhash64(source_column, text_column)), F.struct("*").alias("row"))
     text = F.col("row")[text_column]
     first_words = F.format_string(r"^(?:\s*+\S++){%d}+", "taken")
     cut = F.when(F.col("taken") < F.col("size"), F.regexp_substr(text, first_words))
