@@ -8,15 +8,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import offsets_of, owners, ranges
 from forecourt.llm.batches import with_results
+from forecourt.sources.scratch import staged
 
 # Stored feature values of one training sample. At eight bytes each, they bound the driver's memory.
 MAX_SAMPLE_VALUES = 6_000_000
 
+_KEY = ["label", "digest"]
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -110,17 +113,16 @@ def draw_sample(
         return [pa.ListArray.from_arrays(offsets, flat) for flat in (rows.columns, rows.values)]
 
     inputs = [F.col(name) for name in docs.columns if name != "id"]
-    chosen = docs.join(F.broadcast(_draw_ids(labels, sizes, max_rows // len(sizes), seed)), "id")
-    in_class = Window.partitionBy("label").orderBy("digest")
-    rows = (
+    chosen = docs.join(_draw_ids(labels, sizes, max_rows // len(sizes), seed), "id")
+    featurized = (
         with_results(chosen, as_lists, "columns array<int>, values array<float>", *inputs)
         .select("label", F.xxhash64(*inputs).alias("digest"), "columns", "values")
-        .dropDuplicates(["label", "digest"])
-        .withColumn("earlier", F.sum(F.size("columns")).over(in_class) - F.size("columns"))
-        .where(F.col("earlier") < max_values / len(sizes))
-        .toArrow()
-        .sort_by([("label", "ascending"), ("digest", "ascending")])
+        .dropDuplicates(_KEY)
     )
+    with staged(featurized) as candidates:
+        costs = candidates.select("label", "digest", F.size("columns").alias("cost"))
+        rows = candidates.join(_first_of_each_class(costs, max_values / len(sizes)), _KEY).toArrow()
+    rows = rows.sort_by([(name, "ascending") for name in _KEY])
     columns, values = (rows[name].combine_chunks() for name in ("columns", "values"))
     parts = (columns.value_lengths(), columns.flatten(), values.flatten())
     places = {label: place for place, label in enumerate(sizes)}
@@ -141,9 +143,17 @@ def _draw_ids(labels: DataFrame, sizes: dict, quota: int, seed: int) -> DataFram
     enough = quota + 6 * math.sqrt(quota) + 20
     rates = F.create_map(*(F.lit(x) for label, n in sizes.items() for x in (label, enough / n)))
     draw = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 53)) / (1 << 53)
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "id"))
     thinned = labels.where(draw < rates[F.col("label")])
-    return thinned.withColumn("place", place).where(F.col("place") <= quota).drop("place")
+    drawn = thinned.select("label", draw.alias("draw"), "id", F.lit(1).alias("cost"))
+    return _first_of_each_class(drawn, quota).select("id", "label")
+
+
+def _first_of_each_class(few: DataFrame, budget: float) -> DataFrame:
+    """Of a few narrow rows, in column order, those before their ``label`` has spent its budget."""
+    rows = few.toArrow().sort_by([(name, "ascending") for name in few.columns])
+    costs = rows.select(["label", "cost"]).to_pandas()
+    earlier = costs.groupby("label")["cost"].cumsum() - costs["cost"]
+    return F.broadcast(few.sparkSession.createDataFrame(rows.filter(earlier.to_numpy() < budget)))
 
 
 def minibatches(
