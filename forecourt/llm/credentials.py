@@ -152,9 +152,15 @@ def redact_credentials(
 
 
 def _is_suspect(text_column: str) -> Column:
-    """Nothing can be reported without a strong part or a secret."""
-    needed = (part.pattern for part in PARTS if part.strong or part.role == SECRET)
-    return F.coalesce(reduce(or_, map(F.col(text_column).rlike, needed)), F.lit(False))
+    """Nothing can be reported without a strong part or a secret.
+
+    Labels are the dearest to search for, and need no search in a text without a separator.
+    """
+    text = F.col(text_column)
+    needed = [part for part in PARTS if part.strong or part.role == SECRET]
+    bare = reduce(or_, (text.rlike(part.pattern) for part in needed if not part.label))
+    labelled = reduce(or_, (text.rlike(part.pattern) for part in needed if part.label))
+    return F.coalesce(bare | text.rlike("[:=]") & labelled, F.lit(False))
 
 
 def _reported(texts: DataFrame, reach: int) -> DataFrame:
