@@ -50,8 +50,8 @@ def fit_shape_weights(
     """Fit the logistic shape classifier to about ``sample_pages`` pages, drawn by their hash.
 
     Pages that mark their article label their own blocks: those in it are content, and those in
-    navigation and other furniture are not. Only the counts of at most 240 shapes and labels reach
-    the driver. The weights stay near their prior, which is the answer if there are no such pages.
+    navigation and other furniture are not. Only the counts of at most 240 shapes and labels are
+    collected. The weights stay near their prior, which is the answer if there are no such pages.
     """
 
     def label(pages: list[bytes]) -> list[list]:

@@ -15,7 +15,7 @@ from forecourt.llm.arrays import offsets_of, owners, ranges
 from forecourt.llm.batches import with_results
 from forecourt.sources.scratch import staged
 
-# Stored feature values of one training sample. At eight bytes each, they bound the driver's memory.
+# Stored feature values of one training sample. At eight bytes each, they bound what is collected.
 MAX_SAMPLE_VALUES = 6_000_000
 
 _KEY = ["label", "digest"]
@@ -161,7 +161,8 @@ def minibatches(
 ) -> Iterator[tuple[SparseRows, np.ndarray, float]]:
     """Seeded batches in which classes appear by weight, each with the share of steps still left."""
     chances = (class_weights / np.bincount(sample.labels))[sample.labels]
-    draws = np.random.default_rng(seed).choice(len(chances), (steps, size), p=chances / sum(chances))
+    chances /= chances.sum()
+    draws = np.random.default_rng(seed).choice(len(chances), (steps, size), p=chances)
     for step, rows in enumerate(draws):
         yield sample.features.take(rows), sample.labels[rows], 1 - step / steps
 

@@ -71,7 +71,7 @@ def fit_language_model(
     classes: int = 24,
     class_size: int = 24,
     window: int = 16,
-    rounds: int = 3,
+    phases: int = 3,
     rate: float = 0.03,
     common_words: int = 1 << 18,
     seed: int = 0,
@@ -79,7 +79,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count every token of ``docs`` and train the network once on every one of them.
 
-    Texts are dealt to ``rounds``. In each, all partitions train a copy of the network on their own
+    Texts are dealt to ``phases``. In each, all partitions train a copy of the network on their own
     texts, and the copies are averaged by tokens seen (McDonald, Hall and Mann, 2010). The same
     partitions therefore give the same model. Only the ``common_words`` most frequent words travel
     with the tasks; that bound changes no count. A null text is an empty one, repeated rows count
@@ -98,10 +98,10 @@ def fit_language_model(
     lexicon = _lexicon(common, totals.sum(axis=1), n_texts, classes * class_size)
 
     network = Network.from_frequencies(lexicon.masses.reshape(classes, class_size), hidden, seed)
-    turn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(rounds))
-    for done in range(rounds):
-        pace = rate * (1 - done / rounds)
-        network = _train_round(texts.where(turn == done), network, lexicon, window, pace)
+    turn = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(phases))
+    for done in range(phases):
+        pace = rate * (1 - done / phases)
+        network = _train_phase(texts.where(turn == done), network, lexicon, window, pace)
     words, distinct = totals.sum(axis=0).tolist()
     return LanguageModel(
         network, window, lexicon, counts, n_texts, words + n_texts, distinct + (n_texts > 0)
@@ -192,7 +192,7 @@ def _lexicon(common: pa.Table, ending_masses: np.ndarray, texts: int, symbols: i
     return Lexicon(words, log_counts, numbers[:listed], numbers[listed:], masses)
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, network: Network, lexicon: Lexicon, window: int, rate: float
 ) -> Network:
     # Training needs only the words that have symbols of their own.

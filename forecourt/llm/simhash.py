@@ -203,7 +203,8 @@ def _spanning_links(tiles: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
         partners = index[ranges(later[part].ravel(), lengths[part].ravel())] % size
         met = np.repeat(rows[part], postings[part]) * size + partners
         pairs, tally = np.unique(met, return_counts=True)
-        a, b = np.divmod(pairs[tally + shared_by_shard[pairs // size] >= BYTES - max_distance], size)
+        tally += shared_by_shard[pairs // size]
+        a, b = np.divmod(pairs[tally >= BYTES - max_distance], size)
         near = np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= max_distance
         roots = least_connected(roots[a[near]], roots[b[near]], size)[roots]
     return pa.record_batch({"a": prints[roots[roots != rows]], "b": prints[roots != rows]})

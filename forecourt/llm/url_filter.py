@@ -107,8 +107,8 @@ def fit_segmenter(
     words = count_words(corpus, text, ALPHANUMERIC)
     with staged(words.where(F.length(F.col("word").cast("string")) <= MAX_WORD_LENGTH)) as counts:
         common = most_frequent(counts, max_words).to_pydict()
-    total = sum(common["count"])
-    shares = {w.decode(errors="replace"): n / total for w, n in zip(common["word"], common["count"])}
+    total, counted = sum(common["count"]), zip(common["word"], common["count"])
+    shares = {word.decode(errors="replace"): count / total for word, count in counted}
     shares |= {word: max(shares.get(word, 0), 1e-4) for word in extra_words}
     return Segmenter({word: -math.log(share) for word, share in shares.items()})
 
@@ -151,8 +151,8 @@ def fit_url_model(
         F.explode(F.concat(F.array(F.lit("")), "host_words", "path_words")).alias("word"),
     )
     uses = labelled.where(F.col("blocked").isNotNull() & (F.col("host") != "")).distinct()
-    totals = uses.groupBy("word").agg(F.count("*").alias("count"), F.count_if("blocked").alias("bad"))
-    with staged(totals) as counts:
+    totals = F.count("*").alias("count"), F.count_if("blocked").alias("bad")
+    with staged(uses.groupBy("word").agg(*totals)) as counts:
         sums = counts.groupBy(F.col("word") == "").agg(F.sum("bad") / F.sum("count"))
         shares = dict(sums.collect())
         common = most_frequent(counts.where(F.col("word") != ""), max_words).to_pydict()
@@ -160,11 +160,12 @@ def fit_url_model(
     if not 0 < bad_words < 1:
         return UrlModel(segmenter, 0.0, {})
 
-    # Each class is smoothed in proportion to its size, or rare words would favour the smaller one.
-    evidence = {
-        word: math.log((bad / bad_words + smoothing) / ((count - bad) / (1 - bad_words) + smoothing))
-        for word, count, bad in zip(common["word"], common["count"], common["bad"])
-    }
+    def log_ratio(count: int, bad: int) -> float:
+        # Each class is smoothed in proportion to its size, or rare words would favour the smaller.
+        in_bad, in_good = bad / bad_words, (count - bad) / (1 - bad_words)
+        return math.log((in_bad + smoothing) / (in_good + smoothing))
+
+    evidence = dict(zip(common["word"], map(log_ratio, common["count"], common["bad"])))
     return UrlModel(segmenter, math.log(bad_hosts / (1 - bad_hosts)), evidence)
 
 

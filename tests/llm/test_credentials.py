@@ -12,9 +12,9 @@ HEX = "0123456789abcdef"
 
 
 def strong_spans(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (
-        ("assign", re.compile(assignment, re.I | re.A), 2, 12),
+        ("assign", re.compile(assign, re.I | re.A), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     )
@@ -28,7 +28,7 @@ def strong_spans(text):
 
 
 def test_strong_spans_are_those_of_plain_matching(spark):
-    pieces = [*"token= PassWord: apikey to\u212aen \" ' = : AKIA é 😀 x 0a1b ZZ9".split(), " ", "\n"]
+    pieces = [*"token= PassWord: apikey to\u212aen \" ' = : AKIA é 😀 x 0a1b ZZ9".split(), *" \n"]
     draw = random.Random(0)
     texts = [
         *ODD_TEXTS,
@@ -39,7 +39,8 @@ def test_strong_spans_are_those_of_plain_matching(spark):
     ]
     found = by_id(find_credentials(documents(spark, texts)))
     for doc_id, text in enumerate(texts):
-        spans = [(f["kind"], f["start"], f["end"]) for f in found[doc_id]["findings"] if f["strong"]]
+        findings = found[doc_id]["findings"]
+        spans = [(f["kind"], f["start"], f["end"]) for f in findings if f["strong"]]
         assert spans == strong_spans(text), text
 
 

@@ -52,7 +52,8 @@ def test_overlap_is_exact_in_any_number_of_blocks(spark, block_bytes):
         *[(4, None), (5, "?!"), (None, "one"), (6, "again " * 12), (6, "again " * 12)],
     ]
     draw = random.Random(0)
-    cuts = [(draw.randrange(1200), draw.randint(7, 25)) for _ in range(40)] + [(490, 40), (1190, 10)]
+    cuts = [(draw.randrange(1200), draw.randint(7, 25)) for _ in range(40)]
+    cuts += [(490, 40), (1190, 10)]
     texts = [f"{prose(a, 9)} {'--'.join(long[a : a + n])} {prose(n, 5)}" for a, n in cuts]
     texts += [*ODD_TEXTS, " ".join(long[:5]), " ".join(long[5:10]), "àé", texts[0]]
     docs = with_clashes(documents(spark, texts), "digest", "row", "more", "n_words", "item")

@@ -35,11 +35,13 @@ LAYOUTS = {
     "line per div": f"{MENU}<div>{''.join(f'<div>{line}</div>' for line in LINES)}</div>",
     "headline apart": f"{MENU}<h1>{LINES[0]}</h1><div class='story'>{PARAGRAPHS}</div><p>Imprint",
     "furniture inside": f"<article><header><h1>{LINES[0]}</h1></header><p>{LINES[1]}"
-    f"<div class='ad'>{BLURB}</div><p>{LINES[2]}<span class='advert'>Buy</span><aside>{BLURB}</aside>"
+    f"<div class='ad'>{BLURB}</div><p>{LINES[2]}<span class='advert'>Buy</span>"
+    f"<aside>{BLURB}</aside>"
     f"<p>{LINES[3]}<p hidden>Unseen.<p>{LINES[4]}{MENU}<form>{BLURB}<button>Send</button></form>"
     f"<section class='comments'><article>{BLURB}</article></section></article>",
     "sections": f"<article><section>{BODY.replace('</p>', '</p></section><section>')}</article>",
-    "teasers": f"<article>{BODY}</article><div><article><h2><a href='/'>More</a></h2></article></div>",
+    "teasers": f"<article>{BODY}</article>"
+    "<div><article><h2><a href='/'>More</a></h2></article></div>",
     "comments as articles": f"<div>{BODY}</div><div>{f'<article>{BLURB}</article>' * 5}</div>",
     "several articles": f"<main><article>{BODY}<article>{BLURB}</article></article>"
     f"<section>{f'<article>{BLURB}</article>' * 5}</section></main>",

@@ -23,7 +23,8 @@ def measures(text):
 def test_measures_are_exact(spark):
     draw, pieces = random.Random(0), ["a ", "a ", "A ", "é# ", "\n", "\r\n", " ", "<😀>\n"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=n)) for n in range(150)), *[prose(1)] * 2]
-    found = by_id(apply_host_rules(with_clashes(documents(spark, texts), "host", "n_words", "rate")))
+    docs = with_clashes(documents(spark, texts), "host", "n_words", "rate")
+    found = by_id(apply_host_rules(docs))
     for doc_id, text in enumerate(texts):
         row, expected = found[doc_id], measures(text)
         assert tuple(row[name] for name in MEASURES) == expected

@@ -25,7 +25,8 @@ def speech(language, seed, length=40):
 def model(spark):
     rows = [(n, speech(n % 8, n), f"l{n % 8}") for n in range(240)]
     rows += [rows[0], (300, speech(0, 0), None), (301, None, "mute"), (None, "word", "nameless")]
-    return fit_language_codes(with_clashes(frame(spark, "documents", rows), "label", "id"), steps=100)
+    docs = with_clashes(frame(spark, "documents", rows), "label", "id")
+    return fit_language_codes(docs, steps=100)
 
 
 @pytest.mark.parametrize("languages", [4, 5, 6, 7, 40])

@@ -65,7 +65,7 @@ def test_backpropagation_matches_finite_differences(network):
 @pytest.mark.parametrize("common_words", [5, 100_000])
 def test_counts_are_exact_however_few_words_travel(spark, common_words):
     training = [*ODD_TEXTS, *(prose(seed) for seed in range(20)), prose(0)]
-    model = fit_language_model(documents(spark, training), common_words=common_words, rounds=1)
+    model = fit_language_model(documents(spark, training), common_words=common_words, phases=1)
     rows = [*enumerate([*training, prose(99), "never seen"]), (0, None), (None, "One one")]
     docs = with_clashes(frame(spark, "documents", rows), "row", "word", "count", "score", "rare")
     counts = Counter(token for text in training for token in (*words(text), None))
@@ -77,7 +77,8 @@ def test_counts_are_exact_however_few_words_travel(spark, common_words):
         return doc_id, len(seen), sum(map(bool, seen)), counts.total(), base
 
     found = sorted(score_likelihood(docs, model).collect(), key=lambda row: str(row[0]))
-    assert [row[:5] for row in found] == [expected(*r) for r in sorted(rows, key=lambda r: str(r[0]))]
+    rows.sort(key=lambda row: str(row[0]))
+    assert [row[:5] for row in found] == [expected(*row) for row in rows]
     assert all(-math.inf < row.score < 0 for row in found)
 
 
@@ -94,6 +95,6 @@ def test_training_learns_word_order(spark):
 
 
 def test_a_model_of_nothing_knows_nothing(spark):
-    model = fit_language_model(documents(spark, []), rounds=1)
+    model = fit_language_model(documents(spark, []), phases=1)
     (row,) = score_likelihood(documents(spark, ["two words"]), model).collect()
     assert row[1:5] == (3, 0, 0, 0.0) and row.score < 0

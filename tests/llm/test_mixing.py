@@ -55,7 +55,8 @@ def test_sources_come_within_a_block_of_their_targets(mix):
     rows, targets, taken = mix.documents.collect(), reshared_targets(), Counter()
     assert len(rows) == len(ROWS)
     for row in rows:
-        assert (row.source_size, row.target) == (SIZES[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == SIZES[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) < 50 for source, target in targets.items())

@@ -42,7 +42,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 
 
 def test_benchmark_overlap_matches_its_sql(spark, root):
-    assert_same(queries.benchmark_overlap(spark, root), run_sql(root, queries_sql.BENCHMARK_OVERLAP))
+    expected = run_sql(root, queries_sql.BENCHMARK_OVERLAP)
+    assert_same(queries.benchmark_overlap(spark, root), expected)
 
 
 def test_sample_pages_give_their_article(spark, root):
@@ -62,7 +63,8 @@ def test_sample_pages_give_their_article(spark, root):
 )
 def test_held_out_accuracy(spark, root, query, answer, name, truth):
     found = by_id(query(spark, root).where("held_out"))
-    right = [found[r["doc_id"]][answer] == r[truth] for r in stored(root, name) if r["doc_id"] in found]
+    rows = [row for row in stored(root, name) if row["doc_id"] in found]
+    right = [found[row["doc_id"]][answer] == row[truth] for row in rows]
     assert len(right) > 100 and sum(right) / len(right) > 0.97
 
 

@@ -64,10 +64,12 @@ def test_documents_get_their_fingerprint_and_least_reachable_id(spark):
     docs = with_clashes(documents(spark, texts), "row", "fingerprint", "leader")
     prints = [plain_fingerprint(text) for text in texts]
     ids = range(len(texts))
-    least = groups(ids, [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) < 4])
+    links = [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) <= 3]
+    least = groups(ids, links)
     assert max(distance(prints[n], prints[least[n]]) for n in ids) > 3
     found = by_id(near_duplicate_groups(docs))
-    assert [tuple(found[n].values()) for n in ids] == [(n, f"{prints[n]:016x}", least[n]) for n in ids]
+    expected = [(n, f"{prints[n]:016x}", least[n]) for n in ids]
+    assert [tuple(found[n].values()) for n in ids] == expected
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -36,7 +36,8 @@ def test_viterbi_finds_the_cheapest_split(name, costs):
         return min(costs.get(word, math.inf), 12 + 3 * len(word))
 
     def cheapest(rest):
-        return min((cost(rest[:n]) + cheapest(rest[n:]) for n in range(1, len(rest) + 1)), default=0)
+        cuts = range(1, len(rest) + 1)
+        return min((cost(rest[:n]) + cheapest(rest[n:]) for n in cuts), default=0)
 
     split = Segmenter(costs).split(name)
     assert "".join(split) == name and sum(map(cost, split)) == cheapest(name)
