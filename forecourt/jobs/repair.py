@@ -23,7 +23,7 @@ def repair_star(warehouse: Warehouse) -> None:
     """Move repeated stations, and orphaned, priceless and repeated facts, to quarantine tables.
 
     A repeated station key keeps its first row by all columns, nulls last. A repeated fact key keeps
-    its lowest price. Only the days that lose a fact are rewritten, and a second run changes nothing.
+    its lowest price. Only days that lose a fact are rewritten, and a second run changes nothing.
     """
     warehouse.create([QUARANTINED_STATIONS, QUARANTINED_FACTS])
     stations = _with_revision(warehouse, GOLD_STATIONS).withColumn("outcome", F.lit(None))

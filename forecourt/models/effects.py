@@ -108,5 +108,6 @@ def _province_effects(cells: DataFrame, penalty: float) -> DataFrame:
         previous_norm, step = norm, norm / (curvature - turn * norm / step)
         direction, image = guess + turn * F.col("direction"), response + turn * F.col("image")
         moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        state = state.withColumns({"direction": direction, "image": image, **moved}).drop("absorbed")
+        moved |= {"direction": direction, "image": image}
+        state = state.withColumns(moved).drop("absorbed")
     raise RuntimeError(f"the price effects did not converge in {_MAX_ITERATIONS} iterations")

@@ -172,8 +172,8 @@ def totals_nearby(
 ) -> DataFrame:
     """Combine, per site and ``by``, the rows of all other sites within the radius.
 
-    ``rows`` has one row per site and ``by``. ``totals`` maps a column of whole numbers to ``sum`` or
-    ``min``. A site with nothing nearby has no row.
+    ``rows`` has one row per site and ``by``. ``totals`` maps a column of whole numbers to
+    ``sum`` or ``min``. A site with nothing nearby has no row.
     """
     sites = rows.select("site", *AXES).distinct()
     grid = _Grid(sites, radius_km, leaf_sites, BLOCK_LEAVES * leaf_sites)
@@ -225,7 +225,8 @@ def chained_groups(sites: DataFrame, radius_km: float, leaf_sites: int = LEAF_SI
 
 
 def _arrays(members: pa.ListScalar) -> dict[str, np.ndarray]:
-    return {field.name: members.values.field(field.name).to_numpy() for field in members.values.type}
+    sites = members.values
+    return {field.name: sites.field(field.name).to_numpy() for field in sites.type}
 
 
 def _having(pairs: DataFrame, relation: str) -> DataFrame:

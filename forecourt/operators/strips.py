@@ -45,7 +45,8 @@ def strip_totals(near: Sites, far: Sites, reach: float, totals: Mapping[str, str
         combine, neutral = COMBINERS[aggregate]
         values = np.where(filled, far[name][members].astype(np.int64), neutral)
         found[name] = combine.reduce(np.where(whole, combine.reduce(values, 1), neutral), 1)
-        combine.at(found[name], seekers, combine.reduce(np.where(close, values[opened], neutral), 1))
+        on_rim = combine.reduce(np.where(close, values[opened], neutral), 1)
+        combine.at(found[name], seekers, on_rim)
     return {name: values[has_company] for name, values in found.items()}
 
 

@@ -39,7 +39,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def stepper() -> Callable[[DataFrame], DataFrame]:
-    """A :func:`materialize` for the state of a loop: each call frees the files of the one before."""
+    """A :func:`materialize` for the state of a loop: each call frees the previous files."""
     folders: list[TemporaryFolder] = []
 
     def advance(rows: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ class Table:
     """A table's declaration.
 
     Parquet enforces neither ``key`` nor ``required``; the audits count violations instead.
-    A ``daily`` table is stored by the UTC day of its capture time. Only a ``revisable`` one can have
-    rows changed or taken out. ``sort_by`` orders the rows of each file, which helps compression and
-    lets lookups skip row groups.
+    A ``daily`` table is stored by the UTC day of its capture time. Only a ``revisable`` one can
+    have rows changed or taken out. ``sort_by`` orders the rows of each file, which helps
+    compression and lets lookups skip row groups.
     """
 
     name: str

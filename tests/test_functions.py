@@ -60,7 +60,7 @@ def test_list_length_needs_one_whole_object_with_an_array(spark):
         '{"L": [{"a": 1, "a": 2}]}': 1,
         **dict.fromkeys(['{"l": [1]}', '{"L": {}}', '{"L": "[1]"}', '[{"L": [1]}]', '{"L": [1]']),
         **dict.fromkeys(['{"L": [1]}}', '{"L": [1]} {"L": [1]}', '{"L": [1]},', "", None]),
-        **dict.fromkeys('{"L": [1]}' + rest for rest in ("]", "}]", "}]<html>", ',"a":"b"', ',"a"]')),
+        **dict.fromkeys('{"L": [1]}' + rest for rest in '] }] }]<html> ,"a":"b" ,"a"]'.split()),
         '1,"document":{"L": [1]}': None,
     }
     assert evaluate(spark, list_length(F.col("value"), "L"), cases) == list(cases.values())

@@ -187,7 +187,7 @@ def test_a_late_capture_is_loaded_by_refreshing_its_day(refreshed):
     assert brands(warehouse) == {"514": "GAMMA", "20": None, "31": "BETA"}
 
 
-def test_the_task_parses_only_days_with_new_captures_until_it_succeeds(spark, refreshed, monkeypatch):
+def test_the_task_parses_only_new_days_until_it_succeeds(spark, refreshed, monkeypatch):
     def read_for_parsing(self, table, days):
         parsed.append(days)
         return self.read(table, days)

@@ -113,7 +113,8 @@ def test_strips_give_the_totals_of_all_pairs_in_reach(size, reach, seed):
     sites = {"site": numbers, "all": numbers, "least": numbers, **dict(zip("xyz", points.T))}
     found = strip_totals(sites, sites, reach, {"all": "sum", "least": "min"})
     close = (((points - points[:, None]) ** 2).sum(axis=2) <= reach**2) & ~np.eye(size, dtype=bool)
-    expected = [(n, sum(numbers[row]), min(numbers[row])) for n, row in enumerate(close) if any(row)]
+    others = [numbers[row] for row in close]
+    expected = [(site, sum(near), min(near)) for site, near in enumerate(others) if len(near)]
     assert list(zip(*found.values())) == expected
 
 

@@ -136,11 +136,9 @@ def test_no_filter_is_set_unless_asked_for(spark, town):
 
 def test_a_rival_answers_across_midnight_and_past_a_brands_own_moves(spark, tmp_path):
     rises = {0: ("A", [20, 21]), 1: ("A", [22]), 2: ("B", [45]), 3: ("C", [45, 69, 94])}
-    root = write_tables(
-        tmp_path,
-        gold_stations=[station(n, rotulo=b, provincia="P", municipio="M") for n, (b, _) in rises.items()],
-        gold_facts=[fact(n, at(hour), hour) for n, (_, hours) in rises.items() for hour in [0, *hours]],
-    )
+    stations = [station(key, rotulo=rises[key][0], provincia="P", municipio="M") for key in rises]
+    facts = [fact(key, at(hour), hour) for key in rises for hour in [0, *rises[key][1]]]
+    root = write_tables(tmp_path, gold_stations=stations, gold_facts=facts)
     assert tuples(history.rival_price_response(spark, root).drop("product", "direction")) == [
         ("A", 3, 3, 2, 23.5),
         ("B", 1, 0, 1, 24.0),

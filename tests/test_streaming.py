@@ -161,7 +161,8 @@ def test_live_views_follow_the_silver_table_side_by_side(spark, tmp_path):
 def test_the_first_delivery_wins_whatever_the_age_of_its_file(spark, tmp_path, max_files):
     landing = tmp_path / "landing"
     landing.mkdir()
-    for age, (number, name, hour) in enumerate([(2, "b", 0), (4, "c", 1), (1, "z", 0), (3, "c", 2)]):
+    oldest_first = [(2, "b", 0), (4, "c", 1), (1, "z", 0), (3, "c", 2)]
+    for age, (number, name, hour) in enumerate(oldest_first):
         path = landing / file_name(number, name, at(hour))
         path.write_text(body({"IDEESS": "7", "Precio AdBlue": str(number)}))
         os.utime(path, (1_000_000_000 + age,) * 2)
