@@ -27,6 +27,8 @@ from forecourt.sources.scratch import materialize
 
 # Words without a symbol of their own are grouped by their last two bytes, modulo this prime.
 ENDINGS = 251
+# The most words whose counts one task may hold in a hash table, at about a hundred bytes each.
+MAX_HASHED_WORDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,7 @@ def score_likelihood(
     )
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
-        .join(model.counts, "word")
+        .join(_joinable_counts(model), "word")
         .groupBy("row")
         .agg(F.count("*").alias("found"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
@@ -157,6 +159,13 @@ def score_likelihood(
     )
 
 
+def _joinable_counts(model: LanguageModel) -> DataFrame:
+    """A hash join spares both sides a sort but cannot spill, so it is chosen only if it fits."""
+    partitions = int(model.counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = model.distinct_tokens <= MAX_HASHED_WORDS * partitions
+    return model.counts.hint("shuffle_hash" if fits else "merge")
+
+
 def _read(lexicon: Lexicon, words: Words, places: np.ndarray) -> tuple:
     """The texts' symbols; and per text its length, log masses, log common counts and rare words."""
     owner = owners(words.counts)
