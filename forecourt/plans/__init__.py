@@ -1,5 +1,5 @@
 """Named queries. Each takes ``(spark, root)``, reads the tables there and returns a DataFrame.
 
-No query changes anything under ``root``: those that run a job run it on a fork in scratch. Beside
+No query changes anything under ``root``: those that run a job let it write to scratch space. Beside
 each module, a ``*_sql`` module states the same results in plain DuckDB SQL, for the tests.
 """
