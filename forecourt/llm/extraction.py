@@ -17,7 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import with_results
-from forecourt.llm.html_blocks import ARTICLE, HEADINGS, MAIN, UNMARKED, Block, Element, read_blocks
+from forecourt.llm.html_blocks import (
+    ARTICLE,
+    HEADINGS,
+    MAIN,
+    UNMARKED,
+    Block,
+    Element,
+    enclosing,
+    read_blocks,
+)
 from forecourt.llm.min_cut import source_side
 
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
@@ -38,6 +47,8 @@ HEADLINE = 12.0
 
 # How many times prose counts if it stands beside a headline.
 HEADED_WEIGHT = 4
+# How many levels above its paragraphs a section of the article may begin.
+SECTION_DEPTH = 3
 
 # The cost of separating two neighbouring sibling blocks, and the resolution of all capacities.
 SMOOTHNESS = 2.0
@@ -179,12 +190,31 @@ def _densest(prose: list[Block]) -> Element | None:
         weights[holder] += weight * (HEADED_WEIGHT if holder in headed and own.tag != "h1" else 1)
         if holder.parent:
             weights[holder.parent] += weight / 2
-    densest = max(weights, key=weights.get, default=None)
-    while densest and densest.parent and densest.parent.marked == ARTICLE:
+    if not weights:
+        return None
+    densest = _with_other_sections(max(weights, key=weights.get), prose)
+    while densest.parent and densest.parent.marked == ARTICLE:
         densest = densest.parent
     return densest
 
 
+def _with_other_sections(densest: Element, prose: list[Block]) -> Element:
+    """Widen an element without the headline to the parent that holds its like-named sections."""
+
+    def kind(element: Element) -> tuple:
+        return element.parent, element.tag, element.tag == "section" or element.classes
+
+    headed = enclosing(prose, "h1")
+    parts = (each for each in enclosing(prose, "p") if each.tag == "section" or each.classes)
+    alike = Counter(map(kind, parts))
+    whole = part = densest
+    while part.parent and part not in headed and whole.depth - part.depth < SECTION_DEPTH:
+        if alike[kind(part)] > 1:
+            whole = part.parent
+        part = part.parent
+    return whole
+
+
 def _within(ancestor: Element | None, blocks: list[Block]) -> list[bool]:
     within = {ancestor: True, None: False}
     for block in blocks:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # HTML elements by what they mean for the text.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADINGS = SUBHEADINGS | {"h1"}
 BLOCK_TAGS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup hr html legend li main menu nav ol p pre section
@@ -53,11 +55,18 @@ _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _DESCRIPTIONS = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S+")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that announce reader comments or teasers, in English, Spanish, French and German.
+_APPENDIX_HEADING = re.compile(
+    r"(?:(?:\d+ |reader |user )?(?:comments|comentarios|commentaires|kommentare)"
+    r"|\d+ (?:comment|repl(?:y|ies)|responses?)|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories))(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A node of the tree. All but the tag and the depth include what it inherits."""
+    """A node of the tree. The mark and the three flags include what it inherits."""
 
     tag: str
     parent: Element | None = None
@@ -66,6 +75,7 @@ class Element:
     furniture: bool = False
     unseen: bool = False
     link: bool = False
+    classes: str = ""
 
 
 @dataclass(slots=True)
@@ -88,6 +98,16 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def enclosing(blocks: Iterable[Block], tag: str) -> set[Element]:
+    """The elements of the blocks with this tag, and all their ancestors."""
+    found: set[Element] = set()
+    for element in (block.element for block in blocks if block.element.tag == tag):
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -99,6 +119,7 @@ class _BlockReader(HTMLParser):
         self._pieces: list[str] = []
         self._link_length = 0
         self._article_began = False
+        self._appendices: dict[Element, str] = {}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS or tag == "br":
@@ -115,6 +136,8 @@ class _BlockReader(HTMLParser):
         elif self._article_began and tag == "article":
             # By the HTML standard, articles within an article are the comments on it.
             element.furniture |= self._open_tags[tag] > 0
+        if element.parent in self._appendices:
+            self._continue_appendix(element)
         self._elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -137,6 +160,7 @@ class _BlockReader(HTMLParser):
     def close(self) -> None:
         super().close()
         self._end_block()
+        self._pardon_misnamed()
         for element in self._elements:
             element.furniture |= element.parent.furniture
 
@@ -151,10 +175,20 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            share = min(self._link_length / len(text), 1.0)
-            self.blocks.append(Block(text, self._open_blocks[-1], share))
+            element, share = self._open_blocks[-1], min(self._link_length / len(text), 1.0)
+            self.blocks.append(Block(text, element, share))
+            if element.tag in SUBHEADINGS and _APPENDIX_HEADING.fullmatch(text):
+                element.furniture = True
+                self._appendices.setdefault(element.parent, element.tag)
         self._pieces, self._link_length = [], 0
 
+    def _continue_appendix(self, element: Element) -> None:
+        """What follows a heading such as "3 comments" is furniture, up to one of equal rank."""
+        if element.tag in HEADINGS and element.tag <= self._appendices[element.parent]:
+            del self._appendices[element.parent]
+        elif element.tag != "main":
+            element.furniture = True
+
     def _pardon_wrappers(self, lead: Element) -> None:
         """What encloses the main element or the first headlined article is layout, not furniture.
 
@@ -168,6 +202,22 @@ class _BlockReader(HTMLParser):
             if element.tag == "form" or is_marked and element.marked < lead.marked:
                 element.furniture = False
 
+    def _pardon_misnamed(self) -> None:
+        """No class or id condemns an element that holds a headline and most paragraphs."""
+        headed = enclosing(self.blocks, "h1")
+        named = {each for each in headed if each.furniture and each.tag not in FURNITURE_TAGS}
+        if not named:
+            return
+        paragraphs = Counter(block.element for block in self.blocks if block.element.tag == "p")
+        for element in reversed(self._elements):
+            if element in named or not element.furniture:
+                paragraphs[element.parent] += paragraphs[element]
+        for element in named:
+            # A single paragraph under a headline may be a site's motto.
+            is_enough = paragraphs[element] > 1 or element.tag == "article"
+            if is_enough and 2 * paragraphs[element] > paragraphs[self._open[0]]:
+                element.furniture = False
+
 
 def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     marked = ARTICLE if tag == "article" else MAIN if tag == "main" else UNMARKED
@@ -187,4 +237,5 @@ def _describe(tag: str, attributes: dict[str, str | None], parent: Element) -> E
         names -= {"header"}
     link = parent.link or tag == "a" and "href" in attributes
     marked, furniture = max(marked, parent.marked), bool(names) and tag != "main"
-    return Element(tag, parent, parent.depth + 1, marked, furniture, unseen, link)
+    classes = attributes.get("class") or ""
+    return Element(tag, parent, parent.depth + 1, marked, furniture, unseen, link, classes)

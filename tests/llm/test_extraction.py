@@ -51,6 +51,20 @@ LAYOUTS = {
     "wrapped in a form": f"<form>{MENU}<div>{BODY}</div></form>",
     "unclosed menu": f"<div class='nav'>{MENU}<article>{BODY}",
     "no frame": BODY,
+    "sections of the main area": f"{MENU}<main><h1>{LINES[0]}</h1><section><p>{LINES[1]}"
+    f"<p>{LINES[2]}</section><section><p>{LINES[3]}<p>{LINES[4]}</section></main>{BLURB}",
+    "wrapped sections": f"<div>{BLURB}</div><div><h1>{LINES[0]}</h1><section><div><p>{LINES[1]}"
+    f"<p>{LINES[2]}</div></section><section><div><p>{LINES[3]}<p>{LINES[4]}</div></section></div>",
+    "parts around an advert": f"<div><h1>{LINES[0]}</h1><div class='text'><p>{LINES[1]}"
+    f"<p>{LINES[2]}</div><div class='ad'>{BLURB}</div><div class='text'><p>{LINES[3]}"
+    f"<p>{LINES[4]}</div></div><div class='text'>Imprint</div>",
+    "wrapper named after its sidebar": f"<div class='content-sidebar-wrap'><div>{BODY}</div>"
+    f"<div class='sidebar'>{BLURB * 9}</div></div>",
+    "article open to comments": f"{MENU}<article class='post comments-open'>{BODY}</article>",
+    "announced comments": f"<article>{BODY}<h2>8 Comments</h2>{REMARKS}</article>",
+    "announced section": f"<article>{BODY}<section><h3>Comentarios (8)</h3>{REMARKS}</section>",
+    "notice with a headline": f"<div class='modal'><h1>Cookies</h1>{BLURB * 2}</div>"
+    f"<div>{BODY.replace('h1', 'h2')}</div>",
 }
 
 
@@ -60,6 +74,15 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}") == "\n".join(LINES)
 
 
+def test_the_article_resumes_after_announced_teasers():
+    html = f"<article>{BODY}<h2>Related posts</h2><p>A teaser.<h2>Outlook</h2><p>It goes on."
+    assert main_text(html) == "\n".join([*LINES, "Outlook", "It goes on."])
+
+
+def test_a_page_of_furniture_has_no_text():
+    assert main_text(f"<div class='header'><h1>Site</h1>{BLURB}</div><nav>{MENU}</nav>") == ""
+
+
 def test_references_are_decoded_once_and_white_space_collapses():
     html = "<article><p> a &amp;lt; b\n\t&#233;&#x1F600;<b>bo</b>ld <!-- no --> 1 < 2 </p><p>&nbsp;"
     assert main_text(html) == "a &lt; b é😀bold 1 < 2"
