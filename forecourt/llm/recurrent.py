@@ -12,7 +12,7 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from forecourt.llm.arrays import offsets_of
+from forecourt.llm.arrays import offsets_of, owners, ranges
 from forecourt.llm.learning import Adam
 
 END = 0
@@ -20,6 +20,9 @@ PADDING = -1
 MAX_LANES = 512
 # A stream too short to fill all lanes is dealt to fewer, so that it still gives this many updates.
 MIN_UPDATES = 100
+# A text is scored in stretches of this many symbols, or in this many longer ones.
+STRETCH_SYMBOLS = 8192
+MAX_STRETCHES = 64
 
 
 @dataclass(frozen=True)
@@ -57,25 +60,31 @@ class Network:
 def log_likelihoods(
     network: Network, symbols: np.ndarray, lengths: np.ndarray, window: int
 ) -> np.ndarray:
-    """The natural log probability of each whole text; its state passes from window to window."""
-    w, starts = network.named(network.values), offsets_of(lengths)[:-1]
-    totals = np.zeros(len(lengths))
-    longest_first = np.argsort(-lengths, kind="stable")
-    for first in range(0, len(lengths), MAX_LANES):
-        lanes, done = longest_first[first : first + MAX_LANES], 0
-        state = np.zeros((len(lanes), network.hidden), network.values.dtype)
-        while len(lanes):
-            # As texts finish, the windows of the others lengthen to keep the arrays as large.
-            stop = min(done + window * (MAX_LANES // len(lanes)), lengths[lanes[0]])
-            steps = np.arange(done, stop)[:, None]
-            places = starts[lanes] + np.minimum(steps, lengths[lanes] - 1)
-            targets = np.where(steps < lengths[lanes], symbols[places], PADDING)
-            trace = _unroll(w, symbols[places - 1], state)
-            output = _predict(w, trace.after, targets)
-            totals[lanes] += np.bincount(output.cells % len(lanes), output.log_chances, len(lanes))
-            lanes, done = lanes[lengths[lanes] > stop], stop
-            state = trace.after[-1, : len(lanes)]
-    return totals
+    """The natural log probability of each whole text; its state passes from window to window.
+
+    A long text is cut into stretches that are read side by side. A stretch is read again until it
+    has started, to within rounding, from the state in which the one before it ends. The result is
+    that of one reading from start to end. Gates forget, so two passes usually settle it, and it
+    never takes more passes than there are stretches.
+    """
+    w = network.named(network.values)
+    stride = np.maximum(STRETCH_SYMBOLS, -(-lengths // MAX_STRETCHES))
+    counts = -(-lengths // stride)
+    text = owners(counts)
+    skipped = ranges(np.zeros_like(counts), counts) * stride[text]
+    starts = offsets_of(lengths)[text] + skipped
+    sizes = np.minimum(lengths[text] - skipped, stride[text])
+
+    first, last = np.zeros((2, len(text), network.hidden), network.values.dtype)
+    totals, rounding = np.zeros(len(text)), 64 * np.finfo(first.dtype).eps
+    stale, later = np.arange(len(text)), np.flatnonzero(skipped)
+    while len(stale):
+        totals[stale], last[stale] = _read_stretches(
+            w, symbols, starts[stale], sizes[stale], first[stale], window
+        )
+        stale = later[np.abs(first[later] - last[later - 1]).max(axis=1) > rounding]
+        first[stale] = last[stale - 1]
+    return np.bincount(text, totals, len(lengths))
 
 
 def train(network: Network, optimiser: Adam, symbols: np.ndarray, window: int, rate: float) -> None:
@@ -117,6 +126,34 @@ def _shapes(hidden: int, classes: int, class_size: int) -> dict[str, tuple[int,
     }
 
 
+def _read_stretches(
+    w: SimpleNamespace,
+    symbols: np.ndarray,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    states: np.ndarray,
+    window: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log probability of each stretch when read from its state, and the state after it."""
+    totals, states = np.zeros(len(lengths)), states.copy()
+    longest_first = np.argsort(-lengths, kind="stable")
+    for first in range(0, len(lengths), MAX_LANES):
+        lanes, done = longest_first[first : first + MAX_LANES], 0
+        while len(lanes):
+            # As lanes finish, the windows of the others lengthen to keep the arrays as large.
+            stop = min(done + window * (MAX_LANES // len(lanes)), lengths[lanes[0]])
+            steps = np.arange(done, stop)[:, None]
+            places = starts[lanes] + np.minimum(steps, lengths[lanes] - 1)
+            targets = np.where(steps < lengths[lanes], symbols[places], PADDING)
+            trace = _unroll(w, symbols[places - 1], states[lanes])
+            output = _predict(w, trace.after, targets)
+            totals[lanes] += np.bincount(output.cells % len(lanes), output.log_chances, len(lanes))
+            last_steps = np.minimum(lengths[lanes], stop) - done - 1
+            states[lanes] = trace.after[last_steps, np.arange(len(lanes))]
+            lanes, done = lanes[lengths[lanes] > stop], stop
+    return totals, states
+
+
 def _unroll(w: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
     """Run the unit over steps by lanes of symbols. Reading ``END`` starts a new text afresh."""
     # There are far fewer symbols than tokens, so their share of each gate is computed once.

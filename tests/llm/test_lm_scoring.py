@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from forecourt.llm import recurrent
 from forecourt.llm.lm_scoring import fit_language_model, score_likelihood
 from forecourt.llm.recurrent import END, Network, log_likelihoods, window_gradient
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
@@ -42,6 +43,20 @@ def test_state_is_carried_through_whole_texts(network):
     assert np.allclose(found, [stepwise_log_likelihood(network, text) for text in texts])
 
 
+@pytest.mark.parametrize("memory", [0, 6])
+def test_stretches_give_the_score_of_one_reading(network, monkeypatch, memory):
+    """With a high update bias the gates hardly forget, so every stretch needs all before it."""
+    monkeypatch.setattr(recurrent, "STRETCH_SYMBOLS", 8)
+    network = replace(network, values=network.values.copy())
+    network.named(network.values).gate_bias[1] += memory
+    draw = np.random.default_rng(3)
+    texts = [[*draw.integers(1, 12, n), END] for n in (0, 7, 8, 15, 16, 100, 1500)]
+    lengths = np.array([len(text) for text in texts])
+    found = log_likelihoods(network, np.concatenate(texts), lengths, window=2)
+    expected = [stepwise_log_likelihood(network, text) for text in texts]
+    assert found == pytest.approx(expected, rel=1e-10)
+
+
 def test_huge_logits_do_not_overflow(network):
     sharp = replace(network, values=network.values.astype(np.float32))
     sharp.named(sharp.values).class_weights[:] *= 100
