@@ -1,14 +1,14 @@
 """Extracts the main text of web pages by minimum-cut labelling of their blocks.
 
-A classifier gives each block log odds of being content, from its shape and from where the markup
-puts it. They become its capacity to the source or the sink. Edges tie it to its neighbours on the
-page and in the element tree, and the minimum cut labels all blocks together. So a short line amid
-the article stays, and a long sentence amid the menus goes.
+A classifier gives each block log odds of being content, from its shape, its wording and where the
+markup puts it. They become its capacity to the source or the sink. Edges tie it to its neighbours
+on the page and in the element tree, and the minimum cut labels all blocks together. So a short line
+amid the article stays, and a long sentence amid the menus goes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator, Sequence
 from operator import mul
 
@@ -16,21 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.article_region import in_region, trusted_mark
 from forecourt.llm.batches import with_results
-from forecourt.llm.html_blocks import (
-    ARTICLE,
-    HEADINGS,
-    MAIN,
-    UNMARKED,
-    Block,
-    Element,
-    enclosing,
-    read_blocks,
-)
+from forecourt.llm.html_blocks import ARTICLE, HEADINGS, MAIN, Block, Element, read_blocks
 from forecourt.llm.min_cut import source_side
 
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
-SENTENCE_ENDS = tuple(".!?…\"”»。！？")
 
 # Where training starts. Log odds for: any block, each doubling of its length, each quarter of link
 # text, ending like a sentence, and being a paragraph or heading.
@@ -45,10 +36,13 @@ IN_DENSEST_ELEMENT = 2.0
 OUTSIDE_DENSEST_ELEMENT = -4.0
 HEADLINE = 12.0
 
-# How many times prose counts if it stands beside a headline.
-HEADED_WEIGHT = 4
-# How many levels above its paragraphs a section of the article may begin.
-SECTION_DEPTH = 3
+# Log odds for the wording of a block of at most this length: the label of an advert, in English,
+# Spanish, French and German, and the stock phrases of notices and footers.
+STOCK_LENGTH = 200
+LABELS_ADVERT = -14.0
+HAS_STOCK_PHRASE = -4.5
+_ADVERT_LABEL = re.compile(r"\W*(?:advertisement|sponsored|publicidad|publicité|anzeige)\W*")
+_STOCK_PHRASE = re.compile(r"uses? cookies|all rights reserved|our newsletter|©")
 
 # The cost of separating two neighbouring sibling blocks, and the resolution of all capacities.
 SMOOTHNESS = 2.0
@@ -110,8 +104,8 @@ def main_text(html: str, shape_weights: Sequence[float] = PRIOR_SHAPE_WEIGHTS) -
     """The blocks of one page that the minimum cut leaves on the content side."""
     blocks = read_blocks(html)
     leanings = [
-        round(UNITS * (place + sum(map(mul, shape_weights, _shape(block)))))
-        for block, place in zip(blocks, _place_odds(blocks))
+        round(UNITS * (context + sum(map(mul, shape_weights, _shape(block)))))
+        for block, context in zip(blocks, _context_odds(blocks))
     ]
     labels = source_side(leanings, _ties(blocks))
     return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
@@ -122,7 +116,7 @@ def _shape(block: Block) -> tuple[int, ...]:
         1,
         min((len(block.text) // 16).bit_length(), 5),
         round(4 * block.link_share),
-        int(block.text.endswith(SENTENCE_ENDS)),
+        int(block.is_sentence),
         int(block.element.tag in PROSE_TAGS),
     )
 
@@ -134,11 +128,26 @@ def _self_labelled(blocks: list[Block]) -> list[tuple[int, ...]]:
     return [(*_shape(block), int(not block.element.furniture)) for block in settled]
 
 
-def _place_odds(blocks: list[Block]) -> list[float]:
-    """What the markup and the distribution of prose say about each block."""
-    prose = [b for b in blocks if not b.element.furniture and b.link_share < 0.5]
-    mark = _trusted_mark(prose)
-    dense = _within(_densest([block for block in prose if block.element.marked >= mark]), blocks)
+def _wording_odds(block: Block) -> float:
+    """Stock phrases do not count in a marked main area, where an article may quote them."""
+    if len(block.text) > STOCK_LENGTH or block.element.furniture:
+        return 0.0
+    text = block.text.lower()
+    if _ADVERT_LABEL.fullmatch(text):
+        return LABELS_ADVERT
+    return HAS_STOCK_PHRASE if block.element.marked < MAIN and _STOCK_PHRASE.search(text) else 0.0
+
+
+def _context_odds(blocks: list[Block]) -> list[float]:
+    """What its wording, the markup and the distribution of prose say about each block."""
+    wording = [_wording_odds(block) for block in blocks]
+    prose = [
+        block
+        for block, is_stock in zip(blocks, wording)
+        if not is_stock and not block.element.furniture and block.link_share < 0.5
+    ]
+    mark = trusted_mark(prose)
+    dense = in_region(blocks, [block for block in prose if block.element.marked >= mark])
 
     def place_odds(element: Element, is_dense: bool) -> float:
         if element.furniture:
@@ -149,7 +158,7 @@ def _place_odds(blocks: list[Block]) -> list[float]:
             area = IN_ARTICLE if mark == ARTICLE and is_dense else IN_MAIN_AREA if mark else 0.0
         return area + (IN_DENSEST_ELEMENT if is_dense else OUTSIDE_DENSEST_ELEMENT)
 
-    odds = [place_odds(block.element, is_dense) for block, is_dense in zip(blocks, dense)]
+    odds = [own + place_odds(b.element, inside) for b, inside, own in zip(blocks, dense, wording)]
     # The headline often stands apart, just before the element that holds the paragraphs.
     body = dense.index(True) if any(dense) else -1
     for place in range(body, max(body - 4, -1), -1):
@@ -160,71 +169,6 @@ def _place_odds(blocks: list[Block]) -> list[float]:
     return odds
 
 
-def _trusted_mark(prose: list[Block]) -> int:
-    """The firmest mark of the page, unless it is only on teasers or comments beside the article."""
-    firmest = max((block.element.marked for block in prose), default=UNMARKED)
-    marked = sum(len(block.text) for block in prose if block.element.marked == firmest)
-    headlines = (block.element for block in prose if block.element.tag == "h1")
-    if headline := max(headlines, key=lambda element: element.marked, default=None):
-        beside = (b for b in prose if b.element.parent is headline.parent and b.element.tag == "p")
-        if HEADED_WEIGHT * sum(len(block.text) for block in beside) > marked:
-            return headline.marked
-        if headline.marked == firmest:
-            return firmest
-    is_stray_name = firmest < MAIN and 10 * marked < sum(len(block.text) for block in prose)
-    return UNMARKED if is_stray_name else firmest
-
-
-def _densest(prose: list[Block]) -> Element | None:
-    """The element whose children and grandchildren hold most ``prose``, or its whole article.
-
-    Prose beside a headline counts several times, since a discussion can outweigh its article.
-    """
-    lines = Counter(block.element for block in prose)
-    headed = {block.element.parent for block in prose if block.element.tag == "h1"}
-    weights: Counter[Element] = Counter()
-    for block in prose:
-        own = block.element
-        holder = own if lines[own] > 1 or own.parent is None else own.parent
-        weight = len(block.text) * (1 - block.link_share) + 25
-        weights[holder] += weight * (HEADED_WEIGHT if holder in headed and own.tag != "h1" else 1)
-        if holder.parent:
-            weights[holder.parent] += weight / 2
-    if not weights:
-        return None
-    densest = _with_other_sections(max(weights, key=weights.get), prose)
-    while densest.parent and densest.parent.marked == ARTICLE:
-        densest = densest.parent
-    return densest
-
-
-def _with_other_sections(densest: Element, prose: list[Block]) -> Element:
-    """Widen an element without the headline to the parent that holds its like-named sections."""
-
-    def kind(element: Element) -> tuple:
-        return element.parent, element.tag, element.tag == "section" or element.classes
-
-    headed = enclosing(prose, "h1")
-    parts = (each for each in enclosing(prose, "p") if each.tag == "section" or each.classes)
-    alike = Counter(map(kind, parts))
-    whole = part = densest
-    while part.parent and part not in headed and whole.depth - part.depth < SECTION_DEPTH:
-        if alike[kind(part)] > 1:
-            whole = part.parent
-        part = part.parent
-    return whole
-
-
-def _within(ancestor: Element | None, blocks: list[Block]) -> list[bool]:
-    within = {ancestor: True, None: False}
-    for block in blocks:
-        trail = [block.element]
-        while trail[-1] not in within:
-            trail.append(trail[-1].parent)
-        within.update(dict.fromkeys(trail, within[trail[-1]]))
-    return [within[block.element] for block in blocks]
-
-
 def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """Edges to the previous block, weaker with distance in the tree, and to the previous sibling.
 

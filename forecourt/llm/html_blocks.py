@@ -47,6 +47,8 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+SENTENCE_ENDS = tuple(".!?…\"”»。！？")
+
 # How firmly markup says that an element holds the article.
 UNMARKED, NAMED, MAIN, ARTICLE = range(4)
 
@@ -86,6 +88,11 @@ class Block:
     element: Element
     link_share: float
 
+    @property
+    def is_sentence(self) -> bool:
+        """Whether the text ends like a sentence."""
+        return self.text.endswith(SENTENCE_ENDS)
+
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
@@ -98,10 +105,10 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def enclosing(blocks: Iterable[Block], tag: str) -> set[Element]:
-    """The elements of the blocks with this tag, and all their ancestors."""
+def enclosing(elements: Iterable[Element]) -> set[Element]:
+    """The elements and all their ancestors."""
     found: set[Element] = set()
-    for element in (block.element for block in blocks if block.element.tag == tag):
+    for element in elements:
         while element and element not in found:
             found.add(element)
             element = element.parent
@@ -204,7 +211,7 @@ class _BlockReader(HTMLParser):
 
     def _pardon_misnamed(self) -> None:
         """No class or id condemns an element that holds a headline and most paragraphs."""
-        headed = enclosing(self.blocks, "h1")
+        headed = enclosing(block.element for block in self.blocks if block.element.tag == "h1")
         named = {each for each in headed if each.furniture and each.tag not in FURNITURE_TAGS}
         if not named:
             return

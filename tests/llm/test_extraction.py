@@ -21,6 +21,7 @@ PARAGRAPHS = BODY.partition("</h1>")[2]
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 REMARKS = "".join(f"<div><b>reader{n}</b><p>{prose(n + 9, 50)}</p></div>" for n in range(8))
 BLURB = f"<p>{prose(3, 30)}</p>"
+NOTICE = "<div><p>We use cookies to improve this site. By going on you accept them.</p></div>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{BLURB}</header><nav>{MENU}</nav><main><article>{BODY}"
@@ -58,6 +59,19 @@ LAYOUTS = {
     "parts around an advert": f"<div><h1>{LINES[0]}</h1><div class='text'><p>{LINES[1]}"
     f"<p>{LINES[2]}</div><div class='ad'>{BLURB}</div><div class='text'><p>{LINES[3]}"
     f"<p>{LINES[4]}</div></div><div class='text'>Imprint</div>",
+    "boxes of one class": f"<div class='box'><h1>Site</h1></div><div class='box'>"
+    f"{BODY.replace('h1', 'h2')}</div><div class='box'>{BLURB}</div>",
+    "second-rank headline": f"{MENU}<div>{BODY.replace('h1', 'h2')}</div><div>{BLURB * 8}</div>",
+    "discussion longer than the body": f"{MENU}<div><h1>{LINES[0]}</h1><div>{PARAGRAPHS}</div>"
+    f"</div><div>{REMARKS}</div>",
+    "discussion under the headline": f"{MENU}<div>{BODY}<div>{REMARKS}</div></div>",
+    "bare parts": f"{MENU}<div><h1>{LINES[0]}</h1>"
+    + "".join(f"<div><div><p>{line}</div></div>" for line in LINES[1:4])
+    + f"<p>{LINES[4]}</div>",
+    "lead in the header": f"<main><header><h1>{LINES[0]}</h1><p>{LINES[1]}</header><div>"
+    f"<p>{LINES[2]}<p>{LINES[3]}<p>{LINES[4]}</div></main>",
+    "stock phrases beside it": f"{MENU}{NOTICE}{BODY}<div>© 2020. All rights reserved.</div>",
+    "advert label": f"<article>{BODY.replace('</p>', '</p><div>- Advertisement -</div>')}",
     "wrapper named after its sidebar": f"<div class='content-sidebar-wrap'><div>{BODY}</div>"
     f"<div class='sidebar'>{BLURB * 9}</div></div>",
     "article open to comments": f"{MENU}<article class='post comments-open'>{BODY}</article>",
@@ -79,6 +93,17 @@ def test_the_article_resumes_after_announced_teasers():
     assert main_text(html) == "\n".join([*LINES, "Outlook", "It goes on."])
 
 
+def test_signed_entries_stay_amid_an_article_or_without_one():
+    assert main_text(f"<div>{BODY}<div>{REMARKS}</div>{BLURB}</div>").count("reader") == 8
+    assert main_text(f"{MENU}<div>{REMARKS}</div>").count("reader") == 8
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_an_article_may_hold_a_stock_phrase(tag):
+    html = f"{NOTICE}<{tag}>{BODY}<p>Copyright 2020 by its author. All rights reserved.</{tag}>"
+    assert main_text(html).split("\n")[:-1] == LINES
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<div class='header'><h1>Site</h1>{BLURB}</div><nav>{MENU}</nav>") == ""
 
