@@ -51,10 +51,13 @@ SENTENCE_ENDS = tuple(".!?…\"”»。！？")
 
 # How firmly markup says that an element holds the article.
 UNMARKED, NAMED, MAIN, ARTICLE = range(4)
+# Wrappers of the layout are looked for down to this depth, beyond which browsers nest no further.
+WRAPPER_DEPTH = 512
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" or "tag-social" describe an element without naming it.
 _DESCRIPTIONS = re.compile(r"(?<![a-z])(?:has|no|with|tag|category)[-_]\S+")
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Headings that announce reader comments or teasers, in English, Spanish, French and German.
@@ -95,11 +98,14 @@ class Block:
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed."""
+    """The visible blocks in page order, with references decoded and white space collapsed.
+
+    As in a browser, a tag or comment that is never closed runs to the end of the page.
+    """
     reader = _BlockReader()
     # The parser may refuse marked sections and endless numbers. Browsers read the first as
     # comments, and any number of eight digits or more as the replacement character.
-    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    html = html.removeprefix("\ufeff").replace("<![", "<! [").replace("<!-->", "<!---->")
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.blocks
@@ -165,6 +171,9 @@ class _BlockReader(HTMLParser):
             self._link_length += len(data.strip()) if element.link else 0
 
     def close(self) -> None:
+        # The parser would turn markup that never ends into text, and take quadratic time over it.
+        if _MARKUP_START.match(self.rawdata):
+            self.reset()
         super().close()
         self._end_block()
         self._pardon_misnamed()
@@ -205,7 +214,7 @@ class _BlockReader(HTMLParser):
         if self._open_tags["aside"] or not (is_marked or self._open_tags["form"]):
             return
         self._article_began = is_marked and lead.tag == "h1"
-        for element in self._open:
+        for element in self._open[:WRAPPER_DEPTH]:
             if element.tag == "form" or is_marked and element.marked < lead.marked:
                 element.furniture = False
 

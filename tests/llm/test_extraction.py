@@ -144,6 +144,12 @@ def test_broken_markup_never_fails(pieces):
     assert "\n\n" not in main_text("".join(pieces)) + main_text(" ".join(pieces))
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", '<img alt="cut off', "<!-- a remark ", "</p ", "<?"])
+@pytest.mark.parametrize("times", [1, 50_000])
+def test_markup_that_never_ends_is_not_text(unfinished, times):
+    assert main_text(f"<!--><article><p>A line. {unfinished * times}") == "A line."
+
+
 def test_huge_deep_and_overlong_pages_are_read_whole():
     assert main_text("<article>" + "<p>A line.</p>" * 50_000).count("\n") == 49_999
     assert main_text("<article>" + "<div>A line." * 20_000).count("\n") == 19_999
