@@ -68,9 +68,9 @@ def fit_language_codes(
     if len(codewords) > 1:
         optimiser = Adam(weights, epsilon=1e-5)
         batches = minibatches(sample, np.ones(len(codewords)), steps, 32 + len(codewords), seed)
-        for rows, labels, left in batches:
+        for rows, labels, shares, left in batches:
             bits = codewords[labels]
-            errors = -bits * np.exp(-np.logaddexp(0, bits * rows.times(weights))) / len(labels)
+            errors = -bits * np.exp(-np.logaddexp(0, bits * rows.times(weights))) * shares[:, None]
             optimiser.step(rows.transposed_times(errors, len(weights)), 0.05 * left)
     return LanguageCodes(sample.classes, codewords, _trust(sample, codewords, weights), weights)
 

@@ -158,13 +158,18 @@ def _first_of_each_class(few: DataFrame, budget: float) -> DataFrame:
 
 def minibatches(
     sample: Sample, class_weights: np.ndarray, steps: int, size: int, seed: int
-) -> Iterator[tuple[SparseRows, np.ndarray, float]]:
-    """Seeded batches in which classes appear by weight, each with the share of steps still left."""
+) -> Iterator[tuple[SparseRows, np.ndarray, np.ndarray, float]]:
+    """Seeded batches of ``size`` draws, in which classes appear by weight.
+
+    Each has its distinct rows, their labels, their shares of the draws, and the share of steps
+    still left. A long document of a small class so costs a step once, however often it is drawn.
+    """
     chances = (class_weights / np.bincount(sample.labels))[sample.labels]
     chances /= chances.sum()
     draws = np.random.default_rng(seed).choice(len(chances), (steps, size), p=chances)
-    for step, rows in enumerate(draws):
-        yield sample.features.take(rows), sample.labels[rows], 1 - step / steps
+    for step, drawn in enumerate(draws):
+        rows, times = np.unique(drawn, return_counts=True)
+        yield sample.features.take(rows), sample.labels[rows], times / size, 1 - step / steps
 
 
 class Adam:

@@ -48,11 +48,13 @@ class FactorisationMachine:
         """The model's output for each row."""
         return self._forward(self._standardised(features))[0]
 
-    def gradients(self, features: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradients of the mean logistic loss for the bias and for the weights."""
+    def gradients(
+        self, features: SparseRows, labels: np.ndarray, shares: np.ndarray | float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients for the bias and the weights of the logistic loss, summed by ``shares``."""
         rows = self._standardised(features)
         log_odds, sums = self._forward(rows)
-        errors = (_logistic(log_odds) - labels)[:, None] / len(labels)
+        errors = ((_logistic(log_odds) - labels) * shares)[:, None]
         gradient = rows.transposed_times(np.hstack([errors, errors * sums]), WIDTH)
         gradient[:, 1:] -= self.weights[:, 1:] * rows.squared().transposed_times(errors, WIDTH)
         return errors.sum(axis=0), gradient
@@ -193,8 +195,8 @@ def _train(sample: Sample, rank: int, steps: int, seed: int) -> FactorisationMac
     # A Gaussian prior, so the penalty fades as the sample grows. Factors are held tighter.
     penalty = np.array([1] + [10] * rank, np.float32) * (1 / len(sample.labels) + 2e-4)
     bias_steps, weight_steps = Adam(machine.bias), Adam(weights, epsilon=1e-4)
-    for rows, labels, left in minibatches(sample, sample.class_sizes, steps, 128, seed):
-        for_bias, for_weights = machine.gradients(rows, np.take(sample.classes, labels))
+    for rows, labels, shares, left in minibatches(sample, sample.class_sizes, steps, 128, seed):
+        for_bias, for_weights = machine.gradients(rows, np.take(sample.classes, labels), shares)
         bias_steps.step(for_bias, 0.1 * left)
         weight_steps.step(for_weights + penalty * weights, 0.04 * left)
     return machine

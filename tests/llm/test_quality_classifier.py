@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from forecourt.llm.learning import SparseRows
+from forecourt.llm.learning import Sample, SparseRows, minibatches
 from forecourt.llm.quality_classifier import (
     WIDTH,
     FactorisationMachine,
@@ -38,6 +38,16 @@ def test_gradients_match_finite_differences(machine):
         assert gradient[cell] == pytest.approx(slope, abs=1e-5)
 
 
+def test_a_row_drawn_often_is_computed_once_and_weighs_as_much(machine):
+    rows = SparseRows(np.array([3, 1]), ROW.columns, ROW.values)
+    sample = Sample(rows, np.array([0, 1]), [0, 1], np.array([3, 1]))
+    ((batch, labels, shares, _),) = minibatches(sample, sample.class_sizes, 1, 64, seed=0)
+    assert labels.tolist() == [0, 1] and shares.sum() == 1 and shares[0] > shares[1]
+    drawn = np.repeat([0, 1], (shares * 64).astype(int))
+    one_by_one = machine.gradients(rows.take(drawn), drawn, 1 / 64)
+    assert all(map(np.allclose, machine.gradients(batch, labels, shares), one_by_one))
+
+
 def test_junk_is_told_from_prose_on_unseen_documents(spark):
     # Deliberately corrupted prose, made up for the test.
     spoilers = (str.upper, lambda text: text.replace(" ", "### "), lambda text: text[:9] * 50)
