@@ -36,6 +36,7 @@ def near_duplicate_groups(
     *,
     shingle_words: int = 3,
     max_distance: int = 3,
+    shard_bytes: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -43,9 +44,10 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits. Null and wordless texts have
     fingerprint zero, which links like any other. Copies collapse to one fingerprint before the
-    search. ``component_id`` is null only if all ids of the group are.
+    search. ``component_id`` is null only if all ids of the group are. ``shard_bytes`` sizes the
+    index (see :func:`link_fingerprints`) and changes no result.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, id_column, text_column)
+    grouped = _grouped(docs, shingle_words, max_distance, shard_bytes, id_column, text_column)
     return grouped.select(
         F.col("row.id").alias(id_column),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
@@ -58,6 +60,7 @@ def drop_near_duplicates(
     *,
     shingle_words: int = 3,
     max_distance: int = 3,
+    shard_bytes: int = 3,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -65,7 +68,7 @@ def drop_near_duplicates(
 
     It is the row with the least id, null last. Of rows that repeat an id and a text, one stays.
     """
-    grouped = _grouped(docs, shingle_words, max_distance, id_column, text_column)
+    grouped = _grouped(docs, shingle_words, max_distance, shard_bytes, id_column, text_column)
     # As text, the key has the same type on both sides, so the documents are shuffled only once.
     key = F.col("row").cast("string").alias("key")
     leaders = materialize(grouped.where(F.col("row") == F.col("leader")).select(key).distinct())
@@ -151,7 +154,12 @@ def _row_key(id_column: str, text_column: str) -> Column:
 
 
 def _grouped(
-    docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
+    docs: DataFrame,
+    shingle_words: int,
+    max_distance: int,
+    shard_bytes: int,
+    id_column: str,
+    text_column: str,
 ) -> DataFrame:
     """Each ``row`` key with its ``fingerprint`` and the least key of its group, the ``leader``."""
 
@@ -162,7 +170,7 @@ def _grouped(
     rows = with_results(keyed, fingerprint_all, "fingerprint bigint", "text")
     rows = materialize(rows.drop("text"))
     with staged(rows.groupBy("fingerprint").agg(F.min("row").alias("first"))) as distinct:
-        components = connected_components(link_fingerprints(distinct, max_distance))
+        components = connected_components(link_fingerprints(distinct, max_distance, shard_bytes))
         members = distinct.join(components.toDF("fingerprint", "group"), "fingerprint", "left")
         with staged(members.withColumn("group", F.coalesce("group", "fingerprint"))) as members:
             with staged(members.groupBy("group").agg(F.min("first").alias("leader"))) as leaders:

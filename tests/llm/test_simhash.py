@@ -58,7 +58,8 @@ def test_links_connect_what_all_pairs_would(spark, limit, block_size):
     assert groups(prints, edges) == groups(prints, near)
 
 
-def test_documents_get_their_fingerprint_and_least_reachable_id(spark):
+@pytest.mark.parametrize("shard_bytes", [3, 4])
+def test_documents_get_their_fingerprint_and_least_reachable_id(spark, shard_bytes):
     drifting = [" ".join(prose(0, 900).split()[n:]) for n in range(0, 120, 3)]
     texts = [*ODD_TEXTS, *drifting[::-1], *(prose(n % 20) for n in range(50)), "two words"]
     docs = with_clashes(documents(spark, texts), "row", "fingerprint", "leader")
@@ -67,7 +68,7 @@ def test_documents_get_their_fingerprint_and_least_reachable_id(spark):
     links = [(a, b) for a, b in combinations(ids, 2) if distance(prints[a], prints[b]) <= 3]
     least = groups(ids, links)
     assert max(distance(prints[n], prints[least[n]]) for n in ids) > 3
-    found = by_id(near_duplicate_groups(docs))
+    found = by_id(near_duplicate_groups(docs, shard_bytes=shard_bytes))
     expected = [(n, f"{prints[n]:016x}", least[n]) for n in ids]
     assert [tuple(found[n].values()) for n in ids] == expected
 
