@@ -16,7 +16,7 @@ from forecourt.llm.mixing import mixed_documents, plan_mix
 from forecourt.llm.quality_classifier import score_quality
 from forecourt.llm.queries import cycling_weights, quality_model, read_table
 from forecourt.llm.simhash import drop_near_duplicates
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import stepper
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -69,10 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``, writing each result as Parquet for the next to read.
+
+    A stage's result is freed once the next is written, so at most two of them are on disk.
+    """
+    docs, advance = read_table(spark, sf_dir, "documents"), stepper()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = advance(stage(spark, docs, sf_dir))
     return docs
 
 
