@@ -85,7 +85,10 @@ PARTS = (
     Part("boundary", BOUNDARY, r"\n(?=[\x20\t\r]*\n|\[[^\]\n]{1,80}\]\r?\n)"),
 )
 
-FINDINGS_TYPE = "array<struct<kind:string,start:bigint,end:bigint,strong:boolean,linked:boolean>>"
+FINDINGS_TYPE = (
+    "array<struct<kind:string,label_start:bigint,start:bigint,end:bigint,"
+    "strong:boolean,linked:boolean>>"
+)
 
 
 def find_credentials(
@@ -95,13 +98,14 @@ def find_credentials(
 
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether
     it is ``strong`` and whether it is ``linked`` to a complementary part at most ``reach``
-    characters away. The span of an assignment is its value alone. Null and empty texts have no
-    findings. Every row is scanned by itself, whatever its id, and no text is shuffled.
+    characters away. The span of an assignment is its value; the whole match, with the name before
+    it, begins at ``label_start``. Null and empty texts have no findings. Every row is scanned by
+    itself, whatever its id and length, other columns are ignored, and no text is shuffled.
     """
     suspect_text = F.when(_is_suspect(text_column), F.col(text_column).cast("string"))
     rows = docs.select(F.monotonically_increasing_id(), id_column, suspect_text)
     rows = materialize(rows.toDF("row", "id", "text"))
-    finding = F.struct("kind", "start", "end", "strong", "linked").alias("finding")
+    finding = F.struct("kind", "label_start", "start", "end", "strong", "linked").alias("finding")
     in_order = F.array_sort(F.collect_list(F.struct("start", "rank", finding)))
     found = _reported(rows, reach).groupBy("row").agg(in_order["finding"].alias("findings"))
     return rows.join(found, "row", "left").select(
@@ -205,12 +209,13 @@ def _locate(texts: DataFrame) -> DataFrame:
         .withColumns({"end": end, "byte_end": byte_end})
         .where("passes")
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("label_start", F.col("start") - F.col("label"))
         .withColumn("byte_start", F.col("byte_end") - F.col("byte_length"))
         .withColumn("scope", F.count_if(F.col("role") == BOUNDARY).over(in_text))
         .withColumn("covered", F.max(F.when(F.col("strong"), F.col("end"))).over(in_role))
         .where(F.col("strong") | (F.col("end") > F.zeroifnull("covered")))
         .where(F.col("role") != BOUNDARY)
-        .drop("place", "gap", "length", "byte_gap", "byte_length", "passes", "covered")
+        .drop("place", "gap", "label", "length", "byte_gap", "byte_length", "passes", "covered")
     )
 
 
@@ -229,6 +234,7 @@ def _matches(part: Part) -> Column:
             "strong": F.lit(part.strong),
             "place": place,
             "gap": F.length(piece["gap"]) + label,
+            "label": label,
             "length": F.length(span),
             "byte_gap": F.octet_length(piece["gap"]) + label,
             "byte_length": F.octet_length(span),

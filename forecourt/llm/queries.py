@@ -81,11 +81,19 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
 
 
 def credential_findings(spark: SparkSession, root: str) -> DataFrame:
-    """The credentials in each document, with counts and a digest of the strong ones."""
+    """The credentials in each document, with counts and a digest of the strong ones.
+
+    A listed span is the whole match, so that of an assignment includes the name assigned to.
+    """
+    kinds = F.lit([part.kind for part in PARTS])
+
+    def ranked(finding: Column) -> Column:
+        kind, start = finding["kind"], finding["label_start"]
+        span = F.concat_ws(":", kind, start, finding["end"]).alias("span")
+        return F.struct(start.alias("start"), F.array_position(kinds, kind).alias("rank"), span)
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.array_sort(F.transform(findings, ranked))["span"], ",")
 
     def count(kind: str) -> Column:
         own = F.filter("findings", lambda finding: finding["kind"] == kind)

@@ -2,9 +2,11 @@
 
 import random
 import re
+from hashlib import sha256
 
 from forecourt.llm.credentials import find_credentials, redact_credentials
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, plan_of, with_clashes
+from forecourt.llm.queries import credential_findings
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, plan_of, with_clashes, write_corpus
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 KEY = "MadeUpKey0/ForTheTests+1234567890abcdEFG"
@@ -19,7 +21,7 @@ def strong_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 16),
     )
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(group), match.start())
         for kind, pattern, group, least in kinds
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -39,11 +41,24 @@ def test_strong_spans_are_those_of_plain_matching(spark):
     ]
     found = by_id(find_credentials(documents(spark, texts)))
     for doc_id, text in enumerate(texts):
-        findings = found[doc_id]["findings"]
-        spans = [(f["kind"], f["start"], f["end"]) for f in findings if f["strong"]]
+        strong = [finding for finding in found[doc_id]["findings"] if finding["strong"]]
+        spans = [(f["kind"], f["start"], f["end"], f["label_start"]) for f in strong]
         assert spans == strong_spans(text), text
 
 
+def test_the_report_lists_whole_matches_and_digests_the_strong_ones(spark, tmp_path):
+    cases = {
+        None: ((0, 0, 0), "", ""),
+        f'😀 token = "{HEX}" {ACCESS}': ((1, 1, 1), "assign:2:27,hex:11:27,access:29:49", ""),
+        f"{HEX} user=ada": ((0, 0, 1), "hex:0:16", ",identifier:17:25"),
+    }
+    rows = credential_findings(spark, write_corpus(tmp_path, documents=enumerate(cases))).collect()
+    assert sorted(map(tuple, rows)) == [
+        (doc_id, *counts, sha256(strong.encode()).hexdigest(), strong + weak)
+        for doc_id, (counts, strong, weak) in enumerate(cases.values())
+    ]
+
+
 def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
     cases = {
         "pwd=hunter2": [],
