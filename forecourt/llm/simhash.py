@@ -6,11 +6,15 @@ pairs that reach the minimum are kept, and their bit distance is verified.
 
 One index of everything would have only 2,048 lists and quadratic work. It is therefore sharded by
 a few bytes at once, at positions chosen so that any pair able to reach the minimum shares a shard.
+
+Near copies of one text crowd a few shards, where each has hundreds of links. A linear pass connects
+most of them, and the full search then leaves out the pairs that this has already connected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from contextlib import ExitStack
 from itertools import combinations, repeat
 
 import numpy as np
@@ -29,6 +33,8 @@ HASH_SEED = 42
 BYTES = 8
 # Postings that one task tallies at a time.
 MAX_POSTINGS = 1 << 20
+# Neighbours in sorted order that meet in the first pass over a crowded shard.
+RUN_LENGTH = 32
 
 
 def near_duplicate_groups(
@@ -94,38 +100,40 @@ def link_fingerprints(
 ) -> DataFrame:
     """Edges that connect the distinct values of ``fingerprint`` just as all their links would.
 
-    A shard of more than ``block_size`` fingerprints is dealt into blocks, and each two blocks meet
-    in a tile of their own. So a crowd of near copies is shared among tasks and loses no link. Tiles
-    return spanning trees, never all their pairs. Beyond ten billion fingerprints, four
-    ``shard_bytes`` keep the ordinary shards small.
+    A shard of more than ``block_size`` fingerprints is crowded. It is first linked in short sorted
+    runs, then split by as many bytes as a linked pair must share, and searched in tiles of two
+    blocks each. So a crowd is shared among tasks and loses no link. Tiles return spanning trees,
+    never all their pairs. Beyond ten billion fingerprints, four ``shard_bytes`` keep the ordinary
+    shards small.
     """
     if not 0 <= max_distance < BYTES:
         raise ValueError(f"max_distance must be from 0 to {BYTES - 1}")
-    masks = shard_masks(BYTES - max_distance, min(shard_bytes, BYTES - max_distance - 1))
-    sharded = fingerprints.select(
-        "fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")
-    ).withColumn("shard", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
-    crowded = sharded.groupBy("shard").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-
-    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_links(tiles, max_distance) for tiles in _whole_tiles(batches))
-
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other")
-    with staged(crowded.where(F.col("blocks") > 1)) as split:
-        tiles = (
-            sharded.join(split, "shard", "left")
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .select(
-                F.xxhash64("shard", F.least(own, other), F.greatest(own, other)).alias("tile"),
-                (own >= other).alias("indexed"),
-                (own <= other).alias("probes"),
-                "fingerprint",
-                "mask",
-            )
+    min_matches = BYTES - max_distance
+    masks = shard_masks(min_matches, min(shard_bytes, min_matches - 1))
+    masked = fingerprints.select("fingerprint", F.explode(_longs(masks)).alias("mask"))
+    sharded = masked.withColumn("shard", _shard("mask"))
+    with staged(sharded.groupBy("shard").count().where(F.col("count") > block_size)) as crowded:
+        ordinary = spread(sharded.join(crowded, "shard", "anti"), "shard")
+        links = _link(_as_tiles(ordinary.sortWithinPartitions("shard"), "shard"), max_distance)
+        if crowded.isEmpty():
+            return links
+
+        crowd, order = sharded.join(crowded, "shard", "semi"), ("shard", "fingerprint")
+        in_order = crowd.repartitionByRange(*order).sortWithinPartitions(*order)
+        runs = in_order.withColumn("run", F.floor(F.monotonically_increasing_id() / RUN_LENGTH))
+        links = links.union(_link(_as_tiles(runs, "run"), max_distance))
+        known = materialize(connected_components(links).toDF("fingerprint", "group"))
+
+        cuts = F.array(*map(_longs, finer_masks(masks, min_matches)))
+        members = (
+            crowd.join(known, "fingerprint", "left")
+            .withColumn("cut", F.explode(F.map_from_arrays(_longs(masks), cuts)[F.col("mask")]))
+            .select("fingerprint", "mask", "group", _shard("cut").alias("shard"))
         )
-        ordered = spread(tiles, "tile").sortWithinPartitions("tile", "indexed")
-        return materialize(ordered.mapInArrow(link_tiles, "a bigint, b bigint").distinct())
+        with staged(_blocks(members, block_size)) as blocks:
+            tiles = spread(_block_tiles(members.join(blocks, "shard")), "tile")
+            further = _link(tiles.sortWithinPartitions("tile", "indexed"), max_distance)
+    return further.union(known.where(F.col("fingerprint") != F.col("group")))
 
 
 def shard_masks(min_matches: int, shard_bytes: int) -> list[int]:
@@ -139,11 +147,79 @@ def shard_masks(min_matches: int, shard_bytes: int) -> list[int]:
     while uncovered:
         best = max(options, key=lambda option: sum(option <= matches for matches in uncovered))
         uncovered = [matches for matches in uncovered if not best <= matches]
-        mask = bytes(0xFF * (position in best) for position in range(BYTES))
-        masks.append(int.from_bytes(mask, "little", signed=True))
+        masks.append(_mask(best))
     return masks
 
 
+def finer_masks(masks: list[int], min_matches: int) -> list[list[int]]:
+    """Deal out all masks of ``min_matches`` bytes, each to one of ``masks`` that it contains."""
+    finer: dict[int, list[int]] = {mask: [] for mask in masks}
+    for matches in map(_mask, combinations(range(BYTES), min_matches)):
+        finer[next(mask for mask in masks if mask & matches == mask)].append(matches)
+    return list(finer.values())
+
+
+def _mask(positions: Collection[int]) -> int:
+    mask = bytes(0xFF * (position in positions) for position in range(BYTES))
+    return int.from_bytes(mask, "little", signed=True)
+
+
+def _longs(values: list[int]) -> Column:
+    return F.lit(values).cast("array<bigint>")
+
+
+def _shard(mask: str) -> Column:
+    return F.xxhash64(mask, F.col("fingerprint").bitwiseAND(F.col(mask)))
+
+
+def _as_tiles(rows: DataFrame, tile: str) -> DataFrame:
+    """Let all rows with the same value of ``tile`` meet."""
+    return rows.withColumns({"tile": F.col(tile), "indexed": F.lit(True), "probes": F.lit(True)})
+
+
+def _blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """The block counts of shards that may hold a new link; a ``core`` is their largest group."""
+    in_group = F.when(F.isnotnull("group"), F.col("count"))
+    in_core, size = F.zeroifnull(F.max(in_group)), F.sum("count")
+    return (
+        members.groupBy("shard", "group")
+        .count()
+        .groupBy("shard")
+        .agg(
+            size.alias("size"),
+            F.max_by("group", in_group).alias("core"),
+            F.ceil(in_core / block_size).alias("core_blocks"),
+            F.ceil((size - in_core) / block_size).alias("loose_blocks"),
+        )
+        .where((F.col("size") > 1) & (F.col("loose_blocks") > 0))
+    )
+
+
+def _block_tiles(members: DataFrame) -> DataFrame:
+    """Let each two blocks of a shard meet, unless both are of its core, whose blocks come last."""
+    loose, core, draw = F.col("loose_blocks"), F.col("core_blocks"), F.xxhash64("fingerprint")
+    in_core, other = F.col("group") == F.col("core"), F.col("other")
+    own = F.when(in_core, loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
+    partners = F.when(in_core, loose).otherwise(loose + core)
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1))).withColumns(
+        {
+            "tile": F.xxhash64("shard", F.least(own, other), F.greatest(own, other)),
+            "indexed": own >= other,
+            "probes": own <= other,
+        }
+    )
+
+
+def _link(tiles: DataFrame, max_distance: int) -> DataFrame:
+    """Search tiles that are sorted by ``tile``, with the rows that only probe first."""
+
+    def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_spanning_links(whole, max_distance) for whole in _whole_tiles(batches))
+
+    tiles = tiles.select("tile", "indexed", "probes", "fingerprint", "mask")
+    return materialize(tiles.mapInArrow(link_tiles, "a bigint, b bigint").distinct())
+
+
 def _row_key(id_column: str, text_column: str) -> Column:
     """Tells rows apart and orders them by id, even if ids are null or repeated."""
     return F.struct(

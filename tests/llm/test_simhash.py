@@ -8,6 +8,7 @@ import xxhash
 
 from forecourt.llm.simhash import (
     drop_near_duplicates,
+    finer_masks,
     link_fingerprints,
     near_duplicate_groups,
     shard_masks,
@@ -44,7 +45,31 @@ def test_any_sufficient_matches_share_a_shard(matches):
             assert any(mask & equal == mask for mask in masks)
 
 
-@pytest.mark.parametrize(("limit", "block_size"), [(3, 1024), (3, 16), (5, 64)])
+@pytest.mark.parametrize("matches", range(1, 9))
+def test_a_split_shard_keeps_every_set_of_sufficient_matches(matches):
+    expected = [sum(0xFF << 8 * n for n in each) for each in combinations(range(8), matches)]
+    for shard_bytes in range(matches):
+        masks = shard_masks(matches, shard_bytes)
+        finer = finer_masks(masks, matches)
+        assert all(mask & cut == mask for mask, cuts in zip(masks, finer) for cut in cuts)
+        assert sorted(cut % 2**64 for cuts in finer for cut in cuts) == sorted(expected)
+
+
+def test_lone_links_survive_splitting_and_tiling(spark):
+    """Each pair differs in three bytes, and is lost among strangers that share its other five."""
+    draw, prints = random.Random(0), set()
+    for positions in combinations(range(8), 3):
+        centre = draw.getrandbits(64)
+        strangers = (sum(draw.getrandbits(8) << 8 * n for n in positions) for _ in range(10))
+        changes = (0, sum(1 << 8 * n for n in positions), *strangers)
+        prints |= {(centre ^ change) - 2**63 for change in changes}
+    table = spark.createDataFrame([(each,) for each in prints], "fingerprint bigint")
+    edges = link_fingerprints(table, 3, block_size=4).collect()
+    near = [pair for pair in combinations(prints, 2) if distance(*pair) <= 3]
+    assert len(near) >= 56 and groups(prints, edges) == groups(prints, near)
+
+
+@pytest.mark.parametrize(("limit", "block_size"), [(3, 1024), (3, 16), (5, 64), (0, 2)])
 def test_links_connect_what_all_pairs_would(spark, limit, block_size):
     draw, prints = random.Random(limit), {0, -1, 7, 15, -(2**63)}
     for size in (300, 40, *[3] * 60):
