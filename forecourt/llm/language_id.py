@@ -21,6 +21,8 @@ from forecourt.llm.learning import Adam, Sample, SparseRows, draw_sample, miniba
 UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3, 4)
 NGRAM_BITS = 16
+# The n-grams of a long text are counted this many characters at a time.
+PIECE_LENGTH = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -107,16 +109,22 @@ def letter_ngrams(texts: list[bytes]) -> SparseRows:
     letter = np.strings.isalpha(points.view("<U1"))
     kept = np.ones(len(points), bool)
     kept[1:] = letter[1:] | letter[:-1] | (owner[1:] != owner[:-1])
-    points, owner = (points * letter)[kept].astype(np.uint64), owner[kept]
+    points, owner = (points * letter)[kept], owner[kept]
+    pieces = (_first_piece(points[n:], owner[n:]) for n in range(0, len(points), PIECE_LENGTH))
+    return SparseRows.root_shares(pieces, len(texts), NGRAM_BITS)
 
+
+def _first_piece(points: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of each n-gram that starts in the first piece, wherever it ends."""
+    points = points[: PIECE_LENGTH + max(NGRAM_SIZES) - 1].astype(np.uint64)
     rows, columns = [], []
     for size in NGRAM_SIZES:
-        starts = max(len(points) - size + 1, 0)
-        whole = owner[:starts] == owner[size - 1 :] if size > 1 else points > 0
+        starts = min(max(len(points) - size + 1, 0), PIECE_LENGTH)
+        whole = owner[:starts] == owner[size - 1 :][:starts] if size > 1 else points[:starts] > 0
         hashes = hash_tuples(*(points[n : n + starts] for n in range(size)), bits=NGRAM_BITS)
         rows.append(owner[:starts][whole])
         columns.append(hashes[whole])
-    return SparseRows.root_shares(np.hstack(rows), np.hstack(columns), len(texts), NGRAM_BITS)
+    return np.hstack(rows), np.hstack(columns)
 
 
 def design_codewords(languages: int, seed: int = 0) -> np.ndarray:

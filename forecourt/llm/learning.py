@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,14 @@ class SparseRows:
     values: np.ndarray
 
     @classmethod
-    def root_shares(cls, rows: np.ndarray, columns: np.ndarray, height: int, bits: int):
-        """The root of each column's share of a row's occurrences, so that rows have length one."""
+    def root_shares(cls, pieces: Iterable[tuple[np.ndarray, np.ndarray]], height: int, bits: int):
+        """The root of each column's share of a row's occurrences, so that rows have length one.
+
+        Occurrences come in one or more pieces of rows and columns, which are counted one by one.
+        """
         key_type = np.uint32 if height << bits <= 1 << 32 else np.int64
-        cells, counts = np.unique((rows << bits | columns).astype(key_type), return_counts=True)
+        keys = ((rows << bits | columns).astype(key_type) for rows, columns in pieces)
+        cells, counts = reduce(_add_tallies, (np.unique(own, return_counts=True) for own in keys))
         row_of = (cells >> bits).astype(np.int64)
         shares = counts / np.bincount(row_of, counts, height)[row_of]
         return cls(
@@ -74,6 +79,12 @@ class SparseRows:
         return np.stack([np.bincount(self.columns, row, width) for row in terms], axis=1)
 
 
+def _add_tallies(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*tallies))
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts)
+
+
 @dataclass(frozen=True)
 class Sample:
     """Training rows: features, places in the sorted ``classes``, and each class's full size."""

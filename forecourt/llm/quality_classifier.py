@@ -131,7 +131,7 @@ def quality_features(texts: list[bytes], metadata: list[list[int]]) -> SparseRow
     numbers, distinct = words.numbered()
     buckets = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64)
     buckets %= 1 << WORD_BITS
-    bag = SparseRows.root_shares(owners(words.counts), buckets[numbers], len(texts), WORD_BITS)
+    bag = SparseRows.root_shares([(owners(words.counts), buckets[numbers])], len(texts), WORD_BITS)
     indicators = np.array(metadata, np.int64) + (1 << WORD_BITS)
     return bag.extended(indicators, np.ones(indicators.shape)).extended(
         np.arange(FIRST_STATISTIC, WIDTH), _statistics(texts, words, numbers, bag)

@@ -6,11 +6,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from forecourt.llm import language_id
 from forecourt.llm.language_id import (
     LanguageCodes,
     design_codewords,
     fit_language_codes,
     identify_languages,
+    letter_ngrams,
 )
 from tests.llm.corpus import ODD_TEXTS, documents, frame, plan_of, prose, with_clashes
 
@@ -39,6 +41,14 @@ def test_a_wrong_bit_is_corrected(languages):
         assert codes.decode(margins).argmax(axis=1).tolist() == list(range(languages))
 
 
+@pytest.mark.parametrize("piece_length", [1, 2, 3, 50])
+def test_counting_in_pieces_loses_no_ngram(monkeypatch, piece_length):
+    texts = [text.encode() for text in (speech(0, 0), "", "12", "a", speech(1, 1), "終 é")]
+    whole = letter_ngrams(texts)
+    monkeypatch.setattr(language_id, "PIECE_LENGTH", piece_length)
+    np.testing.assert_equal(vars(letter_ngrams(texts)), vars(whole))
+
+
 def test_unseen_texts_get_their_language(spark, model):
     docs = with_clashes(documents(spark, [speech(n % 8, -n, 15) for n in range(1, 81)]), "score")
     result = identify_languages(docs, model)

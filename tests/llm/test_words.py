@@ -53,7 +53,7 @@ def test_results_replace_their_namesakes_and_are_computed_once(spark):
 
 
 def test_sparse_products_equal_dense_ones():
-    rows = SparseRows.root_shares(np.array([0, 0, 0, 0, 2]), np.array([1, 3, 3, 3, 0]), 4, 2)
+    rows = SparseRows.root_shares([(np.array([0, 0, 0, 0, 2]), np.array([1, 3, 3, 3, 0]))], 4, 2)
     dense = np.array([[0, 0.5, 0, 0.75**0.5], [0] * 4, [1, 0, 0, 0], [0] * 4])
     other = np.arange(8.0).reshape(4, 2)
     assert np.allclose(rows.times(other), dense @ other)
