@@ -139,6 +139,17 @@ def mixed_documents(
     return joined.select(row.alias("row")).select("row.*")
 
 
+def write_shards(mixed: DataFrame, path: str, *, seed: int = 0, id_column: str = "doc_id") -> None:
+    """Write the rows of :func:`mixed_documents` as one Parquet file per ``shard``.
+
+    Within a file the sources are interleaved in a seeded order, in which rows that share an id and
+    a repeat are neighbours. ``path`` must not exist yet. No rows give a folder without shards.
+    """
+    draw = F.xxhash64(F.lit(seed), id_column, "repeat")
+    in_order = spread(mixed, "shard").sortWithinPartitions("shard", draw)
+    in_order.write.partitionBy("shard").parquet(path)
+
+
 def _word_count(text_column: str) -> Column:
     return F.zeroifnull(F.regexp_count(text_column, F.lit(f"{NON_SPACE}+"))).cast("bigint")
 

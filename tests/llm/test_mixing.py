@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
-from forecourt.llm.mixing import mixed_documents, plan_mix
+from forecourt.llm.mixing import mixed_documents, plan_mix, write_shards
 from tests.llm.corpus import ODD_TEXTS, frame, plan_of, prose, with_clashes, words
 
 WEIGHTS = {"hot": 1, "mid": 2, "small": 3, "tiny": 5, "empty": 2, None: 2, "twin": 2}
@@ -99,3 +101,22 @@ def test_the_mixed_corpus_holds_exactly_the_taken_words(docs, mix):
         assert originals[row.doc_id].startswith(row.text) and len(words(row.text)) == row.taken > 0
         found[row.doc_id] += row.taken
     assert found == dict(mix.documents.where("taken > 0").groupBy("doc_id").sum("taken").collect())
+
+
+def test_each_shard_is_one_file_of_interleaved_sources(spark, tmp_path):
+    docs = frame(spark, "documents", [(n, f"text {n}", None, "ab"[n // 60]) for n in range(120)])
+    weights = spark.createDataFrame([("a", 1), ("b", 1)], "source string, weight int")
+    mixed = mixed_documents(docs, plan_mix(docs, weights, block_words=4, shard_blocks=20))
+
+    def written(name, rows):
+        write_shards(rows, str(tmp_path / name))
+        files = sorted((tmp_path / name).glob("shard=*/*.parquet"))
+        return [pq.ParquetFile(file).read()["doc_id"].to_pylist() for file in files]
+
+    shards = written("first", mixed)
+    assert len(shards) == 3 and sorted(sum(shards, [])) == list(range(120))
+    for sources in ([doc_id // 60 for doc_id in shard] for shard in shards):
+        assert sum(sources) == 20 and sum(a != b for a, b in zip(sources, sources[1:])) > 10
+    assert written("second", mixed.repartition(5)) == shards
+    with pytest.raises(AnalysisException, match="already exists"):
+        written("first", mixed)
