@@ -7,12 +7,15 @@ Each stage takes a session, the documents that the one before it kept, and the f
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.credentials import redact_credentials
 from forecourt.llm.decontamination import find_benchmark_overlap
-from forecourt.llm.mixing import mixed_documents, plan_mix
+from forecourt.llm.mixing import mixed_documents, plan_mix, write_shards
 from forecourt.llm.quality_classifier import score_quality
 from forecourt.llm.queries import cycling_weights, quality_model, read_table
 from forecourt.llm.simhash import drop_near_duplicates
@@ -79,6 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and write its shards."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a mixed training corpus.")
+    parser.add_argument("tables", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the shards")
+    given = parser.parse_args(arguments)
+    write_shards(run(SparkSession.builder.getOrCreate(), given.tables), given.output)
+
+
 def _with_text_digest(docs: DataFrame) -> DataFrame:
     return docs.select(*COLUMNS, F.xxhash64("text").alias("text_digest"))
 
@@ -88,3 +100,7 @@ def _remeasured(docs: DataFrame) -> DataFrame:
     changed = F.xxhash64("text") != F.col("text_digest")
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).drop("text_digest")
+
+
+if __name__ == "__main__":
+    main()
