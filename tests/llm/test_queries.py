@@ -100,3 +100,10 @@ def test_the_pipeline_takes_odd_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows)).collect()
     assert {row.doc_id for row in result} <= {3, 4, 5, 6, 7, None}
     assert sum(row.taken for row in result) == pytest.approx(20_014, abs=100)
+
+
+def test_the_command_writes_the_mixed_corpus(spark, tmp_path):
+    root = write_corpus(tmp_path, documents=enumerate(prose(n % 5) for n in range(8)))
+    corpus_pipeline.main([root, f"{root}/mixed"])
+    written = pq.read_table(f"{root}/mixed").sort_by("doc_id")
+    assert written["text"].to_pylist() == [prose(n) for n in range(5)]
