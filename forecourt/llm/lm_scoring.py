@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,10 @@ from forecourt.sources.scratch import materialize
 ENDINGS = 251
 # The most words whose counts one task may hold in a hash table, at about a hundred bytes each.
 MAX_HASHED_WORDS = 500_000
+# The network needs many texts to fill its lanes, but only as symbols of two bytes. Their words take
+# ten times that, so fewer are looked up at once.
+SCORING_BYTES = 40 * SLICE_BYTES
+LOOKUP_BYTES = 6 * SLICE_BYTES
 
 
 @dataclass(frozen=True)
@@ -123,16 +126,14 @@ def score_likelihood(
     network, lexicon, window = model.network, model.lexicon, model.window
 
     def score(texts: list[bytes]) -> tuple:
-        slices = budget_slices([len(text) for text in texts], SLICE_BYTES)
-        parts = [split_words(texts[part]) for part in slices]
-        *numbers, rare = zip(*map(partial(_read, lexicon), parts, look_up(parts, lexicon.words)))
+        *numbers, rare = zip(*_read_all(lexicon, texts))
         symbols, lengths, log_masses, log_counts = map(np.concatenate, numbers)
         log_chances = log_likelihoods(network, symbols, lengths, window) / math.log(10)
         return lengths, log_chances - log_masses, log_counts, pa.concat_arrays(rare)
 
     rows = docs.select(id_column, text_column).toDF("id", "text")
     schema = "n_tokens bigint, log_rates double, log_counts double, rare array<binary>"
-    scored = with_results(rows, score, schema, "text", slice_bytes=40 * SLICE_BYTES)
+    scored = with_results(rows, score, schema, "text", slice_bytes=SCORING_BYTES)
     scored = materialize(
         scored.drop("text").withColumns(
             {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
@@ -166,6 +167,16 @@ def _joinable_counts(model: LanguageModel) -> DataFrame:
     return model.counts.hint("shuffle_hash" if fits else "merge")
 
 
+def _read_all(lexicon: Lexicon, texts: list[bytes]) -> Iterator[tuple]:
+    def cut(some: list[bytes], size: int) -> Iterator[list[bytes]]:
+        return (some[part] for part in budget_slices([len(text) for text in some], size))
+
+    for group in cut(texts, LOOKUP_BYTES):
+        parts = [split_words(part) for part in cut(group, SLICE_BYTES)]
+        for words, places in zip(parts, look_up(parts, lexicon.words)):
+            yield _read(lexicon, words, places)
+
+
 def _read(lexicon: Lexicon, words: Words, places: np.ndarray) -> tuple:
     """The texts' symbols; and per text its length, log masses, log common counts and rare words."""
     owner = owners(words.counts)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from forecourt.llm import recurrent
-from forecourt.llm.lm_scoring import fit_language_model, score_likelihood
+from forecourt.llm.lm_scoring import LOOKUP_BYTES, fit_language_model, score_likelihood
 from forecourt.llm.recurrent import END, Network, log_likelihoods, window_gradient
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose, with_clashes, words
 
@@ -97,6 +97,14 @@ def test_counts_are_exact_however_few_words_travel(spark, common_words):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def test_a_score_does_not_depend_on_the_texts_read_with_it(spark):
+    texts = [prose(seed) for seed in range(3)]
+    model = fit_language_model(documents(spark, texts), common_words=20, phases=1)
+    docs = documents(spark, [*texts, "x" * LOOKUP_BYTES, *texts]).coalesce(1)
+    scores = [row.score for row in score_likelihood(docs, model).orderBy("doc_id").collect()]
+    assert scores[4:] == pytest.approx(scores[:3]) and len(set(scores[:4])) == 4
+
+
 def test_training_learns_word_order(spark):
     def counting(start):
         return [f"w{(start + n) % 23}" for n in range(80)]
