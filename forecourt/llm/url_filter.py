@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.batches import with_results
+from forecourt.llm.batches import utf8, with_results
 from forecourt.llm.words import ALPHANUMERIC, count_words, most_frequent
-from forecourt.sources.scratch import staged
+from forecourt.operators.partitioning import splittable
+from forecourt.sources.scratch import materialize, staged
 
 ALLOW, BLOCK = "allow", "block"
 MAX_WORD_LENGTH = 24
@@ -86,11 +88,16 @@ class Segmenter:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Naive Bayes as log odds of blocking: the prior, and what each occurrence of a word adds."""
+    """Naive Bayes as log odds of blocking: the prior, and what each occurrence of a word adds.
+
+    ``evidence`` goes to every task. Any other words are in the table ``rare``, each ``word`` with
+    the ``ratio`` whose logarithm it adds.
+    """
 
     segmenter: Segmenter
     prior: float
     evidence: Mapping[str, float]
+    rare: DataFrame | None = None
 
 
 def fit_segmenter(
@@ -138,11 +145,13 @@ def fit_url_model(
     smoothing: float = 0.1,
     url_column: str = "url",
 ) -> UrlModel:
-    """Fit naive Bayes to all ``urls``, keeping the ``max_words`` words that most hosts use.
+    """Fit naive Bayes to all ``urls`` and all their words.
 
     ``blocked`` is the label, and may use the columns of :func:`with_url_words`. Rows with a null
     label or no host teach nothing. A host counts once per label and word, so that no huge site sets
     the odds for the rest. Without examples of both labels the model has no opinion and allows.
+
+    At most ``max_words`` words are held in memory and the rest in a table, which changes no score.
     """
     labelled = with_url_words(urls, segmenter, url_column=url_column).select(
         "host",
@@ -155,18 +164,16 @@ def fit_url_model(
     with staged(uses.groupBy("word").agg(*totals)) as counts:
         sums = counts.groupBy(F.col("word") == "").agg(F.sum("bad") / F.sum("count"))
         shares = dict(sums.collect())
-        common = most_frequent(counts.where(F.col("word") != ""), max_words).to_pydict()
-    bad_hosts, bad_words = shares.get(True, 0), shares.get(False, 0)
-    if not 0 < bad_words < 1:
-        return UrlModel(segmenter, 0.0, {})
-
-    def log_ratio(count: int, bad: int) -> float:
+        bad_hosts, bad_words = shares.get(True, 0), shares.get(False, 0)
+        if not 0 < bad_words < 1:
+            return UrlModel(segmenter, 0.0, {})
         # Each class is smoothed in proportion to its size, or rare words would favour the smaller.
-        in_bad, in_good = bad / bad_words, (count - bad) / (1 - bad_words)
-        return math.log((in_bad + smoothing) / (in_good + smoothing))
-
-    evidence = dict(zip(common["word"], map(log_ratio, common["count"], common["bad"])))
-    return UrlModel(segmenter, math.log(bad_hosts / (1 - bad_hosts)), evidence)
+        count, bad = F.col("count"), F.col("bad")
+        ratio = (bad / bad_words + smoothing) / ((count - bad) / (1 - bad_words) + smoothing)
+        ratios = counts.where(F.col("word") != "").withColumn("ratio", ratio)
+        common, rare = _common_and_rare(ratios, "ratio", max_words)
+    evidence = {word: math.log(ratio) for word, ratio in common.items()}
+    return UrlModel(segmenter, math.log(bad_hosts / (1 - bad_hosts)), evidence, rare)
 
 
 def filter_urls(
@@ -177,7 +184,8 @@ def filter_urls(
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
     path follows it up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The
     longest fitting rule decides, and ``block`` wins a tie. Without one, a URL is blocked if the
-    model's ``block_score`` is above one half. Nothing is shuffled.
+    model's ``block_score`` is above one half. Rows are shuffled only if the model has a table of
+    rare words to join.
     """
     by_host: dict[str, list[Rule]] = {}
     for rule in rules:
@@ -185,24 +193,87 @@ def filter_urls(
             raise ValueError(f"the verdict of {rule.name} is neither {ALLOW} nor {BLOCK}")
         by_host.setdefault(rule.host.lower(), []).append(rule)
     most_labels = max((host.count(".") + 1 for host in by_host), default=0)
+    segmenter, prior, evidence = model.segmenter, model.prior, model.evidence
 
-    def judge(host: str, path: str, host_words: list[str], path_words: list[str]) -> tuple:
+    def judge(url: tuple, ratios: Mapping[str, float]) -> tuple:
+        host, path, host_words, path_words = url
         labels, words = host.split("."), host_words + path_words
         domains = (".".join(labels[-n:]) for n in range(1, most_labels + 1))
         fitting = (r for each in domains for r in by_host.get(each, ()) if path.startswith(r.path))
         rule = max(fitting, key=lambda r: (len(r.name), r.verdict == BLOCK, r.name), default=None)
-        log_odds = model.prior + sum(model.evidence.get(word, 0.0) for word in words)
+        log_odds = prior + sum(evidence.get(word, math.log(ratios.get(word, 1))) for word in words)
         verdict = rule.verdict if rule else BLOCK if log_odds > 0 else ALLOW
         return host, path, rule and rule.name, verdict, (1 + math.tanh(log_odds / 2)) / 2, words
 
-    def judge_all(addresses: list[bytes]) -> list[tuple]:
-        return list(zip(*(judge(*url) for url in _read_urls(addresses, model.segmenter))))
+    def judge_all(addresses: list[bytes], ratios: list[dict]) -> list[tuple]:
+        return list(zip(*map(judge, _read_urls(addresses, segmenter), ratios)))
 
     schema = (
         "host string, path string, rule string, verdict string, block_score double, "
         "words array<string>"
     )
-    return with_results(urls, judge_all, schema, url_column)
+    return _with_lookups(urls, judge_all, schema, url_column, _rare_ratios(urls, model, url_column))
+
+
+def _common_and_rare(counts: DataFrame, value: str, limit: int) -> tuple[dict, DataFrame | None]:
+    """The ``value`` of at most ``limit`` frequent words, and a table of all others if any exist."""
+    common = most_frequent(counts, limit).to_pydict()
+    rare = counts.where(F.col("count") < min(common["count"])) if common["count"] else counts
+    table = None if rare.isEmpty() else materialize(rare.select("word", value))
+    return dict(zip(common["word"], common[value])), table
+
+
+def _rare_ratios(urls: DataFrame, model: UrlModel, url_column: str) -> DataFrame | None:
+    """A lookup of the ratios of each URL's rare words."""
+    if model.rare is None:
+        return None
+    segmenter, evidence = model.segmenter, model.evidence
+
+    def missing(addresses: list[bytes]) -> list[list]:
+        spelled = (host + path for _, _, host, path in _read_urls(addresses, segmenter))
+        return [[[word for word in words if word not in evidence] for words in spelled]]
+
+    wanted = with_results(_distinct(urls, url_column), missing, "keys array<string>", "url")
+    return _look_up(wanted, "url", model.rare)
+
+
+def _distinct(urls: DataFrame, url_column: str) -> DataFrame:
+    return urls.select(utf8(url_column).cast("string").alias("url")).distinct()
+
+
+def _digest(text_column: str) -> Column:
+    """A key of fixed size, so that a long text is not repeated beside each of its pieces."""
+    return F.unhex(F.sha2(utf8(text_column), 256))
+
+
+def _look_up(wanted: DataFrame, text_column: str, table: DataFrame) -> DataFrame:
+    """The digest of each distinct text, with a map of those of its ``keys`` that ``table`` has."""
+    keys = wanted.select(_digest(text_column).alias("digest"), "keys")
+    with staged(keys.select("digest", F.explode(F.array_distinct("keys")).alias("key"))) as pairs:
+        found = pairs.join(table.toDF("key", "value"), "key").groupBy("digest")
+        entries = F.map_from_entries(F.collect_list(F.struct("key", "value")))
+        return materialize(found.agg(entries.alias("entries")))
+
+
+def _with_lookups(
+    rows: DataFrame,
+    compute: Callable[..., Sequence],
+    schema: str,
+    text_column: str,
+    *lookups: DataFrame | None,
+) -> DataFrame:
+    """Like :func:`with_results`, but ``compute`` also gets a dictionary per lookup and text."""
+    key, *names = (f"lookup_{uuid.uuid4().hex}" for _ in range(len(lookups) + 1))
+    tables = {name: each.toDF(key, name) for name, each in zip(names, lookups) if each is not None}
+    if tables:
+        merged = reduce(lambda left, right: left.join(right, key, "full"), tables.values())
+        rows = rows.join(splittable(merged), _digest(text_column) == F.col(key), "left")
+
+    def with_entries(texts: list[bytes], *found: list) -> Sequence:
+        return compute(texts, *([dict(entries or ()) for entries in each] for each in found))
+
+    maps = (F.col(name) if name in tables else F.lit(None).cast("string") for name in names)
+    return with_results(rows, with_entries, schema, text_column, *maps).drop(key, *names)
 
 
 def _read_urls(addresses: list[bytes], segmenter: Segmenter) -> list[tuple]:

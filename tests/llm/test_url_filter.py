@@ -85,3 +85,21 @@ def test_bayes_learns_the_company_that_unwanted_words_keep(spark):
 
 def test_one_label_alone_teaches_nothing(spark):
     assert fit_url_model(urls(spark, ["http://a.com"]), F.lit(True), Segmenter({})) == NO_OPINION
+
+
+@pytest.mark.parametrize("max_words", [0, 2])
+def test_words_beyond_those_in_memory_keep_their_evidence(spark, max_words):
+    fine = [f"http://garden{n}.com/news" for n in range(12)]
+    spam = [f"http://qzv.{word}.com/" for word in ("casino", "poker", "slots")]
+    suspect = "http://qzv.com/"
+    training = urls(spark, [*fine, *spam, suspect])
+    unseen = urls(spark, [suspect, suspect, "http://qzv.com/qzv/unheard", fine[0], None, ""])
+    segmenter = fit_segmenter(documents(spark, []))
+
+    def judged(**limit):
+        model = fit_url_model(training, names_unwanted_word(), segmenter, **limit)
+        return sorted(filter_urls(unseen, model).collect(), key=str)
+
+    rows = judged(max_words=max_words)
+    assert [row.verdict for row in rows if row.url == suspect] == ["block", "block"]
+    assert rows == judged()
