@@ -10,7 +10,7 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, reduce
 from urllib.parse import unquote
 
@@ -41,6 +41,9 @@ SITE_WORDS = """
     www your
 """.split()
 
+# Each letter starts up to MAX_WORD_LENGTH substrings, so few names are taken apart at a time.
+_NAME_SLICE_BYTES = 1 << 14
+
 _ADDRESS = re.compile(rb"://([^/?#]*)([^?#]*)")
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -61,21 +64,44 @@ class Rule:
 
 @dataclass(frozen=True)
 class Segmenter:
-    """A unigram model: each word's negative log probability, and the costs of unknown letters."""
+    """A unigram model: each word's negative log probability, and the costs of unknown letters.
+
+    ``costs`` goes to every task. Any other words are in the table ``rare``, each ``word`` with its
+    ``share`` of the corpus.
+    """
 
     costs: Mapping[str, float]
     unknown_word_cost: float = 12.0
     unknown_letter_cost: float = 3.0
+    rare: DataFrame | None = None
 
     def split(self, name: str) -> list[str]:
-        """The likeliest words that spell ``name``, found in time linear in its length."""
+        """The likeliest words that spell one ``name``; :func:`with_url_words` splits many."""
+        if self.rare is None:
+            return self.search(name, {})
+        found = self.rare.where(F.col("word").isin(self.missing(name)))
+        return self.search(name, dict(found.collect()))
+
+    def missing(self, name: str) -> list[str]:
+        """The substrings of ``name`` that could be words but are not in ``costs``."""
+        tails = (name[start : start + MAX_WORD_LENGTH] for start in range(len(name)))
+        pieces = {tail[:end] for tail in tails for end in range(1, len(tail) + 1)}
+        return [piece for piece in pieces if piece not in self.costs]
+
+    def search(self, name: str, shares: Mapping[str, float]) -> list[str]:
+        """Split ``name``, given the ``shares`` of its rare words, in time linear in its length."""
+        rare = {word: -math.log(share) for word, share in shares.items()}
+
+        def cost_of(word: str) -> float:
+            return rare[word] if word in rare else self.costs.get(word, math.inf)
+
         best = [(0.0, 0)]
         unknown = (math.inf, 0)
         for end in range(1, len(name) + 1):
             cost, start = min(unknown, (best[-1][0] + self.unknown_word_cost, end - 1))
             unknown = (cost + self.unknown_letter_cost, start)
             known = (
-                (best[start][0] + self.costs.get(name[start:end], math.inf), start)
+                (best[start][0] + cost_of(name[start:end]), start)
                 for start in range(max(end - MAX_WORD_LENGTH, 0), end)
             )
             best.append(min(unknown, *known))
@@ -107,28 +133,35 @@ def fit_segmenter(
     max_words: int = 50_000,
     extra_words: Iterable[str] = (*UNWANTED_WORDS, *SITE_WORDS),
 ) -> Segmenter:
-    """Count all words of a corpus and keep the ``max_words`` most frequent for splitting names.
+    """Count all words of a corpus, for splitting names.
 
     ``extra_words`` count as at least one word in ten thousand, so an empty corpus works too.
+    At most ``max_words`` others are held in memory and the rest in a table, which changes no split.
     """
-    words = count_words(corpus, text, ALPHANUMERIC)
-    with staged(words.where(F.length(F.col("word").cast("string")) <= MAX_WORD_LENGTH)) as counts:
-        common = most_frequent(counts, max_words).to_pydict()
-    total, counted = sum(common["count"]), zip(common["word"], common["count"])
-    shares = {word.decode(errors="replace"): count / total for word, count in counted}
+    word = F.col("word").cast("string")
+    # Words that no piece of a name can equal only add to the total.
+    usable = F.when(F.is_valid_utf8(word) & (F.length(word) <= MAX_WORD_LENGTH), word)
+    extra_words = list(extra_words)
+    with staged(count_words(corpus, text, ALPHANUMERIC).withColumn("word", usable)) as counts:
+        total = counts.agg(F.sum("count")).first()[0] or 1
+        words = counts.dropna().withColumn("share", F.col("count") / total)
+        shares, rare = _common_and_rare(words, "share", max_words)
+    if rare is not None:
+        shares |= dict(rare.where(F.col("word").isin(extra_words)).collect())
     shares |= {word: max(shares.get(word, 0), 1e-4) for word in extra_words}
-    return Segmenter({word: -math.log(share) for word, share in shares.items()})
+    return Segmenter({word: -math.log(share) for word, share in shares.items()}, rare=rare)
 
 
 def with_url_words(urls: DataFrame, segmenter: Segmenter, *, url_column: str = "url") -> DataFrame:
     """Add the ``host`` of each URL, and the ``host_words`` and ``path_words`` that it spells."""
+    common = replace(segmenter, rare=None)
 
-    def read(addresses: list[bytes]) -> tuple:
-        hosts, _, host_words, path_words = zip(*_read_urls(addresses, segmenter))
+    def read(addresses: list[bytes], splits: list[dict]) -> tuple:
+        hosts, _, host_words, path_words = zip(*_read_urls(addresses, splits, common))
         return hosts, host_words, path_words
 
     schema = "host string, host_words array<string>, path_words array<string>"
-    return with_results(urls, read, schema, url_column)
+    return _with_lookups(urls, read, schema, url_column, _rare_splits(urls, segmenter, url_column))
 
 
 def names_unwanted_word(words: Sequence[str] = UNWANTED_WORDS) -> Column:
@@ -193,7 +226,7 @@ def filter_urls(
             raise ValueError(f"the verdict of {rule.name} is neither {ALLOW} nor {BLOCK}")
         by_host.setdefault(rule.host.lower(), []).append(rule)
     most_labels = max((host.count(".") + 1 for host in by_host), default=0)
-    segmenter, prior, evidence = model.segmenter, model.prior, model.evidence
+    common, prior, evidence = replace(model.segmenter, rare=None), model.prior, model.evidence
 
     def judge(url: tuple, ratios: Mapping[str, float]) -> tuple:
         host, path, host_words, path_words = url
@@ -205,14 +238,16 @@ def filter_urls(
         verdict = rule.verdict if rule else BLOCK if log_odds > 0 else ALLOW
         return host, path, rule and rule.name, verdict, (1 + math.tanh(log_odds / 2)) / 2, words
 
-    def judge_all(addresses: list[bytes], ratios: list[dict]) -> list[tuple]:
-        return list(zip(*map(judge, _read_urls(addresses, segmenter), ratios)))
+    def judge_all(addresses: list[bytes], splits: list[dict], ratios: list[dict]) -> list[tuple]:
+        return list(zip(*map(judge, _read_urls(addresses, splits, common), ratios)))
 
     schema = (
         "host string, path string, rule string, verdict string, block_score double, "
         "words array<string>"
     )
-    return _with_lookups(urls, judge_all, schema, url_column, _rare_ratios(urls, model, url_column))
+    splits = _rare_splits(urls, model.segmenter, url_column)
+    ratios = _rare_ratios(urls, model, splits, url_column)
+    return _with_lookups(urls, judge_all, schema, url_column, splits, ratios)
 
 
 def _common_and_rare(counts: DataFrame, value: str, limit: int) -> tuple[dict, DataFrame | None]:
@@ -223,17 +258,51 @@ def _common_and_rare(counts: DataFrame, value: str, limit: int) -> tuple[dict, D
     return dict(zip(common["word"], common[value])), table
 
 
-def _rare_ratios(urls: DataFrame, model: UrlModel, url_column: str) -> DataFrame | None:
+def _rare_splits(urls: DataFrame, segmenter: Segmenter, url_column: str) -> DataFrame | None:
+    """A lookup of those names of each URL that rare words split otherwise, with their words."""
+    if segmenter.rare is None:
+        return None
+    common, keys = replace(segmenter, rare=None), "keys array<string>"
+
+    def names_in(addresses: list[bytes]) -> list[list]:
+        return [[_names(host) + _names(path) for host, path in map(_host_and_path, addresses)]]
+
+    def missing(names: list[bytes]) -> list[list]:
+        return [[common.missing(name.decode()) for name in names]]
+
+    def changed(name: str, shares: Mapping[str, float]) -> list[str] | None:
+        if shares and (words := common.search(name, shares)) != common.split(name):
+            return words
+        return None
+
+    def split(names: list[bytes], shares: list[dict]) -> list[list]:
+        return [list(map(changed, map(bytes.decode, names), shares))]
+
+    with (
+        staged(with_results(_distinct(urls, url_column), names_in, keys, "url")) as wanted,
+        staged(wanted.select(F.explode("keys").alias("name")).distinct()) as names,
+    ):
+        pieces = with_results(names, missing, keys, "name", slice_bytes=_NAME_SLICE_BYTES)
+        shares = _look_up(pieces, "name", segmenter.rare)
+        splits = _with_lookups(names, split, "words array<string>", "name", shares)
+        with staged(splits.dropna()) as changes:
+            return _look_up(wanted, "url", changes)
+
+
+def _rare_ratios(
+    urls: DataFrame, model: UrlModel, splits: DataFrame | None, url_column: str
+) -> DataFrame | None:
     """A lookup of the ratios of each URL's rare words."""
     if model.rare is None:
         return None
-    segmenter, evidence = model.segmenter, model.evidence
+    common, evidence = replace(model.segmenter, rare=None), model.evidence
 
-    def missing(addresses: list[bytes]) -> list[list]:
-        spelled = (host + path for _, _, host, path in _read_urls(addresses, segmenter))
+    def missing(addresses: list[bytes], splits: list[dict]) -> list[list]:
+        spelled = (host + path for _, _, host, path in _read_urls(addresses, splits, common))
         return [[[word for word in words if word not in evidence] for words in spelled]]
 
-    wanted = with_results(_distinct(urls, url_column), missing, "keys array<string>", "url")
+    addresses = _distinct(urls, url_column)
+    wanted = _with_lookups(addresses, missing, "keys array<string>", "url", splits)
     return _look_up(wanted, "url", model.rare)
 
 
@@ -276,16 +345,23 @@ def _with_lookups(
     return with_results(rows, with_entries, schema, text_column, *maps).drop(key, *names)
 
 
-def _read_urls(addresses: list[bytes], segmenter: Segmenter) -> list[tuple]:
-    """The host, path, host words and path words of each URL."""
-    split = cache(segmenter.split)
+def _read_urls(addresses: list[bytes], splits: list[dict], common: Segmenter) -> list[tuple]:
+    """The host, path, host words and path words of each URL; its own ``splits`` come first."""
+    split = cache(common.split)
+
+    def words(part: str, own: dict) -> list[str]:
+        return [word for name in _names(part) for word in own.get(name) or split(name)]
+
+    return [
+        (host, path, words(host, own), words(path, own))
+        for (host, path), own in zip(map(_host_and_path, addresses), splits)
+    ]
+
 
-    def words(part: str) -> list[str]:
-        return [word for name in _LETTERS.findall(unquote(part).lower()) for word in split(name)]
+def _host_and_path(address: bytes) -> tuple[str, str]:
+    host, path = found.groups() if (found := _ADDRESS.search(address)) else (b"", b"")
+    return host.lower().decode(errors="replace"), path.decode(errors="replace")
 
-    def read(address: bytes) -> tuple:
-        host, path = found.groups() if (found := _ADDRESS.search(address)) else (b"", b"")
-        host, path = host.lower().decode(errors="replace"), path.decode(errors="replace")
-        return host, path, words(host), words(path)
 
-    return [read(address) for address in addresses]
+def _names(part: str) -> list[str]:
+    return _LETTERS.findall(unquote(part).lower())

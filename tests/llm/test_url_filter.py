@@ -103,3 +103,22 @@ def test_words_beyond_those_in_memory_keep_their_evidence(spark, max_words):
     rows = judged(max_words=max_words)
     assert [row.verdict for row in rows if row.url == suspect] == ["block", "block"]
     assert rows == judged()
+
+
+def test_words_beyond_those_in_memory_still_split_names(spark):
+    corpus = documents(spark, ["the " * 40 + "alpha bets " * 2 + "alphabets café casino"])
+    clean = "http://alphabets.com/caféalphabets"
+    pages = urls(spark, [clean, clean, "http://alphacasino.com/", "http://qzv.com/café", None])
+
+    def judged(**limit):
+        segmenter = fit_segmenter(corpus, **limit)
+        assert segmenter.split("alphabets") == ["alphabets"]
+        assert segmenter.costs["alpha"] == -math.log(2 / 47)
+        assert segmenter.costs["casino"] == -math.log(1 / 47)
+        model = fit_url_model(pages, names_unwanted_word(), segmenter, **limit)
+        return sorted(filter_urls(pages, model).collect(), key=str)
+
+    rows = judged(max_words=3)
+    expected = ("allow", ["alphabets", "com", "café", "alphabets"])
+    assert [(row.verdict, row.words) for row in rows if row.url == clean] == [expected] * 2
+    assert rows == judged()
