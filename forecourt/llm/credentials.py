@@ -26,6 +26,7 @@ class Part:
     """A kind of span, taken from the leftmost non-overlapping matches of ``pattern``.
 
     The span is the match without its leading ``label``, and counts if it passes the ``check``.
+    A ``context`` at the start of the match belongs to neither the label nor the span.
     """
 
     kind: str
@@ -34,13 +35,14 @@ class Part:
     strong: bool = False
     label: str = ""
     check: str = ""
+    context: str = ""
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _LABEL = rf"[A-Za-z_ ]+{_IS}"
 _BASE64 = "[A-Za-z0-9+/]"
-_URL_USER = r"[^\s:/@]{1,64}"
-_URL_PASSWORD = r"[^\s/@]{1,128}"
+_URL_USER = r"://[^\s:/@]++"
+_URL_PASSWORD = r"[^\s/@]++"
 
 # Spans that start together are listed in this order.
 PARTS = (
@@ -61,7 +63,7 @@ PARTS = (
         rf"""|a(?:pi|ccess|ccount)_?key){_IS}[^\s"',;]{{4,}}""",
         label=_LABEL,
     ),
-    Part("url_password", SECRET, rf":(?<=://{_URL_USER}:){_URL_PASSWORD}(?=@)", label=":"),
+    Part("url_password", SECRET, f"{_URL_USER}:{_URL_PASSWORD}(?=@)", label=":", context=_URL_USER),
     Part(
         "key",
         SECRET,
@@ -225,18 +227,22 @@ def _matches(part: Part) -> Column:
     pieces = F.arrays_zip(found, F.split("text", part.pattern).alias("gap"))
 
     def measured(piece: Column, place: Column) -> Column:
-        label = F.length(F.regexp_extract(piece["match"], f"^(?:{part.label})", 0))
-        span = F.substr(piece["match"], label + 1)
+        gap, match = piece["gap"], piece["match"]
+        if part.context:
+            context = F.regexp_extract(match, f"^(?:{part.context})", 0)
+            gap, match = F.concat(gap, context), F.substr(match, F.length(context) + 1)
+        label = F.length(F.regexp_extract(match, f"^(?:{part.label})", 0))
+        span = F.substr(match, label + 1)
         fields = {
             "kind": F.lit(part.kind),
             "rank": F.lit(PARTS.index(part)),
             "role": F.lit(part.role),
             "strong": F.lit(part.strong),
             "place": place,
-            "gap": F.length(piece["gap"]) + label,
+            "gap": F.length(gap) + label,
             "label": label,
             "length": F.length(span),
-            "byte_gap": F.octet_length(piece["gap"]) + label,
+            "byte_gap": F.octet_length(gap) + label,
             "byte_length": F.octet_length(span),
             "passes": span.rlike(part.check),
         }

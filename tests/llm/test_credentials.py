@@ -104,3 +104,16 @@ def test_redaction_replaces_each_run_of_spans_and_nothing_else(spark):
     rows = sorted(result.collect(), key=lambda row: row.doc_id)
     assert [row.text for row in rows] == [text for text in cases.values() for _ in range(2)]
     assert {row[5:] for row in rows} == {("extra",) * 3}
+
+
+def test_a_url_may_have_a_user_and_a_password_of_any_length(spark):
+    # These logins are made up for the test.
+    logins = [("__token__", "pypi-" + "x" * 995), ("ü" * 1_000, "hunter2"), ("ada", "a:b")]
+    texts = [f"é https://{user}:{password}@a.example " * 2 for user, password in logins]
+    docs = documents(spark, texts)
+    found = by_id(find_credentials(docs))
+    for doc_id, (text, (_, password)) in enumerate(zip(texts, logins)):
+        own = [f for f in found[doc_id]["findings"] if f["kind"] == "url_password"]
+        assert [text[f["start"] : f["end"]] for f in own] == [password] * 2
+        assert [text[f["label_start"] : f["start"]] for f in own] == [":"] * 2
+    assert {row.text for row in redact_credentials(docs).collect()} == {"é [REDACTED] " * 2}
