@@ -2,7 +2,7 @@
 
 Strong parts, such as a long value assigned to ``password``, are always reported. A short password,
 a user name or a server address means little by itself. Such a weak part is reported only if an
-interval join finds a complementary one close by in the same scope: a secret needs an identifier or
+interval join finds a complementary one anywhere in the same scope: a secret needs an identifier or
 an endpoint, and those need a secret. Blank lines and ``[section]`` headings end a scope.
 """
 
@@ -94,15 +94,20 @@ FINDINGS_TYPE = (
 
 
 def find_credentials(
-    docs: DataFrame, *, reach: int = 256, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    *,
+    reach: int | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Give each row its ``findings``, by start and then in the order of ``PARTS``.
 
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether
-    it is ``strong`` and whether it is ``linked`` to a complementary part at most ``reach``
-    characters away. The span of an assignment is its value; the whole match, with the name before
-    it, begins at ``label_start``. Null and empty texts have no findings. Every row is scanned by
-    itself, whatever its id and length, other columns are ignored, and no text is shuffled.
+    it is ``strong`` and whether it is ``linked`` to a complementary part of its scope, which must
+    be at most ``reach`` characters away if that is given. The span of an assignment is its value;
+    the whole match, with the name before it, begins at ``label_start``. Null and empty texts have
+    no findings. Every row is scanned by itself, whatever its id and length, other columns are
+    ignored, and no text is shuffled.
     """
     suspect_text = F.when(_is_suspect(text_column), F.col(text_column).cast("string"))
     rows = docs.select(F.monotonically_increasing_id(), id_column, suspect_text)
@@ -117,7 +122,11 @@ def find_credentials(
 
 
 def redact_credentials(
-    docs: DataFrame, *, marker: str = "[REDACTED]", reach: int = 256, text_column: str = "text"
+    docs: DataFrame,
+    *,
+    marker: str = "[REDACTED]",
+    reach: int | None = None,
+    text_column: str = "text",
 ) -> DataFrame:
     """Replace what :func:`find_credentials` reports by ``marker``, once per run of touching spans.
 
@@ -169,15 +178,28 @@ def _is_suspect(text_column: str) -> Column:
     return F.coalesce(bare | text.rlike("[:=]") & labelled, F.lit(False))
 
 
-def _reported(texts: DataFrame, reach: int) -> DataFrame:
-    """The strong parts and the linked weak ones.
+def _reported(texts: DataFrame, reach: int | None) -> DataFrame:
+    """The strong parts and the linked weak ones."""
+    if reach is not None and reach < 1:
+        raise ValueError("reach must be positive")
+    parts = materialize(_locate(texts.where(F.col("text").isNotNull())))
+    marked = _link_in_scope(parts) if reach is None else _link_in_reach(parts, reach)
+    return marked.where(F.col("strong") | F.col("linked"))
+
+
+def _link_in_scope(parts: DataFrame) -> DataFrame:
+    """A scope with a secret and another role links all its parts, so no pairs need be formed."""
+    is_secret, scope = F.col("role") == SECRET, Window.partitionBy("row", "scope")
+    linked = F.bool_or(is_secret).over(scope) & F.bool_or(~is_secret).over(scope)
+    return parts.withColumn("linked", linked)
+
+
+def _link_in_reach(parts: DataFrame, reach: int) -> DataFrame:
+    """Link the complementary parts of a scope that are at most ``reach`` characters apart.
 
     Parts meet in bins of ``reach`` characters, so each is compared with a bounded number of
     neighbours even in a dump that is one long scope.
     """
-    if reach < 1:
-        raise ValueError("reach must be positive")
-    parts = materialize(_locate(texts.where(F.col("text").isNotNull())))
     start, end = F.col("start"), F.col("end")
 
     def bins(first: Column, last: Column) -> Column:
@@ -194,8 +216,7 @@ def _reported(texts: DataFrame, reach: int) -> DataFrame:
         .select("row", "rank", "start", F.lit(True).alias("linked"))
         .distinct()
     )
-    marked = parts.join(links, ["row", "rank", "start"], "left").fillna({"linked": False})
-    return marked.where(F.col("strong") | F.col("linked"))
+    return parts.join(links, ["row", "rank", "start"], "left").fillna({"linked": False})
 
 
 def _locate(texts: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from forecourt.llm.credentials import find_credentials, redact_credentials
 from forecourt.llm.queries import credential_findings
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, plan_of, with_clashes, write_corpus
@@ -59,7 +61,8 @@ def test_the_report_lists_whole_matches_and_digests_the_strong_ones(spark, tmp_p
     ]
 
 
-def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
+@pytest.mark.parametrize(("options", "far_apart"), [({"reach": 256}, []), ({}, ["ada", "hunter2"])])
+def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark, options, far_apart):
     cases = {
         "pwd=hunter2": [],
         f"see {KEY}": [],
@@ -70,13 +73,14 @@ def test_weak_parts_need_a_complement_in_reach_and_in_scope(spark):
         "user=ada\n \npwd=hunter2": [],
         "user=ada\n[other]\npwd=hunter2": [],
         f"user=ada{' ' * 252}pwd=hunter2": ["ada", "hunter2"],
-        f"user=ada{' ' * 253}pwd=hunter2": [],
+        f"user=ada{' ' * 253}pwd=hunter2": far_apart,
+        "[db]\nuser=ada\n" + "retry=3\n" * 1_000 + "pwd=hunter2\n[other]\nuser=bob": far_apart,
         f"😀 {ACCESS}, {KEY}": [ACCESS, KEY],
         "token=made-up-value at https://a.example/x": ["made-up-value", "https://a.example/x"],
         "db://ada:hunter2@db.example": ["db://ada:hunter2@db.example", "hunter2"],
         f"https://example.net/{KEY}": [],
     }
-    found = by_id(find_credentials(documents(spark, cases)))
+    found = by_id(find_credentials(documents(spark, cases), **options))
     for doc_id, (text, expected) in enumerate(cases.items()):
         findings = found[doc_id]["findings"]
         assert [text[f["start"] : f["end"]] for f in findings] == expected, text
