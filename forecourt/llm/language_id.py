@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import budget_slices, hash_tuples, owners
 from forecourt.llm.batches import with_results
-from forecourt.llm.learning import Adam, Sample, SparseRows, draw_sample, minibatches
+from forecourt.llm.learning import (
+    MAX_SAMPLE_VALUES,
+    Adam,
+    Sample,
+    SparseRows,
+    draw_sample,
+    minibatches,
+)
 
 UNDETERMINED = "und"
 NGRAM_SIZES = (1, 2, 3, 4)
@@ -47,6 +54,7 @@ def fit_language_codes(
     docs: DataFrame,
     *,
     max_examples: int = 8_000,
+    max_values: int = MAX_SAMPLE_VALUES,
     steps: int = 300,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -56,6 +64,10 @@ def fit_language_codes(
     """Learn the languages of at most ``max_examples`` documents, with equal room for each language.
 
     Rows without an id, a language or a letter teach nothing. Repeated texts count once.
+
+    ``max_values`` bounds the sample's memory: a document stores one value of eight bytes for each
+    distinct n-gram. A language ends with the document that fills its equal share of them, so long
+    texts give fewer examples unless ``max_values`` is raised.
     """
     lettered = docs.where(F.col(text_column).rlike(r"\p{L}"))
     sample = draw_sample(
@@ -64,6 +76,7 @@ def fit_language_codes(
         letter_ngrams,
         max_examples,
         seed,
+        max_values,
     )
     codewords = design_codewords(len(sample.classes), seed)
     weights = np.zeros((1 << NGRAM_BITS, codewords.shape[1]), np.float32)

@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import owners
 from forecourt.llm.batches import with_results
-from forecourt.llm.learning import Adam, Sample, SparseRows, draw_sample, minibatches
+from forecourt.llm.learning import (
+    MAX_SAMPLE_VALUES,
+    Adam,
+    Sample,
+    SparseRows,
+    draw_sample,
+    minibatches,
+)
 from forecourt.llm.words import Words, filled_lines, split_words
 
 WORD_BITS = 15
@@ -87,6 +94,7 @@ def fit_quality_model(
     metadata: Sequence[str | Column] = (),
     rank: int = 8,
     max_examples: int = 20_000,
+    max_values: int = MAX_SAMPLE_VALUES,
     steps: int = 300,
     seed: int = 0,
     id_column: str = "doc_id",
@@ -97,6 +105,10 @@ def fit_quality_model(
 
     ``metadata`` names categorical columns or expressions; null is a value like any other. Null
     labels, and labels without a document, are ignored. With no labels every score is 0.5.
+
+    ``max_values`` bounds the sample's memory: a document stores one value of eight bytes for each
+    distinct feature. A label ends with the document that fills its equal share of them, so long
+    texts give fewer examples unless ``max_values`` is raised.
     """
     inputs = docs.select(id_column, text_column, _metadata_buckets(metadata))
     marks = labels.select(id_column, (F.col(label_column).cast("int") == 1).cast("int"))
@@ -106,6 +118,7 @@ def fit_quality_model(
         quality_features,
         max_examples,
         seed,
+        max_values,
     )
     return QualityModel(_train(sample, rank, steps, seed), metadata)
 

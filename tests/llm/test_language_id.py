@@ -74,3 +74,9 @@ def test_no_language_or_a_single_one(spark, label, expected):
     docs = frame(spark, "documents", [(1, "some words", label)])
     (row,) = identify_languages(docs, fit_language_codes(docs)).collect()
     assert (row.lang_pred, row.score) == expected
+
+
+def test_max_values_decides_how_many_documents_teach(spark):
+    docs = frame(spark, "documents", [(n, speech(n % 2, n), f"l{n % 2}") for n in range(20)])
+    tight, roomy = (fit_language_codes(docs, max_values=n, steps=5) for n in (1, 10**9))
+    assert tight.weights.any(axis=1).sum() < roomy.weights.any(axis=1).sum()

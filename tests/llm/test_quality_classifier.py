@@ -78,3 +78,13 @@ def test_no_labels_or_one_class(spark, marks, low, high):
     docs = documents(spark, [prose(0), prose(1)])
     scored = score_quality(docs, fit_quality_model(docs, frame(spark, "labels", marks), steps=50))
     assert all(low <= row.score <= high for row in scored.collect())
+
+
+@pytest.mark.parametrize(("max_values", "per_label"), [(1, 1), (10**9, 10)])
+def test_max_values_decides_how_many_documents_teach(spark, monkeypatch, max_values, per_label):
+    samples = []
+    train = "forecourt.llm.quality_classifier._train"
+    monkeypatch.setattr(train, lambda sample, *settings: samples.append(sample))
+    labels = frame(spark, "labels", [(n, n % 2) for n in range(20)])
+    fit_quality_model(documents(spark, map(prose, range(20))), labels, max_values=max_values)
+    assert np.bincount(samples[0].labels).tolist() == [per_label] * 2
