@@ -1,8 +1,13 @@
-"""Two ways to steer Spark's adaptive execution where sizes in bytes would mislead it."""
+"""Ways to steer Spark's adaptive execution where sizes in bytes would mislead it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with this many rows is busy, and at most so many of the busiest are broadcast.
+BUSY_ROWS = 20_000
+MAX_BUSY_KEYS = 10_000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -11,9 +16,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark merges partitions that are few bytes. That is wrong for rows which compress to almost
     nothing, like a hot station's repeated prices, or which each stand for much work.
     """
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_tasks(rows), *keys)
+
+
+def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> DataFrame | None:
+    """The busiest values of ``key`` as a fixed list to broadcast, or ``None`` if none is busy."""
+    counts = rows.groupBy(key).count().where(F.col("count") >= busy_rows)
+    busiest = counts.orderBy(F.desc("count"), key).limit(MAX_BUSY_KEYS).select(key).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(busiest)) if busiest.num_rows else None
 
 
 def splittable(totals: DataFrame) -> DataFrame:
@@ -23,3 +33,9 @@ def splittable(totals: DataFrame) -> DataFrame:
     aggregate on the join key would otherwise feed the join directly.
     """
     return totals.hint("rebalance")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))

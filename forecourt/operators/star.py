@@ -1,8 +1,8 @@
 """Joins facts to their dimensions under the report's filters.
 
 The product dimension has one row per product of the feed, so it is always broadcast. The station
-and time dimensions grow, so they carry no hint: Spark broadcasts them while they measure small, and
-otherwise shuffles and splits the hot partitions.
+and time dimensions grow, so only the rows of their busiest keys are ever broadcast by hint. Spark
+broadcasts the rest while it measures small, and otherwise shuffles and splits the hot partitions.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from forecourt.columns import PRICE, STATION_ATTRIBUTES, TIME
 from forecourt.functions.times import in_period
 from forecourt.operators.dedupe import lookup_table, newest_prices
+from forecourt.operators.partitioning import BUSY_ROWS, busy_keys, spread
 
 STATION_SERIES = ["station_key", "product_key"]
 
@@ -99,17 +101,46 @@ def current_prices(facts: DataFrame, stations: DataFrame, products: DataFrame) -
 
 
 def star_view(
-    facts: DataFrame, stations: DataFrame, products: DataFrame, datetimes: DataFrame
+    facts: DataFrame,
+    stations: DataFrame,
+    products: DataFrame,
+    datetimes: DataFrame,
+    busy_rows: int = BUSY_ROWS,
 ) -> DataFrame:
-    """Every fact that all three dimensions know, with their columns."""
+    """Every fact that all three dimensions know, with their columns.
+
+    A station's description is several times the size of a fact, so it is added after the fact's
+    last shuffle. Stations and capture times with ``busy_rows`` facts are broadcast: their facts are
+    shuffled once at most, by their other key, and never gather in one task.
+    """
     calendar = ["fecha", "hora", "dia", "mes", "ano"]
-    # The dimensions that carry the report's filters go first, leaving less for the last join.
-    described = describe(facts, stations.drop("ideess"), products)
-    return described.join(datetimes.select("datetime_key", *calendar), "datetime_key").select(
+    stations, times = stations.drop("ideess"), datetimes.select("datetime_key", *calendar)
+    pieces = []
+    if (busy := busy_keys(facts, "station_key", busy_rows)) is not None:
+        polls, few_stations, facts = _set_apart(facts, stations, busy)
+        pieces.append(polls.join(times, "datetime_key").join(few_stations, "station_key"))
+    if (busy := busy_keys(facts, "datetime_key", busy_rows)) is not None:
+        runs, few_times, facts = _set_apart(facts, times, busy)
+        # In station order the repeated descriptions take almost no room when the view is stored.
+        described = spread(runs, "station_key").join(stations.hint("merge"), "station_key")
+        pieces.append(described.join(few_times, "datetime_key"))
+    pieces.append(facts.join(times, "datetime_key").join(stations, "station_key"))
+    return name_products(reduce(DataFrame.unionByName, pieces), products).select(
         "station_key", "product", TIME, PRICE, "ideess", *STATION_ATTRIBUTES, *calendar
     )
 
 
+def _set_apart(
+    facts: DataFrame, dimension: DataFrame, keys: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The facts of a few ``keys``, their dimension rows to broadcast, and all other facts."""
+    return (
+        facts.join(keys, keys.columns, "left_semi"),
+        F.broadcast(dimension.join(keys, keys.columns, "left_semi")),
+        facts.join(keys, keys.columns, "left_anti"),
+    )
+
+
 def _among(rows: DataFrame, **choices: Sequence[str] | None) -> DataFrame:
     for column, names in choices.items():
         if names is not None:
