@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.columns import KEPT, PRICE
-from forecourt.operators.dedupe import lookup_table
+from forecourt.operators.merge import missing_keys
+from forecourt.operators.partitioning import tasks_for
 from forecourt.sources.scratch import staged
 from forecourt.sources.tables import (
     DIMENSIONS,
@@ -31,13 +34,19 @@ def repair_star(warehouse: Warehouse) -> None:
     _sort_out(warehouse, GOLD_STATIONS, QUARANTINED_STATIONS, stations)
 
     facts, faults = _with_revision(warehouse, GOLD_FACTS), []
-    for key, dimension in DIMENSIONS.items():
-        known = lookup_table(warehouse.read(dimension).select(key), key).toDF(f"known_{key}")
-        facts = facts.join(known, F.col(key) == F.col(f"known_{key}"), "left")
-        faults.append(F.when(F.isnull(f"known_{key}"), f"no_{key.removesuffix('_key')}"))
-    facts = facts.withColumn("outcome", F.coalesce(*faults, F.when(F.isnull(PRICE), "no_price")))
-    facts = _keep_first(facts, GOLD_FACTS, [PRICE, "station_key", "datetime_key"])
-    _sort_out(warehouse, GOLD_FACTS, QUARANTINED_FACTS, facts)
+    tasks = tasks_for(facts)
+    with ExitStack() as stack:
+        for key, dimension in DIMENSIONS.items():
+            unknown = missing_keys(warehouse.read(dimension), warehouse.read(GOLD_FACTS), key)
+            # These keys are normally few. Staging shows Spark that, and spares the facts a shuffle.
+            unknown = stack.enter_context(staged(unknown))
+            facts = facts.join(unknown.withColumn(f"unknown_{key}", F.lit(True)), key, "left")
+            is_orphan = F.isnull(key) | F.col(f"unknown_{key}")
+            faults.append(F.when(is_orphan, f"no_{key.removesuffix('_key')}"))
+        fault = F.coalesce(*faults, F.when(F.isnull(PRICE), "no_price"))
+        facts = facts.withColumn("outcome", fault).repartition(tasks, *GOLD_FACTS.key)
+        facts = _keep_first(facts, GOLD_FACTS, [PRICE, "station_key", "datetime_key"])
+        _sort_out(warehouse, GOLD_FACTS, QUARANTINED_FACTS, facts)
 
 
 def _with_revision(warehouse: Warehouse, table: Table) -> DataFrame:
@@ -61,4 +70,4 @@ def _sort_out(warehouse: Warehouse, table: Table, quarantine: Table, judged: Dat
         if parts := parts_of(table, removed):
             warehouse.append(quarantine, removed.exceptAll(warehouse.read(quarantine, parts)))
             kept = rows.where((F.col("outcome") == KEPT) & part_of(table).isin(parts))
-            warehouse.replace(table, kept, parts)
+            warehouse.replace(table, kept, parts, tasks_for(kept))

@@ -21,6 +21,16 @@ def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return source.join(target.select(*keys).distinct().hint("merge"), list(keys), "left_anti")
 
 
+def missing_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key`` in ``source`` that are not in ``target``.
+
+    Spark would move an anti join ahead of the distinct, and then shuffle and sort every source row.
+    """
+    stored = target.select(key, F.lit(True).alias("_stored"))
+    used = source.select(key).distinct()
+    return used.join(stored.hint("merge"), key, "left").where(F.isnull("_stored")).select(key)
+
+
 def pending_changes(
     target: DataFrame, source: DataFrame, keys: Sequence[str], updates: Sequence[str]
 ) -> DataFrame:

@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# How many narrow rows, such as prices, one task should sort or aggregate.
+TASK_ROWS_SETTING = "spark.forecourt.rowsPerTask"
+TASK_ROWS = 1_000_000
+
+# Up to this many partitions Spark streams a shuffle to disk. With more, every sending task first
+# buffers its rows, and one split of a price file holds tens of millions.
+STREAMED_PARTITIONS = 200
+
 # A key with this many rows is busy, and at most so many of the busiest are broadcast.
 BUSY_ROWS = 20_000
 MAX_BUSY_KEYS = 10_000
@@ -19,6 +29,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_shuffle_tasks(rows), *keys)
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share ``rows``, by their number instead of their compressed size.
+
+    The rows are counted, so they should come straight from files. Beyond ``STREAMED_PARTITIONS``
+    tasks, the session's number of shuffle tasks is the most that is used.
+    """
+    spark = rows.sparkSession
+    portions = rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    # A core that would otherwise idle is worth using for a tenth of a portion.
+    wanted = max(portions, min(portions * 10, spark.sparkContext.defaultParallelism), 1)
+    return min(ceil(wanted), max(STREAMED_PARTITIONS, _shuffle_tasks(rows)))
+
+
 def busy_keys(rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> DataFrame | None:
     """The busiest values of ``key`` as a fixed list to broadcast, or ``None`` if none is busy."""
     counts = rows.groupBy(key).count().where(F.col("count") >= busy_rows)

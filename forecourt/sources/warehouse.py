@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from forecourt.columns import ACTION, INSERTED, KEPT, TIME
 from forecourt.functions.times import as_utc, in_period, utc_date
+from forecourt.operators.partitioning import STREAMED_PARTITIONS
 from forecourt.session import FEED_DEFAULTS, with_defaults
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import scratch_folder
@@ -42,9 +43,6 @@ DAY, REVISION, LOAD_ID = "day", "revision", "load_id"
 _BOOKKEEPING = {ACTION: "string", LOAD_ID: "string", DAY: "date", REVISION: "int"}
 _COMPLETE = "_COMPLETE"
 
-# Enough shuffle buckets that two days of one write seldom have to share a task.
-_DAY_BUCKETS = 1000
-
 
 class Load(NamedTuple):
     """The outcome of writing to a table, read back from the stored files."""
@@ -159,10 +157,18 @@ class Warehouse:
         """Add ``rows`` to the table; several appends can count as one load by sharing its id."""
         return self._write(table, rows, self._revisions(table), load_id or new_load_id())
 
-    def replace(self, table: Table, rows: DataFrame, parts: Collection[str] = (WHOLE,)) -> Load:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        parts: Collection[str] = (WHOLE,),
+        tasks: int | None = None,
+    ) -> Load:
         """Take ``parts`` out of the table and add ``rows``, which may read them.
 
-        A stop at any moment leaves each part either as it was or as it should become.
+        A stop at any moment leaves each part either as it was or as it should become. Given a
+        number of ``tasks``, a sorted table is written in that many equal ranges, which takes a
+        second pass over ``rows``.
         """
         if parts and not table.revisable or not table.daily and set(parts) - {WHOLE}:
             raise ValueError(f"{', '.join(parts)} of {table.name} cannot be replaced")
@@ -173,7 +179,7 @@ class Warehouse:
             revisions[part] = revisions.get(part, 0) + 1
             while self._folder.exists(_folder_of(table, part, revisions[part])):
                 revisions[part] += 1
-        load = self._write(table, rows, revisions, new_load_id())
+        load = self._write(table, rows, revisions, new_load_id(), tasks)
         for part in parts:
             self._folder.touch(f"{_folder_of(table, part, revisions[part])}/{_COMPLETE}")
         return load
@@ -200,19 +206,22 @@ class Warehouse:
         return current
 
     def _write(
-        self, table: Table, rows: DataFrame, revisions: Mapping[str, int], load_id: str
+        self,
+        table: Table,
+        rows: DataFrame,
+        revisions: Mapping[str, int],
+        load_id: str,
+        tasks: int | None = None,
     ) -> Load:
         if table in self.locked:
             raise PermissionError(f"{table.name} is locked against writes")
         action = F.col(ACTION) if ACTION in rows.columns else F.lit(INSERTED)
         declared = (F.col(name).cast(data_type) for name, data_type in table.columns.items())
         partitions = _partition_values(table, revisions)
-        rows = rows.select(*declared, action.alias(ACTION), F.lit(load_id).alias(LOAD_ID))
-        rows = rows.withColumns(partitions)
+        rows = rows.select(*declared, action.alias(ACTION)).withColumns(partitions)
         if table.sort_by:
-            # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *([_DAY_BUCKETS, DAY] if table.daily else []))
-            rows = rows.sortWithinPartitions(*partitions, *table.sort_by)
+            rows = _dealt_out(table, rows, tasks).sortWithinPartitions(*partitions, *table.sort_by)
+        rows = rows.withColumn(LOAD_ID, F.lit(load_id))
         # Under an attempt number of its own, a write never adopts the files of one that crashed.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(*partitions).parquet(f"{self.root}/{table.name}")
@@ -258,6 +267,13 @@ def _partition_values(table: Table, revisions: Mapping[str, int]) -> dict[str, C
     return values
 
 
+def _dealt_out(table: Table, rows: DataFrame, tasks: int | None) -> DataFrame:
+    if tasks:
+        return rows.repartitionByRange(tasks, *([DAY] if table.daily else []), *table.sort_by)
+    # Rebalancing gathers a small day into one file and splits a large one over many tasks.
+    return rows.hint("rebalance", *([STREAMED_PARTITIONS, DAY] if table.daily else []))
+
+
 def _as_stored(table: Table, initial: DataFrame) -> DataFrame:
     unloaded = (f"string(NULL) AS {name}" for name in (ACTION, LOAD_ID))
     day = utc_date(TIME) if table.daily else F.lit(None).cast("date")

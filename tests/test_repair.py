@@ -1,5 +1,6 @@
 """The repair of the star loses no row and quarantines none twice, wherever it is stopped."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from forecourt.jobs.repair import repair_star
@@ -11,7 +12,7 @@ from forecourt.sources.tables import (
     QUARANTINED_STATIONS,
 )
 from forecourt.sources.warehouse import Warehouse
-from tests.support import at, euros, fact, frame, station, tuples, write_tables
+from tests.support import at, euros, fact, frame, settings, station, tuples, write_tables
 
 CHANGED = (QUARANTINED_STATIONS, GOLD_STATIONS, QUARANTINED_FACTS, GOLD_FACTS)
 
@@ -43,3 +44,24 @@ def test_a_repair_survives_a_stop_at_every_write(spark, tmp_path):
     warehouse.append(GOLD_FACTS, frame(spark, GOLD_FACTS, facts[:1]))
     repair_star(warehouse)
     assert column(QUARANTINED_FACTS, "outcome").count("duplicate") == 3
+
+
+def test_one_busy_station_and_day_is_rewritten_in_bounded_portions(spark, tmp_path):
+    facts = [fact(1, at(seconds=second), 1.4) for second in range(1000)]
+    keyless = {**fact(1, at(1), 1.4), "datetime_key": None}
+    root = write_tables(
+        tmp_path,
+        gold_stations=[station(1)],
+        gold_datetimes=facts,
+        gold_facts=[*reversed(facts), facts[0], keyless],
+    )
+    warehouse = Warehouse(spark, root).create(GOLD)
+    with settings(spark, {"spark.forecourt.rowsPerTask": "100"}):
+        repair_star(warehouse)
+
+    files = (tmp_path / GOLD_FACTS.name).rglob("*.parquet")
+    portions = [pq.ParquetFile(file).read()["datetime_key"].to_pylist() for file in files]
+    assert sum(sorted(portions), []) == [row["datetime_key"] for row in facts]
+    assert max(map(len, portions)) <= 200
+    outcomes = warehouse.read(QUARANTINED_FACTS).select("outcome")
+    assert tuples(outcomes) == [("duplicate",), ("no_datetime",)]
