@@ -15,7 +15,7 @@ from forecourt.feed import FUEL_FEED, Feed
 from forecourt.functions.keys import datetime_key_range
 from forecourt.jobs.writes import insert_missing, side_by_side, store_changes
 from forecourt.operators import dimensions
-from forecourt.operators.merge import missing_rows, pending_changes, with_free_keys
+from forecourt.operators.merge import missing_keys, pending_changes, with_free_keys
 from forecourt.operators.star import of_stations
 from forecourt.sources.tables import (
     GOLD_DATETIMES,
@@ -55,7 +55,7 @@ def merge_datetimes(
 ) -> Load:
     """Add the capture times that the dimension lacks, with their calendar parts in ``zone``."""
     times = dimensions.capture_times(warehouse.read(SILVER_PRICES, days))
-    unseen = missing_rows(warehouse.read(GOLD_DATETIMES, days), times, [TIME])
+    unseen = missing_keys(warehouse.read(GOLD_DATETIMES, days), times, TIME)
     members = dimensions.datetime_members(unseen, zone).withColumn(ACTION, F.lit(INSERTED))
     stored = warehouse.read(GOLD_DATETIMES)
     if days:

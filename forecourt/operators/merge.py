@@ -18,7 +18,7 @@ from forecourt.columns import ACTION, INSERTED, KEPT, UPDATED
 
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key is not in ``target``."""
-    return source.join(target.select(*keys).distinct().hint("merge"), list(keys), "left_anti")
+    return source.join(target.select(*keys).hint("merge"), list(keys), "left_anti")
 
 
 def missing_keys(target: DataFrame, source: DataFrame, key: str) -> DataFrame:

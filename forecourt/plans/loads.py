@@ -20,7 +20,7 @@ from forecourt.operators.rankings import rank_provinces
 from forecourt.plans.inputs import Gold
 from forecourt.sources import tables
 from forecourt.sources.tables import Table
-from forecourt.sources.warehouse import Load, Warehouse
+from forecourt.sources.warehouse import LOAD_ID, Load, Warehouse
 
 _REFRESHED = (tables.RAW_CAPTURES, *tables.SILVER, *tables.GOLD, tables.ETL_LOG)
 
@@ -102,12 +102,12 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The facts after a refresh, an ingest and the three-hourly task, whose additions are new."""
     trial = _refreshed(_trial(spark, root, *_REFRESHED, tables.TASK_RUNS))
-    key = list(tables.GOLD_FACTS.key)
-    earlier = trial.read(tables.GOLD_FACTS).select(*key, F.lit(True).alias("known")).distinct()
+    earlier = _load_ids(trial, tables.GOLD_FACTS)
     ingest(trial, Warehouse(spark, root).read(tables.FEED_DOCUMENTS))
     _expect_success(refresh_task(trial))
-    facts = trial.read(tables.GOLD_FACTS).join(earlier.hint("merge"), key, "left")
-    return facts.select(*tables.GOLD_FACTS.columns, F.isnull("known").alias("is_new"))
+    # A load that rewrites a day stores the day's older facts as kept or updated, never as inserted.
+    is_new = F.col(ACTION).eqNullSafe(INSERTED) & ~F.col(LOAD_ID).isin(earlier)
+    return trial.scan(tables.GOLD_FACTS).select(*tables.GOLD_FACTS.columns, is_new.alias("is_new"))
 
 
 def scheduled_task_history(spark: SparkSession, root: str) -> DataFrame:
@@ -212,6 +212,10 @@ def _expect_success(answer: str) -> None:
         raise RuntimeError(answer)
 
 
+def _load_ids(warehouse: Warehouse, table: Table) -> list[str]:
+    return [row[0] for row in warehouse.scan(table).select(LOAD_ID).dropna().distinct().collect()]
+
+
 def _last_logged(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(tables.ETL_LOG).orderBy(F.desc("log_id")).limit(1).drop("load_ts")
 

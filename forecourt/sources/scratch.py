@@ -54,9 +54,13 @@ def stepper() -> Callable[[DataFrame], DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` while a block runs; lost partitions are recomputed from their lineage."""
+    """Cache ``rows`` while a block runs; lost partitions are recomputed from their lineage.
+
+    The cache is filled first, or concurrent readers would each compute it on different executors.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
