@@ -28,6 +28,7 @@ from forecourt.functions.times import (
 )
 from forecourt.operators.dedupe import lowest_prices, newest_prices, priced
 from forecourt.operators.ordering import median, quantile, running_counts
+from forecourt.operators.partitioning import tasks_for
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -168,7 +169,11 @@ def repricing_profile(settings: DataFrame) -> DataFrame:
 
 
 def daily_fuel_pairs(prices: DataFrame) -> DataFrame:
-    """Each station's newest ``petrol`` and ``diesel`` prices of a day that were seen together."""
+    """Each station's newest ``petrol`` and ``diesel`` prices of a day that were seen together.
+
+    Pairing only halves the rows, so they are first dealt out by station and day in portions of a
+    known number. A task then holds the pairs of its portion alone, and one shuffle does both steps.
+    """
     fuels = {"petrol": PETROL.name, "diesel": DIESEL.name}
     lowest = (
         F.min(F.when(F.col("product") == product, F.col(PRICE))).alias(fuel)
@@ -177,10 +182,12 @@ def daily_fuel_pairs(prices: DataFrame) -> DataFrame:
     return (
         priced(prices)
         .where(F.col("product").isin(*fuels.values()))
-        .groupBy("station_key", TIME)
+        .withColumn("fecha", utc_date(TIME))
+        .repartition(tasks_for(prices), "station_key", "fecha")
+        .groupBy("station_key", "fecha", TIME)
         .agg(*lowest)
         .dropna(subset=list(fuels))
-        .groupBy("station_key", utc_date(TIME).alias("fecha"))
+        .groupBy("station_key", "fecha")
         .agg(*(F.max_by(fuel, TIME).alias(fuel) for fuel in fuels))
     )
 
